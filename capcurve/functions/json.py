@@ -1,0 +1,16 @@
+"""JSON parsing that refuses broken documents as a whole."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def complete_json(text: Column, schema: str) -> Column:
+    """Parse a text that is exactly one JSON value; anything else gives null.
+
+    ``from_json`` ignores whatever follows the value and can return the start of one that breaks
+    off. Placing the text in an array before a closing element shows whether the parser got past it.
+    """
+    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = F.from_json(enclosed, f"array<{schema}>", {"allowSingleQuotes": "false"})
+    # The one-element transform lets the check and the result share a single parse.
+    return F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, F.get(both, 0)))[0]

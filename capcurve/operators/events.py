@@ -1,0 +1,33 @@
+"""Period-to-date and last-N means over a general event log."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from capcurve.functions.parsing import finite
+from capcurve.operators.keys import first_per_key
+from capcurve.operators.ordered import Ordering, frame_prefix, running_totals
+from capcurve.sources.scratch import pin
+
+
+def monthly_event_statistics(events: DataFrame, frames: Sequence[int]) -> DataFrame:
+    """The mean ``value`` after every event, per user and calendar month.
+
+    Events without a user or a time are dropped, and a repeated ``event_id`` counts once.
+    """
+    usable = events.dropna(subset=["user_id", "ts"]).select(
+        "event_id", "user_id", "ts", finite(F.col("value")).alias("value")
+    )
+    distinct = first_per_key(usable, ["event_id"], ["ts", "user_id", F.asc_nulls_last("value")])
+    monthly = pin(distinct.withColumn("period", F.date_format("ts", "yyyy-MM")))
+    order = Ordering(group=("user_id", "period"), by=("ts", "event_id"))
+    prefixes = [frame_prefix(length) for length in frames]
+    return running_totals(monthly, order, ["value"], frames).selectExpr(
+        "event_id",
+        "user_id",
+        "period",
+        "int(rows) AS event_number",
+        *(f"int({p}rows) AS {p}events" for p in prefixes),
+        *(f"try_divide({p}sum_value, {p}n_value) AS {p}value_mean" for p in ["", *prefixes]),
+    )

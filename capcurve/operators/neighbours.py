@@ -1,0 +1,94 @@
+"""Likely partners for names that linkage could not accept, found by sorted neighbourhoods.
+
+Below the acceptance score no signature is both complete and selective, so these searches are
+approximate; they only advise a person. Each key is filed under every one of its suffixes, and
+again under its first and its last word followed by every suffix of the rest. A name is compared
+with the known keys filed nearest to it (Hernández and Stolfo, 1995). Work grows linearly, and
+the holders of a common first name are ordered by their other words instead of being paired up.
+Every reported score is the pair's true score.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from capcurve.operators.fuzzy import best_per_name, best_scoring, may_reach, with_profile
+from capcurve.operators.keys import lookup
+from capcurve.operators.ordered import Ordering, running_totals
+from capcurve.sources.scratch import pin
+
+SUGGEST_SCORE = 80
+REACH = 32
+_NEAREST = 3
+
+
+def suggest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> DataFrame:
+    """The best comparable key scoring at least ``SUGGEST_SCORE``, for the names that have one.
+
+    A greater ``reach`` costs proportionally more and misses fewer.
+    """
+    candidates = _neighbours(unknown, known, reach).where(may_reach(str(SUGGEST_SCORE)))
+    return best_scoring(candidates).where(f"score >= {SUGGEST_SCORE}")
+
+
+def closest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> DataFrame:
+    """A closest key and its score for every name, whatever their lengths and however low.
+
+    The very nearest neighbours set a score to beat, which rules out most of the others unscored.
+    """
+    neighbours = _neighbours(unknown, known, reach)
+    nearest = neighbours.where(f"abs(distance) < {_NEAREST}").selectExpr("a.key AS a", "b.key AS b")
+    # A name that shares no letter with any key scores 0 against all, and the smallest wins the tie.
+    last_resort = unknown.select("name_key", known.select(F.min("name_key")).scalar()).dropna()
+    openers = nearest.union(_word_sharers(unknown, known)).union(last_resort)
+    opening = pin(best_scoring(openers.selectExpr("struct(a AS key) AS a", "struct(b AS key) AS b")))
+    to_beat = opening.selectExpr("name_key", "score AS to_beat")
+    rivals = _neighbours_of(neighbours, to_beat).where(may_reach("to_beat"))
+    return best_per_name(opening.unionByName(best_scoring(rivals)))
+
+
+def _neighbours_of(neighbours: DataFrame, names: DataFrame) -> DataFrame:
+    return neighbours.join(names, F.expr("a.key = name_key"))
+
+
+def _neighbours(unknown: DataFrame, known: DataFrame, reach: int) -> DataFrame:
+    """Profiles ``a`` and ``b`` of names and of at least ``reach`` known keys on either side."""
+
+    def suffixes(text: str, anchor: str = "''") -> str:
+        return f"transform(sequence(1, length({text})), i -> concat({anchor}, substr({text}, i)))"
+
+    first, last = "substring_index(name_key, ' ', 1)", "substring_index(name_key, ' ', -1)"
+    after_first = suffixes(f"substr(name_key, length({first}) + 2)", f"concat({first}, '.')")
+    before_last = suffixes(f"left(name_key, size(letters) - length({last}) - 1)", f"concat({last}, '.')")
+    anchored = f"IF(contains(name_key, ' '), concat({after_first}, {before_last}), array())"
+
+    keys = unknown.selectExpr("name_key", "0 AS known").union(known.selectExpr("name_key", "1"))
+    entries = with_profile(keys).selectExpr(
+        "name_key", "known", "profile", f"explode(array_union({suffixes('name_key')}, {anchored})) AS entry"
+    )
+    shelved = pin(entries.selectExpr("*", "ascii(entry) AS initial"))
+    filing_order = Ordering(group=("initial",), by=("entry", "name_key", "known"))
+    filed = running_totals(shelved, filing_order, ["known"])
+    probes = filed.where("known = 0").selectExpr(
+        "initial",
+        "profile AS a",
+        "sum_known + 0.5D AS position",
+        f"explode(sequence(sum_known div {reach} - 1, sum_known div {reach} + 1)) AS shelf",
+    )
+    targets = filed.where("known = 1").selectExpr(
+        "initial", "profile AS b", "sum_known", f"sum_known div {reach} AS shelf"
+    )
+    return probes.join(targets, ["initial", "shelf"]).selectExpr("a", "b", "sum_known - position AS distance")
+
+
+def _word_sharers(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """For each word of a name, the shortest and the longest key that has it too.
+
+    Between keys of very different length any shared word earns the same score, and if such a
+    key exists, one of these two is one.
+    """
+    words = ("name_key", "explode(split(name_key, ' ')) AS word")
+    by_length = "struct(length(name_key), name_key)"
+    extremes = known.selectExpr(*words).groupBy("word").agg(
+        F.expr(f"array(min({by_length}).name_key, max({by_length}).name_key) AS keys")
+    )
+    return lookup(unknown.selectExpr(*words), extremes, ["word"], "inner").selectExpr("name_key", "explode(keys)")

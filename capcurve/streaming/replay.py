@@ -1,0 +1,33 @@
+"""Replay stored deliveries through a stream, to fill a new streaming warehouse from history."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from capcurve.operators.game_files import partition_date
+from capcurve.sources.raw import RawTables
+from capcurve.sources.scratch import scratch_folder
+from capcurve.streaming.games import GameStream, read_inbox
+
+# For each raw table that can be streamed, a number that rises with the time of arrival.
+_ARRIVAL: dict[str, Callable[[], Column]] = {
+    "raw_gamelogs": lambda: F.col("record_id"),
+    "gamelog_files": lambda: F.coalesce(F.unix_date(partition_date()), F.lit(0)),
+}
+
+
+def replay(stream: GameStream, raw: RawTables, table: str, deliveries: int = 3) -> None:
+    """Deliver a whole raw table to an inbox in parts of about equal size, in order of arrival.
+
+    The stream is started for each delivery and resumes from its saved progress.
+    """
+    rows, arrival = raw[table], _ARRIVAL[table]()
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares)).first()[0] or []
+    inbox = scratch_folder(raw.spark, "inbox")
+    name = f"replay-{inbox.path.rpartition('/')[2]}"
+    for end in sorted(set(ends)):
+        rows.where(arrival <= end).hint("rebalance").write.mode("append").parquet(inbox.path)
+        stream.start(read_inbox(raw.spark, table, inbox.path), name).awaitTermination()
+        rows = rows.where(arrival > end)
