@@ -57,17 +57,30 @@ def audit_deliveries(records: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def unknown_players(tables: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
-    """The ids that raw tables use and the crosswalk lacks, with the rows each one costs."""
+def player_mentions(tables: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
+    """Per raw table and player id, its rows and whether it is ``known`` to the crosswalk."""
 
-    def unknown(table_name: str) -> DataFrame:
+    def mentions(table_name: str) -> DataFrame:
         column, id_column = PLAYER_COLUMNS[table_name]
-        counts = tables[table_name].groupBy(F.col(column).alias(id_column)).count()
-        return counts.join(ids, id_column, "left_anti").selectExpr(
-            f"'{table_name}' AS table_name", f"string({id_column}) AS player_key", "count AS row_count"
+        counts = tables[table_name].groupBy(F.col(column).alias("player")).count()
+        return counts.join(ids, F.expr(f"player = {id_column}"), "left").selectExpr(
+            f"'{table_name}' AS table_name",
+            "string(player) AS player_key",
+            "count AS row_count",
+            f"{id_column} IS NOT NULL AS known",
         )
 
-    return reduce(DataFrame.unionByName, map(unknown, tables))
+    return reduce(DataFrame.unionByName, map(mentions, tables))
+
+
+def crosswalk_coverage(mentions: DataFrame) -> DataFrame:
+    """Per table of ``player_mentions``, how many players and rows pass the crosswalk."""
+    return mentions.groupBy("table_name").agg(
+        F.expr("count(*) AS players"),
+        F.expr("count_if(known) AS known_players"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(IF(known, row_count, 0)) AS known_rows"),
+    )
 
 
 def audit_season_labels(games: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from capcurve.league import ROLLING_GAMES
 from capcurve.operators import checks, features
 from capcurve.operators.events import monthly_event_statistics
-from capcurve.operators.features import FEATURE_KEY, PLAYER_SEASON
+from capcurve.operators.features import FEATURE_KEY, PLAYER_SEASON, SNAPSHOT_KEY
 from capcurve.operators.gamelogs import GAME_KEY
-from capcurve.operators.keys import lookup
+from capcurve.operators.keys import absent_from, lookup
 from capcurve.operators.rosters import normalize_ratings
 from capcurve.plans import feature_tables, late_games
 from capcurve.plans.warehouse import RawLeague
@@ -54,6 +54,19 @@ def prior_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_priors(features.player_seasons(league.games(), league.ids), league.ratings)
 
 
+def milestone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each player reached each milestone game, labelled or not."""
+    reached = features.milestone_statistics(raw_league(spark, data_dir).games())
+    return reached.select(*SNAPSHOT_KEY, "snapshot_date")
+
+
+def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The milestones whose season has a trusted final rating, with that rating as the label."""
+    league = raw_league(spark, data_dir)
+    snapshots = features.training_snapshots(league.games(), league.ids, league.ratings)
+    return snapshots.select("nba_id", "bref_id", "season", "milestone_n", *features.LABELS)
+
+
 def training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the training table: statistics at seven milestones, priors and labels."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
@@ -75,6 +88,12 @@ def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["inference_features"].read().selectExpr(*FEATURE_COLUMNS)
 
 
+def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next run's work list: game numbers that a table built from the early records lacks."""
+    early_games, games = _early_and_all_games(raw_league(spark, data_dir), measured=False)
+    return absent_from(features.number_games(games), features.number_games(early_games), FEATURE_KEY)
+
+
 def append_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after two append-only runs, the first on the early records alone.
 
@@ -127,7 +146,9 @@ def _statistics(league: RawLeague, frames: Sequence[int | None]) -> DataFrame:
     return features.game_statistics(pinned_games(league)).selectExpr(*FEATURE_KEY, *columns)
 
 
-def _early_and_all_games(league: RawLeague) -> list[DataFrame]:
+def _early_and_all_games(league: RawLeague, measured: bool = True) -> list[DataFrame]:
     return side_by_side(
-        league.raw.spark, lambda: pinned_games(league, early_records(league.raw)), lambda: pinned_games(league)
+        league.raw.spark,
+        lambda: pinned_games(league, early_records(league.raw), measured),
+        lambda: pinned_games(league, None, measured),
     )

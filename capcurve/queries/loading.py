@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from capcurve.functions.parsing import leading_date
 from capcurve.functions.seasons import Season
 from capcurve.league import FIRST_TRAINING_SEASON, MIN_GAMES
-from capcurve.operators import audits, game_files, gamelogs, rosters
+from capcurve.operators import audits, game_files, gamelogs, keys, rosters
 from capcurve.operators.gamelogs import GAME_COLUMNS, REQUIRED_COLUMNS
 from capcurve.plans import loads
 from capcurve.queries.context import AS_OF, early_records, raw_league, raw_tables, scratch_warehouse
@@ -83,6 +83,11 @@ def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.players
 
 
+def normalize_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed rating records under the rating table's names, before any is chosen or dropped."""
+    return rosters.normalize_ratings(raw_tables(spark, data_dir)["raw_season_stats"])
+
+
 def load_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one row of season ratings per known player and season."""
     raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
@@ -95,6 +100,11 @@ def scan_contract_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.contract_records(raw_tables(spark, data_dir)["raw_contracts"])
 
 
+def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen contract records that state a salary, typed; repeats and unknown players stay."""
+    return rosters.normalize_contracts(scan_contract_season(spark, data_dir))
+
+
 def load_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one salary per known player and season from the contract feed."""
     raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
@@ -110,8 +120,24 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players that each load drops for lack of a crosswalk entry, with their row counts."""
-    raw = raw_tables(spark, data_dir)
-    return audits.unknown_players({name: raw[name] for name in audits.PLAYER_COLUMNS}, raw["player_ids"])
+    return _player_mentions(spark, data_dir).where("NOT known").drop("known")
+
+
+def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each raw table's players and rows the crosswalk lets through."""
+    return audits.crosswalk_coverage(_player_mentions(spark, data_dir))
+
+
+def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game under both of its player's ids, for joining with sources that use either."""
+    league = raw_league(spark, data_dir)
+    return league.games().join(league.ids, "nba_id").select("game_id", "nba_id", "bref_id", "season", "game_date")
+
+
+def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary list with only the first line of each name in each season."""
+    lines = raw_tables(spark, data_dir)["raw_salaries"]
+    return keys.first_per_key(lines, ["player_name", "season_end_year"], ["line_id"])
 
 
 def assign_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +168,8 @@ def jdbc_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> D
     database.replace_table(sharded, "advanced_stats", "bref_id VARCHAR(4000), season VARCHAR(4000)")
     query = f'SELECT * FROM advanced_stats WHERE "games_played" >= {MIN_GAMES}'
     return database.read_query(query, split_on="shard").drop("shard")
+
+
+def _player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return audits.player_mentions({name: raw[name] for name in audits.PLAYER_COLUMNS}, raw["player_ids"])

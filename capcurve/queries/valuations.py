@@ -72,6 +72,12 @@ def history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_history(site)
 
 
+def nest_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each board player's display statistics, nested by window as the site shows them."""
+    league = raw_league(spark, data_dir)
+    return _board_with_statistics(league, pinned_games(league)).select("season", "nba_id", "name", "stats")
+
+
 def search_leaderboard(
     spark: SparkSession, data_dir: str, text: str = "AR", sort_field: str = "blk_pg", window: str = "roll15"
 ) -> DataFrame:
