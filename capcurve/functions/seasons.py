@@ -1,6 +1,7 @@
 """Season arithmetic. A season starts on 1 October and is labelled like ``2025-26``."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,9 +33,13 @@ class Season:
     def last_completed(cls, day: date) -> "Season":
         return cls.holding(day).shifted(0 if day.month in OFF_SEASON_MONTHS else -1)
 
+    @property
+    def end_year(self) -> int:
+        return self.start_year + 1
+
     @property
     def label(self) -> str:
-        return f"{self.start_year}-{(self.start_year + 1) % 100:02d}"
+        return f"{self.start_year}-{self.end_year % 100:02d}"
 
     def shifted(self, years: int) -> "Season":
         return Season(self.start_year + years)
@@ -44,10 +49,20 @@ def is_season_label(text: Column) -> Column:
     return text.rlike(rf"\A{_LABEL}\z")
 
 
+def in_seasons(labels: Sequence[str]) -> Column:
+    """Whether a row's ``season`` is among the labels; no labels stands for all seasons."""
+    return F.col("season").isin(*labels) if labels else F.lit(True)
+
+
 def start_year(label: Column) -> Column:
     return F.substring(label, 1, 4).try_cast("int")
 
 
+def up_to(last: Season | None, label_column: str = "season") -> Column:
+    """Whether a row's season starts no later than ``last``; without one, every row passes."""
+    return F.lit(True) if last is None else start_year(F.col(label_column)) <= last.start_year
+
+
 def season_starting(year: Column) -> Column:
     """The label of the season that starts in ``year``."""
     ending = F.lpad(F.pmod(year + 1, F.lit(100)).cast("string"), 2, "0")

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from capcurve.errors import MissingInputError
 from capcurve.models.dataset import FEATURES
+from capcurve.operators.features import SNAPSHOT_KEY
+from capcurve.session import shuffle_partitions
 from capcurve.sources.files import Location
 from capcurve.sources.scratch import pin
 
 # MLlib's trees refuse nulls. A value below every real one lets them split on "missing".
 MISSING = -1e30
 
-# Boosting runs a Spark job per tree level, so tasks smaller than this only add overhead.
-_ROWS_PER_TASK = 10_000
-
 
 class Projector(Protocol):
     version: int
@@ -78,8 +77,7 @@ class BoostedProjector:
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> "BoostedProjector":
         """Learn ``label_bpm`` from a stored or pinned frame of snapshots."""
-        rows = train.count()
-        if rows == 0:
+        if train.isEmpty():
             raise MissingInputError("there are no snapshots to train on")
         filled = {f"_{name}": _finite_or(name, MISSING) for name in FEATURES}
         inputs = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
@@ -99,11 +97,9 @@ class BoostedProjector:
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             seed=settings.seed,
         )
-        most_tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(most_tasks, math.ceil(rows / _ROWS_PER_TASK))
         # Row sampling goes by position, so a fixed arrangement makes training repeatable.
-        key = ["nba_id", "season", "milestone_n"]
-        arranged = train.repartition(tasks, *key).sortWithinPartitions(key)
+        tasks = shuffle_partitions(train.sparkSession)
+        arranged = train.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(SNAPSHOT_KEY)
         vectors = pin(PipelineModel(binding).transform(arranged).select("_inputs", "label_bpm"))
         return cls(PipelineModel([*binding, trees.fit(vectors)]))
 

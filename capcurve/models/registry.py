@@ -92,7 +92,7 @@ class Registry:
         """Record a finished run as the next version of its model, and return that version."""
         named = self.runs.read().where(F.col("model_name") == model_name)
         run = {
-            "run_id": folder.path.rpartition("/")[2],
+            "run_id": folder.name,
             "model_name": model_name,
             "model_version": (named.agg(F.max("model_version")).first()[0] or 0) + 1,
             "started_at": datetime.now(UTC).replace(tzinfo=None),

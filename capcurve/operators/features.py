@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from capcurve.functions.seasons import previous_season
 from capcurve.league import MILESTONES, MIN_GAMES, ROLLING_GAMES, SEASON_RATINGS
-from capcurve.operators.keys import first_per_key
+from capcurve.operators.keys import first_per_key, lookup
 from capcurve.operators.ordered import (
     Ordering,
     closing_totals,
@@ -86,7 +86,7 @@ def with_priors(seasons: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def season_labels(ratings: DataFrame, ids: DataFrame) -> DataFrame:
     """The full-season outcome that each player-season's snapshots are trained on."""
-    return ratings.join(ids, "bref_id").selectExpr(
+    return lookup(ratings, ids, ["bref_id"], "inner").selectExpr(
         *PLAYER_SEASON, "bref_id", "games_played AS label_games_played", "bpm AS label_bpm"
     )
 

@@ -73,6 +73,12 @@ def first_offers(offered: DataFrame, ids: DataFrame) -> DataFrame:
     return known_players(first_per_key(offered, GAME_KEY, SOURCE_ORDER), ids, "nba_id")
 
 
+def not_preceded_by(games: DataFrame, records: DataFrame) -> DataFrame:
+    """The games for which ``records`` holds no valid record earlier than their own."""
+    earliest = normalize_records(records).groupBy(GAME_KEY).agg(F.min("record_id").alias("rival"))
+    return games.join(earliest, GAME_KEY, "left").where("rival IS NULL OR source_record < rival").drop("rival")
+
+
 def _standard_names(records: DataFrame) -> DataFrame:
     require_columns(records, REQUIRED_COLUMNS, "the game feed")
     return records.toDF(*(name.lower() for name in records.columns))

@@ -24,13 +24,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts, which may have a hot key, to a derived table with one row per key.
+    """Join facts, which may have a hot key, to a table with one row per key. Null matches null.
 
-    Spark broadcasts the table if it measures it as small, and otherwise splits the hot
-    partitions of the facts. It can only split a join whose sides were both shuffled for that
-    join, which a table just grouped by the same key is not; the rebalance sees to that.
+    Spark broadcasts the table if it measures it as small, and otherwise splits the hot partitions
+    of the facts. It can only do that for a join with shuffles of its own. A null-safe join always
+    has them: it neither borrows the partitioning of the step before nor lends one to the next.
     """
-    return facts.join(table.hint("rebalance"), list(key), how)
+    renamed = {name: f"_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return facts.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def known_players(facts: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
@@ -38,7 +40,7 @@ def known_players(facts: DataFrame, ids: DataFrame, id_column: str) -> DataFrame
 
     A semi join would be pushed below a deduplication of the facts and shuffle every copy.
     """
-    return facts.join(ids.select(id_column), id_column).selectExpr(*facts.columns)
+    return lookup(facts, ids.select(id_column), [id_column], "inner")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

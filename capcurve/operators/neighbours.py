@@ -11,14 +11,14 @@ Every reported score is the pair's true score.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capcurve.operators.fuzzy import best_per_name, best_scoring, may_reach, with_profile
+from capcurve.operators.fuzzy import best_per_name, best_scoring, promising_pairs, with_profile
 from capcurve.operators.keys import lookup
 from capcurve.operators.ordered import Ordering, running_totals
 from capcurve.sources.scratch import pin
 
 SUGGEST_SCORE = 80
 REACH = 32
-_NEAREST = 3
+_NEAREST = 1
 
 
 def suggest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> DataFrame:
@@ -26,8 +26,8 @@ def suggest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> Da
 
     A greater ``reach`` costs proportionally more and misses fewer.
     """
-    candidates = _neighbours(unknown, known, reach).where(may_reach(str(SUGGEST_SCORE)))
-    return best_scoring(candidates).where(f"score >= {SUGGEST_SCORE}")
+    pairs = promising_pairs(_neighbours(_file(unknown, known), reach), SUGGEST_SCORE)
+    return best_scoring(pairs).where(f"score >= {SUGGEST_SCORE}")
 
 
 def closest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> DataFrame:
@@ -35,49 +35,45 @@ def closest_keys(unknown: DataFrame, known: DataFrame, reach: int = REACH) -> Da
 
     The very nearest neighbours set a score to beat, which rules out most of the others unscored.
     """
-    neighbours = _neighbours(unknown, known, reach)
-    nearest = neighbours.where(f"abs(distance) < {_NEAREST}").selectExpr("a.key AS a", "b.key AS b")
+    filed = _file(unknown, known)
+    nearest = _neighbours(filed, _NEAREST).selectExpr("a.key AS name_key", "b.key AS best_key")
     # A name that shares no letter with any key scores 0 against all, and the smallest wins the tie.
     last_resort = unknown.select("name_key", known.select(F.min("name_key")).scalar()).dropna()
-    openers = nearest.union(_word_sharers(unknown, known)).union(last_resort)
-    opening = pin(best_scoring(openers.selectExpr("struct(a AS key) AS a", "struct(b AS key) AS b")))
-    to_beat = opening.selectExpr("name_key", "score AS to_beat")
-    rivals = _neighbours_of(neighbours, to_beat).where(may_reach("to_beat"))
+    opening = pin(best_scoring(nearest.union(_word_sharers(unknown, known)).union(last_resort)))
+    challengers = filed.join(opening.selectExpr("name_key", "score AS to_beat"), "name_key", "left")
+    rivals = promising_pairs(_neighbours(challengers, reach), "to_beat")
     return best_per_name(opening.unionByName(best_scoring(rivals)))
 
 
-def _neighbours_of(neighbours: DataFrame, names: DataFrame) -> DataFrame:
-    return neighbours.join(names, F.expr("a.key = name_key"))
+def _file(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """An entry per key and suffix, with its ``position``: the known entries up to it in order.
 
-
-def _neighbours(unknown: DataFrame, known: DataFrame, reach: int) -> DataFrame:
-    """Profiles ``a`` and ``b`` of names and of at least ``reach`` known keys on either side."""
+    Entries are ordered within their ``initial`` letter, as others would be no likely partners.
+    """
 
     def suffixes(text: str, anchor: str = "''") -> str:
         return f"transform(sequence(1, length({text})), i -> concat({anchor}, substr({text}, i)))"
 
     first, last = "substring_index(name_key, ' ', 1)", "substring_index(name_key, ' ', -1)"
     after_first = suffixes(f"substr(name_key, length({first}) + 2)", f"concat({first}, '.')")
-    before_last = suffixes(f"left(name_key, size(letters) - length({last}) - 1)", f"concat({last}, '.')")
+    before_last = suffixes(f"left(name_key, length(name_key) - length({last}) - 1)", f"concat({last}, '.')")
     anchored = f"IF(contains(name_key, ' '), concat({after_first}, {before_last}), array())"
 
     keys = unknown.selectExpr("name_key", "0 AS known").union(known.selectExpr("name_key", "1"))
-    entries = with_profile(keys).selectExpr(
-        "name_key", "known", "profile", f"explode(array_union({suffixes('name_key')}, {anchored})) AS entry"
-    )
-    shelved = pin(entries.selectExpr("*", "ascii(entry) AS initial"))
-    filing_order = Ordering(group=("initial",), by=("entry", "name_key", "known"))
-    filed = running_totals(shelved, filing_order, ["known"])
+    entries = with_profile(keys).selectExpr("*", f"explode(array_union({suffixes('name_key')}, {anchored})) entry")
+    order = Ordering(group=("initial",), by=("entry", "name_key", "known"))
+    counted = running_totals(pin(entries.selectExpr("*", "ascii(entry) AS initial")), order, ["known"])
+    return pin(counted.selectExpr("name_key", "known", "profile", "initial", "sum_known AS position"))
+
+
+def _neighbours(filed: DataFrame, reach: int) -> DataFrame:
+    """Pair each name's entries, as ``a``, with at least ``reach`` known ones, ``b``, on either side."""
+    shelf = f"position div {reach}"
     probes = filed.where("known = 0").selectExpr(
-        "initial",
-        "profile AS a",
-        "sum_known + 0.5D AS position",
-        f"explode(sequence(sum_known div {reach} - 1, sum_known div {reach} + 1)) AS shelf",
-    )
-    targets = filed.where("known = 1").selectExpr(
-        "initial", "profile AS b", "sum_known", f"sum_known div {reach} AS shelf"
+        "*", "profile AS a", f"explode(sequence({shelf} - 1, {shelf} + 1)) AS shelf"
     )
-    return probes.join(targets, ["initial", "shelf"]).selectExpr("a", "b", "sum_known - position AS distance")
+    targets = filed.where("known = 1").selectExpr("initial", "profile AS b", f"{shelf} AS shelf")
+    return probes.join(targets, ["initial", "shelf"])
 
 
 def _word_sharers(unknown: DataFrame, known: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from capcurve.session import shuffle_partitions
 from capcurve.sources.scratch import pin
 
 # Groups up to this many rows are never cut: the lead-ins would cost more than they save.
@@ -179,11 +180,11 @@ def _cut_points(rows: DataFrame, ordering: Ordering, reach: int) -> DataFrame |
     partition whatever the table's size, which bounds both the sample and the broadcast. A block
     that ends in a cut has more than ``reach`` rows.
     """
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     total, largest = rows.groupBy(*ordering.group).count().agg(F.sum("count"), F.max("count")).first()
     fair_share = max(
-        (total or 0) // int(settings.get("spark.sql.shuffle.partitions")),
-        int(settings.get(UNCUT_ROWS_SETTING, str(_DEFAULT_UNCUT_ROWS))),
+        (total or 0) // shuffle_partitions(spark),
+        int(spark.conf.get(UNCUT_ROWS_SETTING, str(_DEFAULT_UNCUT_ROWS))),
     )
     if (largest or 0) <= fair_share:
         return None

@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
 from capcurve.functions.parsing import leading_date
+from capcurve.functions.seasons import Season, up_to
 from capcurve.operators import crosswalk, game_files, gamelogs, rosters
 from capcurve.plans.warehouse import Warehouse
 from capcurve.session import side_by_side
 from capcurve.sources.csv import write_csv
-from capcurve.sources.landing import land_whole, read_landed
+from capcurve.sources.landing import land_game_records, land_whole, read_landed
 from capcurve.sources.scratch import pin
-from capcurve.sources.tables import LoadCounts
+from capcurve.sources.tables import LoadCounts, Table
 
 log = logging.getLogger(__name__)
 
 
-def load_table(warehouse: Warehouse, name: str, rows: DataFrame, staged: DataFrame) -> LoadCounts:
+def load_table(table: Table, rows: DataFrame, staged: DataFrame) -> LoadCounts:
     """Insert the absent ``rows``, and report them against the ``staged`` records they came from."""
-    steps = (staged.count, lambda: warehouse[name].insert_absent(rows))
-    counts = LoadCounts(*side_by_side(warehouse.spark, *steps))
-    log.info("%s: %s", name, counts)
+    counts = LoadCounts(*side_by_side(rows.sparkSession, staged.count, lambda: table.insert_absent(rows)))
+    log.info("%s: %s", table.location.name, counts)
     return counts
 
 
@@ -47,7 +47,7 @@ def load_crosswalk(warehouse: Warehouse, known_ids: DataFrame, responses: DataFr
         lambda: table.insert_absent(known_ids.join(table.read(), "bref_id", "left_anti")),
         lambda: pin(crosswalk.usable_pairs(read_bindings(warehouse, responses))),
     )
-    counts = load_table(warehouse, "ids", crosswalk.acceptable_pairs(pairs, table.read()), pairs)
+    counts = load_table(warehouse["ids"], crosswalk.acceptable_pairs(pairs, table.read()), pairs)
 
     ids = table.read()
     refused = (
@@ -69,12 +69,12 @@ def load_players(warehouse: Warehouse, raw_players: DataFrame, ids: DataFrame) -
     """Land the league's player list and store the names of known players."""
     land_whole(raw_players, warehouse.landing, "players")
     landed = read_landed(warehouse.landing, "players", raw_players.schema)
-    return load_table(warehouse, "players", rosters.listed_players(landed, ids), raw_players)
+    return load_table(warehouse["players"], rosters.listed_players(landed, ids), raw_players)
 
 
 def load_ratings(warehouse: Warehouse, raw_stats: DataFrame, ids: DataFrame) -> LoadCounts:
     """Store one row of season ratings per known player and season."""
-    return load_table(warehouse, "advanced_stats", rosters.ratings_from_feed(raw_stats, ids), raw_stats)
+    return load_table(warehouse["advanced_stats"], rosters.ratings_from_feed(raw_stats, ids), raw_stats)
 
 
 def contract_records(raw_contracts: DataFrame, seasons: Sequence[str] = (), required: bool = True) -> DataFrame:
@@ -102,7 +102,7 @@ def load_contracts(
 ) -> LoadCounts:
     """Store one salary per known player and season; see ``contract_records`` for the options."""
     chosen = contract_records(raw_contracts, seasons, required)
-    return load_table(warehouse, "contracts", rosters.contracts_from_feed(chosen, ids), chosen)
+    return load_table(warehouse["contracts"], rosters.contracts_from_feed(chosen, ids), chosen)
 
 
 def load_caps(warehouse: Warehouse, caps: DataFrame) -> None:
@@ -114,6 +114,18 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame) -> int:
     return warehouse["rejected_gamelogs"].insert_absent(gamelogs.rejected_records(records))
 
 
+def land_games(warehouse: Warehouse, records: DataFrame) -> int:
+    """Land raw game records under their dates and count them. Those without a date are quarantined."""
+    day = leading_date(F.col("game_date"))
+    total, dated = records.agg(F.count("*"), F.count(day)).first()
+    if dated:
+        land_game_records(records, warehouse.landing)
+    if total > dated:
+        log.warning("%d game records have no readable date and were not landed", total - dated)
+        quarantine_records(warehouse, records.where(day.isNull()))
+    return dated
+
+
 def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: date | None = None) -> LoadCounts:
     """Store the new games of known players, of all dates or one, and quarantine invalid records."""
     if day is not None:
@@ -121,7 +133,7 @@ def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: da
     games = gamelogs.games_from_records(records, ids)
     counts, _ = side_by_side(
         warehouse.spark,
-        lambda: load_table(warehouse, "gamelogs", games, records),
+        lambda: load_table(warehouse["gamelogs"], games, records),
         lambda: quarantine_records(warehouse, records),
     )
     return counts
@@ -140,3 +152,11 @@ def screen_game_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         log.warning("skipped %d empty game files", empty)
     warehouse["rejected_file_records"].insert_absent(records.where("reason IS NOT NULL"))
     return records
+
+
+def load_game_files(
+    warehouse: Warehouse, files: DataFrame, ids: DataFrame, last_season: Season | None = None
+) -> LoadCounts:
+    """Store the new games of known players from JSON game files, optionally up to a season."""
+    records = screen_game_files(warehouse, files).where(up_to(last_season, "season_year"))
+    return load_table(warehouse["gamelogs"], game_files.games_from_files(records, ids), records)

@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from capcurve.functions.seasons import in_seasons
 from capcurve.models.projector import Projector
 from capcurve.models.trend import TrendCurve
 from capcurve.operators.valuation import value_games
 from capcurve.plans.export import export_site
-from capcurve.plans.feature_tables import extend_features, in_seasons
+from capcurve.plans.feature_tables import extend_features
 from capcurve.plans.warehouse import League, Warehouse
 from capcurve.session import side_by_side
 from capcurve.sources.files import Location
@@ -33,13 +34,16 @@ def score_pending(
     features: DataFrame,
     projector: Projector | None = None,
     curve: TrendCurve | None = None,
+    seasons: Sequence[str] = (),
 ) -> LoadCounts:
-    """Score the feature rows that have no prediction yet.
+    """Score the feature rows that have no prediction yet, by default in all seasons.
 
     A stored prediction is what the site showed at the time, so a new model does not rescore it.
     """
     score = partial(value_features, league=league, projector=projector, curve=curve)
-    store = partial(warehouse["predictions"].insert_absent, features, complete=score)
+    features = features.where(in_seasons(seasons))
+    table = warehouse["predictions"].narrowed(in_seasons(seasons))
+    store = partial(table.insert_absent, features, complete=score)
     counts = LoadCounts(*side_by_side(warehouse.spark, features.count, store))
     log.info("predictions: %s", counts)
     return counts
@@ -50,7 +54,6 @@ def backfill_predictions(
 ) -> LoadCounts:
     """Complete the features and predictions of stored games, by default in all seasons, and export."""
     extend_features(warehouse, warehouse, warehouse.games, seasons)
-    features = in_seasons(warehouse["inference_features"].read(), seasons)
-    counts = score_pending(warehouse, warehouse, features)
+    counts = score_pending(warehouse, warehouse, warehouse["inference_features"].read(), seasons=seasons)
     export_site(warehouse, seasons, output)
     return counts

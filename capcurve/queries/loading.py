@@ -14,19 +14,19 @@ from capcurve.plans import loads
 from capcurve.queries.context import AS_OF, early_records, raw_league, raw_tables, scratch_warehouse
 from capcurve.sources.csv import read_csv, write_csv
 from capcurve.sources.database import Database
-from capcurve.sources.landing import land_game_records, read_game_records
+from capcurve.sources.landing import read_game_records
 
 _REFETCH_FROM = date(2025, 10, 1)
 
 
 def land_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the early records by game date, then a refetch and an empty batch; summarise each date."""
-    raw, zone = raw_tables(spark, data_dir), scratch_warehouse(spark).landing
+    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
     feed = raw["raw_gamelogs"]
     refetch = feed.where(leading_date(F.col("game_date")) >= _REFETCH_FROM)
     for batch in (early_records(raw), refetch, feed.where("false")):
-        land_game_records(batch, zone)
-    return read_game_records(zone).groupBy("partition_date").agg(
+        loads.land_games(warehouse, batch)
+    return read_game_records(warehouse.landing).groupBy("partition_date").agg(
         F.expr("count(*) AS records"),
         F.expr("count(DISTINCT game_id) AS games"),
         F.expr("count(DISTINCT player_id) AS players"),
@@ -131,7 +131,8 @@ def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game under both of its player's ids, for joining with sources that use either."""
     league = raw_league(spark, data_dir)
-    return league.games().join(league.ids, "nba_id").select("game_id", "nba_id", "bref_id", "season", "game_date")
+    games = keys.lookup(league.games(), league.ids, ["nba_id"])
+    return games.select("game_id", "nba_id", "bref_id", "season", "game_date")
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from capcurve.league import PROJECTOR_MODEL
 from capcurve.models import dataset
 from capcurve.models.dataset import HOLDOUT, SeasonSplit
+from capcurve.models.projector import BoostingSettings
 from capcurve.models.registry import all_projectors
 from capcurve.models.trend import CHART_RANGE, TrendCurve, pooled_by_bpm
 from capcurve.operators import features, metrics, valuation
@@ -32,28 +33,34 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.profile_matrix(training.export_matrix(snapshots, _SPLIT, scratch_warehouse(spark).reports))
 
 
-def train_projector(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_projector(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Train and register a projector, and score the holdout snapshots with its saved copy."""
     snapshots, warehouse = pin(_snapshots(raw_league(spark, data_dir))), scratch_warehouse(spark)
-    projector = warehouse.registry.projector(training.train_projector(warehouse, snapshots, _SPLIT))
+    projector = warehouse.registry.projector(training.train_projector(warehouse, snapshots, _SPLIT, settings))
     scored = projector.project(_SPLIT.tag(snapshots).where(HOLDOUT))
     return scored.select(*SNAPSHOT_KEY, "split", "label_bpm", "predicted_bpm")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Train a projector and rank its inputs by how much the trees rely on them."""
-    warehouse = scratch_warehouse(spark)
-    version = training.train_projector(warehouse, pin(_snapshots(raw_league(spark, data_dir))), _SPLIT)
+    snapshots, warehouse = pin(_snapshots(raw_league(spark, data_dir))), scratch_warehouse(spark)
+    version = training.train_projector(warehouse, snapshots, _SPLIT, settings)
     folder = Location(spark, warehouse.registry.run(PROJECTOR_MODEL, version).folder)
     return read_csv(folder, "feature_importance", "feature string, importance double, importance_rank int")
 
 
-def score_with_new_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_new_models(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Train and register both models, then value every game with their saved copies."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
     games, registry = pinned_games(league), warehouse.registry
     snapshots = pin(features.training_snapshots(games, league.ids, league.ratings))
-    projector = registry.projector(training.train_projector(warehouse, snapshots, _SPLIT))
+    projector = registry.projector(training.train_projector(warehouse, snapshots, _SPLIT, settings))
     curve = registry.curve(training.train_trend(warehouse, _calibration(league)))
     inputs = pin(features.inference_features(games, league.ids, league.ratings))
     scoring.score_pending(warehouse, league, inputs, projector, curve)

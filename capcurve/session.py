@@ -13,7 +13,11 @@ def build_session(app_name: str = "capcurve") -> SparkSession:
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python line of every expression costs several calls into the JVM each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One micro-batch generates more classes than the default cache holds for the next one.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
     return tune(builder.getOrCreate())
 
@@ -23,6 +27,8 @@ def tune(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a join's hot partitions even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # The JVM never compiles a longer method, and sixty statistics in one stage can make one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # A day's delivery is a few megabytes; let its row groups be parsed side by side.
         "spark.sql.files.openCostInBytes": "512k",
         # List thousands of date folders in a few tasks per core, not in one task each.
@@ -36,6 +42,10 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 

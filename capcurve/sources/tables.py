@@ -8,10 +8,10 @@ list can be expired by the storage's own retention rules. One job at a time may
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,10 +54,18 @@ class Table:
     location: Location
     layout: Layout
     run_name: str
+    scope: Column | None = None
+
+    def narrowed(self, scope: Column) -> "Table":
+        """The table for a job whose keys can only be among the rows that meet a condition.
+
+        Reads, inserts and upserts then skip the other folders and files, and leave them as they are.
+        """
+        return replace(self, scope=scope)
 
     def read(self, audit: bool = False) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
-        rows = self._scan(self._current()[1]).drop("batch")
+        rows = self._search(self._current()[1]).drop("batch")
         return rows if audit else rows.drop(*AUDIT_COLUMNS)
 
     def written_by_run(self) -> DataFrame:
@@ -75,7 +83,7 @@ class Table:
         ``complete`` can derive the table's columns, where that is too costly to do for all rows.
         """
         version, folders = self._current()
-        new = absent_from(rows, self._scan(folders), self.layout.key) if folders else rows
+        new = absent_from(rows, self._search(folders), self.layout.key) if folders else rows
         added = self._write(self._stamp(complete(new) if complete else new))
         return Draft(self, version, kept=folders, added=added, dropped=[])
 
@@ -95,7 +103,7 @@ class Table:
         outgoing = self._scan(added).select(key)
         if retired is not None:
             outgoing = outgoing.unionByName(retired.select(key))
-        stale = self._folders_of(self._scan(folders).join(outgoing, key, "left_semi"))
+        stale = self._folders_of(self._search(folders).join(outgoing, key, "left_semi"))
         kept = [folder for folder in folders if folder not in stale]
         if stale:
             kept += self._write(self._scan(stale).join(outgoing, key, "left_anti").drop("batch"))
@@ -133,6 +141,10 @@ class Table:
             rows = reader.parquet().where("false")
         return rows.selectExpr(*self._schema.names, *AUDIT_COLUMNS, "batch")
 
+    def _search(self, folders: list[str]) -> DataFrame:
+        rows = self._scan(folders)
+        return rows if self.scope is None else rows.where(self.scope)
+
     def _stamp(self, rows: DataFrame) -> DataFrame:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
         audit = {"written_by": F.lit(self.run_name), "created_at": F.current_timestamp()}
@@ -142,7 +154,9 @@ class Table:
         """Write a new batch and name its folders that hold rows."""
         batch = f"batch={uuid.uuid4().hex}"
         target = self.location / "data" / batch
-        rows.write.partitionBy(self._partitioning).parquet(target.path)
+        # Ratios hardly repeat, and building dictionaries for them would double the cost of writing.
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+        rows.write.options(**plain).partitionBy(self._partitioning).parquet(target.path)
         if self.layout.by_season:
             return [f"{batch}/{name}" for name in target.names()]
         return [] if self._scan([batch]).isEmpty() else [batch]
@@ -169,7 +183,7 @@ class Draft:
 
     def read(self) -> DataFrame:
         """The table as it will be."""
-        return self.table._scan(self.kept + self.added).drop("batch", *AUDIT_COLUMNS)
+        return self.table._search(self.kept + self.added).drop("batch", *AUDIT_COLUMNS)
 
     def new_rows(self) -> DataFrame:
         return self.table._scan(self.added).drop("batch", *AUDIT_COLUMNS)

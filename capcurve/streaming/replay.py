@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from capcurve.operators.game_files import partition_date
+from capcurve.session import shuffle_partitions
 from capcurve.sources.raw import RawTables
 from capcurve.sources.scratch import scratch_folder
 from capcurve.streaming.games import GameStream, read_inbox
@@ -17,17 +18,15 @@ _ARRIVAL: dict[str, Callable[[], Column]] = {
 }
 
 
-def replay(stream: GameStream, raw: RawTables, table: str, deliveries: int = 3) -> None:
-    """Deliver a whole raw table to an inbox in parts of about equal size, in order of arrival.
-
-    The stream is started for each delivery and resumes from its saved progress.
-    """
+def replay(stream: GameStream, raw: RawTables, table: str, batches: int = 3) -> None:
+    """Feed a whole raw table to a stream in batches of about equal size, in order of arrival."""
     rows, arrival = raw[table], _ARRIVAL[table]()
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares)).first()[0] or []
-    inbox = scratch_folder(raw.spark, "inbox")
-    name = f"replay-{inbox.path.rpartition('/')[2]}"
+    shares = [part / batches for part in range(1, batches + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
+    inbox, files = scratch_folder(raw.spark, "inbox"), shuffle_partitions(raw.spark)
     for end in sorted(set(ends)):
-        rows.where(arrival <= end).hint("rebalance").write.mode("append").parquet(inbox.path)
-        stream.start(read_inbox(raw.spark, table, inbox.path), name).awaitTermination()
+        delivery = rows.where(arrival <= end).repartition(files, rows.columns[0])
+        delivery.write.mode("append").parquet(inbox.path)
         rows = rows.where(arrival > end)
+    landed = read_inbox(raw.spark, table, inbox.path, files_per_batch=files)
+    stream.start(landed, name=inbox.name).awaitTermination()

@@ -116,6 +116,12 @@ def game_record(record_id: int, player_id: int = 1, game: int | None = None, **f
     }
 
 
+def file_object(**fields) -> dict:
+    """A valid object of a JSON game file, with field names in mixed case."""
+    about = {"GAME_ID": "007", "Player_Id": 1, "season_year": "2018-19", "GAME_DATE": "2018-10-21T00:00:00"}
+    return about | {"MIN": "12:31", **{name.upper(): 1 for name in BOX_SCORE_COUNTS}, "PLUS_MINUS": None} | fields
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     """Change session settings for the length of a block."""
