@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from capcurve.errors import MissingInputError
 from capcurve.models.dataset import FEATURES
 from capcurve.operators.features import SNAPSHOT_KEY
-from capcurve.session import shuffle_partitions
 from capcurve.sources.files import Location
 from capcurve.sources.scratch import pin
 
 # MLlib's trees refuse nulls. A value below every real one lets them split on "missing".
 MISSING = -1e30
 
+# Boosting runs a Spark job per tree level, so it gets one task per core unless tasks would exceed this.
+_ROWS_PER_TASK = 500_000
+
 
 class Projector(Protocol):
     version: int
@@ -77,7 +79,8 @@ class BoostedProjector:
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> "BoostedProjector":
         """Learn ``label_bpm`` from a stored or pinned frame of snapshots."""
-        if train.isEmpty():
+        rows = train.count()
+        if rows == 0:
             raise MissingInputError("there are no snapshots to train on")
         filled = {f"_{name}": _finite_or(name, MISSING) for name in FEATURES}
         inputs = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
@@ -98,7 +101,7 @@ class BoostedProjector:
             seed=settings.seed,
         )
         # Row sampling goes by position, so a fixed arrangement makes training repeatable.
-        tasks = shuffle_partitions(train.sparkSession)
+        tasks = max(train.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
         arranged = train.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(SNAPSHOT_KEY)
         vectors = pin(PipelineModel(binding).transform(arranged).select("_inputs", "label_bpm"))
         return cls(PipelineModel([*binding, trees.fit(vectors)]))

@@ -4,6 +4,7 @@ Each gives a report with ``check_name``, ``violations`` and ``passed``; ``enforc
 report into a gate. A comparison with a null is not a violation.
 """
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -60,9 +61,11 @@ def check_features(features: DataFrame, games: DataFrame) -> DataFrame:
 
 def enforce(report: DataFrame, subject: str) -> None:
     """Fail, naming each violated check and its count, unless the whole report passes."""
-    failed = report.where("NOT passed").groupBy("check_name").agg(F.sum("violations")).collect()
+    failed = Counter()
+    for check in report.where("NOT passed").collect():
+        failed[check.check_name] += check.violations
     if failed:
-        found = ", ".join(f"{name}={count}" for name, count in sorted(failed))
+        found = ", ".join(f"{name}={count}" for name, count in sorted(failed.items()))
         raise ValidationError(f"{subject} failed validation: {found}")
 
 

@@ -59,10 +59,14 @@ PRIORS = {f"prior_{name}": name for name in ("games_played", *SEASON_RATINGS)}
 LABELS = ("label_games_played", "label_bpm")
 
 
+def measured(games: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Only the columns that put games in order, and those that the statistics are made from."""
+    return games.selectExpr(*PLAYER_SEASON, *PLAYING_ORDER.by, *measures)
+
+
 def number_games(games: DataFrame) -> DataFrame:
     """Each game's place in its player's season. A late arrival takes its place by date."""
-    slots = games.select(*PLAYER_SEASON, "game_id", "game_date")
-    return number_rows(slots, PLAYING_ORDER, "place").selectExpr(
+    return number_rows(measured(games, ()), PLAYING_ORDER, "place").selectExpr(
         *PLAYER_SEASON, "int(place) AS game_number", "game_id", "game_date"
     )
 
@@ -93,7 +97,7 @@ def season_labels(ratings: DataFrame, ids: DataFrame) -> DataFrame:
 
 def game_statistics(games: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """All statistics after every game, plus the columns of a row per player-season."""
-    totals = running_totals(_measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, context)
+    totals = running_totals(measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, context)
     return _statistics(totals, context.columns if context is not None else ())
 
 
@@ -111,14 +115,14 @@ def inference_features(
 def latest_features(games: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFrame:
     """The last row of ``inference_features`` for each player-season, at far lower cost."""
     context = with_priors(player_seasons(games, ids), ratings).drop("prior_season")
-    totals = closing_totals(_measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
+    totals = closing_totals(measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
     return _statistics(totals.join(context, PLAYER_SEASON), context.columns)
 
 
 def milestone_statistics(games: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """All statistics at the milestone games. ``games`` is read once and may be any frame."""
     totals = opening_totals(
-        _measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, count=max(milestones)
+        measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, count=max(milestones)
     )
     reached = _statistics(totals.where(F.col("rows").isin(*milestones)))
     return reached.withColumnRenamed("game_number", "milestone_n").drop("game_id")
@@ -151,10 +155,6 @@ def latest_per_player(rows: DataFrame, progress: str) -> DataFrame:
     return first_per_key(rows, PLAYER_SEASON, [F.desc(progress)])
 
 
-def _measured(games: DataFrame) -> DataFrame:
-    return games.selectExpr(*PLAYER_SEASON, *PLAYING_ORDER.by, *MEASURES)
-
-
 def _statistics(totals: DataFrame, context_columns: Sequence[str] = ()) -> DataFrame:
     return totals.selectExpr(
         *PLAYER_SEASON,

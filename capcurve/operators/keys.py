@@ -24,7 +24,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts, which may have a hot key, to a table with one row per key. Null matches null.
+    """Join facts, which may have a hot key, to a table with few rows per key. Null matches null.
 
     Spark broadcasts the table if it measures it as small, and otherwise splits the hot partitions
     of the facts. It can only do that for a join with shuffles of its own. A null-safe join always

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 def load_table(table: Table, rows: DataFrame, staged: DataFrame) -> LoadCounts:
     """Insert the absent ``rows``, and report them against the ``staged`` records they came from."""
-    counts = LoadCounts(*side_by_side(rows.sparkSession, staged.count, lambda: table.insert_absent(rows)))
+    steps = (staged.count, lambda: table.insert_absent(rows).count_new())
+    counts = LoadCounts(*side_by_side(rows.sparkSession, *steps))
     log.info("%s: %s", table.location.name, counts)
     return counts
 
@@ -109,9 +110,9 @@ def load_caps(warehouse: Warehouse, caps: DataFrame) -> None:
     warehouse["salary_caps"].draft_replacement(caps).publish()
 
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame) -> int:
-    """Keep the game records that cannot be typed, with their reason, and count the new ones."""
-    return warehouse["rejected_gamelogs"].insert_absent(gamelogs.rejected_records(records))
+def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
+    """Keep the game records that cannot be typed, with all their fields and a reason."""
+    warehouse["rejected_gamelogs"].insert_absent(gamelogs.rejected_records(records))
 
 
 def land_games(warehouse: Warehouse, records: DataFrame) -> int:

@@ -43,8 +43,8 @@ def score_pending(
     score = partial(value_features, league=league, projector=projector, curve=curve)
     features = features.where(in_seasons(seasons))
     table = warehouse["predictions"].narrowed(in_seasons(seasons))
-    store = partial(table.insert_absent, features, complete=score)
-    counts = LoadCounts(*side_by_side(warehouse.spark, features.count, store))
+    steps = (features.count, lambda: table.insert_absent(features, complete=score).count_new())
+    counts = LoadCounts(*side_by_side(warehouse.spark, *steps))
     log.info("predictions: %s", counts)
     return counts
 

@@ -1,5 +1,6 @@
 """What the ready-made queries share: their inputs, a scratch warehouse and their dates."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,8 @@ def early_records(raw: RawTables) -> DataFrame:
     return raw["raw_gamelogs"].where(F.expr(f"landed_at < TIMESTAMP_NTZ '{FIRST_LOAD_DATE}'"))
 
 
-def pinned_games(league: RawLeague, records: DataFrame | None = None, measured: bool = True) -> DataFrame:
-    """Games computed once, in place of a stored table; without their measures if only order counts."""
-    measures = features.MEASURES if measured else ()
-    return pin(league.games(records).selectExpr("nba_id", "season", "game_id", "game_date", *measures))
+def pinned_games(
+    league: RawLeague, records: DataFrame | None = None, measures: Sequence[str] = features.MEASURES
+) -> DataFrame:
+    """The games in ``records``, by default all, computed once in place of a stored table."""
+    return pin(features.measured(league.games(records), measures))

@@ -30,7 +30,7 @@ _SAMPLED = ("snapshot_date", "pts_pg", "ts_pct", "roll15_pts_pg", "roll40_pts_pe
 
 def number_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games of a season, numbered in playing order."""
-    return features.number_games(pinned_games(raw_league(spark, data_dir), measured=False))
+    return features.number_games(pinned_games(raw_league(spark, data_dir), measures=()))
 
 
 def season_to_date_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run's work list: game numbers that a table built from the early records lacks."""
-    early_games, games = _early_and_all_games(raw_league(spark, data_dir), measured=False)
+    early_games, games = _early_and_all_games(raw_league(spark, data_dir), measures=())
     return absent_from(features.number_games(games), features.number_games(early_games), FEATURE_KEY)
 
 
@@ -132,7 +132,7 @@ def validate_training(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = features.season_labels(normalize_ratings(league.raw["raw_season_stats"]), league.ids)
     milestones = features.milestone_statistics(league.games(early_records(league.raw)))
     candidates = lookup(labels, milestones, PLAYER_SEASON, "inner")
-    return checks.check_training(candidates, pinned_games(league, measured=False))
+    return checks.check_training(candidates, pinned_games(league, measures=()))
 
 
 def validate_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +146,9 @@ def _statistics(league: RawLeague, frames: Sequence[int | None]) -> DataFrame:
     return features.game_statistics(pinned_games(league)).selectExpr(*FEATURE_KEY, *columns)
 
 
-def _early_and_all_games(league: RawLeague, measured: bool = True) -> list[DataFrame]:
+def _early_and_all_games(league: RawLeague, measures: Sequence[str] = features.MEASURES) -> list[DataFrame]:
     return side_by_side(
         league.raw.spark,
-        lambda: pinned_games(league, early_records(league.raw), measured),
-        lambda: pinned_games(league, None, measured),
+        lambda: pinned_games(league, early_records(league.raw), measures),
+        lambda: pinned_games(league, None, measures),
     )

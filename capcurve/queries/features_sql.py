@@ -1,6 +1,6 @@
 """The results of ``features`` in DuckDB SQL, with plain window frames."""
 
-from capcurve.queries.loading_sql import EARLY_RECORDS, LOAD_GAMELOGS, games, ratings, season_label
+from capcurve.queries.loading_sql import EARLY_RECORDS, LOAD_GAMELOGS, LOAD_SEASON_STATS, games, season_label
 
 _EARLY_GAMES = games(EARLY_RECORDS)
 _MILESTONES = "(5, 10, 15, 25, 40, 60, 75)"
@@ -48,19 +48,19 @@ def _statistics(played: str) -> str:
         last40 AS (playing ROWS 39 PRECEDING)"""
 
 
-def _with_priors(rows: str, ids: str = "player_ids") -> str:
+def _with_priors(rows: str, rated: str = LOAD_SEASON_STATS, ids: str = "player_ids") -> str:
     prior_season = season_label("(left(r.season, 4)::int - 1)")
     return f"""
     SELECT r.*, i.bref_id, {prior_season} AS prior_season,
         {", ".join(f"p.{name.removeprefix('prior_')} AS {name}" for name in _PRIORS)}
     FROM ({rows}) r JOIN {ids} i USING (nba_id)
-    LEFT JOIN ({ratings(ids)}) p ON p.bref_id = i.bref_id AND p.season = {prior_season}"""
+    LEFT JOIN ({rated}) p ON p.bref_id = i.bref_id AND p.season = {prior_season}"""
 
 
-def snapshots(ids: str = "player_ids") -> str:
+def snapshots(played: str = LOAD_GAMELOGS, rated: str = LOAD_SEASON_STATS, ids: str = "player_ids") -> str:
     return f"""
     SELECT f.*, game_number AS milestone_n, games_played AS label_games_played, bpm AS label_bpm
-    FROM ({_with_priors(_statistics(games(ids=ids)), ids)}) f JOIN ({ratings(ids)}) USING (bref_id, season)
+    FROM ({_with_priors(_statistics(played), rated, ids)}) f JOIN ({rated}) USING (bref_id, season)
     WHERE game_number IN {_MILESTONES} AND games_played >= greatest(20, game_number) AND bpm IS NOT NULL"""
 
 

@@ -1,21 +1,51 @@
 """The results of ``jobs`` in DuckDB SQL. An incremental job or a stream must equal a plain rebuild."""
 
+from capcurve.queries import loading_sql
 from capcurve.queries.features_sql import INFERENCE_FEATURES, snapshots
 from capcurve.queries.identities_sql import LOAD_CROSSWALK
-from capcurve.queries.loading_sql import LOAD_GAMELOGS, SCAN_RAW_JSON, contracts, games, players, ratings
+from capcurve.queries.loading_sql import LOAD_GAMELOGS, LOAD_SEASON_STATS, SCAN_RAW_JSON
 from capcurve.queries.valuations_sql import LEADERBOARD, PREDICTIONS
 
-INITIAL_LOAD = f"""
-    WITH ids AS MATERIALIZED ({LOAD_CROSSWALK})
+_SUMMARY = """
     SELECT table_name, season, count(*) AS row_count, count(DISTINCT player) AS players, sum(amount) AS total
-    FROM (
-        SELECT 'ids' AS table_name, 'all' AS season, nba_id::varchar AS player, NULL::double AS amount FROM ids
-        UNION ALL SELECT 'players', 'all', nba_id, NULL FROM ({players("ids")})
-        UNION ALL SELECT 'advanced_stats', season, bref_id, games_played FROM ({ratings("ids")})
-        UNION ALL SELECT 'gamelogs', season, nba_id, pts FROM ({games(ids="ids")})
-        UNION ALL SELECT 'contracts', season, bref_id, salary FROM ({contracts("ids")})
-        UNION ALL SELECT 'feature_snapshots', season, nba_id, roll15_pts_pg FROM ({snapshots("ids")}))
-    GROUP BY ALL"""
+    FROM stored GROUP BY ALL"""
+_FACTS = f"""
+    SELECT 'contracts' AS table_name, season, bref_id AS player, salary::double AS amount FROM paid
+    UNION ALL SELECT 'advanced_stats', season, bref_id, games_played FROM rated
+    UNION ALL SELECT 'gamelogs', season, nba_id, pts FROM played
+    UNION ALL SELECT 'feature_snapshots', season, nba_id, roll15_pts_pg
+    FROM ({snapshots("FROM played", "FROM rated", "ids")})"""
+
+INITIAL_LOAD = f"""
+    WITH ids AS MATERIALIZED ({LOAD_CROSSWALK}),
+    played AS ({loading_sql.games(ids="ids")}),
+    rated AS ({loading_sql.ratings("ids")}),
+    paid AS ({loading_sql.contracts("ids")}),
+    stored AS (
+        {_FACTS}
+        UNION ALL SELECT 'ids', 'all', nba_id, NULL FROM ids
+        UNION ALL SELECT 'players', 'all', nba_id, NULL FROM ({loading_sql.players("ids")}))
+    {_SUMMARY}"""
+
+STREAM_RAW_FILES = f"""
+    SELECT * EXCLUDE (object_key, record_no) FROM ({SCAN_RAW_JSON}) SEMI JOIN player_ids USING (nba_id)
+    QUALIFY row_number() OVER (PARTITION BY game_id, nba_id ORDER BY object_key, record_no) = 1"""
+
+# SQL can neither read pages nor link names, so this needs two more views: ``scraped``, the ratings
+# on the stats pages, and ``paid``, the contracts including the linked salaries.
+BACKFILL_SUMMARY = f"""
+    WITH ids AS (FROM player_ids),
+    played AS (
+        FROM ({LOAD_GAMELOGS})
+        UNION ALL FROM ({STREAM_RAW_FILES}) ANTI JOIN ({LOAD_GAMELOGS}) USING (game_id, nba_id)),
+    rated AS (
+        FROM ({LOAD_SEASON_STATS})
+        UNION ALL
+        SELECT bref_id, season, games_played, ws, ws_per_48, vorp, bpm
+        FROM scraped SEMI JOIN ids USING (bref_id) ANTI JOIN ({LOAD_SEASON_STATS}) USING (bref_id, season)
+        QUALIFY row_number() OVER (PARTITION BY bref_id, season ORDER BY page_id, row_no) = 1),
+    stored AS ({_FACTS})
+    {_SUMMARY}"""
 
 BACKFILL_PREDICTIONS = PREDICTIONS
 
@@ -31,10 +61,6 @@ DAILY_CATCH_UP = f"""
     LEFT JOIN (FROM ({PREDICTIONS}) WHERE season = '2025-26') ON snapshot_date < run_date
     GROUP BY run_date"""
 
-STREAM_RAW_FILES = f"""
-    SELECT * EXCLUDE (object_key, record_no) FROM ({SCAN_RAW_JSON}) SEMI JOIN player_ids USING (nba_id)
-    QUALIFY row_number() OVER (PARTITION BY game_id, nba_id ORDER BY object_key, record_no) = 1"""
-
 STREAM_LOAD_GAMELOGS = LOAD_GAMELOGS
 STREAM_FEATURES = INFERENCE_FEATURES
 STREAM_PREDICTIONS = PREDICTIONS

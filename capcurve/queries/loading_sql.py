@@ -82,6 +82,10 @@ LOAD_PLAYERS = players()
 LOAD_SEASON_STATS = ratings()
 LOAD_CONTRACTS = contracts()
 
+CSV_TABLES = "SELECT * FROM raw_salaries"
+
+JDBC_TABLES = f"FROM ({LOAD_SEASON_STATS}) WHERE games_played >= 20"
+
 NORMALIZE_SEASON_STATS = """
     SELECT record_id, bbref_id AS bref_id, season, games AS games_played, ws, ws_per_48, vorp, bpm
     FROM raw_season_stats"""

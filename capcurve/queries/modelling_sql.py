@@ -115,6 +115,13 @@ CALIBRATION_SET = f"""
     FROM ({LOAD_SEASON_STATS}) JOIN ({LOAD_CONTRACTS}) USING (bref_id, season) JOIN salary_caps USING (season)
     WHERE salary_cap != 0 AND games_played >= 20 AND bpm IS NOT NULL"""
 
+# Of the contract feed alone; linked salaries count once their table stands in for ``LOAD_CONTRACTS``.
+CALIBRATION_SUMMARY = f"""
+    SELECT count(*) AS training_rows, count(DISTINCT bref_id) AS unique_players,
+        string_agg(DISTINCT season, ',' ORDER BY season) AS seasons,
+        string_agg(DISTINCT source, ',' ORDER BY source) AS sources
+    FROM ({CALIBRATION_SET})"""
+
 # The isotonic fit at a point is the largest, over starts at or before it, of the smallest mean
 # of a run from that start to an end at or after it.
 FIT_TREND = f"""

@@ -47,6 +47,10 @@ SCORE_PENDING = f"""
     UNION ALL
     FROM ({PREDICTIONS}) WHERE snapshot_date >= DATE '2026-02-01'"""
 
+SORTED_GAPS = f"""
+    SELECT season, list(delta_from_trend ORDER BY delta_from_trend) AS gaps
+    FROM ({PREDICTIONS}) WHERE delta_from_trend IS NOT NULL GROUP BY season"""
+
 APPLY_TREND = on_curve(_RATED, "bpm", _CHAMPION_KNOTS)
 
 VALUE_VS_TREND = f"""

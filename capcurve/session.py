@@ -31,6 +31,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # A day's delivery is a few megabytes; let its row groups be parsed side by side.
         "spark.sql.files.openCostInBytes": "512k",
+        # Likewise for shuffles: a megabyte of box scores is too much window work for one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # List thousands of date folders in a few tasks per core, not in one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             2 * spark.sparkContext.defaultParallelism

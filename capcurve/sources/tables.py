@@ -73,8 +73,8 @@ class Table:
         rows = self.read(audit=True)
         return rows.where(F.col("written_by") == self.run_name).drop(*AUDIT_COLUMNS)
 
-    def insert_absent(self, rows: DataFrame, complete: Step | None = None) -> int:
-        """Store the rows whose key is new and count them; see ``draft_insert``."""
+    def insert_absent(self, rows: DataFrame, complete: Step | None = None) -> "Draft":
+        """Store the rows whose key is new, and return the published change; see ``draft_insert``."""
         return self.draft_insert(rows, complete).publish()
 
     def draft_insert(self, rows: DataFrame, complete: Step | None = None) -> "Draft":
@@ -194,9 +194,12 @@ class Draft:
         former = self.table._scan(self.dropped).join(self.new_rows(), key, "left_semi")
         return former.selectExpr(*self.table._schema.names)
 
-    def publish(self) -> int:
-        """Make the change visible at once and return the number of new rows."""
+    def count_new(self) -> int:
+        return self.new_rows().count() if self.added else 0
+
+    def publish(self) -> "Draft":
+        """Make the whole change visible at once."""
         if self.changed:
             content = {"run": self.table.run_name, "folders": self.kept + self.added}
             self.table._versions.advance(self.based_on, content)
-        return self.new_rows().count() if self.added else 0
+        return self

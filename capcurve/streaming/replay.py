@@ -25,8 +25,7 @@ def replay(stream: GameStream, raw: RawTables, table: str, batches: int = 3) ->
     ends = rows.select(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] or []
     inbox, files = scratch_folder(raw.spark, "inbox"), shuffle_partitions(raw.spark)
     for end in sorted(set(ends)):
-        delivery = rows.where(arrival <= end).repartition(files, rows.columns[0])
-        delivery.write.mode("append").parquet(inbox.path)
+        rows.where(arrival <= end).repartition(files).write.mode("append").parquet(inbox.path)
         rows = rows.where(arrival > end)
     landed = read_inbox(raw.spark, table, inbox.path, files_per_batch=files)
     stream.start(landed, name=inbox.name).awaitTermination()
