@@ -8,8 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "capcurve") -> SparkSession:
-    """Start or reuse a tuned session. Master and resources are left to ``spark-submit``."""
+def build_session(app_name: str = "capcurve", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a tuned session. Master and resources come from ``spark-submit`` or ``settings``."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -19,7 +19,7 @@ def build_session(app_name: str = "capcurve") -> SparkSession:
         # One micro-batch generates more classes than the default cache holds for the next one.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
-    return tune(builder.getOrCreate())
+    return tune(builder.config(map=settings or {}).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
