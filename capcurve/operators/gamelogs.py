@@ -73,6 +73,14 @@ def first_offers(offered: DataFrame, ids: DataFrame) -> DataFrame:
     return known_players(first_per_key(offered, GAME_KEY, SOURCE_ORDER), ids, "nba_id")
 
 
+def among_game_ids(records: DataFrame) -> Column:
+    """Whether a row's ``game_id`` is in the range of those in ``records``, which are read to find it.
+
+    Game ids rise over the seasons, so Parquet statistics let this skip most files of a long history.
+    """
+    return F.col("game_id").between(*records.agg(F.min("game_id"), F.max("game_id")).first())
+
+
 def not_preceded_by(games: DataFrame, records: DataFrame) -> DataFrame:
     """The games for which ``records`` holds no valid record earlier than their own."""
     earliest = normalize_records(records).groupBy(GAME_KEY).agg(F.min("record_id").alias("rival"))

@@ -1,14 +1,14 @@
 """Keyed Parquet tables that change by write, audit, publish.
 
-Every write goes to a new batch folder, and a small version document lists the folders that
-make up the table. A change can therefore be checked before anyone sees it, and a job that stops
-midway leaves the table as it was. Nothing is deleted: folders that the current version does not
-list can be expired by the storage's own retention rules. One job at a time may write a table.
+Every write goes to a new batch folder, and a small version document lists what makes up the
+table. A change can therefore be checked before anyone sees it, and a job that stops midway leaves
+the table as it was. Nothing is deleted: folders that the current version does not list can be
+expired by the storage's own retention rules. One job at a time may write a table.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +47,14 @@ class LoadCounts:
         return f"{self.staged} staged, {self.inserted} inserted, {self.skipped} skipped"
 
 
+@dataclass(frozen=True)
+class Contents:
+    """The ``paths`` that hold a table's rows, less the files in them that have been ``superseded``."""
+
+    paths: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. New rows are stamped with ``run_name`` and their creation time."""
@@ -65,13 +73,12 @@ class Table:
 
     def read(self, audit: bool = False) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
-        rows = self._search(self._current()[1]).drop("batch")
+        rows = self._search(self._current()[1]).drop("file")
         return rows if audit else rows.drop(*AUDIT_COLUMNS)
 
     def written_by_run(self) -> DataFrame:
         """The rows stored under this run's name, over all attempts of the run."""
-        rows = self.read(audit=True)
-        return rows.where(F.col("written_by") == self.run_name).drop(*AUDIT_COLUMNS)
+        return self.read(audit=True).where(F.col("written_by") == self.run_name).drop(*AUDIT_COLUMNS)
 
     def insert_absent(self, rows: DataFrame, complete: Step | None = None) -> "Draft":
         """Store the rows whose key is new, and return the published change; see ``draft_insert``."""
@@ -82,38 +89,39 @@ class Table:
 
         ``complete`` can derive the table's columns, where that is too costly to do for all rows.
         """
-        version, folders = self._current()
-        new = absent_from(rows, self._search(folders), self.layout.key) if folders else rows
+        version, now = self._current()
+        new = absent_from(rows, self._search(now), self.layout.key) if now.paths else rows
         added = self._write(self._stamp(complete(new) if complete else new))
-        return Draft(self, version, kept=folders, added=added, dropped=[])
+        return Draft(self, version, Contents(now.paths + added, now.superseded), added, dropped=[])
 
     def draft_replacement(self, rows: DataFrame) -> "Draft":
         """Prepare to replace the whole table."""
-        version, folders = self._current()
-        return Draft(self, version, kept=[], added=self._write(self._stamp(rows)), dropped=folders)
+        version, now = self._current()
+        added = self._write(self._stamp(rows))
+        return Draft(self, version, Contents(added), added, dropped=now.paths)
 
     def draft_upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> "Draft":
         """Prepare to store ``rows`` over their keys and to drop the keys in ``retired``.
 
-        Only the folders that hold such a key are rewritten.
+        Only the files that hold such a key are rewritten.
         """
-        version, folders = self._current()
+        version, now = self._current()
         key = list(self.layout.key)
         added = self._write(self._stamp(rows))
-        outgoing = self._scan(added).select(key)
+        outgoing = self._scan(Contents(added)).select(key)
         if retired is not None:
             outgoing = outgoing.unionByName(retired.select(key))
-        stale = self._folders_of(self._search(folders).join(outgoing, key, "left_semi"))
-        kept = [folder for folder in folders if folder not in stale]
-        if stale:
-            kept += self._write(self._scan(stale).join(outgoing, key, "left_anti").drop("batch"))
-        return Draft(self, version, kept, added, dropped=stale)
+        holders = self._search(now).join(outgoing, key, "left_semi").select("file").distinct()
+        stale = [row.file for row in holders.collect()] if now.paths else []
+        kept = self._write(self._scan(Contents(stale)).join(outgoing, key, "left_anti")) if stale else []
+        return Draft(self, version, Contents(now.paths + kept + added, now.superseded + stale), added, stale)
 
     def compact(self) -> None:
-        """Merge the small batches that daily loads leave into full-sized files."""
-        version, folders = self._current()
-        rows = self._scan(folders).drop("batch").hint("rebalance", *self._partitioning)
-        Draft(self, version, kept=self._write(rows), added=[], dropped=folders).publish()
+        """Merge the small batches that daily loads and streams leave into full-sized files."""
+        version, now = self._current()
+        if now.paths:
+            merged = self._write(self._scan(now).hint("rebalance", *self._partitioning))
+            Draft(self, version, Contents(merged), added=[], dropped=now.paths).publish()
 
     @cached_property
     def _schema(self) -> StructType:
@@ -127,44 +135,42 @@ class Table:
     def _versions(self) -> VersionedDocument:
         return VersionedDocument(self.location / "versions")
 
-    def _current(self) -> tuple[int, list[str]]:
-        version, content = self._versions.latest()
-        return version, content.get("folders", [])
+    def _current(self) -> tuple[int, Contents]:
+        version, document = self._versions.latest()
+        return version, Contents(**document)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, contents: Contents) -> DataFrame:
+        """The stored rows, each with the ``file`` that holds it."""
         data = self.location / "data"
-        schema = f"{self.layout.columns}, written_by string, created_at timestamp, batch string"
-        reader = data.spark.read.schema(schema)
-        if folders:
-            rows = reader.option("basePath", data.path).parquet(*((data / f).path for f in folders))
+        reader = data.spark.read.schema(f"{self.layout.columns}, written_by string, created_at timestamp, batch string")
+        if contents.paths:
+            stored = reader.option("basePath", data.path).parquet(*((data / path).path for path in contents.paths))
         else:
-            rows = reader.parquet().where("false")
-        return rows.selectExpr(*self._schema.names, *AUDIT_COLUMNS, "batch")
-
-    def _search(self, folders: list[str]) -> DataFrame:
-        rows = self._scan(folders)
+            stored = reader.parquet().where("false")
+        rows = stored.selectExpr(
+            *self._schema.names, *AUDIT_COLUMNS, "substring_index(_metadata.file_path, '/data/', -1) AS file"
+        )
+        # Spark applies a condition on the path when it lists the files, so these are never opened.
+        return rows.where(f"file NOT IN ({', '.join(map(repr, contents.superseded))})") if contents.superseded else rows
+
+    def _search(self, contents: Contents) -> DataFrame:
+        rows = self._scan(contents)
         return rows if self.scope is None else rows.where(self.scope)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
+        typed = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema)
         audit = {"written_by": F.lit(self.run_name), "created_at": F.current_timestamp()}
         return rows.selectExpr(*typed).withColumns(audit)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new batch and name its folders that hold rows."""
-        batch = f"batch={uuid.uuid4().hex}"
-        target = self.location / "data" / batch
-        # Ratios hardly repeat, and building dictionaries for them would double the cost of writing.
+        batch = self.location / "data" / f"batch={uuid.uuid4()}"
+        # Ratios hardly repeat, so building dictionaries for them would only slow the write down.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-        rows.write.options(**plain).partitionBy(self._partitioning).parquet(target.path)
+        rows.drop("file").write.options(**plain).partitionBy(self._partitioning).parquet(batch.path)
         if self.layout.by_season:
-            return [f"{batch}/{name}" for name in target.names()]
-        return [] if self._scan([batch]).isEmpty() else [batch]
-
-    def _folders_of(self, rows: DataFrame) -> list[str]:
-        levels = ["batch", *self._partitioning]
-        found = rows.select(levels).distinct().collect()
-        return ["/".join(f"{level}={row[level]}" for level in levels) for row in found]
+            return [f"{batch.name}/{name}" for name in batch.names()]
+        return [] if self._scan(Contents([batch.name])).isEmpty() else [batch.name]
 
 
 @dataclass(frozen=True)
@@ -173,7 +179,7 @@ class Draft:
 
     table: Table
     based_on: int
-    kept: list[str]
+    contents: Contents
     added: list[str]
     dropped: list[str]
 
@@ -182,17 +188,16 @@ class Draft:
         return bool(self.added or self.dropped)
 
     def read(self) -> DataFrame:
-        """The table as it will be."""
-        return self.table._search(self.kept + self.added).drop("batch", *AUDIT_COLUMNS)
+        """The whole table as it will be."""
+        return self.table._scan(self.contents).drop("file", *AUDIT_COLUMNS)
 
     def new_rows(self) -> DataFrame:
-        return self.table._scan(self.added).drop("batch", *AUDIT_COLUMNS)
+        return self._rows_in(self.added)
 
     def replaced_rows(self) -> DataFrame:
-        """The stored rows whose keys the new rows take over."""
-        key = list(self.table.layout.key)
-        former = self.table._scan(self.dropped).join(self.new_rows(), key, "left_semi")
-        return former.selectExpr(*self.table._schema.names)
+        """The stored rows whose keys the new rows of an upsert take over."""
+        former = self._rows_in(self.dropped)
+        return former.join(self.new_rows(), list(self.table.layout.key), "left_semi").selectExpr(*former.columns)
 
     def count_new(self) -> int:
         return self.new_rows().count() if self.added else 0
@@ -200,6 +205,8 @@ class Draft:
     def publish(self) -> "Draft":
         """Make the whole change visible at once."""
         if self.changed:
-            content = {"run": self.table.run_name, "folders": self.kept + self.added}
-            self.table._versions.advance(self.based_on, content)
+            self.table._versions.advance(self.based_on, asdict(self.contents))
         return self
+
+    def _rows_in(self, paths: list[str]) -> DataFrame:
+        return self.table._scan(Contents(paths)).drop("file", *AUDIT_COLUMNS)

@@ -53,7 +53,9 @@ def tables() -> dict[str, list]:
                 intercept=-1.0,
                 weights=weights(("pts_pg", 0.1), ("prior_bpm", 0.5), ("games_seen", 9.0), ("ts_pct", NAN), None),
             ),
-            model_run("bpm-to-cap-trend", 1, training_rows=9, knots=knots((4, 0.3), (-2, 0.1), (4, 0.5), (NAN, 1), None)),
+            model_run(
+                "bpm-to-cap-trend", 1, training_rows=9, knots=knots((4, 0.3), (-2, 0.1), (4, 0.5), (NAN, 1), None)
+            ),
             model_run("another-model", 1, test_rmse=0.1),
         ],
     }

@@ -33,9 +33,9 @@ def violations(report) -> dict:
 def test_frames_count_games_and_rates_are_ratios_of_sums(spark, league):
     records = [game_record(n, fgm=int(n == 1), fga=1 if n == 1 else 9) for n in range(1, 42)]
     rows = features.game_statistics(pin(league.games(frame(spark, records, "raw_gamelogs"))))
-    found = {row[0]: row[1:] for row in values(rows, "game_number", "pts_pg", "roll15_pts_pg", "roll40_pts_pg", "fg_pct")}
-    assert found[2] == (1.5, 1.5, 1.5, 0.1)
-    assert found[41][:3] == (21, 34, 21.5)
+    found = values(rows, "game_number", "pts_pg", "roll15_pts_pg", "roll40_pts_pg", "fg_pct")
+    assert found[1] == (2, 1.5, 1.5, 1.5, 0.1)
+    assert found[40][:4] == (41, 21, 34, 21.5)
 
 
 def test_no_minutes_attempts_or_values_give_null(all_features):

@@ -81,7 +81,8 @@ def test_accepted_pairs_always_share_a_signature():
     for _ in range(15_000):
         a = made_up_key(draw)
         b = misspelt(a, draw)
-        assert (letter_tally(a) ^ letter_tally(b)).bit_count() <= (Counter(a) - Counter(b) | Counter(b) - Counter(a)).total()
+        differing = (Counter(a) - Counter(b)) + (Counter(b) - Counter(a))
+        assert (letter_tally(a) ^ letter_tally(b)).bit_count() <= differing.total()
         if brute_force.comparable(a, b) and similarity(a, b) >= 92:
             accepted += 1
             assert signatures(a, probing=True) & signatures(b, probing=False), (a, b)
@@ -102,7 +103,7 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark):
     originals = [made_up_key(draw) for _ in range(150)]
     known = {*originals, *(misspelt(key, draw) for key in originals)}
     unknown = {misspelt(key, draw) for key in originals * 4} - known
-    matches = accepted_matches(*(frame(spark, [(key,) for key in side], "name_key string") for side in (unknown, known)))
+    matches = accepted_matches(*(frame(spark, list(zip(side)), "name_key string") for side in (unknown, known)))
     best = [(key, *brute_force.best_match(key, known, similarity)) for key in sorted(unknown)]
     assert values(matches, "name_key", "score", "best_key") == [entry for entry in best if entry[1] >= 92]
 

@@ -80,8 +80,10 @@ def test_a_projector_must_beat_the_champion_strictly(spark, warehouse, caplog):
 
 
 def test_r2_of_one_row_and_of_equal_labels(spark):
-    rows = [("one", 1, 2), ("exact", 1, 1), ("exact", 1, 1), ("flat", 1, 1), ("flat", 1, 3), ("bad", 0, 2), ("bad", 2, 0)]
-    report = metrics.regression_metrics(frame(spark, rows, "kind string, label_bpm double, predicted_bpm double"), ["kind"])
+    groups = {"one": [(1, 2)], "exact": [(1, 1), (1, 1)], "flat": [(1, 1), (1, 3)], "bad": [(0, 2), (2, 0)]}
+    rows = [(kind, *pair) for kind, pairs in groups.items() for pair in pairs]
+    scored = frame(spark, rows, "kind string, label_bpm double, predicted_bpm double")
+    report = metrics.regression_metrics(scored, ["kind"])
     assert dict(values(report, "kind", "r2")) == {"one": None, "exact": 1, "flat": 0, "bad": -3}
 
 

@@ -121,7 +121,8 @@ def test_cell_text_and_types(spark):
     cells = '<td data-stat="ws">9</td>' + "".join(f'<td data-stat="{k}">{v}</td>' for k, v in texts.items())
     row = f'<tr><th data-stat="player"><a href="/minor/abc.v2.html?x"></a> Jay <i>Doe</i></th>{cells}<td></td></tr>'
     records = extract.player_records(extract.parse_stats_pages(pages(spark, "advanced", f"<table id=advanced>{row}")))
-    assert tuple(extract.rating_rows(records).first())[2:] == ("2019-20", "abc.v2", "JayDoe", 12, -0.045, None, None, None)
+    rating = tuple(extract.rating_rows(records).first())
+    assert rating[2:] == ("2019-20", "abc.v2", "JayDoe", 12, -0.045, None, None, None)
     assert values(extract.typed_cells(records), "stat", "value_type", "number_value", "text_value") == [
         ("bpm", "text", None, "1e3"),
         ("games", "int", 12, None),
@@ -158,4 +159,7 @@ def test_landing_replaces_only_the_seasons_that_have_records(spark, warehouse):
     land(2020, f"<table>{player_row('a/new')}")
     land(2021, None)
     landed = scraped.landed_records(warehouse, "contracts").selectExpr("*", "cells['option'] AS extra")
-    assert values(landed, "season_key", "bref_id", "extra") == [("2019-20", "a/new", None), ("2020-21", "b/kept", "yes")]
+    assert values(landed, "season_key", "bref_id", "extra") == [
+        ("2019-20", "a/new", None),
+        ("2020-21", "b/kept", "yes"),
+    ]
