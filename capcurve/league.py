@@ -1,11 +1,16 @@
 """The basketball settings: what a box score holds and which thresholds the valuation uses."""
 
+# Field goals, threes and free throws made and attempted; rebounds; assists, turnovers, steals and
+# blocks; fouls made and drawn; points.
 BOX_SCORE_COUNTS = (
     "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb",
     "reb", "ast", "tov", "stl", "blk", "pf", "pfd", "pts",
 )
+
+# Win shares, win shares per 48 minutes, value over replacement player and Box Plus-Minus.
 SEASON_RATINGS = ("ws", "ws_per_48", "vorp", "bpm")
 
+# The oldest season that the projector learns from.
 FIRST_TRAINING_SEASON = "1999-00"
 
 # Game numbers at which a season in progress is photographed for training.
@@ -17,6 +22,7 @@ ROLLING_GAMES = (15, 40)
 # Below this many games a season rating is too noisy to learn from or to publish.
 MIN_GAMES = 20
 
+# The rating of a player whom any team could sign, and the number of players who get real minutes.
 REPLACEMENT_LEVEL_BPM = -2.0
 TEAMS = 30
 ROTATION_SPOTS_PER_TEAM = 10

@@ -18,8 +18,8 @@ from capcurve.sources.scratch import pin
 # MLlib's trees refuse nulls. A value below every real one lets them split on "missing".
 MISSING = -1e30
 
-# Boosting runs a Spark job per tree level, so it gets one task per core unless tasks would exceed this.
-_ROWS_PER_TASK = 500_000
+# Boosting runs a Spark job per tree level. Within these sizes of a task, it gets one task per core.
+_FEWEST_ROWS, _MOST_ROWS = 5_000, 500_000
 
 
 class Projector(Protocol):
@@ -100,8 +100,9 @@ class BoostedProjector:
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             seed=settings.seed,
         )
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS)), rows // _MOST_ROWS)
         # Row sampling goes by position, so a fixed arrangement makes training repeatable.
-        tasks = max(train.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
         arranged = train.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(SNAPSHOT_KEY)
         vectors = pin(PipelineModel(binding).transform(arranged).select("_inputs", "label_bpm"))
         return cls(PipelineModel([*binding, trees.fit(vectors)]))

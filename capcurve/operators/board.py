@@ -11,6 +11,7 @@ from capcurve.operators.keys import lookup, top_per_key
 from capcurve.operators.ordered import Ordering, frame_prefix, number_rows
 from capcurve.sources.scratch import pin
 
+# The statistics that the site shows for each window.
 DISPLAY_STATISTICS = (
     "minutes_pg", "pts_pg", "reb_pg", "ast_pg", "stl_pg", "blk_pg", "tov_pg",
     "fg_pct", "ts_pct", "plus_minus_pg",

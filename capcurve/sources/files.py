@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -77,16 +78,26 @@ class VersionedDocument:
 
     def latest(self) -> tuple[int, dict]:
         """The current version number and content; ``(0, {})`` before the first change."""
-        names = self.folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), self.folder.read_json(names[-1])
+
+        def is_unwritten(number: int) -> bool:
+            return not (self.folder / _version_file(number)).exists()
+
+        # Versions count from 1 without gaps. A stream leaves too many to list them for every read.
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+        return version, self.folder.read_json(_version_file(version)) if version else {}
 
     def advance(self, version: int, content: dict) -> None:
         """Store the successor of ``version``; fails if someone else already has."""
-        self.folder.create_json(f"{version + 1:010d}.json", content)
+        self.folder.create_json(_version_file(version + 1), content)
 
     def update(self, changes: dict) -> None:
         version, content = self.latest()
         if content | changes != content:
             self.advance(version, content | changes)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

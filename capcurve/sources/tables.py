@@ -7,6 +7,7 @@ expired by the storage's own retention rules. One job at a time may write a tabl
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -117,11 +118,15 @@ class Table:
         return Draft(self, version, Contents(now.paths + kept + added, now.superseded + stale), added, stale)
 
     def compact(self) -> None:
-        """Merge the small batches that daily loads and streams leave into full-sized files."""
+        """Merge the small batches that daily loads and streams leave. Seasons in one piece stay as they are."""
         version, now = self._current()
-        if now.paths:
-            merged = self._write(self._scan(now).hint("rebalance", *self._partitioning))
-            Draft(self, version, Contents(merged), added=[], dropped=now.paths).publish()
+        pieces = Counter(path.partition("/")[2] for path in now.paths)
+        holed = {file.rpartition("/")[0] for file in now.superseded}
+        whole = [path for path in now.paths if pieces[path.partition("/")[2]] == 1 and path not in holed]
+        scattered = sorted(set(now.paths) - set(whole))
+        if scattered:
+            rows = self._scan(Contents(scattered, now.superseded)).hint("rebalance", *self._partitioning)
+            Draft(self, version, Contents(whole + self._write(rows)), added=[], dropped=scattered).publish()
 
     @cached_property
     def _schema(self) -> StructType:
