@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
 from capcurve.models.dataset import FEATURES
@@ -21,6 +22,8 @@ MISSING = -1e30
 # Boosting runs a Spark job per tree level. Within these sizes of a task, it gets one task per core.
 _FEWEST_ROWS, _MOST_ROWS = 5_000, 500_000
 
+IMPORTANCE_COLUMNS = "feature string, importance double, importance_rank int"
+
 
 class Projector(Protocol):
     version: int
@@ -119,12 +122,23 @@ class BoostedProjector:
     def project(self, snapshots: DataFrame) -> DataFrame:
         return self.pipeline.transform(snapshots).selectExpr(*snapshots.columns, "predicted_bpm")
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the gain of all splits, ranked from the largest."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
-        ranked = sorted(zip(self.features, shares), key=lambda entry: (-entry[1], entry[0]))
+    def importances(self, folder: Location) -> DataFrame:
+        """Each feature's share of the squared error that the model saved in ``folder`` removed, ranked.
+
+        MLlib's own importances count every tree's gains in full. But only the first tree is applied
+        in full; a later one, applied at ``rate``, removes ``rate * (1 - rate)`` of its gain.
+        """
+        rate = self.pipeline.stages[-1].getStepSize()
+        stages = folder / "model" / "stages"
+        nodes = folder.spark.read.parquet((stages / stages.names()[-1] / "data").path)
+        removed = F.expr(f"sum(nodeData.gain * nodeData.rawCount * IF(treeID = 0, 1, {rate * (1 - rate)}))")
+        splits = nodes.where("nodeData.leftChild >= 0")
+        by_place = dict(splits.groupBy("nodeData.split.featureIndex").agg(removed).collect())
+        total = sum(by_place.values()) or 1.0
+        shares = {name: by_place.get(place, 0.0) / total for place, name in enumerate(self.features)}
+        ranked = sorted(shares.items(), key=lambda entry: (-entry[1], entry[0]))
         rows = [(*entry, rank) for rank, entry in enumerate(ranked, start=1)]
-        return spark.createDataFrame(rows, "feature string, importance double, importance_rank int")
+        return folder.spark.createDataFrame(rows, IMPORTANCE_COLUMNS)
 
 
 def _finite_or(column: str, substitute: float) -> str:

@@ -1,4 +1,4 @@
-"""Loads of the keyed tables. Each inserts absent keys only, so it can safely be run again."""
+"""Loads of the keyed tables. They insert absent keys only, so each can safely be run again."""
 
 import logging
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def load_crosswalk(warehouse: Warehouse, known_ids: DataFrame, responses: DataFr
         lambda: table.insert_absent(known_ids.join(table.read(), "bref_id", "left_anti")),
         lambda: pin(crosswalk.usable_pairs(read_bindings(warehouse, responses))),
     )
-    counts = load_table(warehouse["ids"], crosswalk.acceptable_pairs(pairs, table.read()), pairs)
+    counts = load_table(table, crosswalk.acceptable_pairs(pairs, table.read()), pairs)
 
     ids = table.read()
     refused = (
@@ -107,6 +107,7 @@ def load_contracts(
 
 
 def load_caps(warehouse: Warehouse, caps: DataFrame) -> None:
+    """Replace the salary caps as a whole, since the league revises a cap before its season starts."""
     warehouse["salary_caps"].draft_replacement(caps).publish()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capcurve.league import PROJECTOR_MODEL
 from capcurve.models import dataset
 from capcurve.models.dataset import HOLDOUT, SeasonSplit
-from capcurve.models.projector import BoostingSettings
+from capcurve.models.projector import IMPORTANCE_COLUMNS, BoostingSettings
 from capcurve.models.registry import all_projectors
 from capcurve.models.trend import CHART_RANGE, TrendCurve, pooled_by_bpm
 from capcurve.operators import features, metrics, valuation
@@ -50,7 +50,7 @@ def feature_importance(
     snapshots, warehouse = pin(_snapshots(raw_league(spark, data_dir))), scratch_warehouse(spark)
     version = training.train_projector(warehouse, snapshots, _SPLIT, settings)
     folder = Location(spark, warehouse.registry.run(PROJECTOR_MODEL, version).folder)
-    return read_csv(folder, "feature_importance", "feature string, importance double, importance_rank int")
+    return read_csv(folder, "feature_importance", IMPORTANCE_COLUMNS)
 
 
 def score_with_new_models(

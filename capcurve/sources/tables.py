@@ -147,16 +147,17 @@ class Table:
     def _scan(self, contents: Contents) -> DataFrame:
         """The stored rows, each with the ``file`` that holds it."""
         data = self.location / "data"
-        reader = data.spark.read.schema(f"{self.layout.columns}, written_by string, created_at timestamp, batch string")
-        if contents.paths:
-            stored = reader.option("basePath", data.path).parquet(*((data / path).path for path in contents.paths))
-        else:
-            stored = reader.parquet().where("false")
-        rows = stored.selectExpr(
+        columns = f"{self.layout.columns}, written_by string, created_at timestamp"
+        if not contents.paths:
+            return data.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}, file string>>)) WHERE false")
+        reader = data.spark.read.schema(f"{columns}, batch string").option("basePath", data.path)
+        rows = reader.parquet(*((data / path).path for path in contents.paths)).selectExpr(
             *self._schema.names, *AUDIT_COLUMNS, "substring_index(_metadata.file_path, '/data/', -1) AS file"
         )
-        # Spark applies a condition on the path when it lists the files, so these are never opened.
-        return rows.where(f"file NOT IN ({', '.join(map(repr, contents.superseded))})") if contents.superseded else rows
+        if contents.superseded:
+            # Spark applies a condition on the path when it lists the files, so these are never opened.
+            rows = rows.where(f"file NOT IN ({', '.join(map(repr, contents.superseded))})")
+        return rows
 
     def _search(self, contents: Contents) -> DataFrame:
         rows = self._scan(contents)

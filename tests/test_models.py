@@ -129,6 +129,22 @@ def test_the_projector_beats_the_mean_on_later_seasons(spark, medium):
         assert np.linalg.norm(rows.label_bpm - rows.predicted_bpm) <= 0.85 * np.linalg.norm(rows.label_bpm - mean)
 
 
+def test_importances_follow_the_variance_that_each_feature_explains(spark, warehouse):
+    # Made up as five independent switches, one more than the first tree has levels for.
+    steps = dict(zip(FEATURES[1:], (5, 4, 3, 2, 1)))
+    switches = {name: f"bit_get(id, {place})" for place, name in enumerate(steps)}
+    train = spark.range(320).selectExpr(
+        "id AS nba_id",
+        "'2020-21' AS season",
+        *(f"{switches.get(name, 0)} AS {name}" for name in FEATURES),
+        " + ".join(f"{step}D * {switches[name]}" for name, step in steps.items()) + " AS label_bpm",
+    )
+    projector = BoostedProjector.fit(train, BoostingSettings(6, learning_rate=0.3, row_sampling=1, feature_sampling=1))
+    projector.save(warehouse.root)
+    shares = dict(values(projector.importances(warehouse.root), "feature", "importance"))
+    assert [shares[name] for name in steps] == pytest.approx([step**2 / 55 for step in steps.values()], abs=1e-3)
+
+
 def test_importances_are_ranked_shares(spark, small):
     ranked = values(modelling.feature_importance(spark, small, FEW_TREES), "importance_rank", "importance", "feature")
     assert sorted(feature for *_, feature in ranked) == sorted(FEATURES)
