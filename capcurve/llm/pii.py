@@ -45,7 +45,9 @@ _BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?", re.IGNORECAS
 _SPELLED_DOT = re.compile(r"[ _-](?<=[A-Za-z0-9].)(?:dot|DOT|Dot)[ _-](?=[A-Za-z0-9])")
 # A bare "at" is an everyday word. It counts only before a domain with a spelled dot, or between
 # something shaped like a mailbox and a domain with a common ending.
-_SPELLED_AT = re.compile(r"[ _-](?:at|AT|At)[ _-](?=[A-Za-z0-9.-]{1,253}[ _-](?:dot|DOT|Dot)[ _-][A-Za-z]{2})| @ ")
+_SPELLED_AT = re.compile(
+    r"[ _-](?:at|AT|At)[ _-](?!(?:an?|the|this|that) )(?=[A-Za-z0-9.-]{1,253}[ _-](?:dot|DOT|Dot)[ _-][A-Za-z]{2})| @ "
+)
 _AT_AFTER_MAILBOX = re.compile(
     r" (?:at|AT) (?<=[0-9] .. )(?=(?:[A-Za-z0-9-]{1,63}\.){1,8}(?i:com|org|net|edu|gov)\b(?!@))"
 )

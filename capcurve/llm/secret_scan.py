@@ -143,13 +143,15 @@ def fit_markov_models(samples: DataFrame, backoff: float = 0.1) -> list[float]:
 
 def log_likelihood_ratio(token: Column, log_ratios: list[float]) -> Column:
     """By how many nats the model of random strings explains a token better than that of identifiers."""
-    table = F.from_json(F.lit(json.dumps(log_ratios)), "array<double>")
 
-    def step(walk: Column, state: Column) -> Column:
-        return F.struct(state.alias("state"), (walk.total + table[walk.state * N_STATES + state]).alias("total"))
+    def add_up(table: Column) -> Column:
+        def step(walk: Column, state: Column) -> Column:
+            return F.struct(state.alias("state"), (walk.total + table[walk.state * N_STATES + state]).alias("total"))
 
-    start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total"))
-    return F.aggregate(_states(token), start, step, lambda walk: walk.total)
+        start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total"))
+        return F.aggregate(_states(token), start, step, lambda walk: walk.total)
+
+    return _evaluate_once(F.from_json(F.lit(json.dumps(log_ratios)), "array<double>"), add_up)
 
 
 def find_secrets(documents: DataFrame, log_ratios: list[float], min_evidence: float = 8.0) -> DataFrame:
