@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from capcurve.errors import JobError
+from capcurve.operators.audits import ignored_corrections
 from capcurve.operators.gamelogs import REQUIRED_COLUMNS
 from capcurve.plans import bootstrap, daily, export, late_games, loads, salaries, scoring, scraped, training
 from capcurve.plans.warehouse import LAYOUTS, Warehouse
 from capcurve.session import build_session
+from capcurve.sources.csv import write_csv
 from capcurve.sources.files import Location
 from capcurve.sources.landing import read_game_files
 from capcurve.sources.raw import RawTables
-from capcurve.streaming.games import GameStream, read_inbox, read_json_inbox
+from capcurve.streaming.games import BATCH_BYTES, GameStream, read_inbox, read_json_inbox
 
 log = logging.getLogger("capcurve")
 
@@ -51,8 +53,13 @@ def land_pages(warehouse: Warehouse, raw: RawTables) -> None:
     scraped.land_pages(warehouse, raw.checked("scraped_pages")).show(100)
 
 
+def land_teams(warehouse: Warehouse, raw: RawTables) -> None:
+    """Land the team list as JSON, replacing the earlier copy."""
+    loads.land_teams(raw.checked("raw_teams"), warehouse.landing)
+
+
 def link_salaries(warehouse: Warehouse, raw: RawTables) -> None:
-    """Link the salary list to players and merge it into the contracts."""
+    """Link the salary list to players, queue the rest with suggestions, and fill gaps in the contracts."""
     lines, overrides = raw.checked("raw_salaries"), raw.optional("name_overrides")
     salaries.link_salaries(warehouse, warehouse, lines, ["line_id"], overrides)
     salaries.load_matched_salaries(warehouse, warehouse.ids, ["line_id"])
@@ -82,20 +89,35 @@ def repair(warehouse: Warehouse) -> None:
     log.info("rewrote %d feature rows", late_games.repair_stale_rows(warehouse, warehouse))
 
 
+def repair_contracts(warehouse: Warehouse, output: Location | None) -> None:
+    """Add pay to the predictions whose contract arrived late, and export their seasons."""
+    scoring.repair_late_contracts(warehouse, output)
+
+
+def audit_corrections(warehouse: Warehouse, raw: RawTables) -> None:
+    """Report the corrected values in the game feed that the game table has left out."""
+    corrections = ignored_corrections(raw.checked("raw_gamelogs", REQUIRED_COLUMNS), warehouse.games)
+    write_csv(corrections, warehouse.reports, "ignored_corrections")
+
+
 def export_site(warehouse: Warehouse, seasons: Sequence[str], output: Location | None) -> None:
     """Write the players, history and curve documents."""
     export.export_site(warehouse, seasons, output)
 
 
-def stream(warehouse: Warehouse, inbox: Location, json_files: bool, keep: str, every: str | None) -> None:
+def stream(
+    warehouse: Warehouse, inbox: Location, json_files: bool, keep: str, every: str | None, batch_bytes: int
+) -> None:
     """Keep the game table, and a table derived from it, current as files land."""
-    spark = warehouse.spark
-    landed = read_json_inbox(spark, inbox.path) if json_files else read_inbox(spark, "raw_gamelogs", inbox.path)
+    if json_files:
+        landed = read_json_inbox(warehouse.spark, inbox.path, batch_bytes)
+    else:
+        landed = read_inbox(warehouse.spark, "raw_gamelogs", inbox.path, batch_bytes)
     _STREAMS[keep](warehouse, warehouse).start(landed, inbox.name, every).awaitTermination()
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Merge every table's small batches."""
+    """Merge each month of every table into one piece. The other jobs only keep the pieces few."""
     for name in LAYOUTS:
         warehouse[name].compact()
 
@@ -114,6 +136,7 @@ _OPTIONS = {
     "json_files": dict(action="store_true", help="the inbox gets JSON arrays, not Parquet records"),
     "keep": dict(choices=_STREAMS, default="predictions", help="the most derived table to keep current"),
     "every": dict(help="keep running at an interval such as '5 minutes' (default: drain and end)"),
+    "batch_bytes": dict(type=int, default=BATCH_BYTES, help="about how much of a backlog one batch takes"),
 }
 _JOBS = {
     initial_load: ("raw",),
@@ -121,13 +144,16 @@ _JOBS = {
     load_games: ("raw", "game_date"),
     load_files: ("inbox", "game_date"),
     land_pages: ("raw",),
+    land_teams: ("raw",),
     link_salaries: ("raw",),
     retrain: ("raw", "run_date"),
     score: ("seasons", "output"),
     refresh: ("raw", "run_date", "since", "output"),
     repair: (),
+    repair_contracts: ("output",),
+    audit_corrections: ("raw",),
     export_site: ("seasons", "output"),
-    stream: ("inbox", "json_files", "keep", "every"),
+    stream: ("inbox", "json_files", "keep", "every", "batch_bytes"),
     compact: (),
 }
 _FOLDERS = {"warehouse": Warehouse.at, "raw": RawTables, "inbox": Location, "output": Location}

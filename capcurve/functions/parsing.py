@@ -1,9 +1,11 @@
-"""Strict readers for numbers and dates that arrive as text.
+"""Strict readers for numbers, dates and JSON that arrive as text.
 
 Spark's casts accept padding, exponents and partial dates, so each reader checks the text's
 shape first. Unreadable text gives null and never fails a job.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,17 @@ def nearest_int(number: Column) -> Column:
     """The number rounded half to even; null if that does not fit an int."""
     rounded = F.rint(number)
     return F.when(rounded.between(-(2**31), 2**31 - 1), rounded).cast("int")
+
+
+def complete_json(text: Column, schema: str) -> Column:
+    """Parse a text that is exactly one JSON value; anything else gives null.
+
+    ``from_json`` ignores whatever follows a value and can return the start of one that breaks off.
+    So the text is first placed in an array before a marker that no text can know, and the array
+    must read as exactly those two.
+    """
+    marker, strict = uuid.uuid4().hex, {"allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')), "array<string>", strict)
+    # At the top level, Spark would accept a lone object in place of an array.
+    value = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict), 0)
+    return F.when(F.array_position(elements, marker) == 2, value)

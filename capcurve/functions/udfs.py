@@ -17,11 +17,16 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def per_value(function: Callable, result_type: DataType, *columns: Column | str) -> Column:
-    """Apply a function to each row's values, which travel to Python and back in Arrow batches."""
+    """Apply a function to each row's values, which travel to Python and back in Arrow batches.
+
+    A row whose first value is null gives null, and never becomes a Python object.
+    """
     arrow_type = to_arrow_type(result_type)
 
     def over_batch(*batches: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(batch.to_pylist() for batch in batches)), arrow_type)
+        is_given = batches[0].is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array(map(function, *(batch.filter(is_given).to_pylist() for batch in batches)), arrow_type)
+        return results.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
 
     over_batch.__name__ = function.__name__
     return F.arrow_udf(over_batch, result_type)(*columns)

@@ -13,7 +13,7 @@ from capcurve.operators.features import PRIORS, SNAPSHOT_KEY, STATISTICS
 
 # ``games_seen`` is left out because it always equals the milestone.
 FEATURES = ("milestone_n", *(name for name in STATISTICS if name != "games_seen"), *PRIORS)
-HOLDOUT = "split IN ('validation', 'test')"
+HOLDOUTS = ("validation", "test")
 
 
 @dataclass(frozen=True)
@@ -51,29 +51,27 @@ def feature_matrix(snapshots: DataFrame, split: SeasonSplit) -> DataFrame:
 
     Missing inputs are null.
     """
-    inputs = ", ".join(f"double({name})" for name in FEATURES)
+    inputs = F.array(*FEATURES).cast("array<double>")
     return (
         split.tag(snapshots)
-        .where("split != 'excluded'")
-        .selectExpr(*SNAPSHOT_KEY, f"array({inputs}) AS inputs", "label_bpm", "split")
+        .where(F.col("split") != "excluded")
+        .select(*SNAPSHOT_KEY, inputs.alias("inputs"), "label_bpm", "split")
     )
 
 
 def profile_matrix(matrix: DataFrame) -> DataFrame:
     """Per split and feature: how often it is missing, its range and its mean magnitude."""
-    names = ", ".join(f"'{name}'" for name in FEATURES)
-    summaries = (
-        "count(*) AS row_count",
-        "count_if(value IS NULL) AS missing",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "avg(abs(value)) AS mean_abs_value",
-    )
+    summaries = {
+        "row_count": F.count("*"),
+        "missing": F.count_if(F.col("value").isNull()),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean_abs_value": F.avg(F.abs("value")),
+    }
+    place = F.col("place")
     return (
-        matrix.selectExpr("split", "posexplode(inputs) AS (place, value)")
+        matrix.select("split", F.posexplode("inputs").alias("place", "value"))
         .groupBy("split", "place")
-        .agg(*map(F.expr, summaries))
-        .selectExpr(
-            "split", f"array({names})[place] AS feature", "place + 1 AS feature_no", "* EXCEPT (split, place)"
-        )
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        .select("split", F.lit(list(FEATURES))[place].alias("feature"), (place + 1).alias("feature_no"), *summaries)
     )

@@ -2,27 +2,25 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
+from capcurve.functions.parsing import finite
 from capcurve.models.dataset import FEATURES
 from capcurve.operators.features import SNAPSHOT_KEY
 from capcurve.sources.files import Location
-from capcurve.sources.scratch import pin
 
 # MLlib's trees refuse nulls. A value below every real one lets them split on "missing".
 MISSING = -1e30
 
-# Boosting runs a Spark job per tree level. Within these sizes of a task, it gets one task per core.
-_FEWEST_ROWS, _MOST_ROWS = 5_000, 500_000
-
 IMPORTANCE_COLUMNS = "feature string, importance double, importance_rank int"
+CURVE_COLUMNS = "round_no int, validation_rows bigint, baseline_rmse double, validation_rmse double, is_best boolean"
 
 
 class Projector(Protocol):
@@ -55,13 +53,17 @@ class LinearProjector:
         return cls(run.model_version, run.intercept if is_finite(run.intercept) else 0.0, weights)
 
     def project(self, snapshots: DataFrame) -> DataFrame:
-        terms = (f" + double('{weight!r}') * {_finite_or(name, 0.0)}" for name, weight in self.weights)
-        return snapshots.selectExpr("*", f"double('{self.intercept!r}'){''.join(terms)} AS predicted_bpm")
+        terms = (weight * F.coalesce(finite(F.col(name)), F.lit(0.0)) for name, weight in self.weights)
+        return snapshots.withColumn("predicted_bpm", sum(terms, F.lit(float(self.intercept))))
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Squared-error boosting without early stopping."""
+    """Squared-error boosting without early stopping.
+
+    MLlib samples rows within each partition, so the model depends on how they are dealt out.
+    ``rows_per_partition`` fixes that, and the same rows give the same model on any cluster.
+    """
 
     trees: int = 500
     depth: int = 4
@@ -69,77 +71,87 @@ class BoostingSettings:
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     seed: int = 42
+    rows_per_partition: int = 100_000
+
+    def partitions(self, rows: int) -> int:
+        return math.ceil(rows / self.rows_per_partition)
 
 
 @dataclass(frozen=True)
 class BoostedProjector:
-    """Gradient-boosted trees, saved together with the steps that bind their inputs by name."""
+    """Gradient-boosted trees, and the names of their inputs in order."""
 
-    pipeline: PipelineModel
+    trees: GBTRegressionModel
     features: tuple[str, ...] = FEATURES
     version: int = 0
 
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> "BoostedProjector":
-        """Learn ``label_bpm`` from a stored or pinned frame of snapshots."""
+        """Learn ``label_bpm`` from a stored or checkpointed frame of snapshots."""
         rows = train.count()
         if rows == 0:
             raise MissingInputError("there are no snapshots to train on")
-        filled = {f"_{name}": _finite_or(name, MISSING) for name in FEATURES}
-        inputs = ", ".join(f"{sql} AS {name}" for name, sql in filled.items())
-        binding = [
-            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            VectorAssembler(inputCols=list(filled), outputCol="_inputs"),
-        ]
-        trees = GBTRegressor(
+        boosting = GBTRegressor(
             featuresCol="_inputs",
             labelCol="label_bpm",
             predictionCol="predicted_bpm",
             lossType="squared",
             maxIter=settings.trees,
             maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=settings.learning_rate / 2,
             subsamplingRate=settings.row_sampling,
             featureSubsetStrategy=str(float(settings.feature_sampling)),
             seed=settings.seed,
         )
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS)), rows // _MOST_ROWS)
-        # Row sampling goes by position, so a fixed arrangement makes training repeatable.
-        arranged = train.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(SNAPSHOT_KEY)
-        vectors = pin(PipelineModel(binding).transform(arranged).select("_inputs", "label_bpm"))
-        return cls(PipelineModel([*binding, trees.fit(vectors)]))
+        arranged = train.repartition(settings.partitions(rows), *SNAPSHOT_KEY).sortWithinPartitions(SNAPSHOT_KEY)
+        return cls(boosting.fit(arranged.select(_inputs(FEATURES), "label_bpm").checkpoint()))
 
     @classmethod
-    def load(cls, folder: Location, version: int) -> "BoostedProjector":
+    def load(cls, folder: Location, version: int = 0) -> "BoostedProjector":
         features = tuple(folder.read_json("feature_columns.json"))
-        return cls(PipelineModel.load((folder / "model").path), features, version)
+        return cls(GBTRegressionModel.load((folder / "model").path), features, version)
 
     def save(self, folder: Location) -> None:
-        self.pipeline.save((folder / "model").path)
+        self.trees.save((folder / "model").path)
         folder.create_json("feature_columns.json", self.features)
 
     def project(self, snapshots: DataFrame) -> DataFrame:
-        return self.pipeline.transform(snapshots).selectExpr(*snapshots.columns, "predicted_bpm")
+        return self.trees.transform(snapshots.select("*", _inputs(self.features))).drop("_inputs")
 
-    def importances(self, folder: Location) -> DataFrame:
-        """Each feature's share of the squared error that the model saved in ``folder`` removed, ranked.
+    def learning_curve(self, train: DataFrame, validation: DataFrame) -> DataFrame:
+        """The validation RMSE after each round of boosting, beside that of always predicting the train mean.
 
-        MLlib's own importances count every tree's gains in full. But only the first tree is applied
-        in full; a later one, applied at ``rate``, removes ``rate * (1 - rate)`` of its gain.
+        The earliest round with the lowest error ``is_best``. Without validation rows there is no curve.
         """
-        rate = self.pipeline.stages[-1].getStepSize()
-        stages = folder / "model" / "stages"
-        nodes = folder.spark.read.parquet((stages / stages.names()[-1] / "data").path)
-        removed = F.expr(f"sum(nodeData.gain * nodeData.rawCount * IF(treeID = 0, 1, {rate * (1 - rate)}))")
-        splits = nodes.where("nodeData.leftChild >= 0")
-        by_place = dict(splits.groupBy("nodeData.split.featureIndex").agg(removed).collect())
-        total = sum(by_place.values()) or 1.0
-        shares = {name: by_place.get(place, 0.0) / total for place, name in enumerate(self.features)}
-        ranked = sorted(shares.items(), key=lambda entry: (-entry[1], entry[0]))
+        error = F.col("label_bpm") - train.agg(F.avg("label_bpm")).first()[0]
+        count, baseline = validation.agg(F.count("*"), F.sqrt(F.avg(error * error))).first()
+        errors = list(map(math.sqrt, self._squared_errors(validation))) if count else []
+        best = min(range(len(errors)), key=errors.__getitem__, default=None)
+        rows = [(place + 1, count, baseline, rmse, place == best) for place, rmse in enumerate(errors)]
+        return train.sparkSession.createDataFrame(rows, CURVE_COLUMNS)
+
+    def importances(self, train: DataFrame) -> DataFrame:
+        """Each feature's share of the squared error that the trees removed from their training rows, ranked.
+
+        MLlib's own importances count every tree's gains in full, although all but the first are
+        applied only in part. Here each tree counts by how far it really lowered the error.
+        """
+        errors = [train.agg(F.var_pop("label_bpm")).first()[0], *self._squared_errors(train)]
+        removed = sum(
+            max(before - after, 0) * tree.featureImportances.toArray()
+            for (before, after), tree in zip(pairwise(errors), self.trees.trees)
+        )
+        shares = zip(self.features, (removed / (removed.sum() or 1)).tolist())
+        ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         rows = [(*entry, rank) for rank, entry in enumerate(ranked, start=1)]
-        return folder.spark.createDataFrame(rows, IMPORTANCE_COLUMNS)
+        return train.sparkSession.createDataFrame(rows, IMPORTANCE_COLUMNS)
+
+    def _squared_errors(self, snapshots: DataFrame) -> list[float]:
+        """The mean squared error of the first tree, of the first two, and so on, from one pass."""
+        return list(self.trees.evaluateEachIteration(snapshots.select(_inputs(self.features), "label_bpm"), "squared"))
 
 
-def _finite_or(column: str, substitute: float) -> str:
-    return f"IF(abs(double({column})) < double('inf'), double({column}), double('{substitute!r}'))"
+def _inputs(features: tuple[str, ...]) -> Column:
+    values = F.array(*features).cast("array<double>")
+    return array_to_vector(F.transform(values, lambda value: F.coalesce(finite(value), F.lit(MISSING)))).alias("_inputs")

@@ -8,7 +8,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
@@ -27,28 +27,30 @@ def judge_runs(runs: DataFrame) -> DataFrame:
     A projector must beat the champion's test RMSE strictly. A trend describes the latest pay,
     so it always replaces the one before. A run without its metric is never promoted.
     """
-    earlier = "PARTITION BY model_name ORDER BY model_version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    reason = """CASE
-        WHEN new_metric IS NULL THEN 'missing metric'
-        WHEN is_trend THEN 'annual calibration refresh'
-        WHEN champion_metric IS NULL THEN 'no existing champion'
-        WHEN promoted THEN 'test_rmse improved'
-        ELSE 'test_rmse did not improve' END"""
-    last_promoted = "max(IF(promoted, model_version, NULL)) OVER (PARTITION BY model_name)"
+    same_model = Window.partitionBy("model_name")
+    earlier = same_model.orderBy("model_version").rowsBetween(Window.unboundedPreceding, -1)
+    is_trend, metric, promoted = F.col("model_name") == TREND_MODEL, F.col("new_metric"), F.col("promoted")
+    own_metric = F.when(is_trend, F.col("training_rows").cast("double")).otherwise(F.nanvl("test_rmse", F.lit(None)))
+    reason = (
+        F.when(metric.isNull(), "missing metric")
+        .when(is_trend, "annual calibration refresh")
+        .when(F.col("champion_metric").isNull(), "no existing champion")
+        .when(promoted, "test_rmse improved")
+        .otherwise("test_rmse did not improve")
+    )
+    last_promoted = F.max(F.when(promoted, F.col("model_version"))).over(same_model)
     return (
         runs.where(F.col("model_name").isin(PROJECTOR_MODEL, TREND_MODEL))
-        .selectExpr("*", f"model_name = '{TREND_MODEL}' AS is_trend")
-        .selectExpr("*", "IF(is_trend, double(training_rows), nanvl(test_rmse, NULL)) AS new_metric")
-        .selectExpr("*", f"IF(is_trend, NULL, min(new_metric) OVER ({earlier})) AS champion_metric")
-        .selectExpr("*", "coalesce(new_metric < champion_metric, new_metric IS NOT NULL) AS promoted")
-        .selectExpr("*", f"{reason} AS reason", f"model_version <=> {last_promoted} AS is_champion")
-        .drop("is_trend")
+        .withColumn("new_metric", own_metric)
+        .withColumn("champion_metric", F.when(~is_trend, F.min(metric).over(earlier)))
+        .withColumn("promoted", F.coalesce(metric < F.col("champion_metric"), metric.isNotNull()))
+        .withColumns({"reason": reason, "is_champion": F.col("model_version").eqNullSafe(last_promoted)})
     )
 
 
 def champion_runs(runs: DataFrame) -> dict[str, Row]:
     """The champion's row for each model name that has one."""
-    return {run.model_name: run for run in judge_runs(runs).where("is_champion").collect()}
+    return {run.model_name: run for run in judge_runs(runs).where(F.col("is_champion")).collect()}
 
 
 def projector_of(spark: SparkSession, run: Row | None) -> Projector:
@@ -105,7 +107,7 @@ class Registry:
     def promote(self) -> DataFrame:
         """Move the champion marks to where the gates put them, and return every decision."""
         decisions = judge_runs(self.runs.read())
-        noted = decisions.where("is_champion OR new_metric IS NULL").drop("weights", "knots").collect()
+        noted = decisions.where(F.col("is_champion") | F.col("new_metric").isNull()).drop("weights", "knots").collect()
         for run in noted:
             if not run.is_champion:
                 log.error("%s version %s has no metric to judge it by", run.model_name, run.model_version)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
 from capcurve.models.projector import is_finite
-from capcurve.sources.scratch import pin
 
 # The BPM range of the site's chart.
 CHART_RANGE = (-15, 15)
@@ -22,7 +21,7 @@ CHART_RANGE = (-15, 15)
 
 def pooled_by_bpm(calibration: DataFrame) -> DataFrame:
     """One row per distinct ``bpm``: all that a least-squares fit needs to know of its rows."""
-    return calibration.groupBy(F.expr("bpm + 0D AS bpm")).agg(
+    return calibration.groupBy((F.col("bpm") + 0.0).alias("bpm")).agg(
         F.count("*").alias("row_count"), F.avg("cap_pct").alias("mean_cap_pct")
     )
 
@@ -45,7 +44,7 @@ class TrendCurve:
     @classmethod
     def fit(cls, calibration: DataFrame) -> "TrendCurve":
         """The non-decreasing least-squares curve of ``cap_pct`` on ``bpm``; no rows give no knots."""
-        return cls.fit_pooled(pin(pooled_by_bpm(calibration)))
+        return cls.fit_pooled(pooled_by_bpm(calibration).checkpoint())
 
     @classmethod
     def fit_pooled(cls, pooled: DataFrame) -> "TrendCurve":
@@ -60,27 +59,27 @@ class TrendCurve:
         if source is None:
             raise MissingInputError("the trend needs a predicted_bpm or a bpm column")
         if not self.knots:
-            return rows.selectExpr("*", "double(NULL) AS trend_cap_pct")
+            return rows.withColumn("trend_cap_pct", F.lit(None).cast("double"))
 
         (low, _), (high, _) = self.knots[0], self.knots[-1]
-        clamped = f"least(greatest({source}, double('{low!r}')), double('{high!r}')) + 0D"
+        clamped = F.least(F.greatest(source, F.lit(low)), F.lit(high)) + 0.0
         locate = Bucketizer(
             splits=[-math.inf, *(bpm for bpm, _ in self.knots), math.inf], inputCol="_bpm", outputCol="_piece"
         )
         pieces = F.from_json(F.lit(json.dumps(self._pieces())), "array<array<double>>")
+        start, share, slope = (F.col("_line")[place] for place in range(3))
+        on_line = F.when(F.col(source).isNotNull(), share + slope * (F.col("_bpm") - start))
         return (
-            locate.transform(rows.selectExpr("*", f"{clamped} AS _bpm"))
-            .withColumn("_line", F.element_at(pieces, F.expr("int(_piece)")))
-            .selectExpr(
-                *rows.columns,
-                f"nvl2({source}, _line[1] + _line[2] * (_bpm - _line[0]), NULL) AS trend_cap_pct",
-            )
+            locate.transform(rows.withColumn("_bpm", clamped))
+            .withColumn("_line", F.element_at(pieces, F.col("_piece").cast("int")))
+            .withColumn("trend_cap_pct", on_line)
+            .drop("_bpm", "_piece", "_line")
         )
 
     def sample(self, spark: SparkSession, low: float, high: float) -> DataFrame:
         """The curve at every tenth of a BPM, from ``low`` rounded down to ``high`` rounded up."""
         tenths = spark.range(10 * math.floor(low), 10 * math.ceil(high) + 1)
-        return self.apply(tenths.selectExpr("id AS bpm_tenths", "id / 10 AS bpm"))
+        return self.apply(tenths.select(F.col("id").alias("bpm_tenths"), (F.col("id") / 10).alias("bpm")))
 
     def sample_fitted_range(self, spark: SparkSession) -> DataFrame:
         return self.sample(spark, self.knots[0][0], self.knots[-1][0])

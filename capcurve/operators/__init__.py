@@ -1 +1,6 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""DataFrame-to-DataFrame steps. They change no stored table.
+
+Where rows that may have a hot key are joined to an aggregate on that key, the condition is
+``eqNullSafe``. Such a join gets shuffles of its own instead of borrowing the aggregate's, and only
+then can adaptive execution split its hot partitions.
+"""

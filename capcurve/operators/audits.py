@@ -3,15 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capcurve.functions.seasons import Season, season_starting, seasons_around
 from capcurve.league import MIN_GAMES
 from capcurve.operators.features import PLAYER_SEASON
-from capcurve.operators.gamelogs import rejection_reason
+from capcurve.operators.gamelogs import GAME_COLUMNS, GAME_KEY, normalize_records, rejection_reason
 from capcurve.operators.rosters import RATED_SEASON
-from capcurve.operators.valuation import with_cap
 
 # Each raw table's player column and the crosswalk column that it must be found in.
 PLAYER_COLUMNS = {
@@ -34,26 +33,49 @@ def audit_deliveries(records: DataFrame, ids: DataFrame) -> DataFrame:
         F.col("landed_at").cast("date").alias("load_date"),
         rejection_reason().isNull().alias("valid"),
     ).agg(F.count("*").alias("records"))
-    first_day = "min(IF(valid, load_date, NULL)) OVER (PARTITION BY player_id, game_id)"
-    fate = """CASE
-        WHEN NOT valid THEN 'invalid'
-        WHEN nba_id IS NULL THEN 'orphan'
-        WHEN load_date > first_day THEN 'already_present'
-        ELSE 'new' END"""
+    first_day = F.min(F.when(F.col("valid"), F.col("load_date"))).over(Window.partitionBy("player_id", "game_id"))
     judged = (
-        deliveries.withColumn("first_day", F.expr(first_day))
-        .join(ids.select("nba_id"), F.expr("player_id = nba_id"), "left")
-        .withColumn("fate", F.expr(fate))
+        deliveries.withColumn("first_day", first_day)
+        .join(ids.select("nba_id"), F.col("player_id") == F.col("nba_id"), "left")
+        .withColumn(
+            "fate",
+            F.when(~F.col("valid"), "invalid")
+            .when(F.col("nba_id").isNull(), "orphan")
+            .when(F.col("load_date") > F.col("first_day"), "already_present")
+            .otherwise("new"),
+        )
     )
+    fate, count = F.col("fate"), F.col("records")
     return judged.groupBy("load_date").agg(
-        F.expr("sum(records) AS staged"),
-        F.expr("count_if(fate = 'new') AS inserted"),
-        F.expr("sum(records) - count_if(fate = 'new') AS skipped"),
-        *(
-            F.expr(f"sum(IF(fate = '{name}', records, 0)) AS {name}")
-            for name in ("invalid", "orphan", "already_present")
-        ),
-        F.expr("sum(IF(fate = 'new', records - 1, 0)) AS duplicate"),
+        F.sum(count).alias("staged"),
+        F.count_if(fate == "new").alias("inserted"),
+        (F.sum(count) - F.count_if(fate == "new")).alias("skipped"),
+        F.sum(F.when(fate == "invalid", count).otherwise(0)).alias("invalid"),
+        F.sum(F.when(fate == "orphan", count).otherwise(0)).alias("orphan"),
+        F.sum(F.when(fate == "already_present", count).otherwise(0)).alias("already_present"),
+        F.sum(F.when(fate == "new", count - 1).otherwise(0)).alias("duplicate"),
+    )
+
+
+def ignored_corrections(records: DataFrame, games: DataFrame) -> DataFrame:
+    """One row for each field in which a valid record differs from the row that ``games`` stores for its game."""
+    fields = [name for name in GAME_COLUMNS if name not in GAME_KEY]
+    sent = normalize_records(records).select(*GAME_KEY, "record_id", F.struct(*fields).alias("sent"))
+    stored = games.select(*GAME_KEY, F.col("source_record").alias("stored_record_id"), F.struct(*fields).alias("stored"))
+    # Whole rows are compared first, so that only the few corrected records are taken apart.
+    corrected = sent.join(stored, GAME_KEY).where(F.col("sent") != F.col("stored")).distinct()
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("stored")[name].cast("string").alias("stored_value"),
+            F.col("sent")[name].cast("string").alias("sent_value"),
+        )
+        for name in fields
+    )
+    return (
+        corrected.select("*", F.inline(F.array(*comparisons)))
+        .where(~F.col("stored_value").eqNullSafe(F.col("sent_value")))
+        .select("record_id", "field", "game_id", "nba_id", "stored_record_id", "stored_value", "sent_value")
     )
 
 
@@ -63,11 +85,11 @@ def player_mentions(tables: Mapping[str, DataFrame], ids: DataFrame) -> DataFram
     def mentions(table_name: str) -> DataFrame:
         column, id_column = PLAYER_COLUMNS[table_name]
         counts = tables[table_name].groupBy(F.col(column).alias("player")).count()
-        return counts.join(ids, F.expr(f"player = {id_column}"), "left").selectExpr(
-            f"'{table_name}' AS table_name",
-            "string(player) AS player_key",
-            "count AS row_count",
-            f"{id_column} IS NOT NULL AS known",
+        return counts.join(ids, F.col("player") == F.col(id_column), "left").select(
+            F.lit(table_name).alias("table_name"),
+            F.col("player").cast("string").alias("player_key"),
+            F.col("count").alias("row_count"),
+            F.col(id_column).isNotNull().alias("known"),
         )
 
     return reduce(DataFrame.unionByName, map(mentions, tables))
@@ -76,10 +98,10 @@ def player_mentions(tables: Mapping[str, DataFrame], ids: DataFrame) -> DataFram
 def crosswalk_coverage(mentions: DataFrame) -> DataFrame:
     """Per table of ``player_mentions``, how many players and rows pass the crosswalk."""
     return mentions.groupBy("table_name").agg(
-        F.expr("count(*) AS players"),
-        F.expr("count_if(known) AS known_players"),
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(IF(known, row_count, 0)) AS known_rows"),
+        F.count("*").alias("players"),
+        F.count_if("known").alias("known_players"),
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.when(F.col("known"), F.col("row_count")).otherwise(0)).alias("known_rows"),
     )
 
 
@@ -87,23 +109,22 @@ def audit_season_labels(games: DataFrame) -> DataFrame:
     """Each game date's seasons by the calendar, and how many games carry another label."""
     counts = games.groupBy("game_date", "season").agg(F.count("*").alias("games"))
     seasons = seasons_around(F.col("game_date"))
-    return counts.withColumns(seasons).groupBy("game_date", *seasons).agg(
-        F.expr("sum(games) AS game_rows"),
-        F.expr("sum(IF(season = current_season, 0, games)) AS mislabelled_rows"),
+    mislabelled = F.when(F.col("season") == F.col("current_season"), 0).otherwise(F.col("games"))
+    return (
+        counts.withColumns(seasons)
+        .groupBy("game_date", *seasons)
+        .agg(F.sum("games").alias("game_rows"), F.sum(mislabelled).alias("mislabelled_rows"))
     )
 
 
-def season_calendar(
-    first: Season, last: Season, caps: DataFrame, counted: Mapping[str, DataFrame]
-) -> DataFrame:
+def season_calendar(first: Season, last: Season, caps: DataFrame, counted: Mapping[str, DataFrame]) -> DataFrame:
     """Every season of a range with its cap and a row count for each named table."""
     years = caps.sparkSession.range(first.start_year, last.start_year + 1)
     calendar = years.select(
         season_starting(F.col("id")).alias("season"),
-        F.expr("int(id) AS start_year"),
-        F.expr("int(id + 1) AS end_year"),
-    )
-    calendar = with_cap(calendar, caps)
+        F.col("id").cast("int").alias("start_year"),
+        (F.col("id") + 1).cast("int").alias("end_year"),
+    ).join(caps, "season", "left")
     for name, rows in counted.items():
         calendar = calendar.join(rows.groupBy("season").agg(F.count("*").alias(name)), "season", "left")
     return calendar.fillna(0, list(counted))
@@ -118,23 +139,22 @@ def board_coverage(
     min_games: int = MIN_GAMES,
 ) -> DataFrame:
     """Per season, how many players with games reach the board and why the others do not."""
-    outcomes = {
-        "too_few_games": f"games < {min_games}",
-        "no_contract": "salary IS NULL",
-        "not_listed": "listed IS NULL",
-        "on_board": "true",
-    }
-    outcome = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in outcomes.items())
-    judged = (
+    outcomes = ("too_few_games", "no_contract", "not_listed", "on_board")
+    outcome = (
+        F.when(F.col("games") < min_games, "too_few_games")
+        .when(F.col("salary").isNull(), "no_contract")
+        .when(F.col("listed").isNull(), "not_listed")
+        .otherwise("on_board")
+    )
+    return (
         games.groupBy(PLAYER_SEASON)
         .agg(F.count("*").alias("games"))
         .join(ids, "nba_id")
-        .join(players.selectExpr("nba_id", "true AS listed"), "nba_id", "left")
+        .join(players.select("nba_id", F.lit(True).alias("listed")), "nba_id", "left")
         .join(contracts, RATED_SEASON, "left")
-        .selectExpr("season", f"CASE {outcome} END AS outcome")
-    )
-    counts = judged.groupBy("season").agg(
-        F.count("*").alias("players"),
-        *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes),
+        .withColumn("outcome", outcome)
+        .groupBy("season")
+        .agg(F.count("*").alias("players"), *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+        .join(caps, "season", "left")
+        .select("season", "players", *outcomes, (F.coalesce("salary_cap", F.lit(0)) != 0).alias("has_cap"))
     )
-    return with_cap(counts, caps).selectExpr(*counts.columns, "coalesce(salary_cap, 0) != 0 AS has_cap")

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capcurve.league import MIN_GAMES
 from capcurve.operators.features import FRAMES, PLAYER_SEASON, games_column, latest_per_player
-from capcurve.operators.keys import lookup, top_per_key
 from capcurve.operators.ordered import Ordering, frame_prefix, number_rows
-from capcurve.sources.scratch import pin
 
 # The statistics that the site shows for each window.
 DISPLAY_STATISTICS = (
@@ -22,47 +20,55 @@ VALUATION_COLUMNS = ("predicted_bpm", "salary", "cap_pct", "trend_cap_pct", "del
 
 def board_rows(predictions: DataFrame, players: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """Each listed player's latest prediction of a season, if it has enough games and a salary."""
-    current = latest_per_player(predictions, "game_number")
-    eligible = current.where(f"game_number >= {min_games} AND salary IS NOT NULL")
-    return eligible.join(players, "nba_id").selectExpr(
-        "season",
-        "nba_id",
-        "bref_id",
-        "concat(first_name, ' ', last_name) AS name",
-        "game_number AS games_played",
-        "snapshot_date",
-        *VALUATION_COLUMNS,
+    return (
+        latest_per_player(predictions, "game_number")
+        .where((F.col("game_number") >= min_games) & F.col("salary").isNotNull())
+        .join(players, "nba_id")
+        .select(
+            "season",
+            "nba_id",
+            "bref_id",
+            F.concat("first_name", F.lit(" "), "last_name").alias("name"),
+            F.col("game_number").alias("games_played"),
+            "snapshot_date",
+            *VALUATION_COLUMNS,
+            *(["stats"] if "stats" in predictions.columns else []),
+        )
     )
 
 
 def with_board_rank(board: DataFrame) -> DataFrame:
-    """Number each season's rows from the highest projection down."""
+    """Number each season's rows from the highest projection down. ``board`` should be stored or checkpointed."""
     order = Ordering(group=("season",), by=("predicted_bpm", "nba_id"), descending=("predicted_bpm",))
-    return number_rows(pin(board), order, "board_rank")
+    return number_rows(board, order, "board_rank")
 
 
-def with_window_statistics(board: DataFrame, features: DataFrame) -> DataFrame:
-    """Add ``stats``: the display statistics at the board's game, nested by window."""
+def window_statistics() -> Column:
+    """A feature row's display statistics, nested by window."""
+
+    def nested(length: int | None) -> Column:
+        shown = (F.nanvl(frame_prefix(length) + name, F.lit(None)).alias(name) for name in DISPLAY_STATISTICS)
+        return F.struct(F.col(games_column(length)).alias("games"), *shown)
 
-    def nested(length: int | None) -> str:
-        shown = (f"nanvl({frame_prefix(length)}{name}, NULL) AS {name}" for name in DISPLAY_STATISTICS)
-        return f"struct({games_column(length)} AS games, {', '.join(shown)})"
+    return F.struct(*(nested(length).alias(name) for name, length in DISPLAY_WINDOWS.items()))
 
-    windows = ", ".join(f"{nested(length)} AS {name}" for name, length in DISPLAY_WINDOWS.items())
-    stats = features.selectExpr(*PLAYER_SEASON, "game_number AS games_played", f"struct({windows}) AS stats")
-    return board.join(stats, [*PLAYER_SEASON, "games_played"]).selectExpr(*board.columns, "stats")
+
+def with_window_statistics(board: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``stats``: the ``window_statistics`` at the board's game."""
+    stats = features.select(*PLAYER_SEASON, F.col("game_number").alias("games_played"), window_statistics().alias("stats"))
+    return board.join(stats, [*PLAYER_SEASON, "games_played"]).select(*board.columns, "stats")
 
 
 def by_window(board: DataFrame, *columns: str) -> DataFrame:
     """Unnest ``stats`` into one row per player and ``stat_window``, keeping ``columns``."""
-    windows = ", ".join(f"'{name}', stats.{name}" for name in DISPLAY_WINDOWS)
-    stacked = board.selectExpr("*", f"stack({len(DISPLAY_WINDOWS)}, {windows}) AS (stat_window, shown)")
+    windows = F.create_map(*(part for name in DISPLAY_WINDOWS for part in (F.lit(name), F.col("stats")[name])))
+    stacked = board.select("*", F.explode(windows).alias("stat_window", "shown"))
     return stacked.select("season", "nba_id", "stat_window", *columns, "shown.*")
 
 
 def history_points(predictions: DataFrame, board: DataFrame) -> DataFrame:
-    """The projection and pay gap after every game, from game 1, of the players on the board."""
-    return lookup(predictions, board.select(PLAYER_SEASON), PLAYER_SEASON, "inner").select(
+    """The projection and pay gap after every game, from game 1, of the players on a stored or checkpointed board."""
+    return predictions.join(board, PLAYER_SEASON, "left_semi").select(
         "season", "nba_id", "game_number", "snapshot_date", "predicted_bpm", "delta_from_trend"
     )
 
@@ -80,9 +86,9 @@ def search_board(
     either way, and ties keep the board's order.
     """
     if sort_field in ("name", "games_played", *VALUATION_COLUMNS):
-        sort_value = sort_field
+        sort_value = F.col(sort_field)
     elif sort_field in ("games", *DISPLAY_STATISTICS) and window in DISPLAY_WINDOWS:
-        sort_value = f"stats.{window}.{sort_field}"
+        sort_value = F.col("stats")[window][sort_field]
     else:
         raise ValueError(f"cannot sort on {sort_field!r} in window {window!r}")
 
@@ -90,20 +96,22 @@ def search_board(
         board = board.where(F.col("nba_id").isin(*player_ids))
     elif text:
         board = board.where(F.lower("name").contains(F.lower(F.lit(text))))
-    hits = pin(board.selectExpr("season", "nba_id", "name", f"{sort_value} AS sort_value", "predicted_bpm"))
+    hits = board.select("season", "nba_id", "name", sort_value.alias("sort_value"), "predicted_bpm").checkpoint()
 
     by = ("sort_value", "predicted_bpm", "nba_id")
     falling = number_rows(hits, Ordering(("season",), by, descending=by[:2]), "position_desc")
-    rising = number_rows(pin(falling), Ordering(("season",), by, descending=by[1:2]), "position_asc")
+    rising = number_rows(falling.checkpoint(), Ordering(("season",), by, descending=by[1:2]), "position_asc")
     return rising.drop("predicted_bpm")
 
 
 def value_extremes(board: DataFrame, count: int = 10) -> DataFrame:
     """Per season, the players paid furthest ``above`` and furthest ``below`` the trend."""
-    sided = board.where("delta_from_trend != 0").selectExpr(
-        "*", "IF(delta_from_trend > 0, 'above', 'below') AS side"
-    )
-    widest_first = [F.abs("delta_from_trend").desc(), "nba_id"]
-    return top_per_key(sided, ["season", "side"], widest_first, count, "gap_rank").select(
-        "season", "side", "gap_rank", "nba_id", "name", *VALUATION_COLUMNS
+    gap = F.col("delta_from_trend")
+    widest_first = Window.partitionBy("season", "side").orderBy(F.abs(gap).desc(), "nba_id")
+    return (
+        board.where(gap != 0)
+        .withColumn("side", F.when(gap > 0, "above").otherwise("below"))
+        .withColumn("gap_rank", F.row_number().over(widest_first))
+        .where(F.col("gap_rank") <= count)
+        .select("season", "side", "gap_rank", "nba_id", "name", *VALUATION_COLUMNS)
     )

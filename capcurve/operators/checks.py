@@ -5,74 +5,82 @@ report into a gate. A comparison with a null is not a violation.
 """
 
 from collections import Counter
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capcurve.errors import ValidationError
 from capcurve.league import MIN_GAMES, ROLLING_GAMES
-from capcurve.operators.features import FEATURE_KEY, SNAPSHOT_KEY, games_column, number_games
+from capcurve.operators.features import (
+    FEATURE_KEY,
+    PLAYER_SEASON,
+    PLAYING_ORDER,
+    SNAPSHOT_KEY,
+    games_column,
+    number_games,
+)
+from capcurve.operators.ordered import GroupSizes
 
-_SHARED_RULES = {
-    "incorrect_snapshot_dates": "snapshot_date != game_date",
-    **{
-        f"incorrect_{games_column(n)}": f"{games_column(n)} != IF(games_seen > {n}, {n}, games_seen)"
-        for n in ROLLING_GAMES
-    },
-}
-_TRAINING_RULES = {
-    "milestones_over_label_games": "milestone_n > label_games_played",
-    "low_quality_labels": f"label_games_played < {MIN_GAMES}",
-    "null_labels": "label_bpm IS NULL OR isnan(label_bpm)",
-    **_SHARED_RULES,
-}
-_FEATURE_RULES = {
-    "missing_gamelog_coverage": "covered IS NULL",
-    "games_seen_mismatch": "games_seen != game_number",
-    **_SHARED_RULES,
-}
-_CHECKED_COLUMNS = ["snapshot_date", "games_seen", *map(games_column, ROLLING_GAMES)]
+CHECKED_COLUMNS = ["snapshot_date", "games_seen", *map(games_column, ROLLING_GAMES)]
 
 
 def check_training(snapshots: DataFrame, games: DataFrame) -> DataFrame:
-    """Seven checks of a table with the training columns against the game table."""
-    dates = number_games(games).selectExpr(
-        "nba_id", "season", "game_number AS milestone_n", "game_date"
-    )
-    per_key = (
-        snapshots.select(*SNAPSHOT_KEY, *_CHECKED_COLUMNS, "label_games_played", "label_bpm")
-        .join(dates, SNAPSHOT_KEY, "left")
+    """Seven checks of a stored table with the training columns against the game table."""
+    rules = {
+        "milestones_over_label_games": F.col("milestone_n") > F.col("label_games_played"),
+        "low_quality_labels": F.col("label_games_played") < MIN_GAMES,
+        "null_labels": F.col("label_bpm").isNull() | F.isnan("label_bpm"),
+        **_shared_rules(),
+    }
+    # No game after the table's highest milestone can match, and Spark drops those before the shuffle.
+    highest = snapshots.agg(F.max("milestone_n")).first()[0] or 0
+    numbered = games.select(*PLAYER_SEASON, F.row_number().over(PLAYING_ORDER.window()).alias("milestone_n"), "game_date")
+    names = ["duplicate_keys", *rules]
+    return (
+        snapshots.select(*SNAPSHOT_KEY, *CHECKED_COLUMNS, "label_games_played", "label_bpm")
+        .join(numbered.where(F.col("milestone_n") <= highest), SNAPSHOT_KEY, "left")
         .groupBy(SNAPSHOT_KEY)
-        .agg(F.expr("bigint(count(*) > 1) AS duplicate_keys"), *_counts(_TRAINING_RULES))
+        .agg(
+            (F.count("*") > 1).cast("long").alias("duplicate_keys"),
+            *(F.count_if(broken).alias(name) for name, broken in rules.items()),
+        )
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+        .unpivot([], names, "check_name", "violations")
+        .withColumn("passed", F.col("violations") == 0)
     )
-    names = ["duplicate_keys", *_TRAINING_RULES]
-    totals = per_key.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in names))
-    return _report(totals, [], names)
 
 
-def check_features(features: DataFrame, games: DataFrame) -> DataFrame:
+def check_features(features: DataFrame, games: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Five checks per season, revealing uncovered games and rows made stale by late ones."""
-    stored = features.selectExpr(*FEATURE_KEY, *_CHECKED_COLUMNS, "true AS covered")
-    compared = number_games(games).join(stored, FEATURE_KEY, "left")
-    totals = compared.groupBy("season").agg(*_counts(_FEATURE_RULES))
-    return _report(totals, ["season"], _FEATURE_RULES)
+    rules = {
+        "missing_gamelog_coverage": F.col("covered").isNull(),
+        "games_seen_mismatch": F.col("games_seen") != F.col("game_number"),
+        **_shared_rules(),
+    }
+    stored = features.select(*FEATURE_KEY, *CHECKED_COLUMNS, F.lit(True).alias("covered"))
+    return (
+        number_games(games, sizes)
+        .join(stored, FEATURE_KEY, "left")
+        .groupBy("season")
+        .agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+        .unpivot(["season"], list(rules), "check_name", "violations")
+        .withColumn("passed", F.col("violations") == 0)
+    )
 
 
 def enforce(report: DataFrame, subject: str) -> None:
     """Fail, naming each violated check and its count, unless the whole report passes."""
     failed = Counter()
-    for check in report.where("NOT passed").collect():
+    for check in report.where(~F.col("passed")).collect():
         failed[check.check_name] += check.violations
     if failed:
         found = ", ".join(f"{name}={count}" for name, count in sorted(failed.items()))
         raise ValidationError(f"{subject} failed validation: {found}")
 
 
-def _counts(rules: dict[str, str]) -> list:
-    return [F.expr(f"count_if({broken}) AS {name}") for name, broken in rules.items()]
-
-
-def _report(totals: DataFrame, by: list[str], names: Iterable[str]) -> DataFrame:
-    report = totals.unpivot(by, list(names), "check_name", "violations")
-    return report.selectExpr("*", "violations = 0 AS passed")
+def _shared_rules() -> dict[str, Column]:
+    rules = {"incorrect_snapshot_dates": F.col("snapshot_date") != F.col("game_date")}
+    for length in ROLLING_GAMES:
+        expected = F.when(F.col("games_seen") > length, length).otherwise(F.col("games_seen"))
+        rules[f"incorrect_{games_column(length)}"] = F.col(games_column(length)) != expected
+    return rules

@@ -8,42 +8,36 @@ node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capcurve.operators.keys import lookup
-from capcurve.sources.scratch import pin
-
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges between columns ``a`` and ``b``, each ``node`` with its component's ``root``.
 
     The root is the component's smallest node and gets no row of its own.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = pin(links.distinct())
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        .distinct()
+        .checkpoint()
+    )
     while not _is_star_forest(links):
-        links = pin(_join_smaller_neighbours(_skip_a_level(links)))
+        # Point every link at the smallest neighbour of its target.
+        links = links.join(_smallest_neighbours(links), F.col("root").eqNullSafe(F.col("owner")), "left")
+        links = links.select("node", F.coalesce("smallest", "root").alias("root"))
+
+        # Attach every node, and all that it points at, to the smallest of those.
+        moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+        links = links.join(_smallest_neighbours(links), F.col("node").eqNullSafe(F.col("owner")), "left")
+        links = links.select(moved.alias("node"), F.col("smallest").alias("root")).distinct().checkpoint()
     return links
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
-
-
-def _skip_a_level(links: DataFrame) -> DataFrame:
-    """Point every link at the smallest neighbour of its target."""
-    above = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    return lookup(links, above, ["root"]).selectExpr("node", "coalesce(smallest, root) AS root")
-
-
-def _join_smaller_neighbours(links: DataFrame) -> DataFrame:
-    """Attach every node, and all that it points at, to the smallest of those."""
-    moved = lookup(links, _smallest_neighbours(links), ["node"]).selectExpr(
-        "IF(root = smallest, node, root) AS node", "smallest AS root"
-    )
-    return moved.distinct()
+    return links.groupBy(F.col("node").alias("owner")).agg(F.min("root").alias("smallest"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node points at one root at most, and no root points on."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, outgoing)")
-    degrees = ends.groupBy("id").agg(F.sum("outgoing").alias("outgoing"), F.count("*").alias("links"))
-    return degrees.where("outgoing > 0 AND links > 1").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "end", "id")
+    degrees = ends.groupBy("id").agg(F.count_if(F.col("end") == "node").alias("outgoing"), F.count("*").alias("links"))
+    return degrees.where((F.col("outgoing") > 0) & (F.col("links") > 1)).isEmpty()

@@ -3,40 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capcurve.functions.json import complete_json
-from capcurve.functions.parsing import digits
+from capcurve.functions.parsing import complete_json, digits
 from capcurve.operators.components import component_roots
-from capcurve.operators.keys import absent_from, first_per_key, lookup
+from capcurve.operators.keys import first_per_key
 from capcurve.sources.raw import spread
-from capcurve.sources.scratch import pin
 
 PAIR = ["nba_id", "bref_id"]
 _SOURCE_ORDER = ["response_id", "binding_no"]
-_RESPONSE = """struct<results: struct<bindings: array<struct<
+# The bindings are read as text first, so that one of the wrong type cannot spoil the others.
+_RESPONSE = "struct<results: struct<bindings: array<string>>>"
+_BINDING = """struct<
     item: struct<value: string>,
     itemLabel: struct<value: string>,
     basketballRefID: struct<value: string>,
-    NBAID: struct<value: string>>>>>"""
+    NBAID: struct<value: string>>"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each knowledge-graph response's ``answer``; null where it is not complete JSON."""
+    """Each knowledge-graph response's ``bindings``; null unless it is complete JSON that has such an array."""
     answer = complete_json(F.col("json_text"), _RESPONSE)
-    return spread(responses, "response_id").select("response_id", answer.alias("answer"))
+    return spread(responses, "response_id").select("response_id", answer["results"]["bindings"].alias("bindings"))
 
 
 def flatten_bindings(parsed: DataFrame) -> DataFrame:
-    """One row per entity in the parsed responses, with its optional label and ids as text."""
-    bindings = parsed.selectExpr(
-        "response_id", "posexplode(answer.results.bindings) AS (place, binding)"
-    )
-    return bindings.selectExpr(
-        "response_id",
-        "place + 1 AS binding_no",
-        "substring_index(binding.item.value, '/', -1) AS entity_id",
-        "binding.itemLabel.value AS name",
-        "binding.basketballRefID.value AS bref_id",
-        "binding.NBAID.value AS nba_id_text",
+    """One row per element of the parsed responses, with its optional label and ids as text."""
+    return (
+        parsed.select("response_id", F.posexplode_outer("bindings").alias("place", "element"))
+        .where(F.col("place").isNotNull())
+        .withColumn("binding", F.from_json("element", _BINDING))
+        .select(
+            "response_id",
+            (F.col("place") + 1).alias("binding_no"),
+            F.substring_index("binding.item.value", "/", -1).alias("entity_id"),
+            F.col("binding.itemLabel.value").alias("name"),
+            F.col("binding.basketballRefID.value").alias("bref_id"),
+            F.col("binding.NBAID.value").alias("nba_id_text"),
+        )
     )
 
 
@@ -51,15 +53,15 @@ def with_claim_counts(pairs: DataFrame) -> DataFrame:
     """Add how many pairs claim each of the two ids; an undisputed pair has 1 and 1."""
     counted = pairs
     for id_column, name in zip(PAIR, ("bref_ids_of_player", "players_of_bref_id")):
-        claims = pairs.groupBy(id_column).agg(F.count("*").alias(name))
-        counted = lookup(counted, claims, [id_column])
-    return counted.select(*pairs.columns, "bref_ids_of_player", "players_of_bref_id")
+        claims = pairs.groupBy(F.col(id_column).alias("claimed")).agg(F.count("*").alias(name))
+        counted = counted.join(claims, F.col(id_column).eqNullSafe(F.col("claimed"))).drop("claimed")
+    return counted
 
 
 def acceptable_pairs(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     """The pairs that keep the crosswalk one to one: a stored or earlier claim on an id wins."""
     for id_column in PAIR:
-        pairs = absent_from(first_per_key(pairs, [id_column], _SOURCE_ORDER), stored, [id_column])
+        pairs = first_per_key(pairs, [id_column], _SOURCE_ORDER).join(stored, id_column, "left_anti")
     return pairs.select(PAIR)
 
 
@@ -68,19 +70,19 @@ def conflict_groups(pairs: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``group_id`` is the group's smallest ``nba_id``. Undisputed pairs are left out.
     """
-    claims = pin(
-        stored.selectExpr(*PAIR, "true AS is_stored")
-        .unionByName(pairs.selectExpr(*PAIR, "false AS is_stored"))
+    claims = (
+        stored.select(*PAIR, F.lit(True).alias("is_stored"))
+        .unionByName(pairs.select(*PAIR, F.lit(False).alias("is_stored")))
         .groupBy(PAIR)
         .agg(F.max("is_stored").alias("is_stored"))
+        .checkpoint()
     )
     # Linking every claimant of a bref_id to the lowest one connects them without pairing them all.
-    lowest = claims.groupBy("bref_id").agg(F.min("nba_id").alias("b"))
-    roots = component_roots(lookup(claims, lowest, ["bref_id"]).selectExpr("nba_id AS a", "b"))
-    grouped = lookup(claims, roots.withColumnRenamed("node", "nba_id"), ["nba_id"]).withColumn(
+    lowest = claims.groupBy(F.col("bref_id").alias("claimed")).agg(F.min("nba_id").alias("b"))
+    edges = claims.join(lowest, F.col("bref_id").eqNullSafe(F.col("claimed"))).select(F.col("nba_id").alias("a"), "b")
+    grouped = claims.join(component_roots(edges), F.col("nba_id") == F.col("node"), "left").withColumn(
         "group_id", F.coalesce("root", "nba_id")
     )
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_pairs"))
-    return lookup(grouped, sizes.where("group_pairs > 1"), ["group_id"], "inner").select(
-        *PAIR, "group_id", "group_pairs", "is_stored"
-    )
+    sizes = grouped.groupBy(F.col("group_id").alias("sized")).agg(F.count("*").alias("group_pairs"))
+    disputed = grouped.join(sizes.where(F.col("group_pairs") > 1), F.col("group_id").eqNullSafe(F.col("sized")))
+    return disputed.select(*PAIR, "group_id", "group_pairs", "is_stored")

@@ -1,18 +1,20 @@
 """Point-in-time features: what was known about a player's season after each game.
 
 One definition of the statistics serves training and scoring, so the two cannot drift apart.
-Functions that take ``games`` expect a stored or pinned game table unless they say otherwise.
+Functions that take ``games`` expect a stored game table unless they say otherwise.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capcurve.functions.seasons import previous_season
 from capcurve.league import MILESTONES, MIN_GAMES, ROLLING_GAMES, SEASON_RATINGS
-from capcurve.operators.keys import first_per_key, lookup
+from capcurve.operators.keys import first_per_key
 from capcurve.operators.ordered import (
+    GroupSizes,
     Ordering,
     closing_totals,
     frame_prefix,
@@ -28,17 +30,17 @@ PLAYING_ORDER = Ordering(tuple(PLAYER_SEASON), by=("game_date", "game_id"))
 
 _PRODUCTION = ("pts", "reb", "ast", "stl", "blk", "tov", "plus_minus")
 _SHOTS = ("fg", "fg3", "ft")
+_RATES = (
+    "minutes_pg",
+    *(f"{name}_pg" for name in _PRODUCTION),
+    *(f"{name}_per_36" for name in _PRODUCTION),
+    *(f"{shot}_pct" for shot in _SHOTS),
+    "ts_pct",
+)
 MEASURES = ("minutes_played", *_PRODUCTION, "fgm", "fga", "fg3m", "fg3a", "ftm", "fta")
-
-# Each statistic as SQL over one frame's totals; "@" stands for the frame's column prefix.
-# Rates are ratios of sums, so a two-minute cameo weighs less than a full game.
-_FORMULAS = {
-    "minutes_pg": "try_divide(@sum_minutes_played, @n_minutes_played)",
-    **{f"{x}_pg": f"try_divide(@sum_{x}, @n_{x})" for x in _PRODUCTION},
-    **{f"{x}_per_36": f"try_divide(@sum_{x}, @sum_minutes_played) * 36" for x in _PRODUCTION},
-    **{f"{x}_pct": f"try_divide(@sum_{x}m, @sum_{x}a)" for x in _SHOTS},
-    "ts_pct": "try_divide(@sum_pts, 2 * (@sum_fga + 0.44D * @sum_fta))",
-}
+# The game columns that put games in order, and those that the statistics need besides.
+ORDER_COLUMNS = [*PLAYER_SEASON, *PLAYING_ORDER.by]
+INPUT_COLUMNS = [*ORDER_COLUMNS, *MEASURES]
 
 
 def games_column(length: int | None) -> str:
@@ -46,84 +48,82 @@ def games_column(length: int | None) -> str:
     return f"{frame_prefix(length)}games" if length else "games_seen"
 
 
-def frame_statistics(length: int | None) -> dict[str, str]:
-    """SQL, by column name, for the last ``length`` games or else the season to date."""
-    prefix = frame_prefix(length)
-    rates = {prefix + name: sql.replace("@", prefix) for name, sql in _FORMULAS.items()}
-    return {games_column(length): f"int({prefix}rows)", **rates}
+def frame_statistics(length: int | None) -> list[str]:
+    """The twenty columns for the last ``length`` games, or else for the season to date."""
+    return [games_column(length), *(frame_prefix(length) + name for name in _RATES)]
 
 
 FRAMES = (None, *ROLLING_GAMES)
-STATISTICS = {name: sql for length in FRAMES for name, sql in frame_statistics(length).items()}
+STATISTICS = [name for length in FRAMES for name in frame_statistics(length)]
 PRIORS = {f"prior_{name}": name for name in ("games_played", *SEASON_RATINGS)}
 LABELS = ("label_games_played", "label_bpm")
 
 
-def measured(games: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Only the columns that put games in order, and those that the statistics are made from."""
-    return games.selectExpr(*PLAYER_SEASON, *PLAYING_ORDER.by, *measures)
-
-
-def number_games(games: DataFrame) -> DataFrame:
+def number_games(games: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Each game's place in its player's season. A late arrival takes its place by date."""
-    return number_rows(measured(games, ()), PLAYING_ORDER, "place").selectExpr(
-        *PLAYER_SEASON, "int(place) AS game_number", "game_id", "game_date"
+    return number_rows(games.select(ORDER_COLUMNS), PLAYING_ORDER, "place", sizes).select(
+        *PLAYER_SEASON, F.col("place").cast("int").alias("game_number"), "game_id", "game_date"
     )
 
 
-def player_seasons(games: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each player-season that has games, with the player's ``bref_id``."""
-    return games.select(PLAYER_SEASON).distinct().join(ids, "nba_id")
-
+def with_priors(seasons: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add to player-seasons their ``bref_id`` and the ratings of exactly the season before.
 
-def with_priors(seasons: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add the ratings of exactly the season before; after a gap year they are null."""
-    priors = ratings.selectExpr(
-        "bref_id", "season AS prior_season", *(f"{source} AS {name}" for name, source in PRIORS.items())
+    After a gap year the ratings are null.
+    """
+    priors = ratings.select(
+        "bref_id",
+        F.col("season").alias("prior_season"),
+        *(F.col(source).alias(name) for name, source in PRIORS.items()),
     )
     return (
-        seasons.withColumn("prior_season", previous_season(F.col("season")))
+        seasons.join(ids, "nba_id")
+        .withColumn("prior_season", previous_season(F.col("season")))
         .join(priors, ["bref_id", "prior_season"], "left")
-        .selectExpr(*seasons.columns, "prior_season", *PRIORS)
+        .select(*seasons.columns, "bref_id", "prior_season", *PRIORS)
     )
 
 
 def season_labels(ratings: DataFrame, ids: DataFrame) -> DataFrame:
     """The full-season outcome that each player-season's snapshots are trained on."""
-    return lookup(ratings, ids, ["bref_id"], "inner").selectExpr(
-        *PLAYER_SEASON, "bref_id", "games_played AS label_games_played", "bpm AS label_bpm"
+    return ratings.join(ids, "bref_id").select(
+        *PLAYER_SEASON, F.col("games_played").alias("label_games_played"), F.col("bpm").alias("label_bpm")
     )
 
 
-def game_statistics(games: DataFrame, context: DataFrame | None = None) -> DataFrame:
+def game_statistics(games: DataFrame, context: DataFrame | None = None, sizes: GroupSizes | None = None) -> DataFrame:
     """All statistics after every game, plus the columns of a row per player-season."""
-    totals = running_totals(measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, context)
+    totals = running_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES, context, sizes)
     return _statistics(totals, context.columns if context is not None else ())
 
 
 def inference_features(
-    games: DataFrame, ids: DataFrame, ratings: DataFrame, scope: DataFrame | None = None
+    games: DataFrame,
+    ids: DataFrame,
+    ratings: DataFrame,
+    scope: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """The projector's inputs after every game of every player.
 
-    ``scope`` can name the player-seasons to cover, one row each; its other columns are passed on.
+    ``scope`` can name the player-seasons of ``games``, one row each; its other columns are passed on.
     """
-    seasons = player_seasons(games, ids) if scope is None else scope.join(ids, "nba_id")
-    return game_statistics(games, with_priors(seasons, ratings).drop("prior_season"))
+    if scope is None:
+        counts = games.groupBy(PLAYER_SEASON).count().checkpoint()
+        scope, sizes = counts.drop("count"), GroupSizes.of(counts)
+    return game_statistics(games, with_priors(scope, ids, ratings).drop("prior_season"), sizes)
 
 
 def latest_features(games: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFrame:
     """The last row of ``inference_features`` for each player-season, at far lower cost."""
-    context = with_priors(player_seasons(games, ids), ratings).drop("prior_season")
-    totals = closing_totals(measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
+    context = with_priors(games.select(PLAYER_SEASON).distinct(), ids, ratings).drop("prior_season")
+    totals = closing_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
     return _statistics(totals.join(context, PLAYER_SEASON), context.columns)
 
 
 def milestone_statistics(games: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """All statistics at the milestone games. ``games`` is read once and may be any frame."""
-    totals = opening_totals(
-        measured(games), PLAYING_ORDER, MEASURES, ROLLING_GAMES, count=max(milestones)
-    )
+    totals = opening_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES, count=max(milestones))
     reached = _statistics(totals.where(F.col("rows").isin(*milestones)))
     return reached.withColumnRenamed("game_number", "milestone_n").drop("game_id")
 
@@ -136,17 +136,13 @@ def training_snapshots(
     min_games: int = MIN_GAMES,
 ) -> DataFrame:
     """Milestone statistics and priors of the seasons whose final rating can be trusted."""
-    labels = season_labels(ratings, ids).where(
-        f"label_games_played >= {min_games} AND label_bpm IS NOT NULL"
-    )
+    is_trusted = (F.col("label_games_played") >= min_games) & F.col("label_bpm").isNotNull()
+    labels = season_labels(ratings, ids).where(is_trusted)
     return (
         milestone_statistics(games, milestones)
-        .join(with_priors(labels, ratings), PLAYER_SEASON)
-        .where("milestone_n <= label_games_played")
-        .selectExpr(
-            "nba_id", "bref_id", "season", "milestone_n", "snapshot_date",
-            *STATISTICS, *PRIORS, *LABELS,
-        )
+        .join(with_priors(labels, ids, ratings), PLAYER_SEASON)
+        .where(F.col("milestone_n") <= F.col("label_games_played"))
+        .select("nba_id", "bref_id", "season", "milestone_n", "snapshot_date", *STATISTICS, *PRIORS, *LABELS)
     )
 
 
@@ -156,11 +152,27 @@ def latest_per_player(rows: DataFrame, progress: str) -> DataFrame:
 
 
 def _statistics(totals: DataFrame, context_columns: Sequence[str] = ()) -> DataFrame:
-    return totals.selectExpr(
+    return totals.select(
         *PLAYER_SEASON,
-        "int(rows) AS game_number",
+        F.col("rows").cast("int").alias("game_number"),
         "game_id",
-        "game_date AS snapshot_date",
-        *(f"{sql} AS {name}" for name, sql in STATISTICS.items()),
+        F.col("game_date").alias("snapshot_date"),
+        *(statistic for length in FRAMES for statistic in _formulas(length)),
         *(name for name in context_columns if name not in PLAYER_SEASON),
     )
+
+
+@cache
+def _formulas(length: int | None) -> list[Column]:
+    """One frame's statistics from its totals. Rates are ratios of sums, so a cameo weighs less than a full game."""
+    prefix = frame_prefix(length)
+    total = {measure: F.col(f"{prefix}sum_{measure}") for measure in MEASURES}
+    rates = {
+        "minutes_pg": F.try_divide(total["minutes_played"], f"{prefix}n_minutes_played"),
+        **{f"{name}_pg": F.try_divide(total[name], f"{prefix}n_{name}") for name in _PRODUCTION},
+        **{f"{name}_per_36": F.try_divide(total[name], total["minutes_played"]) * 36 for name in _PRODUCTION},
+        **{f"{shot}_pct": F.try_divide(total[f"{shot}m"], total[f"{shot}a"]) for shot in _SHOTS},
+        "ts_pct": F.try_divide(total["pts"], 2 * (total["fga"] + 0.44 * total["fta"])),
+    }
+    games = F.col(f"{prefix}rows").cast("int").alias(games_column(length))
+    return [games, *(rates[name].alias(prefix + name) for name in _RATES)]

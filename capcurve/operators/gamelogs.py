@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capcurve.functions.parsing import is_minutes, leading_date, nearest_int, whole_minutes
 from capcurve.functions.seasons import is_season_label
 from capcurve.league import BOX_SCORE_COUNTS
-from capcurve.operators.keys import first_per_key, known_players
+from capcurve.operators.keys import first_per_key
 from capcurve.sources.raw import require_columns
 
 GAME_KEY = ["nba_id", "game_id"]
@@ -37,7 +37,7 @@ def typed_fields() -> dict[str, Column]:
     return {
         "nba_id": F.col("player_id"),
         "season": F.col("season_year"),
-        "game_date": F.expr("try_cast(left(game_date, 10) AS date)"),
+        "game_date": F.substring("game_date", 1, 10).try_cast("date"),
         "minutes_played": whole_minutes(F.col("min_text")),
         "plus_minus": nearest_int(F.col("plus_minus")),
     }
@@ -46,13 +46,13 @@ def typed_fields() -> dict[str, Column]:
 def normalize_records(records: DataFrame) -> DataFrame:
     """The valid records, typed. Copies, re-sent games and unknown players all stay."""
     valid = _standard_names(records).where(rejection_reason().isNull())
-    return valid.withColumns(typed_fields()).selectExpr("record_id", *GAME_COLUMNS)
+    return valid.withColumns(typed_fields()).select("record_id", *GAME_COLUMNS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Each invalid record once, with all its raw fields and a ``reason``."""
     judged = _standard_names(records).withColumn("reason", rejection_reason())
-    return without_copies(judged.where("reason IS NOT NULL"))
+    return without_copies(judged.where(F.col("reason").isNotNull()))
 
 
 def without_copies(records: DataFrame) -> DataFrame:
@@ -62,29 +62,33 @@ def without_copies(records: DataFrame) -> DataFrame:
 
 def games_from_records(records: DataFrame, ids: DataFrame) -> DataFrame:
     """The games of known players, each from its valid record with the lowest ``record_id``."""
-    offered = normalize_records(records).selectExpr(
-        *GAME_COLUMNS, "'' AS source_file", "record_id AS source_record"
+    offered = normalize_records(records).select(
+        *GAME_COLUMNS, F.lit("").alias("source_file"), F.col("record_id").alias("source_record")
     )
     return first_offers(offered, ids)
 
 
 def first_offers(offered: DataFrame, ids: DataFrame) -> DataFrame:
     """Reduce typed records to one per known player and game, by ``SOURCE_ORDER``."""
-    return known_players(first_per_key(offered, GAME_KEY, SOURCE_ORDER), ids, "nba_id")
+    # The crosswalk is one to one. A semi join would be pushed below the deduplication and shuffle every copy.
+    return first_per_key(offered, GAME_KEY, SOURCE_ORDER).join(ids, "nba_id").select(offered.columns)
 
 
-def among_game_ids(records: DataFrame) -> Column:
-    """Whether a row's ``game_id`` is in the range of those in ``records``, which are read to find it.
+def measure_delivery(records: DataFrame, reason: Column) -> tuple[int, int, Column]:
+    """From one pass: the number of records, of those with a ``reason`` to refuse them, and their id range.
 
-    Game ids rise over the seasons, so Parquet statistics let this skip most files of a long history.
+    The range is a condition on ``game_id``. Ids rise with the date and stored games are clustered by
+    date, so Parquet statistics let it skip most of a long history.
     """
-    return F.col("game_id").between(*records.agg(F.min("game_id"), F.max("game_id")).first())
+    total, refused, low, high = records.agg(F.count("*"), F.count(reason), F.min("game_id"), F.max("game_id")).first()
+    return total, refused, F.col("game_id").between(low, high)
 
 
 def not_preceded_by(games: DataFrame, records: DataFrame) -> DataFrame:
     """The games for which ``records`` holds no valid record earlier than their own."""
     earliest = normalize_records(records).groupBy(GAME_KEY).agg(F.min("record_id").alias("rival"))
-    return games.join(earliest, GAME_KEY, "left").where("rival IS NULL OR source_record < rival").drop("rival")
+    is_first = F.col("rival").isNull() | (F.col("source_record") < F.col("rival"))
+    return games.join(earliest, GAME_KEY, "left").where(is_first).drop("rival")
 
 
 def _standard_names(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deduplication and joins by key that stay balanced when one key holds most of the rows."""
+"""Deduplication by key that stays balanced when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,48 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int, rank: str
-) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
-
-    For counts below 1000 Spark applies the limit in every map task before the shuffle, so
-    a hot key sends at most ``count`` rows per task.
-    """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(rank, position).where(f"{rank} <= {count}")
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """One whole row per key: the first by ``order``, however the input is partitioned."""
-    return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
-
-
-def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts, which may have a hot key, to a table with few rows per key. Null matches null.
-
-    Spark broadcasts the table if it measures it as small, and otherwise splits the hot partitions
-    of the facts. It can only do that for a join with shuffles of its own. A null-safe join always
-    has them: it neither borrows the partitioning of the step before nor lends one to the next.
-    """
-    renamed = {name: f"_{name}" for name in key}
-    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return facts.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def known_players(facts: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """The facts whose ``nba_id`` or ``bref_id`` is in the one-to-one crosswalk.
-
-    A semi join would be pushed below a deduplication of the facts and shuffle every copy.
-    """
-    return lookup(facts, ids.select(id_column), [id_column], "inner")
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored.
+    """One whole row per key: the first by ``order``, however the input is partitioned.
 
-    Unlike an anti join, the outer join stays above a deduplication of ``rows`` and shares its
-    shuffle.
+    Spark applies the limit in every map task before the shuffle, so a hot key sends one row per task.
     """
-    present = stored.selectExpr(*key, "true AS _stored")
-    return rows.join(present, list(key), "left").where("_stored IS NULL").selectExpr(*rows.columns)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -10,21 +10,24 @@ the group, and the same names prefixed ``roll<N>_`` cover the last N rows. ``n_`
 values that are not null, and a sum without values is null.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from capcurve.session import shuffle_partitions
-from capcurve.sources.scratch import pin
 
 # Groups up to this many rows are never cut: the lead-ins would cost more than they save.
 UNCUT_ROWS_SETTING = "spark.capcurve.uncutGroupRows"
 _DEFAULT_UNCUT_ROWS = 50_000
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
+# A row finds its block by descending a tree of ranges, with this many to choose from at each level.
+_FAN_OUT = 32
 
 _SUMMARY, _COPY, _OWN = range(3)
 
@@ -37,33 +40,46 @@ class Ordering:
     by: tuple[str, ...]
     descending: tuple[str, ...] = ()
 
-    def window(self, backwards: bool = False) -> str:
-        """The ordering as a SQL window specification."""
-        nulls = "FIRST" if backwards else "LAST"
-        terms = (
-            f"{name} {'ASC' if (name in self.descending) == backwards else 'DESC'} NULLS {nulls}"
-            for name in self.by
-        )
-        return f"PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(terms)}"
+    def window(self, backwards: bool = False) -> WindowSpec:
+        if backwards:
+            terms = (F.asc_nulls_first(n) if n in self.descending else F.desc_nulls_first(n) for n in self.by)
+        else:
+            terms = (F.desc_nulls_last(n) if n in self.descending else F.asc_nulls_last(n) for n in self.by)
+        return Window.partitionBy(*self.group).orderBy(*terms)
 
-    def follows(self, other: str) -> str:
-        """SQL for "this row comes after the struct ``other``"; false if that is null."""
-        condition = "false"
+    def follows(self, other: Column) -> Column:
+        """Whether this row comes after the one whose ``by`` columns are in the struct ``other``."""
+        condition = F.lit(False)
         for name in reversed(self.by):
-            beyond = f"{name} {'<' if name in self.descending else '>'} {other}.{name}"
-            later = f"{other}.{name} IS NOT NULL AND ({name} IS NULL OR {beyond})"
-            condition = f"IF({name} <=> {other}.{name}, {condition}, {later})"
+            ours, theirs = F.col(name), other[name]
+            beyond = ours < theirs if name in self.descending else ours > theirs
+            later = theirs.isNotNull() & (ours.isNull() | beyond)
+            condition = F.when(ours.eqNullSafe(theirs), condition).otherwise(later)
         return condition
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The rows in all groups and in the largest. They steer the plan and never change a result."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "GroupSizes":
+        """Sum up a frame with one row per group and its ``count``."""
+        total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+        return cls(total or 0, largest or 0)
+
+
 def frame_prefix(length: int | None) -> str:
     """The column prefix of the last-``length`` frame; the to-date frame has none."""
     return f"roll{length}_" if length else ""
 
 
-def number_rows(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, ordering: Ordering, name: str, sizes: GroupSizes | None = None) -> DataFrame:
     """Number each group's rows from 1 without gaps, as a bigint column."""
-    return running_totals(rows, ordering).withColumnRenamed("rows", name)
+    return running_totals(rows, ordering, sizes=sizes).withColumnRenamed("rows", name)
 
 
 def running_totals(
@@ -72,26 +88,26 @@ def running_totals(
     measures: Sequence[str] = (),
     frames: Sequence[int] = (),
     per_group: DataFrame | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add to every row the totals of its group so far and of its last-N ``frames``.
 
     ``per_group`` has one row for each group to keep. Its columns are joined block by block,
-    so the wide result is not shuffled again. ``rows`` is read more than once and should be a
-    stored or pinned table.
+    so the wide result is not shuffled again. A caller that knows the ``sizes`` saves the pass
+    that measures them. ``rows`` is read more than once and should be stored or checkpointed.
     """
-    reach = max(frames, default=1) - 1
-    cuts = _cut_points(rows, ordering, reach)
+    group, reach = list(ordering.group), max(frames, default=1) - 1
+    cuts = _cut_points(rows, ordering, reach, sizes or GroupSizes.of(rows.groupBy(group).count()))
     if cuts is None:
         totals = _window_totals(rows, ordering, measures, frames)
-        return totals if per_group is None else totals.join(per_group, list(ordering.group))
+        return totals if per_group is None else totals.join(per_group, group)
 
-    blocks = Ordering((*ordering.group, "_block"), ("_role", *ordering.by), ordering.descending)
-    led_in = _blocks_with_lead_in(rows, ordering, cuts, measures, reach)
-    totals = _window_totals(led_in, blocks, measures, frames).where(f"_role = {_OWN}")
+    blocks = Ordering((*group, "_block"), ("_role", *ordering.by), ordering.descending)
+    led_in = _with_lead_in(_with_block(rows, ordering, cuts), ordering, measures, reach)
+    totals = _window_totals(led_in, blocks, measures, frames).where(F.col("_role") == _OWN)
     if per_group is not None:
-        per_block = per_group.join(F.broadcast(cuts), list(ordering.group), "left").selectExpr(
-            *per_group.columns, "explode(sequence(0, coalesce(array_size(_cuts), 0))) AS _block"
-        )
+        block_numbers = cuts.select(*group, F.col("_cut").alias("_block"))
+        per_block = per_group.join(F.broadcast(block_numbers), group, "left").fillna({"_block": 0})
         totals = totals.join(per_block, list(blocks.group))
     return totals.drop("_block", "_role", "_past")
 
@@ -103,141 +119,165 @@ def opening_totals(
 
     Later rows cannot affect these, and Spark drops them before the shuffle.
     """
-    return _window_totals(_ends(rows, ordering, count).drop("_place"), ordering, measures, frames)
+    first_rows = rows.withColumn("_place", F.row_number().over(ordering.window())).where(F.col("_place") <= count)
+    return _window_totals(first_rows.drop("_place"), ordering, measures, frames)
 
 
-def closing_totals(
-    rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int]
-) -> DataFrame:
+def closing_totals(rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int]) -> DataFrame:
     """The totals and ordering columns of each group's last row, without computing the others."""
+    place = F.col("_place")
+    to_date = [F.count("*").alias("rows")]
+    for measure in measures:
+        to_date += [F.sum(measure).alias(f"sum_{measure}"), F.count(measure).alias(f"n_{measure}")]
 
-    def totals(prefix: str, condition: str) -> list:
-        aggregates = {"rows": "count(*)"}
+    recent = [F.max(F.when(place == 1, F.col(name))).alias(name) for name in ordering.by]
+    for length in frames:
+        prefix, in_frame = frame_prefix(length), place <= length
+        recent.append(F.count_if(in_frame).alias(f"{prefix}rows"))
         for measure in measures:
-            aggregates |= {f"sum_{measure}": f"sum({measure})", f"n_{measure}": f"count({measure})"}
-        return [
-            F.expr(f"{sql} FILTER (WHERE {condition}) AS {prefix}{name}")
-            for name, sql in aggregates.items()
-        ]
+            value = F.when(in_frame, F.col(measure))
+            recent += [F.sum(value).alias(f"{prefix}sum_{measure}"), F.count(value).alias(f"{prefix}n_{measure}")]
 
-    recent = [F.expr(f"max({name}) FILTER (WHERE _place = 1) AS {name}") for name in ordering.by]
-    for length in frames:
-        recent += totals(frame_prefix(length), f"_place <= {length}")
-    last_rows = _ends(rows, ordering, max(frames, default=1), backwards=True)
-    to_date = rows.groupBy(*ordering.group).agg(*totals("", "true"))
-    return last_rows.groupBy(*ordering.group).agg(*recent).join(to_date, list(ordering.group))
+    return (
+        rows.withColumn("_place", F.row_number().over(ordering.window(backwards=True)))
+        .where(place <= max(frames, default=1))
+        .groupBy(*ordering.group)
+        .agg(*recent)
+        .join(rows.groupBy(*ordering.group).agg(*to_date), list(ordering.group))
+    )
 
 
-def _ends(rows: DataFrame, ordering: Ordering, count: int, backwards: bool = False) -> DataFrame:
-    place = f"row_number() OVER ({ordering.window(backwards)}) AS _place"
-    return rows.selectExpr("*", place).where(f"_place <= {count}")
+def _window_totals(rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int]) -> DataFrame:
+    """All totals from one sort. A summary row counts as the rows recorded in its ``_past``."""
+    whole = tuple(measure for measure in measures if isinstance(rows.schema[measure].dataType, IntegralType))
+    to_date, recent, emptied = _total_columns(ordering, tuple(measures), whole, tuple(frames), "_past" in rows.columns)
+    return rows.withColumns(to_date).withColumns(recent).withColumns(emptied)
 
 
-def _window_totals(
-    rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int]
-) -> DataFrame:
-    """All totals from one sort. A summary row counts as the rows recorded in its ``_past``."""
+# Cached because a stream would otherwise build these hundreds of expressions again for every batch.
+@cache
+def _total_columns(
+    ordering: Ordering, measures: tuple[str, ...], whole: tuple[str, ...], frames: tuple[int, ...], led_in: bool
+) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
     window = ordering.window()
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def counted(name: str, value: str) -> str:
-        if "_past" in rows.columns:
-            return f"sum(coalesce(_past.{name}, int({value} IS NOT NULL)))"
-        return f"count({value})"
+    def counted(name: str, value: Column) -> Column:
+        return F.sum(F.coalesce(f"_past.{name}", value.isNotNull().cast("int"))) if led_in else F.count(value)
 
-    to_date = {"rows": counted("rows", "1")}
+    to_date = {"rows": counted("rows", F.lit(1)).over(so_far)}
     for measure in measures:
-        to_date[f"sum_{measure}"] = f"sum({measure})"
-        to_date[f"n_{measure}"] = counted(f"n_{measure}", measure)
+        to_date[f"sum_{measure}"] = F.sum(measure).over(so_far)
+        to_date[f"n_{measure}"] = counted(f"n_{measure}", F.col(measure)).over(so_far)
 
-    def growth(total: str, length: int) -> str:
-        return f"{total} - coalesce(lag({total}, {length}) OVER ({window}), 0)"
+    def growth(total: str, length: int) -> Column:
+        return F.col(total) - F.coalesce(F.lag(total, length).over(window), F.lit(0))
 
-    recent, emptied = [], {}
+    recent, emptied = {}, {}
     for length in frames:
         prefix = frame_prefix(length)
-        recent.append(f"least(rows, {length}) AS {prefix}rows")
+        recent[f"{prefix}rows"] = F.least("rows", F.lit(length))
         for measure in measures:
             total, values = f"{prefix}sum_{measure}", f"{prefix}n_{measure}"
-            recent.append(f"{growth(f'n_{measure}', length)} AS {values}")
+            recent[values] = growth(f"n_{measure}", length)
             # Spark adds a sliding frame up anew for every row. A difference of running sums
             # costs one step, but is exact only for whole numbers.
-            if isinstance(rows.schema[measure].dataType, IntegralType):
-                recent.append(f"{growth(f'sum_{measure}', length)} AS {total}")
-                emptied[total] = F.expr(f"IF({values} > 0, {total}, NULL)")
+            if measure in whole:
+                recent[total] = growth(f"sum_{measure}", length)
+                emptied[total] = F.when(F.col(values) > 0, F.col(total))
             else:
-                recent.append(f"sum({measure}) OVER ({window} ROWS {length - 1} PRECEDING) {total}")
-
-    running = (
-        f"{sql} OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name, sql in to_date.items()
-    )
-    return rows.selectExpr("*", *running).selectExpr("*", *recent).withColumns(emptied)
+                recent[total] = F.sum(measure).over(window.rowsBetween(1 - length, Window.currentRow))
+    return to_date, recent, emptied
 
 
-def _cut_points(rows: DataFrame, ordering: Ordering, reach: int) -> DataFrame | None:
-    """For each large group, ``_cuts``: the last row of every block but the final one.
+def _cut_points(rows: DataFrame, ordering: Ordering, reach: int, sizes: GroupSizes) -> DataFrame | None:
+    """For each large group, a row per block: its number ``_cut`` and the row ``_after`` which it starts.
 
-    None if every group fits a task. There are about ``_BLOCKS_PER_TASK`` cuts per shuffle
-    partition whatever the table's size, which bounds both the sample and the broadcast. A block
-    that ends in a cut has more than ``reach`` rows.
+    ``_up_to_<level>`` is the row that ends the run of ``_FAN_OUT ** level`` blocks from this one on.
+    None if every group fits a task. There are about ``_BLOCKS_PER_TASK`` cuts per shuffle partition
+    whatever the table's size, which bounds the sample, the collected cuts and their broadcasts.
+    Every block but a group's last has more than ``reach`` rows.
     """
     spark = rows.sparkSession
-    total, largest = rows.groupBy(*ordering.group).count().agg(F.sum("count"), F.max("count")).first()
-    fair_share = max(
-        (total or 0) // shuffle_partitions(spark),
-        int(spark.conf.get(UNCUT_ROWS_SETTING, str(_DEFAULT_UNCUT_ROWS))),
-    )
-    if (largest or 0) <= fair_share:
+    uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(_DEFAULT_UNCUT_ROWS)))
+    fair_share = max(sizes.total // shuffle_partitions(spark), uncut_rows)
+    if sizes.largest <= fair_share:
         return None
 
     stride = max(_SAMPLES_PER_BLOCK, reach + 1)
     one_in = max(1, fair_share // (_BLOCKS_PER_TASK * stride))
-    key = [*ordering.group, *ordering.by]
-    sample = rows.select(key).where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0)
-    cuts = sample.selectExpr("*", f"row_number() OVER ({ordering.window()}) AS _place")
-    ordered = F.sort_array(F.collect_list(F.struct("_place", *ordering.by))).alias("_cuts")
-    return pin(cuts.where(f"_place % {stride} = 0").groupBy(*ordering.group).agg(ordered))
+    levels = max(1, math.ceil(math.log(sizes.largest / (one_in * stride), _FAN_OUT)))
+    key, place = [*ordering.group, *ordering.by], F.col("_place")
+    in_order = Window.partitionBy(*ordering.group).orderBy("_cut")
+    cuts = (
+        rows.select(key)
+        .where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0)
+        .withColumn("_place", F.row_number().over(ordering.window()))
+        # The sample just before the first cut stands for block 0, which has no lower end.
+        .where((place % stride == 0) | (place == stride - 1))
+        .select(
+            *ordering.group,
+            (place / stride).cast("int").alias("_cut"),
+            F.when(place >= stride, F.struct(*ordering.by)).alias("_after"),
+        )
+        .withColumns({f"_up_to_{level}": F.lead("_after", _FAN_OUT**level).over(in_order) for level in range(levels)})
+    )
+    return spark.createDataFrame(cuts.toArrow(), cuts.schema)
 
 
-def _blocks_with_lead_in(
-    rows: DataFrame, ordering: Ordering, cuts: DataFrame, measures: Sequence[str], reach: int
-) -> DataFrame:
-    """The rows with their ``_block``, plus each block's summary row and copied rows."""
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-    own = rows.join(F.broadcast(cuts), list(ordering.group), "left").withColumn("_block", F.lit(0))
-    # Binary search for the number of cuts before each row, one projection per step.
-    for power in reversed(range(most_cuts.bit_length())):
-        beyond = ordering.follows(f"get(_cuts, _block + {2**power - 1})")
-        own = own.withColumn("_block", F.expr(f"_block + IF({beyond}, {2**power}, 0)"))
+def _with_block(rows: DataFrame, ordering: Ordering, cuts: DataFrame) -> DataFrame:
+    """Add each row's ``_block``, which is null in a group that is not cut.
+
+    Each level is an equi-join on the range found so far, so a row is compared with a few ranges
+    per level and carries none of them along, however many cuts there are.
+    """
+    after, up_to = F.col("_after"), F.col("_up_to")
+    in_range = [
+        *(F.col(name) == F.col(f"_{name}") for name in ordering.group),
+        after.isNull() | ordering.follows(after),
+        up_to.isNull() | ~ordering.follows(up_to),
+    ]
+    placed = rows
+    for level in reversed(range(sum(name.startswith("_up_to_") for name in cuts.columns))):
+        ranges = cuts.where(F.col("_cut") % _FAN_OUT**level == 0).select(
+            *(F.col(name).alias(f"_{name}") for name in ordering.group),
+            (F.col("_cut") - F.col("_cut") % _FAN_OUT ** (level + 1)).alias("_parent"),
+            "_cut",
+            "_after",
+            F.col(f"_up_to_{level}").alias("_up_to"),
+        )
+        in_parent = [] if placed is rows else [F.col("_block") == F.col("_parent")]
+        placed = placed.join(F.broadcast(ranges), in_parent + in_range, "left")
+        placed = placed.select(*rows.columns, F.col("_cut").alias("_block"))
+    return placed
+
 
+def _with_lead_in(placed: DataFrame, ordering: Ordering, measures: Sequence[str], reach: int) -> DataFrame:
+    """The rows of every block, plus its summary row and its copies of the rows just before it."""
     blocks = Ordering((*ordering.group, "_block"), ordering.by, ordering.descending)
-    in_reach = f"row_number() OVER ({blocks.window(backwards=True)}) <= {reach}"
-    passed_on = own.where("_cuts IS NOT NULL").selectExpr(
+    in_reach = F.row_number().over(blocks.window(backwards=True)) <= reach if reach else F.lit(False)
+    passed_on = placed.where(F.col("_block").isNotNull()).select(
         *ordering.group,
         *ordering.by,
         *(measure for measure in measures if measure not in ordering.by),
-        "_block + 1 AS _next",
-        f"{in_reach if reach else 'false'} AS _copied",
+        (F.col("_block") + 1).alias("_next"),
+        in_reach.alias("_copied"),
+    )
+    copies = passed_on.where(F.col("_copied")).drop("_copied").withColumnRenamed("_next", "_block")
+
+    # A summary stands for all earlier rows, less those that its block gets as copies.
+    counts = {"rows": F.count("*")} | {f"n_{measure}": F.count(measure) for measure in measures}
+    totals = counts | {measure: F.sum(measure) for measure in measures}
+    earlier_blocks = Window.partitionBy(*ordering.group).orderBy("_block")
+    summaries = (
+        passed_on.groupBy(*ordering.group, (F.col("_next") + F.col("_copied").cast("int")).alias("_block"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: F.sum(name).over(earlier_blocks) for name in totals})
+        .select(*ordering.group, "_block", *measures, F.struct(*counts).alias("_past"))
     )
-    copies = passed_on.where("_copied").drop("_copied").withColumnRenamed("_next", "_block")
     return (
-        own.drop("_cuts")
+        placed.fillna({"_block": 0})
         .withColumn("_role", F.lit(_OWN))
         .unionByName(copies.withColumn("_role", F.lit(_COPY)), allowMissingColumns=True)
-        .unionByName(_summaries(passed_on, ordering.group, measures), allowMissingColumns=True)
-    )
-
-
-def _summaries(passed_on: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per block for all earlier rows, less those that the block gets as copies."""
-    counts = {"rows": "count(*)"} | {f"n_{measure}": f"count({measure})" for measure in measures}
-    sums = {measure: f"sum({measure})" for measure in measures}
-    per_block = passed_on.groupBy(*group, F.expr("_next + int(_copied) AS _block")).agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in (counts | sums).items())
-    )
-    so_far = f"OVER ({Ordering(tuple(group), ('_block',)).window()})"
-    running = per_block.selectExpr(
-        *group, "_block", *(f"sum({name}) {so_far} AS {name}" for name in counts | sums)
-    )
-    return running.selectExpr(
-        *group, "_block", *measures, f"struct({', '.join(counts)}) AS _past", f"{_SUMMARY} AS _role"
+        .unionByName(summaries.withColumn("_role", F.lit(_SUMMARY)), allowMissingColumns=True)
     )

@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from capcurve.functions.parsing import digits, finite, has_shape
 from capcurve.functions.seasons import is_season_label, season_ending
 from capcurve.league import CONTRACT_FEED, SEASON_RATINGS
-from capcurve.operators.keys import first_per_key, known_players
+from capcurve.operators.keys import first_per_key
 
 RATED_SEASON = ["bref_id", "season"]
 
 
 def listed_players(raw_players: DataFrame, ids: DataFrame) -> DataFrame:
     """The names of the players that the crosswalk knows; repeated rows are copies."""
-    names = raw_players.selectExpr("player_id AS nba_id", "first_name", "last_name")
-    return known_players(names.distinct(), ids, "nba_id")
+    names = raw_players.select(F.col("player_id").alias("nba_id"), "first_name", "last_name")
+    return names.distinct().join(ids.select("nba_id"), "nba_id")
 
 
 def normalize_ratings(raw_stats: DataFrame) -> DataFrame:
     """Landed rating records under the rating table's column names."""
-    return raw_stats.selectExpr(
-        "record_id", "bbref_id AS bref_id", "season", "games AS games_played", *SEASON_RATINGS
+    return raw_stats.select(
+        "record_id", F.col("bbref_id").alias("bref_id"), "season", F.col("games").alias("games_played"), *SEASON_RATINGS
     )
 
 
 def season_ratings(records: DataFrame, ids: DataFrame, order: list[str]) -> DataFrame:
     """Each player-season's first record, which for a traded player is the all-team total."""
-    first = known_players(first_per_key(records, RATED_SEASON, order), ids, "bref_id")
+    first = first_per_key(records, RATED_SEASON, order).join(ids, "bref_id")
     ratings = (finite(F.col(name)).alias(name) for name in SEASON_RATINGS)
     return first.select(*RATED_SEASON, "games_played", *ratings)
 
@@ -46,21 +46,20 @@ def choose_contract_records(raw_contracts: DataFrame) -> DataFrame:
     )
     # A label is six digits, which bounds this list.
     labels = raw_contracts.where(is_season_label(key)).select(key.alias("label")).distinct()
-    outranked = F.expr("season = label AND season_key != label")
-    return records.where("season IS NOT NULL").join(F.broadcast(labels), outranked, "left_anti")
+    outranked = (F.col("season") == F.col("label")) & (key != F.col("label"))
+    return records.where(F.col("season").isNotNull()).join(F.broadcast(labels), outranked, "left_anti")
 
 
 def normalize_contracts(chosen: DataFrame) -> DataFrame:
     """The chosen contract records that state that season's salary in digits."""
     priced = chosen.select("record_id", *RATED_SEASON, digits(F.trim("y1")).alias("salary"))
-    return priced.where("salary IS NOT NULL")
+    return priced.where(F.col("salary").isNotNull())
 
 
 def season_contracts(offers: DataFrame, ids: DataFrame, order: list[str], source: str) -> DataFrame:
     """Each player-season's first offer that has a salary. Salaries are never added up."""
     first = first_per_key(offers.dropna(subset=["bref_id", "salary"]), RATED_SEASON, order)
-    contracts = first.select(*RATED_SEASON, "salary", F.lit(source).alias("source"))
-    return known_players(contracts, ids, "bref_id")
+    return first.join(ids, "bref_id").select(*RATED_SEASON, "salary", F.lit(source).alias("source"))
 
 
 def contracts_from_feed(chosen: DataFrame, ids: DataFrame) -> DataFrame:

@@ -1,66 +1,80 @@
-"""Pay as a share of the salary cap, and its gap from what the league pays for a rating."""
+"""Pay as a share of the salary cap, and its gap from what the league pays for a rating.
+
+The league sets one cap a year, so the list of caps is always broadcast.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capcurve.league import MIN_GAMES, REPLACEMENT_LEVEL_BPM, ROTATION_SPOTS_PER_TEAM, TEAMS
 from capcurve.models.projector import Projector
 from capcurve.models.trend import TrendCurve
-from capcurve.operators.keys import lookup, top_per_key
 from capcurve.operators.rosters import RATED_SEASON
 
 PAY_COLUMNS = ["trend_cap_pct", "salary", "cap_pct", "delta_from_trend"]
 
 
-def with_cap(rows: DataFrame, caps: DataFrame) -> DataFrame:
-    """Add each season's ``salary_cap``. The league sets one a year, so the list is broadcast."""
-    return rows.join(F.broadcast(caps), "season", "left")
-
-
 def cap_shares(contracts: DataFrame, caps: DataFrame) -> DataFrame:
-    """Contracts with ``cap_pct``, which is null where the cap is missing or 0."""
-    return with_cap(contracts, caps).withColumn("cap_pct", F.try_divide("salary", "salary_cap"))
+    """Contracts with ``salary_cap`` and ``cap_pct``, which is null where the cap is missing or 0."""
+    capped = contracts.join(F.broadcast(caps), "season", "left")
+    return capped.withColumn("cap_pct", F.try_divide("salary", "salary_cap"))
 
 
-def trusted_ratings(ratings: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
-    return ratings.where(f"games_played >= {min_games} AND bpm IS NOT NULL")
+def is_trusted_rating() -> Column:
+    return (F.col("games_played") >= MIN_GAMES) & F.col("bpm").isNotNull()
 
 
 def calibration_set(ratings: DataFrame, contracts: DataFrame, caps: DataFrame) -> DataFrame:
     """Actual BPM beside actual pay: the rows that the league trend is fitted on."""
-    paid = cap_shares(contracts, caps).where("cap_pct IS NOT NULL")
-    return trusted_ratings(ratings).join(paid, RATED_SEASON).select(
-        *RATED_SEASON, "games_played", "bpm", "salary", "source", "salary_cap", "cap_pct"
+    paid = cap_shares(contracts, caps).where(F.col("cap_pct").isNotNull())
+    return (
+        ratings.where(is_trusted_rating())
+        .join(paid, RATED_SEASON)
+        .select(*RATED_SEASON, "games_played", "bpm", "salary", "source", "salary_cap", "cap_pct")
     )
 
 
 def calibration_profile(calibration: DataFrame) -> DataFrame:
     """One row describing a calibration set. Its seasons all have a cap, so they are few."""
-    return calibration.selectExpr(
-        "count(*) AS training_rows",
-        "count(DISTINCT bref_id) AS unique_players",
-        *(f"array_join(sort_array(collect_set({x})), ',') AS {x}s" for x in ("season", "source")),
+    return calibration.agg(
+        F.count("*").alias("training_rows"),
+        F.count_distinct("bref_id").alias("unique_players"),
+        F.array_join(F.sort_array(F.collect_set("season")), ",").alias("seasons"),
+        F.array_join(F.sort_array(F.collect_set("source")), ",").alias("sources"),
     )
 
 
-def compare_with_trend(
-    rated: DataFrame, curve: TrendCurve, contracts: DataFrame, caps: DataFrame
-) -> DataFrame:
-    """Add ``PAY_COLUMNS``. A positive gap means paid above the trend; no row is dropped."""
-    pay = cap_shares(contracts, caps).select(*RATED_SEASON, "salary", "cap_pct")
-    return lookup(curve.apply(rated), pay, RATED_SEASON).selectExpr(
-        *rated.columns, *PAY_COLUMNS[:-1], "cap_pct - trend_cap_pct AS delta_from_trend"
-    )
+def with_pay(trended: DataFrame, contracts: DataFrame, caps: DataFrame) -> DataFrame:
+    """Set ``salary``, ``cap_pct`` and ``delta_from_trend`` on rows that have ``trend_cap_pct``.
+
+    A positive gap means paid above the trend. Without a contract all three are null; no row is dropped.
+    """
+    pay = cap_shares(contracts, caps).select(F.struct(*RATED_SEASON, "salary", "cap_pct").alias("pay"))
+    is_theirs = [F.col(name).eqNullSafe(F.col("pay")[name]) for name in RATED_SEASON]
+    paid = {
+        "salary": F.col("pay.salary"),
+        "cap_pct": F.col("pay.cap_pct"),
+        "delta_from_trend": F.col("pay.cap_pct") - F.col("trend_cap_pct"),
+    }
+    return trended.join(pay, is_theirs, "left").withColumns(paid).drop("pay")
 
 
 def project_games(features: DataFrame, projector: Projector) -> DataFrame:
-    """The projected full-season BPM after each game; the game number serves as the milestone."""
-    projected = projector.project(features.selectExpr("*", "game_number AS milestone_n"))
-    return projected.selectExpr(
-        "nba_id", "bref_id", "season", "game_number", "snapshot_date", "predicted_bpm",
-        f"'{projector.version}' AS model_version",
+    """The projected full-season BPM after each game; the game number serves as the milestone.
+
+    Nested display ``stats`` are passed on if the features have them.
+    """
+    return projector.project(features.withColumn("milestone_n", F.col("game_number"))).select(
+        "nba_id",
+        "bref_id",
+        "season",
+        "game_number",
+        "snapshot_date",
+        "predicted_bpm",
+        *(["stats"] if "stats" in features.columns else []),
+        F.lit(str(projector.version)).alias("model_version"),
     )
 
 
@@ -68,29 +82,31 @@ def value_games(
     features: DataFrame, projector: Projector, curve: TrendCurve, contracts: DataFrame, caps: DataFrame
 ) -> DataFrame:
     """One prediction per feature row: the projection, and pay against the trend for it."""
-    valued = compare_with_trend(project_games(features, projector), curve, contracts, caps)
-    return valued.selectExpr("* EXCEPT (model_version)", "model_version")
+    projected = project_games(features, projector)
+    valued = with_pay(curve.apply(projected), contracts, caps)
+    return valued.select(*projected.drop("model_version").columns, *PAY_COLUMNS, "model_version")
 
 
 def gap_percentiles(predictions: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Per season, percentiles of the pay gap, each within a ten-thousandth of its true rank."""
     sketch = F.percentile_approx("delta_from_trend", [p / 100 for p in percents], accuracy=10_000)
     return (
-        predictions.where("delta_from_trend IS NOT NULL")
+        predictions.where(F.col("delta_from_trend").isNotNull())
         .groupBy("season")
         .agg(F.count("*").alias("row_count"), sketch.alias("gaps"))
-        .selectExpr("season", "row_count", *(f"gaps[{i}] AS p{p:02d}" for i, p in enumerate(percents)))
+        .select("season", "row_count", *(F.col("gaps")[i].alias(f"p{p:02d}") for i, p in enumerate(percents)))
     )
 
 
 def season_value_points(ratings: DataFrame) -> DataFrame:
     """Per season, the BPM above replacement level among the players who fill the rotations."""
-    spots = TEAMS * ROTATION_SPOTS_PER_TEAM
-    rotation = top_per_key(trusted_ratings(ratings), ["season"], [F.desc("bpm")], spots, "spot")
-    return rotation.groupBy("season").agg(
-        F.expr("count(*) AS rotation_players"),
-        F.expr(f"sum({_value_points('bpm')}) AS league_value_points"),
-        F.expr(f"sum({_value_points('bpm')}) / {TEAMS} AS team_value_points"),
+    return (
+        ratings.where(is_trusted_rating())
+        .withColumn("spot", F.row_number().over(Window.partitionBy("season").orderBy(F.desc("bpm"))))
+        .where(F.col("spot") <= TEAMS * ROTATION_SPOTS_PER_TEAM)
+        .groupBy("season")
+        .agg(F.count("*").alias("rotation_players"), F.sum(_value_points("bpm")).alias("league_value_points"))
+        .withColumn("team_value_points", F.col("league_value_points") / TEAMS)
     )
 
 
@@ -99,10 +115,10 @@ def fair_shares(board: DataFrame, value_points: DataFrame) -> DataFrame:
     team_points = value_points.select(F.avg("team_value_points")).scalar()
     return (
         board.select("season", "nba_id", "predicted_bpm", "cap_pct", team_points.alias("team_value_points"))
-        .selectExpr("*", f"try_divide({_value_points('predicted_bpm')}, team_value_points) AS fair_cap_pct")
-        .selectExpr("*", "cap_pct - fair_cap_pct AS delta_from_fair")
+        .withColumn("fair_cap_pct", F.try_divide(_value_points("predicted_bpm"), "team_value_points"))
+        .withColumn("delta_from_fair", F.col("cap_pct") - F.col("fair_cap_pct"))
     )
 
 
-def _value_points(bpm: str) -> str:
-    return f"greatest({bpm} - ({REPLACEMENT_LEVEL_BPM}D), 0D)"
+def _value_points(bpm: str) -> Column:
+    return F.greatest(F.col(bpm) - REPLACEMENT_LEVEL_BPM, F.lit(0.0))

@@ -14,8 +14,9 @@ from capcurve.operators import crosswalk, game_files, gamelogs, rosters
 from capcurve.plans.warehouse import Warehouse
 from capcurve.session import side_by_side
 from capcurve.sources.csv import write_csv
+from capcurve.sources.files import Location
 from capcurve.sources.landing import land_game_records, land_whole, read_landed
-from capcurve.sources.scratch import pin
+from capcurve.sources.scratch import temporary_folder
 from capcurve.sources.tables import LoadCounts, Table
 
 log = logging.getLogger(__name__)
@@ -30,9 +31,9 @@ def load_table(table: Table, rows: DataFrame, staged: DataFrame) -> LoadCounts:
 
 
 def read_bindings(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Flatten knowledge-graph responses, and report those that are not complete JSON."""
-    parsed = pin(crosswalk.parse_responses(responses))
-    malformed = parsed.where("answer IS NULL").select("response_id")
+    """Flatten knowledge-graph responses, and report those that are not complete JSON with bindings."""
+    parsed = crosswalk.parse_responses(responses).checkpoint()
+    malformed = parsed.where(F.col("bindings").isNull()).select("response_id")
     write_csv(malformed, warehouse.reports, "malformed_id_responses")
     return crosswalk.flatten_bindings(parsed)
 
@@ -46,22 +47,22 @@ def load_crosswalk(warehouse: Warehouse, known_ids: DataFrame, responses: DataFr
     _, pairs = side_by_side(
         warehouse.spark,
         lambda: table.insert_absent(known_ids.join(table.read(), "bref_id", "left_anti")),
-        lambda: pin(crosswalk.usable_pairs(read_bindings(warehouse, responses))),
+        lambda: crosswalk.usable_pairs(read_bindings(warehouse, responses)).checkpoint(),
     )
     counts = load_table(table, crosswalk.acceptable_pairs(pairs, table.read()), pairs)
 
     ids = table.read()
     refused = (
-        pairs.join(ids.selectExpr("nba_id", "bref_id AS stored_bref_id"), "nba_id", "left")
-        .where("NOT bref_id <=> stored_bref_id")
-        .join(ids.selectExpr("bref_id", "nba_id AS stored_nba_id"), "bref_id", "left")
+        pairs.join(ids.withColumnRenamed("bref_id", "stored_bref_id"), "nba_id", "left")
+        .where(~F.col("bref_id").eqNullSafe(F.col("stored_bref_id")))
+        .join(ids.withColumnRenamed("nba_id", "stored_nba_id"), "bref_id", "left")
     )
     lookups = warehouse.root / "lookups"
     side_by_side(
         warehouse.spark,
         lambda: write_csv(refused, warehouse.reports, "refused_id_pairs"),
-        lambda: land_whole(ids.selectExpr("nba_id AS key", "bref_id AS value"), lookups, "by_nba_id"),
-        lambda: land_whole(ids.selectExpr("bref_id AS key", "nba_id AS value"), lookups, "by_bref_id"),
+        lambda: land_whole(ids.select("nba_id", "bref_id").toDF("key", "value"), lookups, "by_nba_id"),
+        lambda: land_whole(ids.select("bref_id", "nba_id").toDF("key", "value"), lookups, "by_bref_id"),
     )
     return counts
 
@@ -73,6 +74,12 @@ def load_players(warehouse: Warehouse, raw_players: DataFrame, ids: DataFrame) -
     return load_table(warehouse["players"], rosters.listed_players(landed, ids), raw_players)
 
 
+def land_teams(teams: DataFrame, zone: Location) -> DataFrame:
+    """Land the league's team list in place of the earlier copy, and return it as read back."""
+    land_whole(teams, zone, "teams")
+    return read_landed(zone, "teams", teams.schema)
+
+
 def load_ratings(warehouse: Warehouse, raw_stats: DataFrame, ids: DataFrame) -> LoadCounts:
     """Store one row of season ratings per known player and season."""
     return load_table(warehouse["advanced_stats"], rosters.ratings_from_feed(raw_stats, ids), raw_stats)
@@ -141,18 +148,19 @@ def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: da
     return counts
 
 
-def screen_game_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Parse game files once, keep what is refused with its reason, and return their records."""
-    parsed = pin(game_files.parse_files(files))
-    records, empty, _ = side_by_side(
-        warehouse.spark,
-        lambda: pin(game_files.file_records(parsed)),
-        parsed.where("status = 'empty'").count,
-        lambda: warehouse["refused_game_files"].insert_absent(parsed.where(game_files.REFUSED)),
-    )
-    if empty:
-        log.warning("skipped %d empty game files", empty)
-    warehouse["rejected_file_records"].insert_absent(records.where("reason IS NOT NULL"))
+def screen_game_files(warehouse: Warehouse, files: DataFrame, scratch: Location) -> DataFrame:
+    """Parse game files once and keep what is refused with its reason. Returns their records, held in ``scratch``."""
+    parsed = game_files.parse_files(files).persist()
+    try:
+        records = game_files.file_records(parsed)
+        records.write.parquet((scratch / "records").path)
+        warehouse["refused_game_files"].insert_absent(parsed.where(F.col("status").isin(*game_files.REFUSED_STATUSES)))
+        if empty := parsed.where(F.col("status") == "empty").count():
+            log.warning("skipped %d empty game files", empty)
+    finally:
+        parsed.unpersist()
+    records = warehouse.spark.read.schema(records.schema).parquet((scratch / "records").path)
+    warehouse["rejected_file_records"].insert_absent(records.where(F.col("reason").isNotNull()))
     return records
 
 
@@ -160,5 +168,6 @@ def load_game_files(
     warehouse: Warehouse, files: DataFrame, ids: DataFrame, last_season: Season | None = None
 ) -> LoadCounts:
     """Store the new games of known players from JSON game files, optionally up to a season."""
-    records = screen_game_files(warehouse, files).where(up_to(last_season, "season_year"))
-    return load_table(warehouse["gamelogs"], game_files.games_from_files(records, ids), records)
+    with temporary_folder(warehouse.spark, "files") as scratch:
+        records = screen_game_files(warehouse, files, scratch).where(up_to(last_season, "season_year"))
+        return load_table(warehouse["gamelogs"], game_files.games_from_files(records, ids), records)

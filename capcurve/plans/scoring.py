@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from capcurve.functions.seasons import in_seasons
 from capcurve.models.projector import Projector
 from capcurve.models.trend import TrendCurve
-from capcurve.operators.valuation import value_games
+from capcurve.operators.features import FEATURE_KEY
+from capcurve.operators.valuation import value_games, with_pay
 from capcurve.plans.export import export_site
 from capcurve.plans.feature_tables import extend_features
 from capcurve.plans.warehouse import League, Warehouse
-from capcurve.session import side_by_side
 from capcurve.sources.files import Location
 from capcurve.sources.tables import LoadCounts
 
@@ -36,15 +37,22 @@ def score_pending(
     curve: TrendCurve | None = None,
     seasons: Sequence[str] = (),
 ) -> LoadCounts:
-    """Score the feature rows that have no prediction yet, by default in all seasons.
+    """Score the stored feature rows that have no prediction yet, by default in all seasons.
 
     A stored prediction is what the site showed at the time, so a new model does not rescore it.
     """
-    score = partial(value_features, league=league, projector=projector, curve=curve)
     features = features.where(in_seasons(seasons))
     table = warehouse["predictions"].narrowed(in_seasons(seasons))
-    steps = (features.count, lambda: table.insert_absent(features, complete=score).count_new())
-    counts = LoadCounts(*side_by_side(warehouse.spark, *steps))
+    # The keys alone tell from which date on anything is pending, so older wide rows are never read.
+    scored = table.read().select(*FEATURE_KEY, F.lit(True).alias("scored"))
+    pending_date = F.when(F.col("scored").isNull(), F.col("snapshot_date"))
+    staged, since = features.join(scored, FEATURE_KEY, "left").agg(F.count("*"), F.min(pending_date)).first()
+
+    counts = LoadCounts(staged, 0)
+    if since is not None:
+        score = partial(value_features, league=league, projector=projector, curve=curve)
+        added = table.insert_absent(features.where(F.col("snapshot_date") >= since), complete=score)
+        counts = LoadCounts(staged, added.count_new())
     log.info("predictions: %s", counts)
     return counts
 
@@ -57,3 +65,20 @@ def backfill_predictions(
     counts = score_pending(warehouse, warehouse, warehouse["inference_features"].read(), seasons=seasons)
     export_site(warehouse, seasons, output)
     return counts
+
+
+def repair_late_contracts(warehouse: Warehouse, output: Location | None = None) -> int:
+    """Give pay to the predictions that were stored without a contract and now have one, and count them.
+
+    Nothing is projected again. The seasons concerned are exported before the change is published,
+    so after a stop the next run finds the same rows and exports them too.
+    """
+    table = warehouse["predictions"]
+    unpaid = table.read().where(F.col("salary").isNull())
+    draft = table.draft_upsert(with_pay(unpaid, warehouse.contracts, warehouse.caps).where(F.col("salary").isNotNull()))
+    repaired = dict(draft.new_rows().groupBy("season").count().collect())
+    if repaired:
+        export_site(warehouse, sorted(repaired), output, predictions=draft.read())
+        draft.publish()
+    log.info("predictions: repaired %d rows", sum(repaired.values()))
+    return sum(repaired.values())

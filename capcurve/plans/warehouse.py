@@ -40,6 +40,7 @@ LAYOUTS = {
         f"{COUNT_COLUMNS}, plus_minus int, source_file string, source_record bigint",
         GAME_KEY,
         by_season=True,
+        dated_by="game_date",
     ),
     "rejected_gamelogs": Layout(f"{SCHEMAS['raw_gamelogs']}, reason string", ["record_id"]),
     "refused_game_files": Layout(
@@ -65,6 +66,7 @@ LAYOUTS = {
         f"snapshot_date date, {_MODEL_INPUTS}",
         FEATURE_KEY,
         by_season=True,
+        dated_by="snapshot_date",
     ),
     "predictions": Layout(
         "nba_id bigint, bref_id string, season string, game_number int, snapshot_date date, "
@@ -72,6 +74,7 @@ LAYOUTS = {
         "delta_from_trend double, model_version string",
         FEATURE_KEY,
         by_season=True,
+        dated_by="snapshot_date",
     ),
     "board": Layout(
         "season string, nba_id bigint, bref_id string, name string, games_played int, "

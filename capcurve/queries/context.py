@@ -12,7 +12,7 @@ from capcurve.operators.ordered import frame_prefix
 from capcurve.plans.warehouse import RawLeague, Warehouse
 from capcurve.session import tune
 from capcurve.sources.raw import RawTables
-from capcurve.sources.scratch import pin, scratch_folder
+from capcurve.sources.scratch import scratch_folder
 
 # The day of the yearly retraining, which fixes the train, validation and test seasons.
 AS_OF = date(2026, 8, 1)
@@ -46,11 +46,17 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def early_records(raw: RawTables) -> DataFrame:
     """The game records that had landed by the first load."""
-    return raw["raw_gamelogs"].where(F.expr(f"landed_at < TIMESTAMP_NTZ '{FIRST_LOAD_DATE}'"))
+    return raw["raw_gamelogs"].where(F.col("landed_at") < F.lit(FIRST_LOAD_DATE).cast("timestamp_ntz"))
 
 
-def pinned_games(
-    league: RawLeague, records: DataFrame | None = None, measures: Sequence[str] = features.MEASURES
+def stored_games(
+    league: RawLeague, records: DataFrame | None = None, columns: Sequence[str] = features.INPUT_COLUMNS
 ) -> DataFrame:
-    """The games in ``records``, by default all, computed once in place of a stored table."""
-    return pin(features.measured(league.games(records), measures))
+    """The games in ``records``, by default all, cleaned once for the several passes that features need.
+
+    They are kept as Parquet, so that each pass reads only its own columns.
+    """
+    spark, games = league.raw.spark, league.games(records).select(*columns)
+    path = (scratch_folder(spark, "games") / "rows").path
+    games.write.parquet(path)
+    return spark.read.schema(games.schema).parquet(path)

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capcurve.functions.parsing import finite
 from capcurve.league import ROLLING_GAMES
 from capcurve.operators import checks, features
-from capcurve.operators.events import monthly_event_statistics
-from capcurve.operators.features import FEATURE_KEY, PLAYER_SEASON, SNAPSHOT_KEY
+from capcurve.operators.features import FEATURE_KEY, INPUT_COLUMNS, ORDER_COLUMNS, PLAYER_SEASON, SNAPSHOT_KEY
 from capcurve.operators.gamelogs import GAME_KEY
-from capcurve.operators.keys import absent_from, lookup
+from capcurve.operators.keys import first_per_key
+from capcurve.operators.ordered import Ordering, frame_prefix, running_totals
 from capcurve.operators.rosters import normalize_ratings
 from capcurve.plans import feature_tables, late_games
 from capcurve.plans.warehouse import RawLeague
@@ -18,10 +19,10 @@ from capcurve.queries.context import (
     FEATURE_COLUMNS,
     SNAPSHOT_COLUMNS,
     early_records,
-    pinned_games,
     raw_league,
     raw_tables,
     scratch_warehouse,
+    stored_games,
 )
 from capcurve.session import side_by_side
 
@@ -30,7 +31,7 @@ _SAMPLED = ("snapshot_date", "pts_pg", "ts_pct", "roll15_pts_pg", "roll40_pts_pe
 
 def number_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games of a season, numbered in playing order."""
-    return features.number_games(pinned_games(raw_league(spark, data_dir), measures=()))
+    return features.number_games(stored_games(raw_league(spark, data_dir), columns=ORDER_COLUMNS))
 
 
 def season_to_date_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +45,31 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same to-date and last-N means over an event log, per user and month."""
-    return monthly_event_statistics(raw_tables(spark, data_dir)["events"], ROLLING_GAMES)
+    """The same to-date and last-N means over an event log, per user and calendar month.
+
+    Events without a user or a time are dropped, and a repeated ``event_id`` counts once.
+    """
+    events = raw_tables(spark, data_dir)["events"].dropna(subset=["user_id", "ts"])
+    usable = events.select("event_id", "user_id", "ts", finite(F.col("value")).alias("value"))
+    distinct = first_per_key(usable, ["event_id"], ["ts", "user_id", F.asc_nulls_last("value")])
+    monthly = distinct.withColumn("period", F.date_format("ts", "yyyy-MM")).checkpoint()
+
+    order = Ordering(group=("user_id", "period"), by=("ts", "event_id"))
+    prefixes = [frame_prefix(length) for length in ROLLING_GAMES]
+    return running_totals(monthly, order, ["value"], ROLLING_GAMES).select(
+        "event_id",
+        "user_id",
+        "period",
+        F.col("rows").cast("int").alias("event_number"),
+        *(F.col(f"{prefix}rows").cast("int").alias(f"{prefix}events") for prefix in prefixes),
+        *(F.try_divide(f"{p}sum_value", f"{p}n_value").alias(f"{p}value_mean") for p in ["", *prefixes]),
+    )
 
 
 def prior_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-season that has games, with the ratings of exactly the season before."""
     league = raw_league(spark, data_dir)
-    return features.with_priors(features.player_seasons(league.games(), league.ids), league.ratings)
+    return features.with_priors(league.games().select(PLAYER_SEASON).distinct(), league.ids, league.ratings)
 
 
 def milestone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,28 +88,28 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the training table: statistics at seven milestones, priors and labels."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
-    feature_tables.rebuild_training_table(warehouse, league, pinned_games(league))
-    return warehouse["feature_snapshots"].read().selectExpr(*SNAPSHOT_COLUMNS)
+    feature_tables.rebuild_training_table(warehouse, league, stored_games(league))
+    return warehouse["feature_snapshots"].read().select(*SNAPSHOT_COLUMNS)
 
 
 def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most advanced training snapshot of each season."""
     league = raw_league(spark, data_dir)
     snapshots = features.training_snapshots(league.games(), league.ids, league.ratings)
-    return features.latest_per_player(snapshots, "milestone_n").selectExpr(*SNAPSHOT_COLUMNS)
+    return features.latest_per_player(snapshots, "milestone_n").select(*SNAPSHOT_COLUMNS)
 
 
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the feature table that scoring reads, with a row for every game."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
-    feature_tables.extend_features(warehouse, league, pinned_games(league))
-    return warehouse["inference_features"].read().selectExpr(*FEATURE_COLUMNS)
+    feature_tables.extend_features(warehouse, league, stored_games(league))
+    return warehouse["inference_features"].read().select(*FEATURE_COLUMNS)
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run's work list: game numbers that a table built from the early records lacks."""
-    early_games, games = _early_and_all_games(raw_league(spark, data_dir), measures=())
-    return absent_from(features.number_games(games), features.number_games(early_games), FEATURE_KEY)
+    early_games, games = _early_and_all_games(raw_league(spark, data_dir), columns=ORDER_COLUMNS)
+    return features.number_games(games).join(features.number_games(early_games), FEATURE_KEY, "left_anti")
 
 
 def append_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +121,7 @@ def append_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, games in enumerate(_early_and_all_games(league), start=1):
         feature_tables.extend_features(warehouse.for_run(str(run_no)), league, games, validate=False)
     stored = warehouse["inference_features"].read(audit=True)
-    return stored.selectExpr(*FEATURE_KEY, "int(written_by) AS run_no", *_SAMPLED)
+    return stored.select(*FEATURE_KEY, F.col("written_by").cast("int").alias("run_no"), *_SAMPLED)
 
 
 def repair_late_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +130,19 @@ def repair_late_games(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse["gamelogs"].insert_absent(league.games(early_records(league.raw)))
     early_games = warehouse.games
     feature_tables.extend_features(warehouse, league, early_games, validate=False)
-    early_keys = warehouse["inference_features"].read().selectExpr(*FEATURE_KEY, "'update' AS action")
+    early_keys = warehouse["inference_features"].read().select(*FEATURE_KEY, F.lit("update").alias("action"))
 
     repair = warehouse.for_run("repair")
     late_games.absorb_games(repair, league, league.games())
     new_games = warehouse.games.join(early_games, GAME_KEY, "left_anti")
-    first_new = new_games.groupBy(PLAYER_SEASON).agg(late_games.earliest_game())
+    first_new = new_games.groupBy(PLAYER_SEASON).agg(late_games.earliest_game()).checkpoint()
     return (
-        lookup(repair["inference_features"].written_by_run(), first_new, PLAYER_SEASON, "inner")
-        .where(late_games.FROM_THEN_ON)
+        repair["inference_features"]
+        .written_by_run()
+        .join(first_new, PLAYER_SEASON)
+        .where(late_games.from_then_on())
         .join(early_keys, FEATURE_KEY, "left")
-        .select(*FEATURE_KEY, F.expr("coalesce(action, 'insert') AS action"), *_SAMPLED)
+        .select(*FEATURE_KEY, F.coalesce("action", F.lit("insert")).alias("action"), *_SAMPLED)
     )
 
 
@@ -131,8 +151,8 @@ def validate_training(spark: SparkSession, data_dir: str) -> DataFrame:
     league = raw_league(spark, data_dir)
     labels = features.season_labels(normalize_ratings(league.raw["raw_season_stats"]), league.ids)
     milestones = features.milestone_statistics(league.games(early_records(league.raw)))
-    candidates = lookup(labels, milestones, PLAYER_SEASON, "inner")
-    return checks.check_training(candidates, pinned_games(league, measures=()))
+    candidates = labels.join(milestones.select(*SNAPSHOT_KEY, *checks.CHECKED_COLUMNS).checkpoint(), PLAYER_SEASON)
+    return checks.check_training(candidates, stored_games(league, columns=ORDER_COLUMNS))
 
 
 def validate_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +163,12 @@ def validate_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statistics(league: RawLeague, frames: Sequence[int | None]) -> DataFrame:
     columns = [name for length in frames for name in features.frame_statistics(length)]
-    return features.game_statistics(pinned_games(league)).selectExpr(*FEATURE_KEY, *columns)
+    return features.game_statistics(stored_games(league)).select(*FEATURE_KEY, *columns)
 
 
-def _early_and_all_games(league: RawLeague, measures: Sequence[str] = features.MEASURES) -> list[DataFrame]:
+def _early_and_all_games(league: RawLeague, columns: Sequence[str] = INPUT_COLUMNS) -> list[DataFrame]:
     return side_by_side(
         league.raw.spark,
-        lambda: pinned_games(league, early_records(league.raw), measures),
-        lambda: pinned_games(league, None, measures),
+        lambda: stored_games(league, early_records(league.raw), columns),
+        lambda: stored_games(league, None, columns),
     )

@@ -1,6 +1,7 @@
 """Who is who: the id crosswalk, and the linkage of salary-list names to players."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capcurve.operators import crosswalk, linkage
 from capcurve.operators.linkage import NameLinker
@@ -8,8 +9,8 @@ from capcurve.plans import loads, salaries
 from capcurve.plans.warehouse import RawLeague, Warehouse
 from capcurve.queries.context import raw_league, raw_tables, scratch_warehouse
 from capcurve.session import side_by_side
+from capcurve.sources.csv import read_csv
 from capcurve.sources.raw import RawTables
-from capcurve.sources.scratch import pin
 
 _LINE_ORDER = ["line_id"]
 
@@ -21,7 +22,7 @@ def flatten_id_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct usable id pairs in the responses, and how often each id is claimed."""
-    return crosswalk.with_claim_counts(pin(_fresh_pairs(raw_tables(spark, data_dir))))
+    return crosswalk.with_claim_counts(_fresh_pairs(raw_tables(spark, data_dir)).checkpoint())
 
 
 def crosswalk_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def load_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk, extended with the fresh pairs that keep it one to one."""
     raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
     loads.load_crosswalk(warehouse, raw["player_ids"], raw["id_responses"])
-    earlier = raw["player_ids"].selectExpr("nba_id", "false AS is_new")
+    earlier = raw["player_ids"].select("nba_id", F.lit(False).alias("is_new"))
     return warehouse.ids.join(earlier, "nba_id", "left").fillna({"is_new": True})
 
 
@@ -46,12 +47,14 @@ def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For salary names without an exact match, the best known name that reaches the acceptance score."""
-    linker = _linker(raw_league(spark, data_dir), use_overrides=False)
-    return linker.fuzzy_matches.select("name_key", "best_key", "score", "players")
+    return _linker(raw_league(spark, data_dir), use_overrides=False).fuzzy_matches()
 
 
 def fuzzy_best_match_any_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every salary name without an exact match, a closest known name and its score from 0 to 100."""
+    """For every salary name without an exact match, a closest known name and its score from 0 to 100.
+
+    ``is_exact`` marks the rows for which no closer name can exist.
+    """
     return _linker(raw_league(spark, data_dir), use_overrides=False).closest_matches()
 
 
@@ -62,6 +65,18 @@ def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def salary_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the unlinked salary lines to a person as CSV, each with its reason and any closest known name."""
+    warehouse = scratch_warehouse(spark)
+    _link(warehouse, raw_league(spark, data_dir), suggest=True)
+    return read_csv(
+        warehouse.reports,
+        "salaries_unmatched",
+        "line_id bigint, espn_name string, season string, salary bigint, team string, position string, "
+        "reason string, suggested_key string, suggested_bref_ids string, score double",
+    )
+
+
 def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many salary lines each method matched, and how many await review."""
     return _linker(raw_league(spark, data_dir)).report()
@@ -97,6 +112,6 @@ def _linker(league: RawLeague, use_overrides: bool = True) -> NameLinker:
     return NameLinker(league.raw["raw_salaries"], league.players, league.ids, overrides)
 
 
-def _link(warehouse: Warehouse, league: RawLeague) -> DataFrame:
-    overrides = league.raw.optional("name_overrides")
-    return salaries.link_salaries(warehouse, league, league.raw["raw_salaries"], _LINE_ORDER, overrides)
+def _link(warehouse: Warehouse, league: RawLeague, suggest: bool = False) -> DataFrame:
+    lines, overrides = league.raw.checked("raw_salaries"), league.raw.optional("name_overrides")
+    return salaries.link_salaries(warehouse, league, lines, _LINE_ORDER, overrides, suggest=suggest)

@@ -49,6 +49,15 @@ BACKFILL_SUMMARY = f"""
 
 BACKFILL_PREDICTIONS = PREDICTIONS
 
+# Needs a view ``paid`` with the contracts of both sources.
+NEWLY_PAID_PREDICTIONS = f"""
+    SELECT scored.* REPLACE (
+        paid.salary AS salary,
+        paid.salary / nullif(salary_cap, 0) AS cap_pct,
+        paid.salary / nullif(salary_cap, 0) - trend_cap_pct AS delta_from_trend)
+    FROM ({PREDICTIONS}) scored JOIN paid USING (bref_id, season) LEFT JOIN salary_caps USING (season)
+    WHERE scored.salary IS NULL"""
+
 DAILY_REFRESH = f"""
     SELECT *, snapshot_date = DATE '2026-03-14' AS is_new FROM ({PREDICTIONS})
     WHERE season = '2025-26' AND snapshot_date <= DATE '2026-03-14'"""

@@ -15,6 +15,7 @@ from capcurve.queries.context import AS_OF, early_records, raw_league, raw_table
 from capcurve.sources.csv import read_csv, write_csv
 from capcurve.sources.database import Database
 from capcurve.sources.landing import read_game_records
+from capcurve.sources.scratch import scratch_folder
 
 _REFETCH_FROM = date(2025, 10, 1)
 
@@ -24,16 +25,23 @@ def land_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
     feed = raw["raw_gamelogs"]
     refetch = feed.where(leading_date(F.col("game_date")) >= _REFETCH_FROM)
-    for batch in (early_records(raw), refetch, feed.where("false")):
+    for batch in (early_records(raw), refetch, feed.limit(0)):
         loads.land_games(warehouse, batch)
     return read_game_records(warehouse.landing).groupBy("partition_date").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count(DISTINCT game_id) AS games"),
-        F.expr("count(DISTINCT player_id) AS players"),
-        F.expr("sum(pts) AS pts"),
+        F.count("*").alias("records"),
+        F.count_distinct("game_id").alias("games"),
+        F.count_distinct("player_id").alias("players"),
+        F.sum("pts").alias("pts"),
     )
 
 
+def land_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team list as read back after landing it twice; the second landing replaces the first."""
+    teams, zone = raw_tables(spark, data_dir).checked("raw_teams"), scratch_warehouse(spark).landing
+    loads.land_teams(teams, zone)
+    return loads.land_teams(teams, zone)
+
+
 def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed game file can be loaded, and which required fields it lacks."""
     return game_files.parse_files(raw_tables(spark, data_dir)["gamelog_files"]).drop("objects")
@@ -42,7 +50,8 @@ def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the good game files, typed. The rest is kept aside with its reason."""
     files = raw_tables(spark, data_dir)["gamelog_files"]
-    return game_files.typed_file_records(loads.screen_game_files(scratch_warehouse(spark), files))
+    records = loads.screen_game_files(scratch_warehouse(spark), files, scratch_folder(spark, "files"))
+    return game_files.typed_file_records(records)
 
 
 def normalize_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +73,7 @@ def load_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the game table: one row per known player and game, from its first valid record."""
     raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
     loads.load_games(warehouse, raw.checked("raw_gamelogs", REQUIRED_COLUMNS), raw["player_ids"])
-    return warehouse.games.selectExpr(*GAME_COLUMNS)
+    return warehouse.games.select(*GAME_COLUMNS)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,15 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_games(warehouse, early_records(raw), raw["player_ids"])
     reload = warehouse.for_run("reload")
     loads.load_games(reload, raw["raw_gamelogs"], raw["player_ids"])
-    return reload["gamelogs"].written_by_run().selectExpr(*GAME_COLUMNS)
+    return reload["gamelogs"].written_by_run().select(*GAME_COLUMNS)
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a re-sent record corrected, and that the insert-only game table therefore lacks."""
+    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
+    records = raw.checked("raw_gamelogs", REQUIRED_COLUMNS)
+    loads.load_games(warehouse, records, raw["player_ids"])
+    return audits.ignored_corrections(records, warehouse.games)
 
 
 def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +137,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players that each load drops for lack of a crosswalk entry, with their row counts."""
-    return _player_mentions(spark, data_dir).where("NOT known").drop("known")
+    return _player_mentions(spark, data_dir).where(~F.col("known")).drop("known")
 
 
 def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +148,7 @@ def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game under both of its player's ids, for joining with sources that use either."""
     league = raw_league(spark, data_dir)
-    games = keys.lookup(league.games(), league.ids, ["nba_id"])
+    games = league.games().join(league.ids, "nba_id")
     return games.select("game_id", "nba_id", "bref_id", "season", "game_date")
 
 

@@ -82,6 +82,19 @@ LOAD_PLAYERS = players()
 LOAD_SEASON_STATS = ratings()
 LOAD_CONTRACTS = contracts()
 
+LAND_TEAMS = "SELECT * FROM raw_teams"
+
+_COMPARED = ["season", "game_date", "minutes_played", *COUNTS.split(", "), "plus_minus"]
+IGNORED_CORRECTIONS = f"""
+    WITH typed AS (FROM ({NORMALIZE_GAMELOGS}) SEMI JOIN player_ids USING (nba_id)),
+    held AS (FROM typed QUALIFY record_id = min(record_id) OVER (PARTITION BY game_id, nba_id)),
+    compared AS (
+        SELECT typed.record_id, unnest({_COMPARED}) AS field, game_id, nba_id, held.record_id AS stored_record_id,
+            unnest([{", ".join(f"held.{name}::varchar" for name in _COMPARED)}]) AS stored_value,
+            unnest([{", ".join(f"typed.{name}::varchar" for name in _COMPARED)}]) AS sent_value
+        FROM typed JOIN held USING (game_id, nba_id) WHERE typed.record_id > held.record_id)
+    FROM compared WHERE stored_value IS DISTINCT FROM sent_value"""
+
 CSV_TABLES = "SELECT * FROM raw_salaries"
 
 JDBC_TABLES = f"FROM ({LOAD_SEASON_STATS}) WHERE games_played >= 20"

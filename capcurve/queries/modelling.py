@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from capcurve.league import PROJECTOR_MODEL
 from capcurve.models import dataset
-from capcurve.models.dataset import HOLDOUT, SeasonSplit
-from capcurve.models.projector import IMPORTANCE_COLUMNS, BoostingSettings
+from capcurve.models.dataset import SeasonSplit
+from capcurve.models.projector import CURVE_COLUMNS, IMPORTANCE_COLUMNS, BoostingSettings
 from capcurve.models.registry import all_projectors
 from capcurve.models.trend import CHART_RANGE, TrendCurve, pooled_by_bpm
 from capcurve.operators import features, metrics, valuation
 from capcurve.operators.features import FEATURE_KEY, SNAPSHOT_KEY
-from capcurve.plans import scoring, training
+from capcurve.plans import feature_tables, scoring, training
 from capcurve.plans.warehouse import RawLeague
-from capcurve.queries.context import AS_OF, pinned_games, raw_league, raw_tables, scratch_warehouse
+from capcurve.queries.context import AS_OF, raw_league, raw_tables, scratch_warehouse, stored_games
 from capcurve.queries.identities import load_all_contracts
 from capcurve.sources.csv import read_csv
 from capcurve.sources.files import Location
-from capcurve.sources.scratch import pin
 
 _SPLIT = SeasonSplit.as_of(AS_OF)
 
@@ -33,24 +32,24 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.profile_matrix(training.export_matrix(snapshots, _SPLIT, scratch_warehouse(spark).reports))
 
 
-def train_projector(
+def train_projector(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Train and register a projector, and show how its saved copy scores the holdout snapshots."""
+    scored = spark.read.parquet((_training_run(spark, data_dir, settings) / "holdouts").path)
+    return scored.select(*SNAPSHOT_KEY, "split", "label_bpm", "predicted_bpm")
+
+
+def projector_learning_curve(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """Train and register a projector, and score the holdout snapshots with its saved copy."""
-    snapshots, warehouse = pin(_snapshots(raw_league(spark, data_dir))), scratch_warehouse(spark)
-    projector = warehouse.registry.projector(training.train_projector(warehouse, snapshots, _SPLIT, settings))
-    scored = projector.project(_SPLIT.tag(snapshots).where(HOLDOUT))
-    return scored.select(*SNAPSHOT_KEY, "split", "label_bpm", "predicted_bpm")
+    """Train a projector and show its validation error after every tree, which reveals any overfitting."""
+    return read_csv(_training_run(spark, data_dir, settings), "learning_curve", CURVE_COLUMNS)
 
 
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Train a projector and rank its inputs by how much the trees rely on them."""
-    snapshots, warehouse = pin(_snapshots(raw_league(spark, data_dir))), scratch_warehouse(spark)
-    version = training.train_projector(warehouse, snapshots, _SPLIT, settings)
-    folder = Location(spark, warehouse.registry.run(PROJECTOR_MODEL, version).folder)
-    return read_csv(folder, "feature_importance", IMPORTANCE_COLUMNS)
+    return read_csv(_training_run(spark, data_dir, settings), "feature_importance", IMPORTANCE_COLUMNS)
 
 
 def score_with_new_models(
@@ -58,12 +57,12 @@ def score_with_new_models(
 ) -> DataFrame:
     """Train and register both models, then value every game with their saved copies."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
-    games, registry = pinned_games(league), warehouse.registry
-    snapshots = pin(features.training_snapshots(games, league.ids, league.ratings))
+    games, registry = stored_games(league), warehouse.registry
+    snapshots = features.training_snapshots(games, league.ids, league.ratings).checkpoint()
     projector = registry.projector(training.train_projector(warehouse, snapshots, _SPLIT, settings))
     curve = registry.curve(training.train_trend(warehouse, _calibration(league)))
-    inputs = pin(features.inference_features(games, league.ids, league.ratings))
-    scoring.score_pending(warehouse, league, inputs, projector, curve)
+    feature_tables.extend_features(warehouse, league, games, validate=False)
+    scoring.score_pending(warehouse, league, warehouse["inference_features"].read(), projector, curve)
     return warehouse["predictions"].read().select(*FEATURE_KEY, "predicted_bpm", *valuation.PAY_COLUMNS)
 
 
@@ -127,14 +126,14 @@ def train_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct BPM, the mean share of the cap that it earns and the non-decreasing fit."""
-    pooled = pin(pooled_by_bpm(_calibration(raw_league(spark, data_dir))))
+    pooled = pooled_by_bpm(_calibration(raw_league(spark, data_dir))).checkpoint()
     return TrendCurve.fit_pooled(pooled).apply(pooled)
 
 
 def trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly fitted pay trend on the chart's grid; no rows if there is nothing to fit."""
     grid = TrendCurve.fit(_calibration(raw_league(spark, data_dir))).sample(spark, *CHART_RANGE)
-    return grid.dropna().selectExpr("int(bpm_tenths) AS bpm_tenths", "bpm", "trend_cap_pct")
+    return grid.dropna().select(F.col("bpm_tenths").cast("int"), "bpm", "trend_cap_pct")
 
 
 def _snapshots(league: RawLeague, *seasons: str) -> DataFrame:
@@ -142,6 +141,13 @@ def _snapshots(league: RawLeague, *seasons: str) -> DataFrame:
     return features.training_snapshots(games, league.ids, league.ratings)
 
 
+def _training_run(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> Location:
+    """Train and register a projector on all training snapshots, and return the folder of that run."""
+    snapshots, warehouse = _snapshots(raw_league(spark, data_dir)).checkpoint(), scratch_warehouse(spark)
+    version = training.train_projector(warehouse, snapshots, _SPLIT, settings)
+    return Location(spark, warehouse.registry.run(PROJECTOR_MODEL, version).folder)
+
+
 def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
     league = raw_league(spark, data_dir)
     return league.projector.project(_snapshots(league, _SPLIT.test))

@@ -1,18 +1,18 @@
 """Projections, pay against the trend, and the views that the site shows."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capcurve.models.registry import all_projectors
+from capcurve.league import PROJECTOR_MODEL
+from capcurve.models.registry import projector_of
 from capcurve.models.trend import TrendCurve
 from capcurve.operators import audits, features, valuation
 from capcurve.operators import board as boards
-from capcurve.plans import export, scoring
+from capcurve.operators.features import PLAYER_SEASON
+from capcurve.operators.ordered import GroupSizes
+from capcurve.plans import export, feature_tables, scoring
 from capcurve.plans.warehouse import RawLeague
-from capcurve.queries.context import FIRST_LOAD_DATE, pinned_games, raw_league, scratch_warehouse
-from capcurve.sources.scratch import pin
+from capcurve.queries.context import FIRST_LOAD_DATE, raw_league, scratch_warehouse, stored_games
 
 # A gap this small is rounding in the fit: the player alone defines the curve at that BPM.
 _NO_GAP = 1e-9
@@ -21,14 +21,16 @@ _NO_GAP = 1e-9
 def project_bpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion projector's full-season BPM for every player after every game."""
     league = raw_league(spark, data_dir)
-    return valuation.project_games(_features(league, pinned_games(league)), league.projector).drop("bref_id")
+    return valuation.project_games(_features(league), league.projector).drop("bref_id")
 
 
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the early games with the oldest projector, then only the others with the champion."""
     league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
-    rows = _features(league, pinned_games(league))
-    oldest = min(all_projectors(league.raw["model_runs"]).values(), key=lambda model: model.version)
+    feature_tables.extend_features(warehouse, league, stored_games(league), validate=False)
+    rows = warehouse["inference_features"].read()
+    runs = league.raw["model_runs"].where(F.col("model_name") == PROJECTOR_MODEL)
+    oldest = projector_of(spark, runs.orderBy("model_version").first())
     scoring.score_pending(warehouse, league, rows.where(F.col("snapshot_date") < FIRST_LOAD_DATE), oldest)
     scoring.score_pending(warehouse, league, rows)
     return warehouse["predictions"].read()
@@ -37,7 +39,7 @@ def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the gap between pay and trend over all scored games of each season."""
     league = raw_league(spark, data_dir)
-    return valuation.gap_percentiles(_predictions(league, pinned_games(league)))
+    return valuation.gap_percentiles(scoring.value_features(_features(league), league))
 
 
 def apply_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,31 +53,29 @@ def value_vs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     league = raw_league(spark, data_dir)
     curve = TrendCurve.fit(valuation.calibration_set(league.ratings, league.contracts, league.caps))
     rated = league.ratings.select("bref_id", "season", "bpm")
-    compared = valuation.compare_with_trend(rated, curve, league.contracts, league.caps)
-    return compared.withColumn(
-        "delta_from_trend", F.expr(f"IF(abs(delta_from_trend) < {_NO_GAP}, 0D, delta_from_trend)")
-    )
+    compared, gap = valuation.with_pay(curve.apply(rated), league.contracts, league.caps), F.col("delta_from_trend")
+    return compared.withColumn("delta_from_trend", F.when(F.abs(gap) < _NO_GAP, 0.0).otherwise(gap))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's salaried players with enough games, ranked by their latest projected BPM."""
     league = raw_league(spark, data_dir)
-    return boards.with_board_rank(_board(league, _latest(league, pinned_games(league))))
+    return boards.with_board_rank(_board(league).drop("stats").checkpoint())
 
 
 def history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each board player's game-by-game projection and pay gap as JSON, and read it back."""
     league, site = raw_league(spark, data_dir), scratch_warehouse(spark).site
-    predictions = pin(_predictions(league, pinned_games(league)))
-    points = boards.history_points(predictions, boards.board_rows(predictions, league.players))
-    export.write_history(site, points, datetime.now(UTC))
+    predictions = scoring.value_features(_features(league), league).checkpoint()
+    points = boards.history_points(predictions, boards.board_rows(predictions, league.players).checkpoint())
+    export.publish_pages(site, export.history_pages(points))
     return export.read_history(site)
 
 
 def nest_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board player's display statistics, nested by window as the site shows them."""
     league = raw_league(spark, data_dir)
-    return _board_with_statistics(league, pinned_games(league)).select("season", "nba_id", "name", "stats")
+    return _board(league).select("season", "nba_id", "name", "stats")
 
 
 def search_leaderboard(
@@ -83,14 +83,14 @@ def search_leaderboard(
 ) -> DataFrame:
     """The board players whose name contains a text, numbered both ways by a chosen statistic."""
     league = raw_league(spark, data_dir)
-    board = _board_with_statistics(league, pinned_games(league))
+    board = _board(league)
     return boards.search_board(board, text, sort_field=sort_field, window=window)
 
 
 def value_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players paid furthest above, and furthest below, the trend in each season."""
     league = raw_league(spark, data_dir)
-    return boards.value_extremes(_board(league, _latest(league, pinned_games(league))))
+    return boards.value_extremes(_board(league))
 
 
 def valuation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,34 +107,31 @@ def season_value_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def replacement_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board player's fair share of the cap by projected BPM above replacement level."""
     league = raw_league(spark, data_dir)
-    board = _board(league, _latest(league, pinned_games(league)))
+    board = _board(league)
     return valuation.fair_shares(board, valuation.season_value_points(league.ratings))
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site's three documents, and read the players back with a row per statistics window."""
     league, site = raw_league(spark, data_dir), scratch_warehouse(spark).site
-    games = pinned_games(league)
-    export.write_site(site, _board_with_statistics(league, games), _predictions(league, games), league.curve)
+    games = stored_games(league)
+    counts = games.groupBy(PLAYER_SEASON).count().checkpoint()
+    rows = features.inference_features(games, league.ids, league.ratings, counts, GroupSizes.of(counts))
+
+    # Every game is scored once. Only a season's last row needs the wide display statistics.
+    stats = F.when(F.col("game_number") == F.col("count"), boards.window_statistics())
+    predictions = scoring.value_features(rows.withColumn("stats", stats), league).checkpoint()
+    board = boards.board_rows(predictions.where(F.col("stats").isNotNull()), league.players)
+    export.write_site(site, board, predictions, league.curve)
     return boards.by_window(export.read_players(site), "name", "predicted_bpm", "delta_from_trend")
 
 
-def _features(league: RawLeague, games: DataFrame) -> DataFrame:
-    return features.inference_features(games, league.ids, league.ratings)
-
-
-def _latest(league: RawLeague, games: DataFrame) -> DataFrame:
-    return features.latest_features(games, league.ids, league.ratings)
-
-
-def _predictions(league: RawLeague, games: DataFrame) -> DataFrame:
-    return scoring.value_features(_features(league, games), league)
-
-
-def _board(league: RawLeague, latest: DataFrame) -> DataFrame:
-    return boards.board_rows(scoring.value_features(latest, league), league.players)
+def _features(league: RawLeague) -> DataFrame:
+    return features.inference_features(stored_games(league), league.ids, league.ratings)
 
 
-def _board_with_statistics(league: RawLeague, games: DataFrame) -> DataFrame:
-    latest = pin(_latest(league, games))
-    return boards.with_window_statistics(_board(league, latest), latest)
+def _board(league: RawLeague) -> DataFrame:
+    """The board with its display ``stats``, from each player-season's last game alone."""
+    latest = features.latest_features(stored_games(league), league.ids, league.ratings)
+    valued = scoring.value_features(latest.withColumn("stats", boards.window_statistics()), league)
+    return boards.board_rows(valued, league.players)

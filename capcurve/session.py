@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from capcurve.sources.scratch import checkpoint_folder
+
 
 def build_session(app_name: str = "capcurve", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a tuned session. Master and resources come from ``spark-submit`` or ``settings``."""
@@ -24,6 +26,7 @@ def build_session(app_name: str = "capcurve", settings: dict[str, str] | None =
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, keeping every value the cluster has set."""
+    checkpoint_folder(spark)
     defaults = {
         # Split a join's hot partitions even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +36,10 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "512k",
         # Likewise for shuffles: a megabyte of box scores is too much window work for one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Pages and documents swell many times over in Python, so send them in small batches.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        # A table's few hundred month folders are listed sooner than a job for it could start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         # List thousands of date folders in a few tasks per core, not in one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             2 * spark.sparkContext.defaultParallelism

@@ -26,27 +26,24 @@ class Location:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The folder's entries in order, without hidden ones and markers."""
-        file_system, path = self._open()
+        file_system, path = self.hadoop()
         if not file_system.exists(path):
             return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def temporary_folder(self, label: str) -> "Location":
-        """Make a new folder in this one, which goes away when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        file_system, path = folder._open()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
+    def size(self) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
 
     def read_json(self, name: str) -> Any:
-        file_system, path = (self / name)._open()
+        file_system, path = (self / name).hadoop()
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -55,8 +52,8 @@ class Location:
 
     def create_json(self, name: str, document: Any) -> None:
         """Add a document to this folder. It appears whole, and never replaces another."""
-        file_system, target = (self / name)._open()
-        _, hidden = (self / f"_{uuid.uuid4().hex}")._open()
+        file_system, target = (self / name).hadoop()
+        _, hidden = (self / f"_{uuid.uuid4().hex}").hadoop()
         stream = file_system.create(hidden, False)
         try:
             stream.write(json.dumps(document, indent=2, default=str).encode())
@@ -65,7 +62,8 @@ class Location:
         if file_system.exists(target) or not file_system.rename(hidden, target):
             raise WriteConflictError(f"{self.path}/{name} was written by another job")
 
-    def _open(self):
+    def hadoop(self):
+        """Hadoop's file system and path for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 

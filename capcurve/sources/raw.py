@@ -41,6 +41,10 @@ SCHEMAS = {
         "page_id bigint, page_kind string, season_end_year int, listing_id bigint, "
         "page_no int, fetched_at timestamp_ntz, url string, html string"
     ),
+    "raw_teams": (
+        "team_id bigint, full_name string, abbreviation string, nickname string, city string, "
+        "year_founded int"
+    ),
     "salary_caps": "season string, salary_cap bigint",
     "model_runs": (
         "run_id string, model_name string, model_version bigint, started_at timestamp_ntz, "

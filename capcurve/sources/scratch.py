@@ -1,8 +1,12 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
+"""Folders for intermediate results, in the cluster's shared storage so that they outlive an executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from capcurve.errors import MissingInputError
 from capcurve.sources.files import Location
@@ -14,7 +18,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def checkpoint_folder(spark: SparkSession) -> Location:
-    """The application's folder under ``spark.checkpoint.dir``.
+    """The application's folder under ``spark.checkpoint.dir``, ready for ``DataFrame.checkpoint``.
 
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
@@ -23,16 +27,32 @@ def checkpoint_folder(spark: SparkSession) -> Location:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not runs_in_one_process(spark):
             raise MissingInputError("set spark.checkpoint.dir to a folder all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="capcurve-"))
+        context.setCheckpointDir(shared or _folder_of_this_process().name)
     return Location(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new shared folder that lasts as long as the application."""
-    return checkpoint_folder(spark).temporary_folder(label)
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a result that several later steps read."""
-    checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    folder = checkpoint_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    file_system, path = folder.hadoop()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
+    """A new shared folder that lasts for one block, so that a stream leaves nothing behind a batch."""
+    folder = scratch_folder(spark, label)
+    file_system, path = folder.hadoop()
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Held by the cache, so Python removes the folder when it exits and no sooner."""
+    return tempfile.TemporaryDirectory(prefix="capcurve-", ignore_cleanup_errors=True)

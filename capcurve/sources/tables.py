@@ -1,59 +1,65 @@
 """Keyed Parquet tables that change by write, audit, publish.
 
-Every write goes to a new batch folder, and a small version document lists what makes up the
-table. A change can therefore be checked before anyone sees it, and a job that stops midway leaves
-the table as it was. Nothing is deleted: folders that the current version does not list can be
-expired by the storage's own retention rules. One job at a time may write a table.
+Every write goes to a new batch folder, split by season and month, and a small version document
+lists the folders that make up the table. A change can therefore be checked before anyone sees it,
+and a job that stops midway leaves the table as it was. Publishing merges the small pieces of any
+month that has many, so the list stays short however large the table is and however often it changes.
+
+Nothing is deleted: folders that the current version does not list can be expired by the storage's
+own retention rules. One job at a time may write a table.
 """
 
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capcurve.operators.keys import absent_from
 from capcurve.sources.files import Location, VersionedDocument
 
 AUDIT_COLUMNS = ("written_by", "created_at")
+# The most batches that one partition of a table is spread over.
+MAX_PIECES = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, as DDL, and its key. Large tables get a folder per season."""
+    """A table's columns, as DDL, and its key.
+
+    Large tables get a folder per season, and within it one per month of their ``dated_by`` column.
+    """
 
     columns: str
     key: Sequence[str]
     by_season: bool = False
+    dated_by: str | None = None
+
+    @property
+    def partitioning(self) -> list[str]:
+        return [name for name, used in (("season", self.by_season), ("month", self.dated_by)) if used]
 
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of the rows offered to a table."""
+    """What became of the rows offered to a table: a new key, a better row for a stored key, or nothing."""
 
     staged: int
     inserted: int
+    replaced: int = 0
 
     @property
     def skipped(self) -> int:
-        return self.staged - self.inserted
+        return self.staged - self.inserted - self.replaced
 
     def __str__(self) -> str:
-        return f"{self.staged} staged, {self.inserted} inserted, {self.skipped} skipped"
-
-
-@dataclass(frozen=True)
-class Contents:
-    """The ``paths`` that hold a table's rows, less the files in them that have been ``superseded``."""
-
-    paths: list[str] = field(default_factory=list)
-    superseded: list[str] = field(default_factory=list)
+        return f"{self.staged} staged, {self.inserted} inserted, {self.replaced} replaced, {self.skipped} skipped"
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,7 @@ class Table:
 
     def read(self, audit: bool = False) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
-        rows = self._search(self._current()[1]).drop("file")
+        rows = self._search(self._current()[1]).drop("_folder")
         return rows if audit else rows.drop(*AUDIT_COLUMNS)
 
     def written_by_run(self) -> DataFrame:
@@ -90,93 +96,109 @@ class Table:
 
         ``complete`` can derive the table's columns, where that is too costly to do for all rows.
         """
-        version, now = self._current()
-        new = absent_from(rows, self._search(now), self.layout.key) if now.paths else rows
-        added = self._write(self._stamp(complete(new) if complete else new))
-        return Draft(self, version, Contents(now.paths + added, now.superseded), added, dropped=[])
+        version, folders = self._current()
+        key = list(self.layout.key)
+        if folders:
+            # An anti join would be pushed below a deduplication of ``rows`` and shuffle every copy.
+            stored = self._search(folders).select(*key, F.lit(True).alias("_stored"))
+            rows = rows.join(stored, key, "left").where(F.col("_stored").isNull()).drop("_stored")
+        added = self._write(self._stamp(complete(rows) if complete else rows))
+        return Draft(self, version, folders + added, added, dropped=[])
 
     def draft_replacement(self, rows: DataFrame) -> "Draft":
         """Prepare to replace the whole table."""
-        version, now = self._current()
+        version, folders = self._current()
         added = self._write(self._stamp(rows))
-        return Draft(self, version, Contents(added), added, dropped=now.paths)
+        return Draft(self, version, added, added, dropped=folders)
 
     def draft_upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> "Draft":
         """Prepare to store ``rows`` over their keys and to drop the keys in ``retired``.
 
-        Only the files that hold such a key are rewritten.
+        Only the folders that hold such a key are rewritten.
         """
-        version, now = self._current()
+        version, folders = self._current()
         key = list(self.layout.key)
         added = self._write(self._stamp(rows))
-        outgoing = self._scan(Contents(added)).select(key)
+        outgoing = self._scan(added).select(key)
         if retired is not None:
             outgoing = outgoing.unionByName(retired.select(key))
-        holders = self._search(now).join(outgoing, key, "left_semi").select("file").distinct()
-        stale = [row.file for row in holders.collect()] if now.paths else []
-        kept = self._write(self._scan(Contents(stale)).join(outgoing, key, "left_anti")) if stale else []
-        return Draft(self, version, Contents(now.paths + kept + added, now.superseded + stale), added, stale)
-
-    def compact(self) -> None:
-        """Merge the small batches that daily loads and streams leave. Seasons in one piece stay as they are."""
-        version, now = self._current()
-        pieces = Counter(path.partition("/")[2] for path in now.paths)
-        holed = {file.rpartition("/")[0] for file in now.superseded}
-        whole = [path for path in now.paths if pieces[path.partition("/")[2]] == 1 and path not in holed]
-        scattered = sorted(set(now.paths) - set(whole))
-        if scattered:
-            rows = self._scan(Contents(scattered, now.superseded)).hint("rebalance", *self._partitioning)
-            Draft(self, version, Contents(whole + self._write(rows)), added=[], dropped=scattered).publish()
+        holders = self._search(folders).join(outgoing, key, "left_semi").select("_folder").distinct()
+        stale = [unquote(folder) for (folder,) in holders.collect()] if folders else []
+        kept = self._write(self._scan(stale).join(outgoing, key, "left_anti")) if stale else []
+        return Draft(self, version, sorted(set(folders) - set(stale)) + kept + added, added, stale)
+
+    def compact(self, max_pieces: int = 1) -> None:
+        """Merge the smallest pieces of each partition that has more than ``max_pieces``."""
+        version, folders = self._current()
+        partitions = defaultdict(list)
+        for folder in folders:
+            partitions[folder.partition("/")[2]].append(folder)
+
+        merged = []
+        for pieces in (pieces for pieces in partitions.values() if len(pieces) > max_pieces):
+            sizes, by_size = zip(*sorted(((self._data / piece).size(), piece) for piece in pieces))
+            # A piece larger than all smaller ones together is spared if possible, so rows are seldom rewritten.
+            count = len(pieces)
+            while count > len(pieces) - max_pieces + 1 and sizes[count - 1] > sum(sizes[: count - 1]):
+                count -= 1
+            merged += by_size[:count]
+        if merged:
+            rows = self._scan(merged)
+            written = self._write(rows if self.layout.partitioning else rows.hint("rebalance"))
+            self._versions.advance(version, {"folders": sorted(set(folders) - set(merged)) + written})
 
     @cached_property
     def _schema(self) -> StructType:
-        return StructType.fromDDL(self.layout.columns)
+        return StructType.fromDDL(f"{self.layout.columns}, written_by string, created_at timestamp")
 
     @property
-    def _partitioning(self) -> list[str]:
-        return ["season"] if self.layout.by_season else []
+    def _data(self) -> Location:
+        return self.location / "data"
 
     @property
     def _versions(self) -> VersionedDocument:
         return VersionedDocument(self.location / "versions")
 
-    def _current(self) -> tuple[int, Contents]:
+    def _current(self) -> tuple[int, list[str]]:
         version, document = self._versions.latest()
-        return version, Contents(**document)
-
-    def _scan(self, contents: Contents) -> DataFrame:
-        """The stored rows, each with the ``file`` that holds it."""
-        data = self.location / "data"
-        columns = f"{self.layout.columns}, written_by string, created_at timestamp"
-        if not contents.paths:
-            return data.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}, file string>>)) WHERE false")
-        reader = data.spark.read.schema(f"{columns}, batch string").option("basePath", data.path)
-        rows = reader.parquet(*((data / path).path for path in contents.paths)).selectExpr(
-            *self._schema.names, *AUDIT_COLUMNS, "substring_index(_metadata.file_path, '/data/', -1) AS file"
-        )
-        if contents.superseded:
-            # Spark applies a condition on the path when it lists the files, so these are never opened.
-            rows = rows.where(f"file NOT IN ({', '.join(map(repr, contents.superseded))})")
-        return rows
-
-    def _search(self, contents: Contents) -> DataFrame:
-        rows = self._scan(contents)
+        return version, document["folders"] if version else []
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in the given folders, each with the ``_folder`` that holds it."""
+        spark = self.location.spark
+        with_folder = StructType(list(self._schema)).add("_folder", "string")
+        if not folders:
+            return spark.createDataFrame([], with_folder).limit(0)
+        reader = spark.read.schema(self._schema).option("basePath", self._data.path)
+        rows = reader.parquet(*((self._data / folder).path for folder in folders))
+        file = F.substring_index("_metadata.file_path", "/data/", -1)
+        return rows.withColumn("_folder", F.substring_index(file, "/", 1 + len(self.layout.partitioning))).to(with_folder)
+
+    def _search(self, folders: list[str]) -> DataFrame:
+        rows = self._scan(folders)
         return rows if self.scope is None else rows.where(self.scope)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        typed = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema)
-        audit = {"written_by": F.lit(self.run_name), "created_at": F.current_timestamp()}
-        return rows.selectExpr(*typed).withColumns(audit)
+        return rows.withColumns({"written_by": F.lit(self.run_name), "created_at": F.current_timestamp()})
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new batch and name its folders that hold rows."""
-        batch = self.location / "data" / f"batch={uuid.uuid4()}"
+        rows, partitioning, dated_by = rows.to(self._schema), self.layout.partitioning, self.layout.dated_by
+        if dated_by:
+            rows = rows.withColumn("month", F.month(dated_by))
+        if partitioning:
+            rows = rows.hint("rebalance", *partitioning)
+        if dated_by:
+            # Game ids and game numbers rise with the date, so Parquet can skip by any of the three.
+            rows = rows.sortWithinPartitions(*partitioning, dated_by)
+
+        folders = [f"batch={uuid.uuid4()}"]
         # Ratios hardly repeat, so building dictionaries for them would only slow the write down.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-        rows.drop("file").write.options(**plain).partitionBy(self._partitioning).parquet(batch.path)
-        if self.layout.by_season:
-            return [f"{batch.name}/{name}" for name in batch.names()]
-        return [] if self._scan(Contents([batch.name])).isEmpty() else [batch.name]
+        rows.write.options(**plain).partitionBy(partitioning).parquet((self._data / folders[0]).path)
+        for _ in partitioning:
+            folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
+        return folders if partitioning or not self._scan(folders).isEmpty() else []
 
 
 @dataclass(frozen=True)
@@ -185,7 +207,7 @@ class Draft:
 
     table: Table
     based_on: int
-    contents: Contents
+    folders: list[str]
     added: list[str]
     dropped: list[str]
 
@@ -195,7 +217,7 @@ class Draft:
 
     def read(self) -> DataFrame:
         """The whole table as it will be."""
-        return self.table._scan(self.contents).drop("file", *AUDIT_COLUMNS)
+        return self._rows_in(self.folders)
 
     def new_rows(self) -> DataFrame:
         return self._rows_in(self.added)
@@ -203,16 +225,17 @@ class Draft:
     def replaced_rows(self) -> DataFrame:
         """The stored rows whose keys the new rows of an upsert take over."""
         former = self._rows_in(self.dropped)
-        return former.join(self.new_rows(), list(self.table.layout.key), "left_semi").selectExpr(*former.columns)
+        return former.join(self.new_rows(), list(self.table.layout.key), "left_semi").select(former.columns)
 
     def count_new(self) -> int:
         return self.new_rows().count() if self.added else 0
 
     def publish(self) -> "Draft":
-        """Make the whole change visible at once."""
+        """Make the whole change visible at once, and then tidy up any partition that it has crowded."""
         if self.changed:
-            self.table._versions.advance(self.based_on, asdict(self.contents))
+            self.table._versions.advance(self.based_on, {"folders": self.folders})
+            self.table.compact(MAX_PIECES)
         return self
 
-    def _rows_in(self, paths: list[str]) -> DataFrame:
-        return self.table._scan(Contents(paths)).drop("file", *AUDIT_COLUMNS)
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        return self.table._scan(folders).drop("_folder", *AUDIT_COLUMNS)

@@ -7,23 +7,22 @@ from capcurve.operators.ordered import UNCUT_ROWS_SETTING
 from capcurve.plans import feature_tables, late_games, scoring
 from capcurve.queries import features as queries
 from capcurve.queries import features_sql
-from capcurve.sources.scratch import pin
 from tests.support import assert_same_rows, final_plan, frame, game_record, settings, values
 
 
 @pytest.fixture(scope="module")
 def games(league):
-    return pin(league.games())
+    return league.games().checkpoint()
 
 
 @pytest.fixture(scope="module")
 def all_features(league, games):
-    return pin(features.inference_features(games, league.ids, league.ratings))
+    return features.inference_features(games, league.ids, league.ratings).checkpoint()
 
 
 @pytest.fixture(scope="module")
 def snapshots(league, games):
-    return pin(features.training_snapshots(games, league.ids, league.ratings))
+    return features.training_snapshots(games, league.ids, league.ratings).checkpoint()
 
 
 def violations(report) -> dict:
@@ -32,7 +31,7 @@ def violations(report) -> dict:
 
 def test_frames_count_games_and_rates_are_ratios_of_sums(spark, league):
     records = [game_record(n, fgm=int(n == 1), fga=1 if n == 1 else 9) for n in range(1, 42)]
-    rows = features.game_statistics(pin(league.games(frame(spark, records, "raw_gamelogs"))))
+    rows = features.game_statistics(league.games(frame(spark, records, "raw_gamelogs")).checkpoint())
     found = values(rows, "game_number", "pts_pg", "roll15_pts_pg", "roll40_pts_pg", "fg_pct")
     assert found[1] == (2, 1.5, 1.5, 1.5, 0.1)
     assert found[40][:4] == (41, 21, 34, 21.5)

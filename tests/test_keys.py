@@ -3,7 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from capcurve.operators.components import component_roots
-from capcurve.operators.keys import absent_from, first_per_key, known_players, lookup, top_per_key
+from capcurve.operators.crosswalk import with_claim_counts
+from capcurve.operators.gamelogs import first_offers
+from capcurve.operators.keys import first_per_key
 from tests.support import final_plan, frame, settings, values
 
 AS_IF_HUGE = {
@@ -24,21 +26,17 @@ def test_the_first_row_wins_whole_even_with_nulls(spark):
 
 
 def test_a_hot_key_is_split_even_against_its_own_aggregate(spark):
-    facts = skewed_facts(spark)
+    pairs = skewed_facts(spark).withColumn("bref_id", F.col("id").cast("string"))
     with settings(spark, AS_IF_HUGE):
-        joined = lookup(facts, facts.groupBy("nba_id").count(), ["nba_id"])
-        plan = final_plan(top_per_key(joined, ["nba_id"], ["id"], 3, "rank"))
-    assert "skew=true" in plan
-    assert "3, Partial" in plan
+        assert "skew=true" in final_plan(with_claim_counts(pairs))
 
 
 def test_copies_are_dropped_before_any_join_shuffles_them(spark):
-    ids, stored = spark.range(100).toDF("nba_id"), spark.range(5, 10).toDF("nba_id")
+    copies = {"game_id": F.lit("1"), "source_file": F.lit(""), "source_record": F.col("id")}
     with settings(spark, AS_IF_HUGE):
-        first = known_players(first_per_key(skewed_facts(spark), ["nba_id"], ["id"]), ids, "nba_id")
-        new = absent_from(first, stored, ["nba_id"])
-        assert "1, Partial" in final_plan(new)
-    assert values(new, "nba_id") == [0, *range(10, 100, 5)]
+        games = first_offers(skewed_facts(spark).withColumns(copies), spark.range(100).toDF("nba_id"))
+        assert "1, Partial" in final_plan(games)
+    assert values(games, "nba_id") == list(range(0, 100, 5))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -5,13 +5,13 @@ from collections import Counter
 import pytest
 from hypothesis import assume, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
-from capcurve.functions.names import fold_name, similarity
-from capcurve.functions.signatures import letter_tally, signatures
-from capcurve.operators.fuzzy import accepted_matches
-from capcurve.operators.linkage import NameLinker
-from capcurve.operators.neighbours import closest_keys
+from capcurve.functions.names import common_subsequence, fold_name, similarity
+from capcurve.functions.signatures import candidate_signatures, chosen_signatures, letter_tally
+from capcurve.operators.fuzzy import accepted_matches, closest_keys, signature_meetings
+from capcurve.operators.linkage import NameLinker, name_key
 from capcurve.plans import salaries
 from capcurve.queries import identities
 from tests import brute_force
@@ -55,6 +55,28 @@ def test_name_keys(name, key):
     assert fold_name(name) == key
 
 
+def test_spark_folds_plain_names_as_python_folds_all(spark):
+    draw = random.Random(4)
+    parts = ["Jay", "O'D-", ".", " ", " ", "\t", "\n", "\x1c", "\x00", "Jr", "III", "iv", ",", "é"]
+    names = [None, *("".join(draw.choices(parts, k=draw.randrange(7))) for _ in range(3000))]
+    keyed = frame(spark, list(zip(names)), "name string").select(name_key(F.col("name")))
+    assert [key for (key,) in keyed.collect()] == list(map(fold_name, names))
+
+
+@given(keys, keys, st.integers(0, 100))
+def test_a_floor_changes_no_score_that_reaches_it(a, b, floor):
+    score, hurried = similarity(a, b), similarity(a, b, floor)
+    assert hurried == score or hurried < score < floor
+
+
+@given(st.text("abc", min_size=1, max_size=7), st.text("abcd", min_size=11, max_size=30))
+def test_a_short_word_scores_by_its_best_place_in_a_long_one(short, long):
+    assume(len(long) <= 8 * len(short))
+    stretches = [long[max(0, end - len(short)) : end] for end in range(1, len(long) + len(short))]
+    ratios = [180 * common_subsequence(short, stretch) / len(short + stretch) for stretch in stretches]
+    assert similarity(short, long) == max(*ratios, 200 * common_subsequence(short, long) / len(short + long))
+
+
 @given(keys, keys)
 def test_scores_of_comparable_keys_are_the_exact_fractions(a, b):
     assume(brute_force.comparable(a, b))
@@ -85,22 +107,34 @@ def test_accepted_pairs_always_share_a_signature():
         assert (letter_tally(a) ^ letter_tally(b)).bit_count() <= differing.total()
         if brute_force.comparable(a, b) and similarity(a, b) >= 92:
             accepted += 1
-            assert signatures(a, probing=True) & signatures(b, probing=False), (a, b)
-            assert signatures(b, probing=True) & signatures(a, probing=False), (b, a)
+            for probe, known in ((a, b), (b, a)):
+                # The counts are made up, so that any signature may be the rarest one.
+                offered = sorted(candidate_signatures(probe, True) & candidate_signatures(known, False))
+                shared = [{"signature": signature, "partners": draw.choice([1, 9])} for signature in offered]
+                assert chosen_signatures(probe, True, shared) & chosen_signatures(known, False, shared), (probe, known)
     assert accepted > 4000
 
 
-def test_a_common_first_name_does_not_pair_up_its_holders():
+@pytest.mark.parametrize("more_words", [1, 5], ids=["short", "long"])
+def test_the_holders_of_one_first_name_cost_linear_work(spark, more_words):
     draw = random.Random(2)
-    names = ["jonathan " + "".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(6, 12))) for _ in range(2000)]
-    known = Counter(signature for name in names[:1000] for signature in signatures(name, probing=False))
-    meetings = sum(known[signature] for name in names[1000:] for signature in signatures(name, probing=True))
-    assert meetings < 1000 * 1000 / 100
+
+    def work(count: int) -> tuple[int, int]:
+        surnames = ["".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(6, 12))) for _ in range(10 * count)]
+        names = [" ".join(["jonathan", *surnames[5 * n : 5 * n + more_words]]) for n in range(2 * count)]
+        offers = sum(len(candidate_signatures(name, n < count)) for n, name in enumerate(names))
+        sides = (frame(spark, list(zip(side)), "name_key string") for side in (names[:count], names[count:]))
+        return offers, signature_meetings(*sides).count()
+
+    few, many = work(500), work(2000)
+    assert sum(many) < 4.2 * sum(few)
+    assert many[1] < 2000
 
 
 def test_the_join_finds_what_comparing_all_pairs_finds(spark):
     draw = random.Random(3)
     originals = [made_up_key(draw) for _ in range(150)]
+    originals += ["jonathan " + "".join(draw.choices("aiqy", k=draw.randrange(2, 14))) for _ in range(60)]
     known = {*originals, *(misspelt(key, draw) for key in originals)}
     unknown = {misspelt(key, draw) for key in originals * 4} - known
     matches = accepted_matches(*(frame(spark, list(zip(side)), "name_key string") for side in (unknown, known)))
@@ -139,14 +173,35 @@ def test_suggestions_are_true_and_rarely_miss(spark, medium, exhaustive):
             assert row.score == float(brute_force.score(row.name_key, row.suggested_key)) >= 80
 
 
-def test_every_unmatched_name_gets_a_closest_key(spark, small):
-    index = brute_force.name_index(small)
-    asked = {brute_force.key_of(line["player_name"]) for line in raw_rows(small, "raw_salaries")}
-    found = identities.fuzzy_best_match_any_length(spark, small).collect()
+@pytest.mark.parametrize("scale", ["small", "medium"])
+def test_every_unmatched_name_gets_a_closest_key(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    index = brute_force.name_index(folder)
+    asked = {brute_force.key_of(line["player_name"]) for line in raw_rows(folder, "raw_salaries")}
+    found = identities.fuzzy_best_match_any_length(spark, folder).collect()
     assert sorted(row.name_key for row in found) == sorted(asked - index.keys() - {""})
     assert all(row.score == similarity(row.name_key, row.best_key) for row in found)
-    exact = [row for row in found if row.score == max(similarity(row.name_key, key) for key in index)]
-    assert len(exact) >= 0.9 * len(found)
+    missed = [row for row in found if any(similarity(row.name_key, key, row.score) > row.score for key in index)]
+    assert len(missed) <= 0.1 * len(found)
+    assert not any(row.is_exact for row in missed)
+
+
+def test_the_review_queue_has_every_unlinked_line_and_the_closest_name_for_fuzzy_misses(spark, small, caplog):
+    index = brute_force.name_index(small)
+    closest = {row.name_key: row for row in identities.fuzzy_best_match_any_length(spark, small).collect()}
+    expected = []
+    for line in raw_rows(small, "raw_salaries"):
+        reason, advice = brute_force.link(small, line["player_name"])["reason"], (None, None, None)
+        if reason == "fuzzy_low":
+            _, key, score, *_ = closest[brute_force.key_of(line["player_name"])]
+            reason, advice = f"fuzzy_low:{int(score)}->{key}", (key, ",".join(index[key]), score)
+        if reason:
+            about = (line["player_name"], brute_force.season_ending(line["season_end_year"]), line["salary"])
+            expected.append((line["line_id"], *about, line["team"], line["pos"], reason, *advice))
+    with caplog.at_level("INFO", "capcurve"):
+        queue = identities.salary_review_queue(spark, small)
+    assert values(queue, *queue.columns) == sorted(expected)
+    assert f"{len(expected)} salary lines unmatched" in caplog.text
 
 
 def test_closest_keys_of_very_different_length_or_script(spark):

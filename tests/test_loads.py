@@ -6,6 +6,7 @@ import pytest
 from capcurve.errors import MissingInputError
 from capcurve.operators import crosswalk, game_files, gamelogs
 from capcurve.plans import loads
+from capcurve.sources.csv import read_csv
 from capcurve.sources.files import Location
 from capcurve.sources.landing import read_game_files
 from capcurve.sources.raw import RawTables
@@ -78,6 +79,7 @@ def test_files_are_refused_as_a_whole(spark):
             (text, "malformed", None, None)
             for text in ("", "null", good[:-1], good[1:-1], good + "x", good * 2, "[1]", "[null]", "[{'a': 1}]")
         ),
+        *((good + junk, "malformed", None, None) for junk in (",null] junk", ",[]", "]", '],["')),
     ]
     files = frame(spark, [(f"{n:02d}", case[0]) for n, case in enumerate(cases)], "gamelog_files")
     found = values(game_files.parse_files(files), "object_key", "status", "records", "missing_fields")
@@ -90,6 +92,7 @@ def test_game_files_are_read_from_a_folder_and_typed(spark, warehouse, tmp_path,
         file_object(MIN=float("nan"), PTS=float("nan")),
         file_object(MIN="DNP"),
         file_object(Player_Id=1.5),
+        file_object(Player_Id="12"),
         file_object(GAME_ID=None),
     ]
     for day, text in {"21": json.dumps(objects, indent=4), "22": "[]", "23": "[{"}.items():
@@ -97,12 +100,13 @@ def test_game_files_are_read_from_a_folder_and_typed(spark, warehouse, tmp_path,
         (tmp_path / "in" / f"game_date=2018-10-{day}" / "response.json").write_text(text)
     folder = Location(spark, str(tmp_path / "in"))
 
-    typed = game_files.typed_file_records(loads.screen_game_files(warehouse, read_game_files(folder)))
+    records = loads.screen_game_files(warehouse, read_game_files(folder), Location(spark, str(tmp_path / "scratch")))
+    typed = game_files.typed_file_records(records)
     assert values(typed, "record_no", "game_id", "minutes_played", "pts", "reb", "ast", "stl", "blk") == [
         (1, "007", 34, 7, 2, None, None, None),
         (2, "007", 0, None, 1, 1, 1, 1),
     ]
-    assert values(warehouse["rejected_file_records"].read(), "reason") == ["game_id", "minutes", "player_id"]
+    assert values(warehouse["rejected_file_records"].read(), "reason") == ["game_id", "minutes", *["player_id"] * 2]
     assert values(warehouse["refused_game_files"].read(), "partition_date") == [date(2018, 10, 23)]
     assert "skipped 1 empty" in caplog.text
     assert [read_game_files(folder, date(2018, 10, day)).count() for day in (21, 30)] == [1, 0]
@@ -128,12 +132,29 @@ def test_the_label_folder_outranks_the_year_folder_even_if_unusable(spark, wareh
 def test_a_response_that_breaks_off_gives_nothing(spark):
     # Made up for the test: all but the first are cut off, extended or of another shape.
     whole = response(("1", "a"), ("2", "b"))
-    texts = [whole, whole[:-1], whole[:-3], whole + "}", '{"results": 5}', "{}", ""]
+    texts = [whole, whole[:-1], whole[:-3], whole + "}", whole + ",null] junk", '{"results": 5}', "{}", ""]
     responses = frame(spark, [(n, None, text) for n, text in enumerate(texts)], "id_responses")
     bindings = crosswalk.flatten_bindings(crosswalk.parse_responses(responses))
     assert values(bindings, "response_id", "binding_no", "entity_id") == [(0, 1, "Q1"), (0, 2, "Q1")]
 
 
+def test_an_odd_binding_spoils_no_other_and_odd_responses_are_reported(spark, warehouse):
+    # Made up for the test: elements and fields of the wrong type, and a response with junk after it.
+    [good] = json.loads(response(("1", "a")))["results"]["bindings"]
+    lists = [[good, 7, good], [None, [good], good | {"item": 5, "itemLabel": [1]}], [], "none"]
+    texts = [json.dumps({"results": {"bindings": bindings}}) for bindings in lists]
+    responses = frame(spark, [(n, None, text) for n, text in enumerate([*texts, texts[0] + " x"])], "id_responses")
+    assert values(loads.read_bindings(warehouse, responses), "response_id", "binding_no", "entity_id", "bref_id") == [
+        (0, 1, "Q1", "a"),
+        (0, 2, None, None),
+        (0, 3, "Q1", "a"),
+        (1, 1, None, None),
+        (1, 2, None, None),
+        (1, 3, None, "a"),
+    ]
+    assert values(read_csv(warehouse.reports, "malformed_id_responses", "response_id long"), "response_id") == [3, 4]
+
+
 def test_the_crosswalk_stays_one_to_one(spark, warehouse, ids):
     pairs = [("1", "x"), ("3", "a/one"), ("3", "c"), (" 04 ", "d"), ("5.0", "d"), ("6", "f"), ("seven", "g")]
     responses = frame(spark, [(1, None, response(*pairs))], "id_responses")

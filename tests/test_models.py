@@ -5,6 +5,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
 from capcurve.models.dataset import FEATURES, SeasonSplit
@@ -14,7 +16,6 @@ from capcurve.models.trend import TrendCurve
 from capcurve.operators import metrics
 from capcurve.plans import training
 from capcurve.queries import features_sql, modelling, modelling_sql
-from capcurve.sources.scratch import pin
 from tests.league import model_run
 from tests.support import duck, frame, settings, values
 
@@ -95,7 +96,7 @@ def test_a_value_on_an_edge_falls_in_the_higher_bucket(spark):
 def test_a_trained_projector_tells_missing_from_real_and_is_saved_with_its_reports(spark, warehouse):
     # Made up so that the label depends only on whether the prior rating is missing.
     prior = "IF(id % 2 = 0, NULL, id % 7 - 3D)"
-    snapshots = pin(
+    snapshots = (
         spark.range(300).selectExpr(
             "id AS nba_id",
             "'x' AS bref_id",
@@ -104,7 +105,7 @@ def test_a_trained_projector_tells_missing_from_real_and_is_saved_with_its_repor
             *(f"{prior if name == 'prior_bpm' else 5} AS {name}" for name in FEATURES),
             "IF(id % 2 = 0, -4D, 1D) AS label_bpm",
         )
-    )
+    ).checkpoint()
     split = SeasonSplit(("2020-21",), "2021-22", "2022-23")
     version = training.train_projector(warehouse, snapshots, split, BoostingSettings(trees=3, feature_sampling=1))
     scored = warehouse.registry.projector(version).project(snapshots.select(snapshots.columns[::-1]))
@@ -129,7 +130,7 @@ def test_the_projector_beats_the_mean_on_later_seasons(spark, medium):
         assert np.linalg.norm(rows.label_bpm - rows.predicted_bpm) <= 0.85 * np.linalg.norm(rows.label_bpm - mean)
 
 
-def test_importances_follow_the_variance_that_each_feature_explains(spark, warehouse):
+def test_importances_follow_the_variance_that_each_feature_explains(spark):
     # Made up as five independent switches, one more than the first tree has levels for.
     steps = dict(zip(FEATURES[1:], (5, 4, 3, 2, 1)))
     switches = {name: f"bit_get(id, {place})" for place, name in enumerate(steps)}
@@ -140,11 +141,54 @@ def test_importances_follow_the_variance_that_each_feature_explains(spark, wareh
         " + ".join(f"{step}D * {switches[name]}" for name, step in steps.items()) + " AS label_bpm",
     )
     projector = BoostedProjector.fit(train, BoostingSettings(6, learning_rate=0.3, row_sampling=1, feature_sampling=1))
-    projector.save(warehouse.root)
-    shares = dict(values(projector.importances(warehouse.root), "feature", "importance"))
+    shares = dict(values(projector.importances(train), "feature", "importance"))
     assert [shares[name] for name in steps] == pytest.approx([step**2 / 55 for step in steps.values()], abs=1e-3)
 
 
+def made_up_snapshots(spark, count: int, label, **inputs):
+    columns = {name: inputs.get(name, F.lit(0)) for name in FEATURES}
+    return spark.range(count).withColumns({"nba_id": F.col("id"), "season": F.lit("2020-21"), "label_bpm": label} | columns)
+
+
+def test_each_later_tree_moves_a_prediction_by_the_learning_rate_times_its_residual(spark):
+    # The first stump takes the large switch and leaves a residual of one half from the small one.
+    large, small = F.col("id") % 2, F.floor(F.col("id") / 2) % 2
+    train = made_up_snapshots(spark, 40, 10.0 * large + small, pts_pg=large, reb_pg=small)
+    projector = BoostedProjector.fit(train, BoostingSettings(trees=2, depth=1, row_sampling=1, feature_sampling=1))
+    predicted = dict(values(projector.project(train), "label_bpm", "predicted_bpm"))
+    assert predicted == pytest.approx({0: 0.475, 1: 0.525, 10: 10.475, 11: 10.525})
+
+    # Where the small switch works the other way round, the second tree only does harm.
+    reversed_labels = train.withColumn("label_bpm", 10.0 * large + 1 - small)
+    first, second = projector.learning_curve(train, reversed_labels).collect()
+    assert first == pytest.approx((1, 40, math.sqrt(25.25), 0.5, True))
+    assert second == pytest.approx((2, 40, math.sqrt(25.25), 0.525, False))
+    assert projector.learning_curve(train, train.limit(0)).isEmpty()
+
+
+def test_the_same_rows_give_the_same_model_on_any_number_of_cores(spark, monkeypatch):
+    noise = {name: F.hash("id", F.lit(name)) % 100 for name in FEATURES[1:6]}
+    train = made_up_snapshots(spark, 12_000, sum(noise.values()) + F.hash("id") % 50.0, **noise).checkpoint()
+
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            projector = BoostedProjector.fit(train.repartition(cores), BoostingSettings(3, rows_per_partition=5000))
+        return [bpm for _, bpm in values(projector.project(train), "id", "predicted_bpm")]
+
+    np.testing.assert_allclose(predictions(1), predictions(7), rtol=1e-12, atol=1e-12)
+
+
+def test_the_learning_curve_ends_at_the_saved_models_validation_error(spark, small):
+    few = BoostingSettings(trees=4)
+    curve = modelling.projector_learning_curve(spark, small, few).orderBy("round_no").collect()
+    scored = modelling.train_projector(spark, small, few).where(F.col("split") == "validation")
+    final = metrics.regression_metrics(scored, []).first()
+    assert [row.round_no for row in curve] == [1, 2, 3, 4]
+    assert (curve[-1].validation_rows, curve[-1].validation_rmse) == pytest.approx((final.row_count, final.rmse))
+    assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.validation_rmse)]
+
+
 def test_importances_are_ranked_shares(spark, small):
     ranked = values(modelling.feature_importance(spark, small, FEW_TREES), "importance_rank", "importance", "feature")
     assert sorted(feature for *_, feature in ranked) == sorted(FEATURES)

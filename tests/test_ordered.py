@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, final_plan, frame, settings, values
 ORDER = Ordering(group=("owner",), by=("day", "id"))
 MEASURES, FRAMES = ("points", "amount"), (3, 20)
 ALWAYS_CUT = {UNCUT_ROWS_SETTING: "1"}
+CUT_FINELY = ALWAYS_CUT | {"spark.sql.shuffle.partitions": "100"}
 
 
 def made_up_rows(count: int = 3000) -> list[dict]:
@@ -62,7 +63,7 @@ def expected():
     return expected_totals(made_up_rows())
 
 
-@pytest.mark.parametrize("changes", [{}, ALWAYS_CUT], ids=["whole", "cut"])
+@pytest.mark.parametrize("changes", [{}, ALWAYS_CUT, CUT_FINELY], ids=["whole", "cut", "cut finely"])
 def test_running_totals_equal_a_plain_loop(spark, rows, expected, changes):
     with settings(spark, changes):
         totals = running_totals(rows, ORDER, MEASURES, FRAMES)
@@ -91,6 +92,17 @@ def test_cut_numbering_follows_descending_keys_with_nulls_last(spark, rows):
     assert values(numbered, "id", "place") == values(plain, "id", "place")
 
 
+def test_thousands_of_cuts_take_three_joins_and_put_no_array_on_a_row(spark):
+    shuffled = spark.range(60_000).select(F.lit(0).alias("owner"), (F.col("id") * 7919 % 60_000).alias("id"))
+    with settings(spark, ALWAYS_CUT | {"spark.sql.shuffle.partitions": "2000"}):
+        numbered = number_rows(shuffled.checkpoint(), Ordering(("owner",), ("id",)), "place")
+    misplaced = numbered.where(F.col("place") != F.col("id") + 1)
+    plan = final_plan(misplaced)
+    assert misplaced.collect() == []
+    assert plan.count("BroadcastHashJoin") == 2 * 3
+    assert "NestedLoop" not in plan and "array" not in plan
+
+
 def test_opening_totals_are_the_first_rows_and_limit_before_the_shuffle(rows, expected):
     opening = opening_totals(rows, ORDER, MEASURES, FRAMES, count=25)
     assert_same_rows(opening.select(*expected[0]), [row for row in expected if row["rows"] <= 25])

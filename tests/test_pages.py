@@ -4,9 +4,11 @@ from datetime import datetime
 
 import pytest
 
+from capcurve.functions import html
 from capcurve.operators import pages as extract
-from capcurve.plans import scraped
+from capcurve.plans import salaries, scraped
 from capcurve.queries import extraction
+from capcurve.sources.csv import read_csv
 from tests import brute_force
 from tests.support import assert_same_rows, frame, raw_rows, values
 
@@ -150,6 +152,39 @@ def test_a_salary_list_ends_at_its_first_empty_page(spark):
     assert values(extract.unreadable_salary_lines(parsed), "row_no", "texts") == [(5, ["?"])]
 
 
+def test_pages_with_lines_beyond_the_end_of_their_list_are_reported(spark, warehouse):
+    long_list = pages(spark, "salaries", *(salary_page(f"Player {n}") for n in range(1, 23)))
+    broken_list = pages(spark, "salaries", salary_page("A"), None, salary_page("B", "C"), salary_page(), year=2019)
+    assert salaries.combine_salary_lists(warehouse, long_list.union(broken_list)).count() == 21
+    columns = "page_id long, url string, season_end_year int, page_no int, lines int, reason string"
+    ignored = values(read_csv(warehouse.reports, "salary_pages_ignored", columns), "page_no", "lines", "reason")
+    assert ignored == [(3, 2, "after_end"), (21, 1, "out_of_range"), (22, 1, "out_of_range")]
+
+
+@pytest.mark.parametrize("kind", ["advanced", "contracts", "payroll", "salaries"])
+def test_rows_after_broken_markup_and_text_in_nested_tables_are_kept(spark, kind):
+    # Made up for the test: declarations and character numbers on which the standard parser gives up.
+    breaks = ["<![foo[ x ]]>", "<![ x]>", "<![if x>", f"&#{'9' * 5000};", "<!-- <![ x]> -->"]
+    nested = "Ot<table><tr><td>te</td></tr></table>rs"
+    row = {
+        "payroll": f'<tr><th data-stat="ranker">1<td>{nested.replace("<tr>", "<tr class=thead>")}</tr>',
+        "salaries": f"<tr><td>1<td>Jay, C<td>{nested}<td>$1</tr>",
+    }.get(kind, player_row("a/one", f'<td data-stat="team_id">{nested}'))
+    head = "<tr><th>Banner<tr><th>Rk<th>Team</tr>" if kind == "payroll" else ""
+    parse = dict(zip(["advanced", "contracts", "payroll", "salaries"], extract.PARSERS))[kind]
+    parsed = parse(pages(spark, kind, *(f"<table id={kind}>{head}{row}{junk}{row}{row}</table>" for junk in breaks)))
+    found = [(page.error, [str(record).count("Otters") > 0 for record in page.records]) for page in parsed.collect()]
+    assert found == [(None, [True] * 3)] * len(breaks)
+
+
+def test_a_page_that_cannot_be_finished_is_reported_and_gives_no_rows(spark, monkeypatch):
+    # Without its guard against huge character numbers, the reader has a page that it cannot finish.
+    monkeypatch.setattr(html, "_LONG_NUMBER", re.compile("(never)"))
+    parsed = extract.parse_salary_pages(pages(spark, "salaries", f"{salary_page('Jay')}&#{'9' * 5000};"))
+    assert values(extract.failed_pages(parsed), "reason") == ["unreadable"]
+    assert extract.salary_lines(parsed).isEmpty()
+
+
 def test_landing_replaces_only_the_seasons_that_have_records(spark, warehouse):
     def land(year: int, markup: str | None):
         scraped.land_pages(warehouse, pages(spark, "contracts", markup, year=year), ["contracts"])
