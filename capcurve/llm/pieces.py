@@ -9,13 +9,12 @@ neighbouring bytes. The n best paths of a whole text differ from the best one on
 units whose second choice costs least, so the search runs over those and is still exact.
 """
 
-import heapq
 import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import count, islice
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from capcurve.llm.words import small_slices, utf8_bytes
+from capcurve.llm.words import as_lists, small_slices, utf8_bytes
+from capcurve.session import tune
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Scores are added up as whole multiples of this, so that ties are exact whatever the order of adding.
 SCORE_UNIT = 2.0**-20
+# Units up to this length are segmented side by side in arrays, and the rare longer ones one by one.
+SHORT_UNIT_BYTES = 64
 
 _IDS = pa.list_(pa.int32())
 _CHANGE = pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": _IDS})
@@ -39,11 +41,16 @@ _ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTE
 
 @dataclass(frozen=True)
 class Vocabulary:
-    pieces: dict[str, tuple[tuple[int], int] | None]  # id and score; None for a mere prefix of a piece
+    pieces: dict[str, tuple[tuple[int], int]]  # each piece's id and score
+    longest_piece: int
     surfaces: list[bytes]  # what each id decodes to
     byte_ids: list[int]
     byte_score: int
     spanned: np.ndarray  # whether some piece or character holds a given byte followed by another
+    # A trie of the pieces' bytes. Node n is reached by the n-th smallest step, 256 * parent + byte; the root is -1.
+    trie_steps: np.ndarray
+    trie_ids: np.ndarray  # -1 where no piece ends
+    trie_scores: np.ndarray
 
 
 def piece_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,8 +89,7 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         harmonic = sum(1 / rank for rank in range(1, len(texts) + 1))
         scores = [-math.log(rank * harmonic) for rank in range(1, len(texts) + 1)]
 
-    pieces = dict.fromkeys(text[:end] for text in texts.values() for end in range(1, len(text)))
-    pieces |= {text: ((i,), round(score / SCORE_UNIT)) for (i, text), score in zip(texts.items(), scores)}
+    pieces = {text: ((i,), round(score / SCORE_UNIT)) for (i, text), score in zip(texts.items(), scores)}
     surfaces = [texts.get(i, "\ufffd" if model.is_unknown(i) else "").encode() for i in every_id]
     for byte, i in enumerate(byte_ids):
         surfaces[i] = bytes([byte])
@@ -92,7 +98,14 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     spanned[:, 0x80:0xC0] = True
     for surface in surfaces:
         spanned[list(surface[:-1]), list(surface[1:])] = True
-    return Vocabulary(pieces, surfaces, byte_ids, round((min(scores) - 10) / SCORE_UNIT), spanned)
+
+    ends = {text.encode(): (ids[0], score) for text, (ids, score) in pieces.items()}
+    prefixes = sorted({piece[: end + 1] for piece in ends for end in range(len(piece))}, key=lambda p: (len(p), p))
+    nodes = {prefix: node for node, prefix in enumerate([b"", *prefixes], start=-1)}
+    steps = np.array([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes])
+    trie_ids, trie_scores = np.array([ends.get(prefix, (-1, 0)) for prefix in prefixes]).T
+    byte_score = round((min(scores) - 10) / SCORE_UNIT)
+    return Vocabulary(pieces, max(map(len, pieces)), surfaces, byte_ids, byte_score, spanned, steps, trie_ids, trie_scores)
 
 
 def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
@@ -109,16 +122,11 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1)
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
+    tune(documents.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_ENCODING))
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        viterbi = lru_cache(1 << 18)(partial(_viterbi, vocabulary))
-
-        @lru_cache(1 << 12)
-        def runners_up(units: tuple[str, ...]) -> list:
-            best = [viterbi(unit)[0] for unit in units]
-            others = (found for found in best_paths(vocabulary, units) if found[1] != best)
-            return list(islice(others, n_best - 1))
+        search = lru_cache(1 << 12)(lambda units: best_paths(vocabulary, units, n_best))
 
         def encode_slice(texts: pa.Array) -> pa.StructArray:
             data, offsets = utf8_bytes(texts)
@@ -131,24 +139,23 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1)
 
             # Each distinct unit is segmented once, and its result is copied to where it occurs.
             encoded = units.dictionary_encode()
-            distinct, which = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-            results = [viterbi(unit) for unit in distinct]
-            ids = pa.array([result[0] for result in results], _IDS).take(which)
-            totals = np.concatenate([[0], np.cumsum(np.array([result[1] for result in results], np.int64)[which])])
-            gaps = np.array([result[2] for result in results], float)[which]
-            scores, first_ids = np.diff(totals[first_units]), ids.offsets.to_numpy()
+            distinct, which = encoded.dictionary, encoded.indices.to_numpy()
+            unit_ids, unit_scores, leads = _viterbi(vocabulary, distinct)
+            ids = unit_ids.take(which)
+            scores = np.diff(np.concatenate([[0], np.cumsum(unit_scores[which])])[first_units])
+            first_ids, all_ids = ids.offsets.to_numpy(), ids.values.to_numpy()
 
             alternatives = []
             for score, first, stop in zip(scores, first_units, first_units[1:]):
-                closest = sorted(first + np.argsort(gaps[first:stop], kind="stable")[: n_best - 1])
+                closest = np.sort(first + np.argsort(leads[which[first:stop]], kind="stable")[: n_best - 1])
+                chosen = [tuple(all_ids[first_ids[unit] : first_ids[unit + 1]].tolist()) for unit in closest]
+                starts = (first_ids[closest] - first_ids[first]).tolist()
+                elsewhere = score - unit_scores[which[closest]].sum()
                 alternatives.append([])
-                for loss, path in runners_up(tuple(distinct[which[unit]] for unit in closest)):
-                    changes = [
-                        (first_ids[unit] - first_ids[first], first_ids[unit + 1] - first_ids[unit], unit_ids)
-                        for unit, unit_ids in zip(closest, path)
-                        if unit_ids != results[which[unit]][0]
-                    ]
-                    alternatives[-1].append(((score - loss) * SCORE_UNIT, changes))
+                for path_score, path in search(tuple(distinct[number].as_py() for number in which[closest])):
+                    changes = [(start, len(old), new) for start, old, new in zip(starts, chosen, path) if new != old]
+                    if changes and len(alternatives[-1]) < n_best - 1:
+                        alternatives[-1].append(((elsewhere + path_score) * SCORE_UNIT, changes))
             best = pa.ListArray.from_arrays(first_ids[first_units], ids.values)
             columns = [best, scores * SCORE_UNIT, pa.array(alternatives, _ALTERNATIVES)]
             return pa.StructArray.from_arrays(columns, fields=list(_ENCODING))
@@ -173,74 +180,114 @@ def apply_changes(ids: Column, changes: Column) -> Column:
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that the ids spell. Null gives the empty text, and an unknown id or a broken character U+FFFD."""
-    surfaces = [*vocabulary.surfaces, "\ufffd".encode()]
+    surfaces = pa.array([*vocabulary.surfaces, "\ufffd".encode()])
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
         numbers = lists.flatten().fill_null(-1).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, len(surfaces) - 1)
         offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(surfaces).take(numbers)), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(numbers)), b"")
 
     return F.regexp_replace(F.make_valid_utf8(spell(ids).cast("string")), r"\A ", "")
 
 
-def _edges(vocabulary: Vocabulary, unit: str) -> Iterator[tuple[int, int, tuple[int, ...], int]]:
-    """The start, end, ids and score of every edge of a unit's lattice, by start."""
-    pieces = vocabulary.pieces
-    for start, character in enumerate(unit):
-        if not pieces.get(character):
-            ids = tuple(vocabulary.byte_ids[byte] for byte in character.encode())
-            yield start, start + 1, ids, vocabulary.byte_score
-        for end in range(start + 1, len(unit) + 1):
-            piece = pieces.get(unit[start:end], False)
-            if piece:
-                yield start, end, piece[0], piece[1]
-            elif piece is False:
-                break
-
+def _viterbi(vocabulary: Vocabulary, units: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Each unit's best ids, their score, and their lead over the second best path (infinite if there is none).
 
-def _viterbi(vocabulary: Vocabulary, unit: str) -> tuple[tuple[int, ...], int, float]:
-    """A unit's best ids, their score, and their lead over the second best path (infinite if there is none)."""
-    best, second = [0] + [-math.inf] * len(unit), [-math.inf] * (len(unit) + 1)
-    arrival = [None] * (len(unit) + 1)
-    for start, end, ids, score in _edges(vocabulary, unit):
-        total = best[start] + score
-        if total > best[end]:
-            second[end] = max(best[end], second[start] + score)
-            best[end], arrival[end] = total, (start, ids)
-        elif total > second[end]:
-            second[end] = total
-    backwards, position = [], len(unit)
-    while position:
-        position, ids = arrival[position]
-        backwards += reversed(ids)
-    return tuple(reversed(backwards)), best[-1], best[-1] - second[-1]
-
-
-def best_paths(vocabulary: Vocabulary, units: tuple[str, ...]) -> Iterator[tuple[int, list[tuple[int, ...]]]]:
-    """Every path through the units' joined lattice, best first: its loss against the best, and its ids by unit."""
-    arriving, forward = [[]], [0]
-    for number, unit in enumerate(units):
-        base = len(forward) - 1
-        arriving += [[] for _ in unit]
-        forward += [-math.inf] * len(unit)
-        for start, end, ids, score in _edges(vocabulary, unit):
-            arriving[base + end].append((base + start, number, ids, score))
-            forward[base + end] = max(forward[base + end], forward[base + start] + score)
-
-    # A partial path runs from a position to the end. Its loss is final, because the forward score
-    # tells exactly how well it can be completed. Ties go to the path that is nearest to done.
-    order = count()
+    All units advance one byte at a time. Entry i of an array describes the paths that end with byte i.
+    """
+    data, offsets = utf8_bytes(units)
+    firsts, stops = offsets[:-1], offsets[1:]
+    best, second = np.full(len(data), -np.inf), np.full(len(data), -np.inf)
+    last_id, last_start = np.zeros(len(data), np.int32), np.zeros(len(data), np.int64)
+    starts_character = np.append(data & 0xC0 != 0x80, True)
+    byte_ids = np.array(vocabulary.byte_ids)
+
+    def relax(starts: np.ndarray, length: int, ids: np.ndarray, scores: np.ndarray, opens_unit: bool) -> None:
+        ends = starts + length - 1
+        total = scores if opens_unit else scores + best[starts - 1]
+        runner_up = -np.inf if opens_unit else scores + second[starts - 1]
+        wins = total > best[ends]
+        second[ends] = np.maximum(np.maximum(second[ends], runner_up), np.minimum(best[ends], total))
+        best[ends[wins]], last_id[ends[wins]], last_start[ends[wins]] = total[wins], ids[wins], starts[wins]
+
+    is_short = stops - firsts <= SHORT_UNIT_BYTES
+    places, limits = firsts[is_short], stops[is_short]
+    for offset in range((limits - places).max(initial=0)):
+        lacks_piece = np.ones(len(places), bool)
+        walkers, nodes, in_first_character = np.arange(len(places)), np.full(len(places), -1), lacks_piece.copy()
+        for length in count(1):
+            steps = 256 * nodes + data[places[walkers] + length - 1]
+            nodes = np.searchsorted(vocabulary.trie_steps, steps).clip(max=len(vocabulary.trie_steps) - 1)
+            matches = vocabulary.trie_steps[nodes] == steps
+            is_piece = matches & (vocabulary.trie_ids[nodes] >= 0)
+            found = nodes[is_piece]
+            relax(places[walkers[is_piece]], length, vocabulary.trie_ids[found], vocabulary.trie_scores[found], not offset)
+            lacks_piece[walkers[is_piece & in_first_character]] = False
+
+            in_first_character &= ~starts_character[places[walkers] + length]
+            goes_on = matches & (places[walkers] + length < limits[walkers])
+            walkers, nodes, in_first_character = walkers[goes_on], nodes[goes_on], in_first_character[goes_on]
+            if not len(walkers):
+                break
+        # A character without a piece is spelled in bytes, and its first byte bears the whole score.
+        unknown = places[lacks_piece]
+        relax(unknown, 1, byte_ids[data[unknown]], vocabulary.byte_score * starts_character[unknown], not offset)
+        places, limits = (places + 1)[places + 1 < limits], limits[places + 1 < limits]
+
+    on_path = np.zeros(len(data), bool)
+    places, limits = stops[is_short] - 1, firsts[is_short]
+    while len(places):
+        on_path[places] = True
+        places = last_start[places] - 1
+        places, limits = places[places >= limits], limits[places >= limits]
+
+    for unit in np.flatnonzero(~is_short):
+        (score, [ids]), *others = best_paths(vocabulary, (units[unit].as_py(),), 2)
+        best[stops[unit] - 1], second[stops[unit] - 1] = score, others[0][0] if others else -np.inf
+        filled = slice(firsts[unit], firsts[unit] + len(ids))
+        on_path[filled], last_id[filled] = True, ids
+    n_ids = np.diff(np.concatenate([[0], np.cumsum(on_path)])[offsets])
+    return as_lists(last_id[on_path], n_ids), best[stops - 1], best[stops - 1] - second[stops - 1]
+
+
+def best_paths(vocabulary: Vocabulary, units: tuple[str, ...], n_best: int) -> list[tuple[int, list[tuple[int, ...]]]]:
+    """The ``n_best`` paths through the units' joined lattice, best first: each one's score and its ids by unit."""
+    # Position p is the place after the p-th character: the number of its unit, and how far into that it is.
+    places = [None, *((number, end) for number, unit in enumerate(units) for end in range(1, len(unit) + 1))]
+
+    def arriving(position: int) -> list[tuple[int, tuple[int, ...], int]]:
+        number, end = places[position]
+        unit, edges = units[number], []
+        for length in range(min(end, vocabulary.longest_piece), 0, -1):
+            if piece := vocabulary.pieces.get(unit[end - length : end]):
+                edges.append((position - length, *piece))
+        if not piece:
+            spelled = tuple(vocabulary.byte_ids[byte] for byte in unit[end - 1].encode())
+            edges.append((position - 1, spelled, vocabulary.byte_score))
+        return edges
+
+    forward = [0]
+    for position in range(1, len(places)):
+        forward.append(max([forward[start] + score for start, _, score in arriving(position)]))
+
+    # A partial path runs from a position to the end. Its loss against the best path is final, because
+    # the forward score tells exactly how well it can be completed, so only the n most promising ones
+    # need to be kept. Ties go to the path that is nearest to done.
+    paths, order = [], count()
     agenda = [(0, len(forward) - 1, next(order), None)]
-    while agenda:
-        loss, position, _, tail = heapq.heappop(agenda)
-        for start, number, ids, score in arriving[position]:
-            detour = forward[position] - forward[start] - score
-            heapq.heappush(agenda, (loss + detour, start, next(order), (number, ids, tail)))
-        if position == 0:
-            path = [[] for _ in units]
+    while agenda and len(paths) < n_best:
+        loss, position, _, tail = agenda.pop(0)
+        if position:
+            for start, ids, score in arriving(position):
+                detour = forward[position] - forward[start] - score
+                agenda.append((loss + detour, start, next(order), (places[position][0], ids, tail)))
+            agenda = sorted(agenda)[: n_best - len(paths)]
+        else:
+            by_unit = [[] for _ in units]
             while tail:
                 number, ids, tail = tail
-                path[number] += ids
-            yield loss, [tuple(ids) for ids in path]
+                by_unit[number] += ids
+            paths.append((forward[-1] - loss, [tuple(ids) for ids in by_unit]))
+    return paths
