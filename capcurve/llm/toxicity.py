@@ -5,8 +5,8 @@
 ``x_i`` says whether hashed term ``i`` occurs in the text. The factors ``v`` let two terms, such as
 an insult and the name of a group, mean more together than their weights add up to.
 
-Executors hash the terms of a bounded sample, the driver fits the small model to it, and scoring is
-one pass over the corpus without a shuffle.
+Spark hashes and selects the terms of a bounded sample, the driver fits the small model to it, and
+scoring is one pass over the corpus without a shuffle.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.llm.words import NOT_ALPHANUMERIC, as_lists, small_slices, split_words
+from capcurve.sources.scratch import checkpoint_folder
 
 HASH_BITS = 28
 # The beginnings of words are terms too, so that what is learnt of one form carries over to the others.
@@ -67,9 +68,13 @@ def fit_toxicity(
     text, and toxic if any of its labels says so. Without examples of both classes the model gives
     every text the same score: the smoothed share of toxic examples, or 0.1 if there is no example.
     """
+    checkpoint_folder(documents.sparkSession)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).join(documents.select("doc_id"), "doc_id", "left_semi")
     verdicts = verdicts.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     class_sizes = dict(verdicts.groupBy("toxic").count().collect())
+    # Thinning first keeps every task from sending its own full sample to the one that takes the limit.
+    class_size = F.when(F.col("toxic"), class_sizes.get(True, 1)).otherwise(class_sizes.get(False, 1))
+    verdicts = verdicts.where(F.pmod(F.xxhash64("doc_id"), class_size) < examples_per_class)
     toxic_ids = verdicts.where(F.col("toxic")).orderBy(F.xxhash64("doc_id")).limit(examples_per_class)
     clean_ids = verdicts.where(~F.col("toxic")).orderBy(F.xxhash64("doc_id")).limit(examples_per_class)
 
@@ -87,19 +92,22 @@ def fit_toxicity(
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
         .select("doc_id", "toxic", hashed_terms("text").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
+        .checkpoint()
     )
-    toxic = examples["toxic"].to_numpy().astype(bool)
-    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
+    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         bias = math.log((n_toxic + 0.1) / (n_clean + 0.9))
         return FactorizationMachine(np.empty(0, np.int32), bias, np.empty(0), np.empty((0, rank)))
+    buckets, scales = _choose_terms(examples, n_toxic, n_clean, max_terms)
 
-    terms = [row.values.to_numpy() for row in examples["terms"]]
-    buckets, scales = _choose_terms(terms, toxic, max_terms)
-    columns = [np.searchsorted(buckets, row[_is_among(row, buckets)]) for row in terms]
-    bias, weights, factors = _descend(columns, toxic, scales, rank, steps)
+    # The driver gets one bit per example and chosen term, however long the texts are.
+    @F.arrow_udf("binary")
+    def presence_bits(lists: pa.Array) -> pa.Array:
+        return pa.array([np.packbits(_is_among(buckets, terms.values.to_numpy())).tobytes() for terms in lists])
+
+    rows = sorted(examples.select("doc_id", "toxic", presence_bits("terms").alias("bits")).collect())
+    presence = np.stack([np.frombuffer(row.bits, np.uint8) for row in rows])
+    bias, weights, factors = _descend(presence, np.array([row.toxic for row in rows]), scales, rank, steps)
 
     # The two classes were sampled at different rates; shift the odds back to those of all labels.
     bias += math.log(class_sizes[True] / n_toxic) - math.log(class_sizes[False] / n_clean)
@@ -147,32 +155,36 @@ def _is_among(buckets: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return np.append(ascending, -1)[np.searchsorted(ascending, buckets)] == buckets
 
 
-def _choose_terms(terms: list[np.ndarray], toxic: np.ndarray, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _choose_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that get parameters, and the value that each takes in training.
 
     Half are the most frequent ones, which may matter only in pairs. The others are those most
     associated with a class by the G-test. A term's value grows with that association, which spares
     telling terms most of the penalty that removes the rest.
     """
-    buckets, inverse, seen = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(inverse, np.repeat(toxic, [len(row) for row in terms]), len(buckets))
-    association = np.zeros(len(buckets))
-    for observed, share in ((in_toxic, toxic.mean()), (seen - in_toxic, 1 - toxic.mean())):
-        association += observed * np.log(np.maximum(observed, 1) / (seen * share))
-
-    frequent = np.argsort(-seen, kind="stable")[: max_terms // 2]
-    telling = np.argsort(-association, kind="stable")[: max_terms // 2]
-    chosen = np.union1d(frequent, telling)
-    chosen = chosen[seen[chosen] >= 2]
+    share = n_toxic / (n_toxic + n_clean)
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    seen = in_toxic + in_clean
+    counts = (
+        examples.select("toxic", F.explode("terms").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+        .where(seen >= 2)
+    )
+    association = sum(
+        observed * F.log(F.greatest(observed, F.lit(1)) / (seen * expected_share))
+        for observed, expected_share in ((in_toxic, share), (in_clean, 1 - share))
+    )
+    frequent = counts.orderBy(seen.desc(), "bucket").limit(max_terms // 2)
+    telling = counts.orderBy(association.desc(), "bucket").limit(max_terms // 2)
 
-    toxic_rate = (in_toxic + 2 * toxic.mean()) / toxic.sum()
-    clean_rate = (seen - in_toxic + 2 * (1 - toxic.mean())) / (~toxic).sum()
-    scales = np.clip(np.abs(np.log(toxic_rate / clean_rate)), 0.25, 4)
-    return buckets[chosen], scales[chosen].astype(np.float32)
+    log_ratio = F.log((in_toxic + 2 * share) / n_toxic) - F.log((in_clean + 2 * (1 - share)) / n_clean)
+    chosen = dict(sorted(frequent.union(telling).select("bucket", F.abs(log_ratio)).collect()))
+    return np.array(list(chosen), np.int32), np.array(list(chosen.values()), np.float32).clip(0.25, 4)
 
 
 def _descend(
-    columns: list[np.ndarray],
+    presence: np.ndarray,
     toxic: np.ndarray,
     scales: np.ndarray,
     rank: int,
@@ -188,18 +200,17 @@ def _descend(
     examples have several.
     """
     random = np.random.default_rng(0)
-    penalty = 0.03 / math.sqrt(len(columns))
+    penalty = 0.03 / math.sqrt(len(toxic))
     bias = math.log(toxic.mean() / (1 - toxic.mean()))
     weights = np.zeros(len(scales), np.float32)
     factors = random.normal(0, 0.05, (len(scales), rank)).astype(np.float32)
     bias_energy, weight_energy, factor_energy = 0.01, np.full_like(weights, 0.01), np.full_like(weights, 0.01)
 
     for step in range(steps):
-        batch = random.integers(len(columns), size=batch_size)
-        x = np.zeros((batch_size, len(scales)), np.float32)
-        for row, example in enumerate(batch):
-            shown = columns[example][random.random(len(columns[example])) >= dropout]
-            x[row, shown] = scales[shown]
+        batch = random.integers(len(toxic), size=batch_size)
+        shown = np.unpackbits(presence[batch], axis=1, count=len(scales)).view(bool)
+        shown[shown.copy()] = random.random(np.count_nonzero(shown)) >= dropout
+        x = shown * scales
         sums = x @ factors
         logits = bias + x @ (weights - 0.5 * scales * (factors**2).sum(axis=1)) + 0.5 * (sums**2).sum(axis=1)
         errors = (0.5 + 0.5 * np.tanh(logits / 2) - toxic[batch]) / batch_size
