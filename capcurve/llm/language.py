@@ -49,18 +49,24 @@ def fit_dictionaries(
     counts once. An empty table gives no dictionaries.
     """
     labelled = examples.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
-    draws = labelled.select("lang", "draw").distinct()
-    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.count_distinct("draw").alias("n_texts"))
+    languages = sizes.orderBy(F.desc("n_texts"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, and every text is compressed once for each")
+    if not languages:
+        return {}
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = draws.withColumn("place", place).where(F.col("place") <= texts_per_language)
+    # Each language is thinned to about the sample's size where it is read, before anything is ranked.
+    n_texts = F.create_map(*(F.lit(value) for language in languages for value in language))[F.col("lang")]
+    sample = (
+        labelled.where(F.pmod("draw", n_texts) < texts_per_language)
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= texts_per_language)
+    )
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     vocabulary = (
-        labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
-        .distinct()
-        .select("lang", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))))
+        sample.select("lang", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))))
         .groupBy("lang", F.col("col").alias("word"))
         .count()
         .where(F.octet_length("word") < PIECE_BYTES)
