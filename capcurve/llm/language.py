@@ -18,6 +18,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 # A long text soon predicts itself better than any dictionary does, so it is compressed in pieces.
 PIECE_BYTES = 2048
+# Zstandard stores a piece as it is unless it gains enough, and then every dictionary ties. This run
+# costs next to nothing, and makes compressing worthwhile for even a single word.
+_PADDING = bytes(64)
 
 _WORD = r"[^\x00-\x60\x7B-\x7F]+"
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
@@ -112,7 +115,7 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], min_
             if not languages or not any(map(str.isalpha, text or "")):
                 return None, 0.0
             words = b" ".join([b"", *text.lower().encode().translate(to_spaces).split(), b""])
-            pieces = [words[start : start + PIECE_BYTES] for start in range(0, len(words), PIECE_BYTES)]
+            pieces = [words[start : start + PIECE_BYTES] + _PADDING for start in range(0, len(words), PIECE_BYTES)]
             sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors]
             winner = sizes.index(min(sizes[:-1]))
             smallest = sizes.pop(winner)

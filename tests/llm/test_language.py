@@ -36,7 +36,7 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path):
 
 
 def test_mixed_and_unknown_texts_have_narrow_margins(spark, dictionaries):
-    mixed = " ".join(word for pair in zip(prose(900, 300, "br").split(), prose(900, 300, "eu").split()) for word in pair)
+    mixed = " ".join(map(" ".join, zip(prose(900, 300, "br").split(), prose(900, 300, "eu").split())))
     rows = [(1, prose(900, 300, "eu")), (2, mixed), (3, "Съешь же ещё этих мягких французских булок")]
     pure, mixed, unknown = identify_language(frame(spark, rows, TEXTS), dictionaries, min_margin=0.1).collect()
     assert (pure.lang_rejected, mixed.lang_rejected, unknown.lang_rejected) == (False, True, True)
