@@ -41,7 +41,8 @@ MERGE_FAN_IN = 128
 MAX_BROADCAST_BYTES = 32 << 20
 
 # HTML elements by their part in a page. All others are inline and do not break a block of text.
-PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | set("p pre blockquote".split())
 LIST_TAGS = set("ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption".split())
 SECTION_TAGS = set("div section article main center address details summary hgroup fieldset".split())
 FURNITURE_TAGS = set("nav header footer aside form menu dialog button select template svg object video audio".split())
@@ -55,6 +56,11 @@ FURNITURE_WORDS = set(
     subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = set("article content entry main post story".split())
+# Headings under which a site lists what readers wrote, or its other pages.
+FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 TEXT, LINK, GROUP = "#text", "#link", "#group"
 FURNITURE, ARTICLE = "furniture", "article"
@@ -75,6 +81,8 @@ _BLOCK_TAGS = PROSE_TAGS | LIST_TAGS | SECTION_TAGS | FURNITURE_TAGS
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
 
+Block = tuple[int, str]  # where a block of text is in its page, and the text
+
 
 @dataclass(eq=False)
 class Node:
@@ -90,7 +98,7 @@ class Node:
     chars: int = 0  # of a block of text, over all its occurrences
     constant: str | None = None  # a text that never varied; None for a slot
     children: list["Node"] = field(default_factory=list)
-    blocks: list[tuple[int, str]] = field(default_factory=list)  # in a page: the offset and text of each occurrence
+    blocks: list[Block] = field(default_factory=list)  # in a page: each occurrence of a text
     known: "Node | None" = None  # in a page: the wrapper's node that it aligns with
 
 
@@ -417,37 +425,68 @@ def _descendants(node: Node) -> list[Node]:
     return nodes
 
 
-def _fresh_chars(node: Node, tag: str = TEXT) -> float:
-    """The characters below a node, of which a text that never varies counts only once."""
-    texts = (other for other in _descendants(node) if other.tag == tag)
+def _fresh_chars(node: Node) -> float:
+    """The characters below a node outside links, of which a text that never varies counts only once."""
+    texts = (other for other in _descendants(node) if other.tag == TEXT)
     return sum(text.chars / (1 if text.constant is None else text.seen) for text in texts)
 
 
-def _prose_per_occurrence(node: Node) -> float:
-    """The fresh text in an element's own paragraphs. A list of comments thus weighs as much as one comment."""
+def _paragraphs(node: Node) -> list[Node]:
+    """An element's own paragraphs. A ``div`` of one paragraph is one too, if it repeats or is under a heading."""
+    members = [child for child in _members(node) if child.role != FURNITURE]
+    is_headed = bool(members) and members[0].tag in ("h1", "h2")
 
     def is_paragraph(child: Node) -> bool:
-        is_wrapped = child.tag == "div" and child.repeated and len(child.children) == 1
+        is_wrapped = child.tag == "div" and (child.repeated or is_headed) and len(child.children) == 1
         child = child.children[0] if is_wrapped and not child.children[0].repeated else child
         return child.tag == TEXT or child.tag in PROSE_TAGS
 
-    paragraphs = (child for child in _members(node) if child.role != FURNITURE and is_paragraph(child))
-    return sum(map(_fresh_chars, paragraphs)) / node.seen
+    return list(filter(is_paragraph, members))
 
 
 def _is_furniture(node: Node, page: Node) -> bool:
     """Markup can mislead: a form or a "sidebar-layout" around the headline and most of the text is the page."""
     if node.role != FURNITURE:
-        return False
+        opening = next(_members(node), node)
+        is_titled = node.tag in ("div", "section") and opening.tag in HEADING_TAGS - {"h1"} and not opening.repeated
+        return is_titled and bool(FURNITURE_HEADING.fullmatch(opening.children[0].constant or ""))
     is_frame = any(other.tag in ("main", "h1") for other in _descendants(node)) and node.tag != "header"
     return not (is_frame and 2 * _fresh_chars(node) > _fresh_chars(page))
 
 
-def _article_blocks(page: Node) -> list[tuple[int, str]]:
-    """The offset and text of each block of a matched page's article."""
+def _is_foreign_box(node: Node, article_varies: bool) -> bool:
+    """Whether an element inside the article is a box of links, or one whose text the template fixes."""
+    if node.tag in (GROUP, "h1", "li", "tr", "td", "th") or (node.tag in PROSE_TAGS and not node.name):
+        return False
+    texts = [text for text in _descendants(node.known) if text.chars]
+    link_chars = sum(text.chars for text in texts if text.tag == LINK)
+    if node.tag not in PROSE_TAGS and 3 * link_chars > 2 * sum(text.chars for text in texts):
+        return True
+    is_fixed = article_varies and node.known.seen > 2 and all(text.constant is not None for text in texts)
+    return is_fixed and bool(texts) and bool(node.name or node.tag not in LIST_TAGS)
+
+
+def _trailing_comments(body: Node) -> Node | None:
+    """A box that closes the article on some of the host's pages and lists other boxes, with no heading in them."""
+    last = list(_members(body))[-1]
+    entries = [entry for entry in _members(last.known) if entry.tag in SECTION_TAGS and entry.repeated]
+    inner_tags = {node.tag for entry in entries for node in _descendants(entry)}
+    is_list = last.tag in ("div", "section") and last.known.optional and entries and not inner_tags & HEADING_TAGS
+    return last if is_list else None
+
+
+def _candidates(page: Node) -> tuple[list[tuple[float, list[Node]]], list[Block]]:
+    """Each container that could be the article, with its score and its path from the root, and the headlines.
+
+    The score is the fresh text in a container's own paragraphs per occurrence, mostly as the whole
+    host has it. A list of comments thus weighs only as much as one comment.
+    """
     candidates, headlines = [], []
 
-    def survey(node: Node, ancestors: list[Node], in_article: bool) -> None:
+    def prose(node: Node) -> float:
+        return sum(map(_fresh_chars, _paragraphs(node))) / node.seen
+
+    def visit(node: Node, ancestors: list[Node], in_article: bool) -> None:
         if node.tag in ("h1", "header") or _is_furniture(node, page):
             # A heading in furniture is the site's name, unless it is in the article or varies by page.
             for heading in (other for other in _descendants(node) if other.tag == "h1"):
@@ -457,52 +496,54 @@ def _article_blocks(page: Node) -> list[tuple[int, str]]:
                     headlines.extend(block for text in texts for block in text.blocks)
         elif node.children and node.tag not in PROSE_TAGS:
             in_article |= node.role == ARTICLE
-            score = 3 * _prose_per_occurrence(node.known) + _prose_per_occurrence(node)
-            score *= (3 if in_article else 1) * (2 if any(child.tag == "h1" for child in node.children) else 1)
-            candidates.append((score, [*ancestors, node]))
+            weight = (3 if in_article else 1) * (2 if any(child.tag == "h1" for child in node.children) else 1)
+            candidates.append((weight * (3 * prose(node.known) + prose(node)), [*ancestors, node]))
             for child in _members(node):
-                survey(child, [*ancestors, node], in_article)
-
-    def collect(node: Node, is_top: bool = False) -> list[tuple[int, str]]:
-        if not is_top and node.children:
-            if _is_furniture(node, page) or node.tag == "article":
-                return []
-            # Inside the article, only boxes of links and boxes that the template fixes are left out.
-            is_plain = not node.name and (node.tag in PROSE_TAGS or node.tag in LIST_TAGS)
-            texts = [text for text in _descendants(node.known) if text.chars]
-            if node.tag not in PROSE_TAGS and node.tag not in ("li", "td", "th", "tr", GROUP):
-                if 3 * sum(text.chars for text in texts if text.tag == LINK) > 2 * sum(text.chars for text in texts):
-                    return []
-            if not is_plain and node.tag not in (GROUP, "h1") and varies and node.known.seen > 2:
-                if texts and all(text.constant is not None for text in texts):
-                    return []
-        return node.blocks + [block for child in node.children for block in collect(child)]
+                visit(child, [*ancestors, node], in_article)
 
-    survey(page, [], False)
-    top_score = max(score for score, _ in candidates) if candidates else 0
+    visit(page, [], False)
+    return candidates, headlines
+
+
+def _article_blocks(page: Node) -> list[Block]:
+    """The blocks of a matched page's article."""
+    candidates, headlines = _candidates(page)
+    top_score = max((score for score, _ in candidates), default=0)
     if not top_score:
         return headlines
 
-    # Comments may outweigh the article, but they come after it: take the first serious candidate
-    # that does not end before the headline.
     def last_offset(node: Node) -> int:
         return max(offset for other in _descendants(node) for offset, _ in other.blocks)
 
+    # Comments may outweigh the article, but they come after it: take the first serious candidate
+    # that does not end before the headline.
     best = next(path for score, path in candidates if score == top_score)
-    headline = min((block for block in headlines if block[0] <= last_offset(best[-1])), default=None)
+    end_of_best = last_offset(best[-1])
+    headline = min((block for block in headlines if block[0] <= end_of_best), default=None)
     serious = (path for score, path in candidates if score >= 0.4 * top_score and path[-1] not in best[:-1])
     path = next(path for path in serious if last_offset(path[-1]) >= headline[0]) if headline else best
 
     # The article is the enclosing <article>, or else the element and the siblings that continue it.
-    body = path[-1]
-    varies = any(text.chars and text.constant is None for text in _descendants(body.known))
-    articles = [node for node in path if node.tag == "article"]
-    if articles:
+    body, siblings = path[-1], list(_members(path[-2])) if len(path) > 1 else []
+    if articles := [node for node in path if node.tag == "article"]:
         regions = articles[-1:]
-    elif len(path) > 1 and (body.name or body.tag in ("section", "li")):
-        regions = [node for node in _members(path[-2]) if _shape(node, 0) == _shape(body, 0)]
+    elif body.name or body.tag in ("section", "li"):
+        regions = [node for node in siblings if _shape(node, 0) == _shape(body, 0)]
+    elif any(node.tag == "h1" for node in siblings):
+        regions = [node for node in siblings if _shape(node, 1) == _shape(body, 1)]
     else:
         regions = [body]
-    blocks = [block for region in regions for block in collect(region, is_top=True)]
-    has_headline = any(block in blocks for block in headlines[:8])
-    return blocks if has_headline or not headline else [headline, *blocks]
+
+    varies = any(text.chars and text.constant is None for text in _descendants(body.known))
+    comments = _trailing_comments(body)
+
+    def collect(node: Node) -> list[Block]:
+        if node is comments or node.tag == "article" or _is_furniture(node, page):
+            return []
+        if node.children and _is_foreign_box(node, varies):
+            return []
+        return node.blocks + [block for child in node.children for block in collect(child)]
+
+    parts = (child for region in regions if not _is_furniture(region, page) for child in region.children)
+    blocks = [block for part in parts for block in collect(part)]
+    return [headline, *blocks] if headline and set(headlines).isdisjoint(blocks) else blocks

@@ -25,7 +25,12 @@ LAYOUTS = {
         <div class="q6"><p>{side}</p>{menu}</div><div class="q7"><p>{notice}</p></div>""",
     "bare": """<div>{menu}</div>{maybe_notice}<div><h1>{title}</h1>{first}{rest}</div><div>{comments}</div>
         <div><p>{notice}</p></div>""",
-    "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}<tr><td>{notice}</table></form>""",
+    "nested": """<div class="r1">{menu}</div><div class="r2"><h1>{title}</h1>{first}{rest}
+        <div class="r3">{comments}</div></div><div class="r4">{side}</div>""",
+    "split": """<div>{menu}</div><section><h1>{title}</h1><div>{first}</div><div><a href="/buy">{advert}</a></div>
+        <div>{rest}</div><div><h3>2 Comments</h3><p>{side}</p><p>{advert}</p></div></section>""",
+    "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}
+        <tr><td>{notice}</table></form>""",
 }
 
 
@@ -63,7 +68,8 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
         (
             "shop.example",
             2,
-            '<h1>"Shop"</h1>(<div.note>"Sale"</div>)?<ul>(<li>#text</li>)+</ul><dl>(<dt>#text</dt><dd>#text</dd>)+</dl>',
+            '<h1>"Shop"</h1>(<div.note>"Sale"</div>)?<ul>(<li>#text</li>)+</ul>'
+            '<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>',
         )
     ]
 
