@@ -154,4 +154,5 @@ class BoostedProjector:
 
 def _inputs(features: tuple[str, ...]) -> Column:
     values = F.array(*features).cast("array<double>")
-    return array_to_vector(F.transform(values, lambda value: F.coalesce(finite(value), F.lit(MISSING)))).alias("_inputs")
+    filled = F.transform(values, lambda value: F.coalesce(finite(value), F.lit(MISSING)))
+    return array_to_vector(filled).alias("_inputs")

@@ -61,7 +61,9 @@ def ignored_corrections(records: DataFrame, games: DataFrame) -> DataFrame:
     """One row for each field in which a valid record differs from the row that ``games`` stores for its game."""
     fields = [name for name in GAME_COLUMNS if name not in GAME_KEY]
     sent = normalize_records(records).select(*GAME_KEY, "record_id", F.struct(*fields).alias("sent"))
-    stored = games.select(*GAME_KEY, F.col("source_record").alias("stored_record_id"), F.struct(*fields).alias("stored"))
+    stored = games.select(
+        *GAME_KEY, F.col("source_record").alias("stored_record_id"), F.struct(*fields).alias("stored")
+    )
     # Whole rows are compared first, so that only the few corrected records are taken apart.
     corrected = sent.join(stored, GAME_KEY).where(F.col("sent") != F.col("stored")).distinct()
     comparisons = (

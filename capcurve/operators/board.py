@@ -55,7 +55,9 @@ def window_statistics() -> Column:
 
 def with_window_statistics(board: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``stats``: the ``window_statistics`` at the board's game."""
-    stats = features.select(*PLAYER_SEASON, F.col("game_number").alias("games_played"), window_statistics().alias("stats"))
+    stats = features.select(
+        *PLAYER_SEASON, F.col("game_number").alias("games_played"), window_statistics().alias("stats")
+    )
     return board.join(stats, [*PLAYER_SEASON, "games_played"]).select(*board.columns, "stats")
 
 

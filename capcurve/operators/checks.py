@@ -34,7 +34,8 @@ def check_training(snapshots: DataFrame, games: DataFrame) -> DataFrame:
     }
     # No game after the table's highest milestone can match, and Spark drops those before the shuffle.
     highest = snapshots.agg(F.max("milestone_n")).first()[0] or 0
-    numbered = games.select(*PLAYER_SEASON, F.row_number().over(PLAYING_ORDER.window()).alias("milestone_n"), "game_date")
+    game_number = F.row_number().over(PLAYING_ORDER.window())
+    numbered = games.select(*PLAYER_SEASON, game_number.alias("milestone_n"), "game_date")
     names = ["duplicate_keys", *rules]
     return (
         snapshots.select(*SNAPSHOT_KEY, *CHECKED_COLUMNS, "label_games_played", "label_bpm")

@@ -172,7 +172,8 @@ class Table:
         reader = spark.read.schema(self._schema).option("basePath", self._data.path)
         rows = reader.parquet(*((self._data / folder).path for folder in folders))
         file = F.substring_index("_metadata.file_path", "/data/", -1)
-        return rows.withColumn("_folder", F.substring_index(file, "/", 1 + len(self.layout.partitioning))).to(with_folder)
+        folder = F.substring_index(file, "/", 1 + len(self.layout.partitioning))
+        return rows.withColumn("_folder", folder).to(with_folder)
 
     def _search(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)

@@ -147,7 +147,8 @@ def test_importances_follow_the_variance_that_each_feature_explains(spark):
 
 def made_up_snapshots(spark, count: int, label, **inputs):
     columns = {name: inputs.get(name, F.lit(0)) for name in FEATURES}
-    return spark.range(count).withColumns({"nba_id": F.col("id"), "season": F.lit("2020-21"), "label_bpm": label} | columns)
+    columns |= {"nba_id": F.col("id"), "season": F.lit("2020-21"), "label_bpm": label}
+    return spark.range(count).withColumns(columns)
 
 
 def test_each_later_tree_moves_a_prediction_by_the_learning_rate_times_its_residual(spark):

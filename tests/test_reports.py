@@ -176,9 +176,11 @@ def test_the_matrix_profile_counts_missing_inputs_apart(spark, team):
 def test_event_means_restart_each_month_and_skip_unusable_values(spark, tmp_path):
     january, february = datetime(2024, 1, 31, 23), datetime(2024, 2, 1)
     events = [(n, january, 1, float(n)) for n in range(1, 17)]
-    events += [(20, february, 1, NAN), (21, february, 1, 4.0), (21, february, 1, None), (22, None, 1, 9.0), (23, january)]
+    events += [(20, february, 1, NAN), (21, february, 1, 4.0), (21, february, 1, None)]
+    events += [(22, None, 1, 9.0), (23, january, None, 9.0)]
     means = features.rolling_event_stats(spark, write_raw(spark, tmp_path, events=events).folder)
-    assert values(means, "event_id", "period", "event_number", "roll15_events", "value_mean", "roll15_value_mean")[14:] == [
+    columns = ("period", "event_number", "roll15_events", "value_mean", "roll15_value_mean")
+    assert values(means, "event_id", *columns)[14:] == [
         (15, "2024-01", 15, 15, 8, 8),
         (16, "2024-01", 16, 15, 8.5, 9),
         (20, "2024-02", 1, 1, None, None),
