@@ -74,7 +74,10 @@ def labelled_samples(documents: DataFrame, max_documents: int = 1000, samples_pe
     own long words do not pass for random. Random strings are digests in the usual encodings.
     """
     draws = documents.sparkSession.range(samples_per_source, numPartitions=1).withColumnRenamed("id", "draw")
-    corpus = documents.select(F.xxhash64("text").alias("seed"), "text").orderBy("seed").limit(max_documents)
+    # Thinning first keeps every task from sending its own full sample to the one that takes the limit.
+    is_drawn = F.pmod("seed", F.lit(documents.count() or 1)) < max_documents
+    corpus = documents.select(F.xxhash64("text").alias("seed"), "text").where(is_drawn).distinct()
+    corpus = corpus.orderBy("seed").limit(max_documents)
     corpus = corpus.select("seed", F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{1,29}\b"), 0).alias("words"))
     corpus = corpus.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(samples_per_source // max_documents))))
     code = draws.withColumns({"seed": F.lit(0), "words": F.split(F.lit(" ".join(CODE_WORDS)), " ")})
@@ -236,7 +239,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column], block_
         return F.concat(totals, F.array(combine(F.element_at(totals, -1), value)))
 
     def add_block(totals: Column, block: Column) -> Column:
-        return F.concat(totals, F.slice(F.aggregate(block, F.array(F.element_at(totals, -1)), add_value), 2, block_size))
+        continued = F.aggregate(block, F.array(F.element_at(totals, -1)), add_value)
+        return F.concat(totals, F.slice(continued, 2, block_size))
 
     def in_blocks(array: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(array), F.lit(block_size))
