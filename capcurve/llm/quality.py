@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcurve.llm.words import GOLDEN_RATIO, WHITE_SPACE, Words, as_lists, small_slices, split_words, utf8_bytes
@@ -31,7 +31,8 @@ MAX_NOTICE_WORDS = 30
 # A line's features, each from 0 to 1, with the weight towards content that each has before training.
 PRIOR_WEIGHTS = {
     "any_line": 2.0,
-    "length": 1.0,
+    "length": 0.0,
+    "plain_length": 4.0,
     "few_words": -0.5,
     "ends_sentence": 1.0,
     "symbols": -6.0,
@@ -61,18 +62,22 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def spliced_examples(
-    documents: DataFrame, labels: DataFrame, documents_per_class: int = 1000, passage_lines: int = 4
+    documents: DataFrame, labels: DataFrame, documents_per_class: int = 1000, passage_lines: int = 2
 ) -> DataFrame:
     """Texts with a label for every line (text, is_content), made from labels of whole documents.
 
-    A line is content if ``labels`` (doc_id, quality) calls its document good and it is no notice.
-    Whole documents would teach that labels never change, so short passages of different documents
-    are spliced into new texts. At most ``documents_per_class`` good and as many bad documents are
-    used, chosen by a hash of the id. Rows with a null teach nothing, and of an id's labels the
-    lowest counts.
+    A line is content if ``labels`` (doc_id, quality) calls its document good, and it is neither a
+    notice nor a repeat. Whole documents would teach that labels never change, so short passages of
+    different documents are spliced into new texts. At most ``documents_per_class`` good and as many
+    bad documents are used, chosen by a hash of the id. Rows with a null teach nothing, and of an
+    id's labels the lowest counts.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"])
     verdicts = verdicts.groupBy("doc_id").agg(F.min(F.col("quality").cast("boolean")).alias("good"))
+    # Thinning first keeps every task from sending its own full sample to the one that takes the limit.
+    class_sizes = dict(verdicts.groupBy("good").count().collect())
+    class_size = F.when(F.col("good"), class_sizes.get(True, 1)).otherwise(class_sizes.get(False, 1))
+    verdicts = verdicts.where(F.pmod(F.xxhash64("doc_id"), class_size) < documents_per_class)
     good = verdicts.where(F.col("good")).orderBy(F.xxhash64("doc_id")).limit(documents_per_class)
     bad = verdicts.where(~F.col("good")).orderBy(F.xxhash64("doc_id")).limit(documents_per_class)
 
@@ -81,13 +86,14 @@ def spliced_examples(
         .join(F.broadcast(good.unionByName(bad)), "doc_id")
         .distinct()
         .select("doc_id", "good", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .withColumn("is_repeat", F.col("number") > F.min("number").over(Window.partitionBy("doc_id", "line")))
     )
     is_notice = F.col("line").rlike(NOTICE) & (F.regexp_count("line", F.lit(r"\S+")) <= MAX_NOTICE_WORDS)
     passages = lines.select(
         F.xxhash64("doc_id", F.floor(F.col("number") / passage_lines)).alias("passage"),
         "number",
         "line",
-        (F.col("good") & ~is_notice).alias("is_content"),
+        (F.col("good") & ~is_notice & ~F.col("is_repeat")).alias("is_content"),
     )
     return (
         passages.groupBy(F.pmod("passage", F.lit(2 * documents_per_class)))
@@ -268,6 +274,10 @@ def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
         "repeated_line": is_repeated_line,
         "notice": pc.match_substring_regex(lines, NOTICE).to_numpy(zero_copy_only=False) & is_short,
     }
+    # A long line without any blemish is strong evidence, and should outweigh short neighbours.
+    blemishes = sum(features[name] for name in ("symbols", "other_marks", "capitals", "digits", "repeated_words"))
+    features["plain_length"] = np.minimum(line_words.counts / MIN_WORDS, 1) * np.maximum(1 - blemishes, 0)
+
     per_line = (line_words.counts, line_chars, histogram[:, 3], is_repeated_line.astype(np.int64), repeated_words)
     counts = {name: np.add.reduceat(values, first_lines) for name, values in zip(COUNTS, per_line)}
     return counts, n_lines, line_chars, np.column_stack([features[name] for name in PRIOR_WEIGHTS]).astype(np.float32)

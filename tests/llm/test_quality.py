@@ -66,7 +66,10 @@ def test_held_out_documents_and_the_lines_of_a_mixed_page(spark, medium):
 
     mostly_prose = "\n".join([menu(1), menu(2), prose(3, 150), menu(4), "© 2026 All rights reserved"])
     mostly_menus = "\n".join([*map(menu, range(5, 12)), prose(3, 75)])
-    first, second = assess_quality(frame(spark, [(1, mostly_prose), (2, mostly_menus)], TEXTS), model).collect()
+    framed = "\n".join([prose(13, 12), prose(14, 60, line_words=60), prose(13, 12)])
+    mixed = frame(spark, list(enumerate([mostly_prose, mostly_menus, framed])), TEXTS)
+    first, second, third = assess_quality(mixed, model).collect()
+    assert third.is_content[1] and third.kept
     assert (first.is_content, first.kept) == ([False] * 2 + [True] * 6 + [False] * 2, True)
     assert (second.is_content, second.base_failed, second.kept) == ([False] * 7 + [True] * 3, False, False)
 
