@@ -7,11 +7,13 @@
    crowded neighbourhood is salted into several blocks, and its centre visits each of them. A block
    verifies its candidates on their full sets and returns a spanning forest, never a list of pairs.
 4. Where a bucket still holds different groups in different blocks, those blocks meet two at a
-   time, so no candidate pair goes unchecked.
+   time, so no candidate pair goes unchecked. A crowded bucket first loses the documents that have
+   too many shingles of their own to match any other, such as different texts around one passage.
 5. Star contraction merges the forests into components.
 
-No task holds more than two blocks. A family of close copies costs linear work however large it is.
-Only documents that share buckets with a large family without belonging to it meet all its blocks.
+No task holds more than two blocks. Close copies, and texts that only share a template, cost linear
+work however many there are. Only a document that could match a large family by its shared shingles,
+and yet matched nobody in its own block, meets all of that family's blocks.
 """
 
 from collections import defaultdict
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from capcurve.llm.words import GOLDEN_RATIO, WHITE_SPACE, as_lists, scramble, small_slices, split_words
 from capcurve.operators.components import component_roots
-from capcurve.sources.scratch import checkpoint_folder
+from capcurve.session import tune
 
 MAX_BROADCAST_IDS = 2_000_000
 _UNFILLED = np.iinfo(np.uint64).max
@@ -58,7 +60,7 @@ def group_near_duplicates(
     linked through any of its texts, and report its largest set. Rows without an id give one row
     that is kept and has a null component. Other columns are ignored; an empty table stays empty.
     """
-    checkpoint_folder(documents.sparkSession)
+    tune(documents.sparkSession)
     texts = documents.select("doc_id", "text")
 
     @F.arrow_udf("n_shingles long, digest binary, buckets array<long>")
@@ -94,7 +96,8 @@ def group_near_duplicates(
 
     grouped = residents.join(block_links, F.col("doc_id") == F.col("a"), "left")
     grouped = grouped.select(*residents.columns, F.coalesce("b", "doc_id").alias("group")).checkpoint()
-    crossing_links = _verify(_visits_between_blocks(grouped), texts, shingle_words, percent)
+    members = _without_loners(_unsettled_members(grouped), texts, shingle_words, percent, 2 * block_documents)
+    crossing_links = _verify(_visits_between_blocks(members), texts, shingle_words, percent)
 
     roots = component_roots(copy_links.drop("digest").unionByName(block_links).unionByName(crossing_links))
     return (
@@ -202,23 +205,69 @@ def _place_in_blocks(originals: DataFrame, block_documents: int, block_shingles:
     return residents, centres
 
 
-def _visits_between_blocks(residents: DataFrame) -> DataFrame:
-    """Send a document to meet each other block in which a bucket of its own may hold another group.
+def _unsettled_members(residents: DataFrame) -> DataFrame:
+    """A row for each member of each ``bucket`` that spans several blocks and several groups.
 
-    A bucket's main group is that of its most central member, and the rest are strays. Members of
-    the main group are already linked, so they need to meet only the blocks that hold strays.
+    A bucket's main group is that of its most central member. Every other member is a ``stray``.
     """
     members = residents.withColumn("bucket", F.explode("buckets")).drop("buckets")
     unsettled = (
         members.groupBy("bucket")
         .agg(
+            F.count("*").alias("n_members"),
             F.max(F.struct("centrality", "group"))["group"].alias("main"),
             ((F.min("block") < F.max("block")) & (F.min("group") < F.max("group"))).alias("unsettled"),
         )
         .where(F.col("unsettled"))
         .checkpoint()
     )
-    members = members.join(unsettled, "bucket").withColumn("stray", F.col("group") != F.col("main")).checkpoint()
+    return members.join(unsettled, "bucket").withColumn("stray", F.col("group") != F.col("main")).checkpoint()
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, crowd: int) -> DataFrame:
+    """Take out of each bucket with more than ``crowd`` members those that provably match no other.
+
+    A shingle that only one of these documents has is in no intersection. What is left bounds a
+    document's intersection with any partner, and the bucket's smallest set is the easiest partner.
+    """
+    crowded = members.where(F.col("n_members") > crowd)
+    if crowded.isEmpty():
+        return members
+
+    @F.arrow_udf("array<long>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        sets = [hashes for part in small_slices(batch) for hashes in shingle_sets(batch[part], shingle_words)]
+        return as_lists(np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets]))
+
+    sets = texts.join(crowded, "doc_id", "left_semi").select("doc_id", shingles("text").alias("set")).checkpoint()
+    own = (
+        sets.select("doc_id", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
+        .where(F.col("doc_id") == F.col("last_holder"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    size, shareable = F.col("size"), F.col("shareable")
+    hopeful = (
+        sets.groupBy("doc_id")
+        .agg(F.min(F.size("set")).cast("long").alias("size"), F.sum(F.size("set")).alias("total"))
+        .join(own, "doc_id", "left")
+        .select("doc_id", size, (F.col("total") - F.coalesce("own", F.lit(0))).alias("shareable"))
+        .where(100 * shareable >= percent * size)
+        .join(crowded, "doc_id")
+        .checkpoint()
+    )
+    easiest = hopeful.groupBy("bucket").agg(F.min(size).alias("easiest")).checkpoint()
+    able = hopeful.join(easiest, "bucket").where((100 + percent) * shareable >= percent * (size + F.col("easiest")))
+    return members.where(F.col("n_members") <= crowd).unionByName(able.select(members.columns)).checkpoint()
+
+
+def _visits_between_blocks(members: DataFrame) -> DataFrame:
+    """Send a document to meet each other block in which a bucket of its own may hold another group.
+
+    Members of the main group are already linked, so they need to meet only the blocks that hold strays.
+    """
     hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(F.max("stray").alias("has_strays")).checkpoint()
 
     strays = members.where(F.col("stray")).join(hosts, "bucket")

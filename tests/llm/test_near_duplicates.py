@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from capcurve.llm import near_duplicates as module
@@ -71,7 +72,8 @@ def test_loose_families_and_chains_cut_into_small_blocks_equal_all_pairs(spark):
     assert values(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(rows, 5)
 
 
-def test_a_large_family_of_close_copies_is_settled_without_blocks_meeting(spark, monkeypatch):
+@pytest.mark.parametrize(("n_lookalikes", "most_visits"), [(0, 0), (1000, 500)])
+def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark, monkeypatch, n_lookalikes, most_visits):
     draw, visits, verify = random.Random(4), [], module._verify
 
     def counting(visitors, *arguments):
@@ -79,9 +81,12 @@ def test_a_large_family_of_close_copies_is_settled_without_blocks_meeting(spark,
         return verify(visitors, *arguments)
 
     monkeypatch.setattr(module, "_verify", counting)
-    rows = [(i, edited(prose(1, 200), 1, draw)) for i in range(1500)]
-    assert set(values(group_near_duplicates(frame(spark, rows, TEXTS), block_documents=50), "component_id")) == {0}
-    assert visits[0] < 1600 and visits[1] == 0
+    original = prose(1, 200)
+    texts = [edited(original, 1, draw) for _ in range(1000)]
+    texts += [f"{original} {prose(2 + i, 60)}" for i in range(n_lookalikes)]
+    groups = group_near_duplicates(frame(spark, list(enumerate(texts)), TEXTS), block_documents=50)
+    assert values(groups, "component_id") == [0] * 1000 + list(range(1000, len(texts)))
+    assert visits[0] < 1.05 * len(texts) and visits[1] <= most_visits
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark, tmp_path):
