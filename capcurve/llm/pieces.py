@@ -105,7 +105,8 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     steps = np.array([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes])
     trie_ids, trie_scores = np.array([ends.get(prefix, (-1, 0)) for prefix in prefixes]).T
     byte_score = round((min(scores) - 10) / SCORE_UNIT)
-    return Vocabulary(pieces, max(map(len, pieces)), surfaces, byte_ids, byte_score, spanned, steps, trie_ids, trie_scores)
+    longest = max(map(len, pieces))
+    return Vocabulary(pieces, longest, surfaces, byte_ids, byte_score, spanned, steps, trie_ids, trie_scores)
 
 
 def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 1) -> DataFrame:
@@ -222,8 +223,8 @@ def _viterbi(vocabulary: Vocabulary, units: pa.Array) -> tuple[pa.ListArray, np.
             nodes = np.searchsorted(vocabulary.trie_steps, steps).clip(max=len(vocabulary.trie_steps) - 1)
             matches = vocabulary.trie_steps[nodes] == steps
             is_piece = matches & (vocabulary.trie_ids[nodes] >= 0)
-            found = nodes[is_piece]
-            relax(places[walkers[is_piece]], length, vocabulary.trie_ids[found], vocabulary.trie_scores[found], not offset)
+            starts, found = places[walkers[is_piece]], nodes[is_piece]
+            relax(starts, length, vocabulary.trie_ids[found], vocabulary.trie_scores[found], not offset)
             lacks_piece[walkers[is_piece & in_first_character]] = False
 
             in_first_character &= ~starts_character[places[walkers] + length]

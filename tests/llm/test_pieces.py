@@ -75,7 +75,7 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, vocabulary):
     encoded = encode_pieces(documents, vocabulary, n_best=3)
     # A text that can be segmented in only one way has no alternative.
     last = F.coalesce(apply_changes(F.col("ids"), F.try_element_at("alternatives", F.lit(-1)).changes), "ids")
-    decoded = encoded.select(decode_pieces(F.col("ids"), vocabulary), decode_pieces(last, vocabulary), "score").collect()
+    decoded = encoded.select(*(decode_pieces(ids, vocabulary) for ids in (F.col("ids"), last)), "score").collect()
     assert [row[:2] for row in decoded] == [(text or "", text or "") for text in texts]
     assert decoded[0].score == decoded[1].score == 0
 
