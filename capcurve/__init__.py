@@ -1,3 +1,3 @@
 """Project player performance from game logs and compare it with pay, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

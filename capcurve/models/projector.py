@@ -62,7 +62,7 @@ class BoostingSettings:
     """Squared-error boosting without early stopping.
 
     MLlib samples rows within each partition, so the model depends on how they are dealt out.
-    ``rows_per_partition`` fixes that, and the same rows give the same model on any cluster.
+    That follows from their number alone, so the same rows give the same model on any cluster.
     """
 
     trees: int = 500
@@ -74,7 +74,8 @@ class BoostingSettings:
     rows_per_partition: int = 100_000
 
     def partitions(self, rows: int) -> int:
-        return math.ceil(rows / self.rows_per_partition)
+        """Beyond four tasks, a small table gains nothing: starting a task costs more than its work."""
+        return max(min(4, math.ceil(rows / 5000)), math.ceil(rows / self.rows_per_partition))
 
 
 @dataclass(frozen=True)

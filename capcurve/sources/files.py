@@ -4,8 +4,10 @@ import json
 import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from capcurve.errors import WriteConflictError
@@ -64,8 +66,9 @@ class Location:
 
     def hadoop(self):
         """Hadoop's file system and path for this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop_handles(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
 
 @dataclass(frozen=True)
@@ -97,5 +100,11 @@ class VersionedDocument:
             self.advance(version, content | changes)
 
 
+# Cached because finding a class takes a call into the JVM for each part of its name.
+@cache
+def _hadoop_handles(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

@@ -41,6 +41,10 @@ class Layout:
     by_season: bool = False
     dated_by: str | None = None
 
+    @cached_property
+    def stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, written_by string, created_at timestamp")
+
     @property
     def partitioning(self) -> list[str]:
         return [name for name, used in (("season", self.by_season), ("month", self.dated_by)) if used]
@@ -147,10 +151,6 @@ class Table:
             written = self._write(rows if self.layout.partitioning else rows.hint("rebalance"))
             self._versions.advance(version, {"folders": sorted(set(folders) - set(merged)) + written})
 
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.layout.columns}, written_by string, created_at timestamp")
-
     @property
     def _data(self) -> Location:
         return self.location / "data"
@@ -165,11 +165,11 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in the given folders, each with the ``_folder`` that holds it."""
-        spark = self.location.spark
-        with_folder = StructType(list(self._schema)).add("_folder", "string")
+        spark, schema = self.location.spark, self.layout.stored_schema
+        with_folder = StructType(list(schema)).add("_folder", "string")
         if not folders:
             return spark.createDataFrame([], with_folder).limit(0)
-        reader = spark.read.schema(self._schema).option("basePath", self._data.path)
+        reader = spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*((self._data / folder).path for folder in folders))
         file = F.substring_index("_metadata.file_path", "/data/", -1)
         folder = F.substring_index(file, "/", 1 + len(self.layout.partitioning))
@@ -184,7 +184,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new batch and name its folders that hold rows."""
-        rows, partitioning, dated_by = rows.to(self._schema), self.layout.partitioning, self.layout.dated_by
+        partitioning, dated_by = self.layout.partitioning, self.layout.dated_by
+        rows = rows.to(self.layout.stored_schema)
         if dated_by:
             rows = rows.withColumn("month", F.month(dated_by))
         if partitioning:
