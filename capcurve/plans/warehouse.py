@@ -177,9 +177,14 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class RawLeague:
-    """A ``League`` derived straight from the raw tables, for work that needs nothing stored."""
+    """A ``League`` derived straight from a folder of raw tables, for work that needs nothing stored."""
 
-    raw: RawTables
+    spark: SparkSession
+    folder: str
+
+    @property
+    def raw(self) -> RawTables:
+        return RawTables(self.spark, self.folder)
 
     def games(self, records: DataFrame | None = None) -> DataFrame:
         """The games in ``records``, by default the whole feed. The frame is lazy."""
@@ -208,7 +213,7 @@ class RawLeague:
 
     @cached_property
     def projector(self) -> Projector:
-        return projector_of(self.raw.spark, self._champions.get(PROJECTOR_MODEL))
+        return projector_of(self.spark, self._champions.get(PROJECTOR_MODEL))
 
     @cached_property
     def curve(self) -> TrendCurve:

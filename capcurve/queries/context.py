@@ -1,17 +1,15 @@
-"""What the ready-made queries share: their inputs, a scratch warehouse and their dates."""
+"""What the ready-made queries share: their dates, the feature columns they show, and cleaned games."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capcurve.league import ROLLING_GAMES
 from capcurve.operators import features
 from capcurve.operators.ordered import frame_prefix
-from capcurve.plans.warehouse import RawLeague, Warehouse
-from capcurve.session import tune
-from capcurve.sources.raw import RawTables
+from capcurve.plans.warehouse import RawLeague
 from capcurve.sources.scratch import scratch_folder
 
 # The day of the yearly retraining, which fixes the train, validation and test seasons.
@@ -32,21 +30,9 @@ FEATURE_COLUMNS = ("nba_id", "bref_id", "season", "game_number", *_SHOWN)
 SNAPSHOT_COLUMNS = ("nba_id", "bref_id", "season", "milestone_n", *_SHOWN, *features.LABELS)
 
 
-def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    return RawTables(tune(spark), data_dir)
-
-
-def raw_league(spark: SparkSession, data_dir: str) -> RawLeague:
-    return RawLeague(raw_tables(spark, data_dir))
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"))
-
-
-def early_records(raw: RawTables) -> DataFrame:
-    """The game records that had landed by the first load."""
-    return raw["raw_gamelogs"].where(F.col("landed_at") < F.lit(FIRST_LOAD_DATE).cast("timestamp_ntz"))
+def landed_early() -> Column:
+    """Whether a game record had landed by the first load."""
+    return F.col("landed_at") < F.lit(FIRST_LOAD_DATE).cast("timestamp_ntz")
 
 
 def stored_games(
@@ -56,7 +42,7 @@ def stored_games(
 
     They are kept as Parquet, so that each pass reads only its own columns.
     """
-    spark, games = league.raw.spark, league.games(records).select(*columns)
+    spark, games = league.spark, league.games(records).select(*columns)
     path = (scratch_folder(spark, "games") / "rows").path
     games.write.parquet(path)
     return spark.read.schema(games.schema).parquet(path)

@@ -4,36 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capcurve.operators import pages as extract
 from capcurve.plans import salaries, scraped
-from capcurve.queries.context import raw_tables, scratch_warehouse
+from capcurve.plans.warehouse import Warehouse
+from capcurve.session import tune
+from capcurve.sources.scratch import scratch_folder
 
 
 def extract_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season ratings from the stats pages, also where the table is hidden in a comment."""
-    parsed = _parse_and_report(spark, data_dir, extract.parse_stats_pages)
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    [parsed] = scraped.parse_pages(warehouse, pages, extract.parse_stats_pages)
     return extract.rating_rows(extract.player_records(parsed))
 
 
 def extract_stat_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named cell of the stats pages with an inferred type."""
-    parsed = extract.parse_stats_pages(_pages(spark, data_dir))
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    parsed = extract.parse_stats_pages(pages)
     return extract.typed_cells(extract.player_records(parsed))
 
 
 def extract_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and their salaries from the contract pages."""
-    parsed = _parse_and_report(spark, data_dir, extract.parse_contract_pages)
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    [parsed] = scraped.parse_pages(warehouse, pages, extract.parse_contract_pages)
     return extract.contract_rows(extract.player_records(parsed))
 
 
 def extract_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value of the team payroll tables with the header above it."""
-    parsed = _parse_and_report(spark, data_dir, extract.parse_payroll_pages)
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    [parsed] = scraped.parse_pages(warehouse, pages, extract.parse_payroll_pages)
     return extract.payroll_cells(extract.payroll_records(parsed))
 
 
 def extract_salary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, name, position, team and salary from every page of the salary lists."""
-    parsed = salaries.parse_salary_lists(scratch_warehouse(spark), _pages(spark, data_dir))
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    parsed = salaries.parse_salary_lists(warehouse, pages)
     return extract.salary_lines(parsed).select(
         "page_id", "row_no", "season_end_year", "salary_rank", "player_name", "pos", "team", "salary"
     )
@@ -41,24 +57,24 @@ def extract_salary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_salary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paged salary lists as one CSV with a line per name and season."""
-    return salaries.combine_salary_lists(scratch_warehouse(spark), _pages(spark, data_dir))
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return salaries.combine_salary_lists(warehouse, pages)
 
 
 def page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of any kind that gave no records and should be fetched again."""
-    warehouse = scratch_warehouse(spark)
-    scraped.parse_pages(warehouse, _pages(spark, data_dir), *extract.PARSERS)
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    scraped.parse_pages(warehouse, pages, *extract.PARSERS)
     return warehouse["page_errors"].read()
 
 
 def land_static_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land stats, contract and payroll pages as JSON by season, and count what each folder got."""
-    return scraped.land_pages(scratch_warehouse(spark), _pages(spark, data_dir))
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_tables(spark, data_dir)["scraped_pages"]
-
-
-def _parse_and_report(spark: SparkSession, data_dir: str, parser: scraped.Parser) -> DataFrame:
-    return scraped.parse_pages(scratch_warehouse(spark), _pages(spark, data_dir), parser)[0]
+    tune(spark)
+    pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return scraped.land_pages(warehouse, pages)

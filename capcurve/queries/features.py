@@ -14,34 +14,31 @@ from capcurve.operators.keys import first_per_key
 from capcurve.operators.ordered import Ordering, frame_prefix, running_totals
 from capcurve.operators.rosters import normalize_ratings
 from capcurve.plans import feature_tables, late_games
-from capcurve.plans.warehouse import RawLeague
-from capcurve.queries.context import (
-    FEATURE_COLUMNS,
-    SNAPSHOT_COLUMNS,
-    early_records,
-    raw_league,
-    raw_tables,
-    scratch_warehouse,
-    stored_games,
-)
-from capcurve.session import side_by_side
+from capcurve.plans.warehouse import RawLeague, Warehouse
+from capcurve.queries.context import FEATURE_COLUMNS, SNAPSHOT_COLUMNS, landed_early, stored_games
+from capcurve.session import side_by_side, tune
+from capcurve.sources.raw import SCHEMAS
+from capcurve.sources.scratch import scratch_folder
 
 _SAMPLED = ("snapshot_date", "pts_pg", "ts_pct", "roll15_pts_pg", "roll40_pts_per_36", "prior_bpm")
 
 
 def number_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games of a season, numbered in playing order."""
-    return features.number_games(stored_games(raw_league(spark, data_dir), columns=ORDER_COLUMNS))
+    league = RawLeague(tune(spark), data_dir)
+    return features.number_games(stored_games(league, columns=ORDER_COLUMNS))
 
 
 def season_to_date_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty statistics over the season so far, for every player after every game."""
-    return _statistics(raw_league(spark, data_dir), [None])
+    league = RawLeague(tune(spark), data_dir)
+    return _statistics(league, [None])
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty statistics over each player's last 15 and last 40 games, after every game."""
-    return _statistics(raw_league(spark, data_dir), ROLLING_GAMES)
+    league = RawLeague(tune(spark), data_dir)
+    return _statistics(league, ROLLING_GAMES)
 
 
 def rolling_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +46,8 @@ def rolling_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events without a user or a time are dropped, and a repeated ``event_id`` counts once.
     """
-    events = raw_tables(spark, data_dir)["events"].dropna(subset=["user_id", "ts"])
+    tune(spark)
+    events = spark.read.schema(SCHEMAS["events"]).parquet(f"{data_dir}/events.parquet").dropna(subset=["user_id", "ts"])
     usable = events.select("event_id", "user_id", "ts", finite(F.col("value")).alias("value"))
     distinct = first_per_key(usable, ["event_id"], ["ts", "user_id", F.asc_nulls_last("value")])
     monthly = distinct.withColumn("period", F.date_format("ts", "yyyy-MM")).checkpoint()
@@ -68,47 +66,51 @@ def rolling_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-season that has games, with the ratings of exactly the season before."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return features.with_priors(league.games().select(PLAYER_SEASON).distinct(), league.ids, league.ratings)
 
 
 def milestone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date on which each player reached each milestone game, labelled or not."""
-    reached = features.milestone_statistics(raw_league(spark, data_dir).games())
+    league = RawLeague(tune(spark), data_dir)
+    reached = features.milestone_statistics(league.games())
     return reached.select(*SNAPSHOT_KEY, "snapshot_date")
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The milestones whose season has a trusted final rating, with that rating as the label."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     snapshots = features.training_snapshots(league.games(), league.ids, league.ratings)
     return snapshots.select("nba_id", "bref_id", "season", "milestone_n", *features.LABELS)
 
 
 def training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the training table: statistics at seven milestones, priors and labels."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     feature_tables.rebuild_training_table(warehouse, league, stored_games(league))
     return warehouse["feature_snapshots"].read().select(*SNAPSHOT_COLUMNS)
 
 
 def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most advanced training snapshot of each season."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     snapshots = features.training_snapshots(league.games(), league.ids, league.ratings)
     return features.latest_per_player(snapshots, "milestone_n").select(*SNAPSHOT_COLUMNS)
 
 
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the feature table that scoring reads, with a row for every game."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     feature_tables.extend_features(warehouse, league, stored_games(league))
     return warehouse["inference_features"].read().select(*FEATURE_COLUMNS)
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run's work list: game numbers that a table built from the early records lacks."""
-    early_games, games = _early_and_all_games(raw_league(spark, data_dir), columns=ORDER_COLUMNS)
+    league = RawLeague(tune(spark), data_dir)
+    early_games, games = _early_and_all_games(league, columns=ORDER_COLUMNS)
     return features.number_games(games).join(features.number_games(early_games), FEATURE_KEY, "left_anti")
 
 
@@ -117,7 +119,8 @@ def append_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Late games leave some of the first run's rows stale, which is what validation would refuse.
     """
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     for run_no, games in enumerate(_early_and_all_games(league), start=1):
         feature_tables.extend_features(warehouse.for_run(str(run_no)), league, games, validate=False)
     stored = warehouse["inference_features"].read(audit=True)
@@ -126,8 +129,9 @@ def append_inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_late_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from the early records, merge in the rest, and show the rows that new games changed."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
-    warehouse["gamelogs"].insert_absent(league.games(early_records(league.raw)))
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    warehouse["gamelogs"].insert_absent(league.games(league.raw["raw_gamelogs"].where(landed_early())))
     early_games = warehouse.games
     feature_tables.extend_features(warehouse, league, early_games, validate=False)
     early_keys = warehouse["inference_features"].read().select(*FEATURE_KEY, F.lit("update").alias("action"))
@@ -148,16 +152,17 @@ def repair_late_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training checks on a careless table: built early, with every rating record as a label."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     labels = features.season_labels(normalize_ratings(league.raw["raw_season_stats"]), league.ids)
-    milestones = features.milestone_statistics(league.games(early_records(league.raw)))
+    milestones = features.milestone_statistics(league.games(league.raw["raw_gamelogs"].where(landed_early())))
     candidates = labels.join(milestones.select(*SNAPSHOT_KEY, *checks.CHECKED_COLUMNS).checkpoint(), PLAYER_SEASON)
     return checks.check_training(candidates, stored_games(league, columns=ORDER_COLUMNS))
 
 
 def validate_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature checks, per season, on a table built before the later records arrived."""
-    early_games, games = _early_and_all_games(raw_league(spark, data_dir))
+    league = RawLeague(tune(spark), data_dir)
+    early_games, games = _early_and_all_games(league)
     return checks.check_features(features.game_statistics(early_games), games)
 
 
@@ -168,7 +173,7 @@ def _statistics(league: RawLeague, frames: Sequence[int | None]) -> DataFrame:
 
 def _early_and_all_games(league: RawLeague, columns: Sequence[str] = INPUT_COLUMNS) -> list[DataFrame]:
     return side_by_side(
-        league.raw.spark,
-        lambda: stored_games(league, early_records(league.raw), columns),
+        league.spark,
+        lambda: stored_games(league, league.raw["raw_gamelogs"].where(landed_early()), columns),
         lambda: stored_games(league, None, columns),
     )

@@ -7,47 +7,59 @@ from capcurve.operators import crosswalk, linkage
 from capcurve.operators.linkage import NameLinker
 from capcurve.plans import loads, salaries
 from capcurve.plans.warehouse import RawLeague, Warehouse
-from capcurve.queries.context import raw_league, raw_tables, scratch_warehouse
-from capcurve.session import side_by_side
+from capcurve.session import side_by_side, tune
 from capcurve.sources.csv import read_csv
-from capcurve.sources.raw import RawTables
+from capcurve.sources.scratch import scratch_folder
 
 _LINE_ORDER = ["line_id"]
 
 
 def flatten_id_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entity in the knowledge-graph responses, with its optional label and ids."""
-    return loads.read_bindings(scratch_warehouse(spark), raw_tables(spark, data_dir)["id_responses"])
+    tune(spark)
+    responses = spark.read.parquet(f"{data_dir}/id_responses.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return loads.read_bindings(warehouse, responses)
 
 
 def clean_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct usable id pairs in the responses, and how often each id is claimed."""
-    return crosswalk.with_claim_counts(_fresh_pairs(raw_tables(spark, data_dir)).checkpoint())
+    tune(spark)
+    responses = spark.read.parquet(f"{data_dir}/id_responses.parquet")
+    bindings = crosswalk.flatten_bindings(crosswalk.parse_responses(responses))
+    return crosswalk.with_claim_counts(crosswalk.usable_pairs(bindings).checkpoint())
 
 
 def crosswalk_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contradictory stored and fresh id pairs, grouped into cases to resolve together."""
-    raw = raw_tables(spark, data_dir)
-    return crosswalk.conflict_groups(_fresh_pairs(raw), raw["player_ids"])
+    tune(spark)
+    responses = spark.read.parquet(f"{data_dir}/id_responses.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    bindings = crosswalk.flatten_bindings(crosswalk.parse_responses(responses))
+    return crosswalk.conflict_groups(crosswalk.usable_pairs(bindings), ids)
 
 
 def load_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk, extended with the fresh pairs that keep it one to one."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_crosswalk(warehouse, raw["player_ids"], raw["id_responses"])
-    earlier = raw["player_ids"].select("nba_id", F.lit(False).alias("is_new"))
+    tune(spark)
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    responses = spark.read.parquet(f"{data_dir}/id_responses.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_crosswalk(warehouse, ids, responses)
+    earlier = ids.select("nba_id", F.lit(False).alias("is_new"))
     return warehouse.ids.join(earlier, "nba_id", "left").fillna({"is_new": True})
 
 
 def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known players by normalised name, exposing the names that several of them share."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return linkage.name_index(linkage.player_keys(league.players, league.ids)).drop("first_id")
 
 
 def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For salary names without an exact match, the best known name that reaches the acceptance score."""
-    return _linker(raw_league(spark, data_dir), use_overrides=False).fuzzy_matches()
+    league = RawLeague(tune(spark), data_dir)
+    return _linker(league, use_overrides=False).fuzzy_matches()
 
 
 def fuzzy_best_match_any_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +67,24 @@ def fuzzy_best_match_any_length(spark: SparkSession, data_dir: str) -> DataFrame
 
     ``is_exact`` marks the rows for which no closer name can exist.
     """
-    return _linker(raw_league(spark, data_dir), use_overrides=False).closest_matches()
+    league = RawLeague(tune(spark), data_dir)
+    return _linker(league, use_overrides=False).closest_matches()
 
 
 def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each salary line to a player by override, exact name or fuzzy name, or queue it for review."""
-    return _link(scratch_warehouse(spark), raw_league(spark, data_dir)).select(
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return _link(warehouse, league).select(
         "line_id", "espn_name", "season", "salary", "bref_id", "match_method", "match_confidence", "reason"
     )
 
 
 def salary_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the unlinked salary lines to a person as CSV, each with its reason and any closest known name."""
-    warehouse = scratch_warehouse(spark)
-    _link(warehouse, raw_league(spark, data_dir), suggest=True)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    _link(warehouse, league, suggest=True)
     return read_csv(
         warehouse.reports,
         "salaries_unmatched",
@@ -79,17 +95,21 @@ def salary_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many salary lines each method matched, and how many await review."""
-    return _linker(raw_league(spark, data_dir)).report()
+    league = RawLeague(tune(spark), data_dir)
+    return _linker(league).report()
 
 
 def review_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely known name for each name in the review queue."""
-    return _linker(raw_league(spark, data_dir)).review_suggestions()
+    league = RawLeague(tune(spark), data_dir)
+    return _linker(league).review_suggestions()
 
 
 def merge_contract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract feed, with linked salary lines filling the player-seasons that it lacks."""
-    return load_all_contracts(scratch_warehouse(spark), raw_league(spark, data_dir))
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return load_all_contracts(warehouse, league)
 
 
 def load_all_contracts(warehouse: Warehouse, league: RawLeague) -> DataFrame:
@@ -103,10 +123,6 @@ def load_all_contracts(warehouse: Warehouse, league: RawLeague) -> DataFrame:
     return warehouse.contracts
 
 
-def _fresh_pairs(raw: RawTables) -> DataFrame:
-    return crosswalk.usable_pairs(crosswalk.flatten_bindings(crosswalk.parse_responses(raw["id_responses"])))
-
-
 def _linker(league: RawLeague, use_overrides: bool = True) -> NameLinker:
     overrides = league.raw.optional("name_overrides") if use_overrides else None
     return NameLinker(league.raw["raw_salaries"], league.players, league.ids, overrides)

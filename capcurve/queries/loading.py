@@ -9,9 +9,11 @@ from capcurve.functions.parsing import leading_date
 from capcurve.functions.seasons import Season
 from capcurve.league import FIRST_TRAINING_SEASON, MIN_GAMES
 from capcurve.operators import audits, game_files, gamelogs, keys, rosters
-from capcurve.operators.gamelogs import GAME_COLUMNS, REQUIRED_COLUMNS
+from capcurve.operators.gamelogs import GAME_COLUMNS
 from capcurve.plans import loads
-from capcurve.queries.context import AS_OF, early_records, raw_league, raw_tables, scratch_warehouse
+from capcurve.plans.warehouse import RawLeague, Warehouse
+from capcurve.queries.context import AS_OF, landed_early
+from capcurve.session import tune
 from capcurve.sources.csv import read_csv, write_csv
 from capcurve.sources.database import Database
 from capcurve.sources.landing import read_game_records
@@ -22,10 +24,11 @@ _REFETCH_FROM = date(2025, 10, 1)
 
 def land_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the early records by game date, then a refetch and an empty batch; summarise each date."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    feed = raw["raw_gamelogs"]
+    tune(spark)
+    feed = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     refetch = feed.where(leading_date(F.col("game_date")) >= _REFETCH_FROM)
-    for batch in (early_records(raw), refetch, feed.limit(0)):
+    for batch in (feed.where(landed_early()), refetch, feed.limit(0)):
         loads.land_games(warehouse, batch)
     return read_game_records(warehouse.landing).groupBy("partition_date").agg(
         F.count("*").alias("records"),
@@ -37,33 +40,42 @@ def land_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team list as read back after landing it twice; the second landing replaces the first."""
-    teams, zone = raw_tables(spark, data_dir).checked("raw_teams"), scratch_warehouse(spark).landing
+    tune(spark)
+    teams = spark.read.parquet(f"{data_dir}/raw_teams.parquet")
+    zone = scratch_folder(spark, "landing")
     loads.land_teams(teams, zone)
     return loads.land_teams(teams, zone)
 
 
 def check_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed game file can be loaded, and which required fields it lacks."""
-    return game_files.parse_files(raw_tables(spark, data_dir)["gamelog_files"]).drop("objects")
+    tune(spark)
+    files = spark.read.parquet(f"{data_dir}/gamelog_files.parquet")
+    return game_files.parse_files(files).drop("objects")
 
 
 def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the good game files, typed. The rest is kept aside with its reason."""
-    files = raw_tables(spark, data_dir)["gamelog_files"]
-    records = loads.screen_game_files(scratch_warehouse(spark), files, scratch_folder(spark, "files"))
+    tune(spark)
+    files = spark.read.parquet(f"{data_dir}/gamelog_files.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    records = loads.screen_game_files(warehouse, files, scratch_folder(spark, "files"))
     return game_files.typed_file_records(records)
 
 
 def normalize_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid game record once, with its date and minutes parsed."""
-    records = raw_tables(spark, data_dir).checked("raw_gamelogs", REQUIRED_COLUMNS)
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
     return gamelogs.without_copies(gamelogs.normalize_records(records))
 
 
 def rejected_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the game records that cannot be typed, and show why each one was refused."""
-    warehouse = scratch_warehouse(spark)
-    loads.quarantine_records(warehouse, raw_tables(spark, data_dir)["raw_gamelogs"])
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.quarantine_records(warehouse, records)
     return warehouse["rejected_gamelogs"].read().select(
         "record_id", "game_id", "player_id", "season_year", "game_date", "min_text", "reason"
     )
@@ -71,50 +83,68 @@ def rejected_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_gamelogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the game table: one row per known player and game, from its first valid record."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_games(warehouse, raw.checked("raw_gamelogs", REQUIRED_COLUMNS), raw["player_ids"])
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_games(warehouse, records, ids)
     return warehouse.games.select(*GAME_COLUMNS)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that a full reload adds to a table already holding the early records."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_games(warehouse, early_records(raw), raw["player_ids"])
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_games(warehouse, records.where(landed_early()), ids)
     reload = warehouse.for_run("reload")
-    loads.load_games(reload, raw["raw_gamelogs"], raw["player_ids"])
+    loads.load_games(reload, records, ids)
     return reload["gamelogs"].written_by_run().select(*GAME_COLUMNS)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that a re-sent record corrected, and that the insert-only game table therefore lacks."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    records = raw.checked("raw_gamelogs", REQUIRED_COLUMNS)
-    loads.load_games(warehouse, records, raw["player_ids"])
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_games(warehouse, records, ids)
     return audits.ignored_corrections(records, warehouse.games)
 
 
 def load_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the player list and load the names of the players that the crosswalk knows."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_players(warehouse, raw["raw_players"], raw["player_ids"])
+    tune(spark)
+    players = spark.read.parquet(f"{data_dir}/raw_players.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_players(warehouse, players, ids)
     return warehouse.players
 
 
 def normalize_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed rating records under the rating table's names, before any is chosen or dropped."""
-    return rosters.normalize_ratings(raw_tables(spark, data_dir)["raw_season_stats"])
+    tune(spark)
+    stats = spark.read.parquet(f"{data_dir}/raw_season_stats.parquet")
+    return rosters.normalize_ratings(stats)
 
 
 def load_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one row of season ratings per known player and season."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_ratings(warehouse, raw["raw_season_stats"], raw["player_ids"])
+    tune(spark)
+    stats = spark.read.parquet(f"{data_dir}/raw_season_stats.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_ratings(warehouse, stats, ids)
     return warehouse.ratings
 
 
 def scan_contract_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's contract records, from its label's folder or else from its end year's."""
-    return loads.contract_records(raw_tables(spark, data_dir)["raw_contracts"])
+    tune(spark)
+    feed = spark.read.parquet(f"{data_dir}/raw_contracts.parquet")
+    return loads.contract_records(feed)
 
 
 def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +154,20 @@ def normalize_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one salary per known player and season from the contract feed."""
-    raw, warehouse = raw_tables(spark, data_dir), scratch_warehouse(spark)
-    loads.load_contracts(warehouse, raw["raw_contracts"], raw["player_ids"])
+    tune(spark)
+    feed = spark.read.parquet(f"{data_dir}/raw_contracts.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    loads.load_contracts(warehouse, feed, ids)
     return warehouse.contracts
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of delivery, how many game records were inserted and why the others were not."""
-    raw = raw_tables(spark, data_dir)
-    return audits.audit_deliveries(raw["raw_gamelogs"], raw["player_ids"])
+    tune(spark)
+    records = spark.read.parquet(f"{data_dir}/raw_gamelogs.parquet")
+    ids = spark.read.parquet(f"{data_dir}/player_ids.parquet")
+    return audits.audit_deliveries(records, ids)
 
 
 def unknown_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,25 +182,27 @@ def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game under both of its player's ids, for joining with sources that use either."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     games = league.games().join(league.ids, "nba_id")
     return games.select("game_id", "nba_id", "bref_id", "season", "game_date")
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary list with only the first line of each name in each season."""
-    lines = raw_tables(spark, data_dir)["raw_salaries"]
+    tune(spark)
+    lines = spark.read.parquet(f"{data_dir}/raw_salaries.parquet")
     return keys.first_per_key(lines, ["player_name", "season_end_year"], ["line_id"])
 
 
 def assign_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game date's seasons by the calendar, and the games whose own label disagrees."""
-    return audits.audit_season_labels(raw_league(spark, data_dir).games())
+    league = RawLeague(tune(spark), data_dir)
+    return audits.audit_season_labels(league.games())
 
 
 def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season of the training window with its cap and row counts, showing what is missing."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     counted = {"game_rows": league.games(), "stat_rows": league.ratings, "contract_rows": league.contracts}
     upcoming = Season.holding(AS_OF).shifted(1)
     return audits.season_calendar(Season.parse(FIRST_TRAINING_SEASON), upcoming, league.caps, counted)
@@ -173,14 +210,18 @@ def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary list after a trip through headed CSV, which changes nothing."""
-    lines, folder = raw_tables(spark, data_dir)["raw_salaries"], scratch_warehouse(spark).reports
+    tune(spark)
+    lines = spark.read.parquet(f"{data_dir}/raw_salaries.parquet")
+    folder = scratch_folder(spark, "reports")
     write_csv(lines, folder, "salaries")
     return read_csv(folder, "salaries", lines.schema)
 
 
 def jdbc_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Write the season ratings to a database and let it select those with enough games."""
-    ratings, database = raw_league(spark, data_dir).ratings, Database.at(spark, url)
+    league = RawLeague(tune(spark), data_dir)
+    ratings = league.ratings
+    database = Database.at(spark, url)
     # No rating column is spread evenly, so a hash of the key is stored for parallel reads.
     sharded = ratings.withColumn("shard", F.hash(*rosters.RATED_SEASON))
     database.replace_table(sharded, "advanced_stats", "bref_id VARCHAR(4000), season VARCHAR(4000)")
@@ -189,5 +230,5 @@ def jdbc_tables(spark: SparkSession, data_dir: str, url: str | None = None) -> D
 
 
 def _player_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_tables(spark, data_dir)
-    return audits.player_mentions({name: raw[name] for name in audits.PLAYER_COLUMNS}, raw["player_ids"])
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in audits.PLAYER_COLUMNS}
+    return audits.player_mentions(tables, spark.read.parquet(f"{data_dir}/player_ids.parquet"))

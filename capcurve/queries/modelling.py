@@ -12,24 +12,29 @@ from capcurve.models.trend import CHART_RANGE, TrendCurve, pooled_by_bpm
 from capcurve.operators import features, metrics, valuation
 from capcurve.operators.features import FEATURE_KEY, SNAPSHOT_KEY
 from capcurve.plans import feature_tables, scoring, training
-from capcurve.plans.warehouse import RawLeague
-from capcurve.queries.context import AS_OF, raw_league, raw_tables, scratch_warehouse, stored_games
+from capcurve.plans.warehouse import RawLeague, Warehouse
+from capcurve.queries.context import AS_OF, stored_games
 from capcurve.queries.identities import load_all_contracts
+from capcurve.session import tune
 from capcurve.sources.csv import read_csv
 from capcurve.sources.files import Location
+from capcurve.sources.scratch import scratch_folder
 
 _SPLIT = SeasonSplit.as_of(AS_OF)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training snapshot as train, validation, test or excluded, by its season."""
-    return _SPLIT.tag(_snapshots(raw_league(spark, data_dir))).select(*SNAPSHOT_KEY, "split", "label_bpm")
+    league = RawLeague(tune(spark), data_dir)
+    return _SPLIT.tag(_snapshots(league)).select(*SNAPSHOT_KEY, "split", "label_bpm")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the projector's 65 ordered inputs for each split, and profile them."""
-    snapshots = _snapshots(raw_league(spark, data_dir))
-    return dataset.profile_matrix(training.export_matrix(snapshots, _SPLIT, scratch_warehouse(spark).reports))
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    snapshots = _snapshots(league)
+    return dataset.profile_matrix(training.export_matrix(snapshots, _SPLIT, warehouse.reports))
 
 
 def train_projector(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
@@ -56,7 +61,8 @@ def score_with_new_models(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Train and register both models, then value every game with their saved copies."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     games, registry = stored_games(league), warehouse.registry
     snapshots = features.training_snapshots(games, league.ids, league.ratings).checkpoint()
     projector = registry.projector(training.train_projector(warehouse, snapshots, _SPLIT, settings))
@@ -68,8 +74,11 @@ def score_with_new_models(
 
 def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the promotion gates over the registered runs and mark each model's champion."""
-    registry = scratch_warehouse(spark).registry
-    registry.adopt(raw_tables(spark, data_dir)["model_runs"])
+    tune(spark)
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    registry = warehouse.registry
+    registry.adopt(runs)
     return registry.promote().select(
         "run_id", "model_name", "model_version", "promoted", "reason",
         "new_metric", "champion_metric", "is_champion",
@@ -78,61 +87,69 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion projector's RMSE, MAE and R2 on the validation and the test season."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     holdout = _SPLIT.tag(_snapshots(league, _SPLIT.validation, _SPLIT.test))
     return metrics.regression_metrics(league.projector.project(holdout), ["split"])
 
 
 def metrics_by_milestone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the champion's accuracy on the test season changes with the games it has seen."""
-    return training.report_milestones(_scored_test(spark, data_dir), scratch_warehouse(spark).reports)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return training.report_milestones(_scored_test(spark, data_dir), warehouse.reports)
 
 
 def metrics_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's bias and error on the test season for weak, average and strong players."""
-    return training.report_buckets(_scored_test(spark, data_dir), scratch_warehouse(spark).reports)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return training.report_buckets(_scored_test(spark, data_dir), warehouse.reports)
 
 
 def ranked_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's error on every test snapshot, worst first."""
-    return training.report_residuals(_scored_test(spark, data_dir), scratch_warehouse(spark).reports)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    return training.report_residuals(_scored_test(spark, data_dir), warehouse.reports)
 
 
 def compare_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered projector on the same test season; their stored metrics are not comparable."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     projectors = all_projectors(league.raw["model_runs"])
     return metrics.compare_projectors(_snapshots(league, _SPLIT.test), projectors, league.projector.version)
 
 
 def calibration_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-season's actual BPM beside its salary as a share of that season's cap."""
-    return _calibration(raw_league(spark, data_dir))
+    league = RawLeague(tune(spark), data_dir)
+    return _calibration(league)
 
 
 def calibration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, players, seasons and salary sources behind the pay trend."""
-    league = raw_league(spark, data_dir)
-    contracts = load_all_contracts(scratch_warehouse(spark), league)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    contracts = load_all_contracts(warehouse, league)
     return valuation.calibration_profile(valuation.calibration_set(league.ratings, contracts, league.caps))
 
 
 def train_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the pay trend on both salary sources, register it, and sample its saved copy."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     calibration = valuation.calibration_set(league.ratings, load_all_contracts(warehouse, league), league.caps)
     return warehouse.registry.curve(training.train_trend(warehouse, calibration)).sample_fitted_range(spark)
 
 
 def fit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct BPM, the mean share of the cap that it earns and the non-decreasing fit."""
-    pooled = pooled_by_bpm(_calibration(raw_league(spark, data_dir))).checkpoint()
+    league = RawLeague(tune(spark), data_dir)
+    pooled = pooled_by_bpm(_calibration(league)).checkpoint()
     return TrendCurve.fit_pooled(pooled).apply(pooled)
 
 
 def trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly fitted pay trend on the chart's grid; no rows if there is nothing to fit."""
-    grid = TrendCurve.fit(_calibration(raw_league(spark, data_dir))).sample(spark, *CHART_RANGE)
+    league = RawLeague(tune(spark), data_dir)
+    grid = TrendCurve.fit(_calibration(league)).sample(spark, *CHART_RANGE)
     return grid.dropna().select(F.col("bpm_tenths").cast("int"), "bpm", "trend_cap_pct")
 
 
@@ -142,14 +159,16 @@ def _snapshots(league: RawLeague, *seasons: str) -> DataFrame:
 
 
 def _training_run(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> Location:
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     """Train and register a projector on all training snapshots, and return the folder of that run."""
-    snapshots, warehouse = _snapshots(raw_league(spark, data_dir)).checkpoint(), scratch_warehouse(spark)
+    snapshots = _snapshots(league).checkpoint()
     version = training.train_projector(warehouse, snapshots, _SPLIT, settings)
     return Location(spark, warehouse.registry.run(PROJECTOR_MODEL, version).folder)
 
 
 def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return league.projector.project(_snapshots(league, _SPLIT.test))
 
 

@@ -11,8 +11,10 @@ from capcurve.operators import board as boards
 from capcurve.operators.features import PLAYER_SEASON
 from capcurve.operators.ordered import GroupSizes
 from capcurve.plans import export, feature_tables, scoring
-from capcurve.plans.warehouse import RawLeague
-from capcurve.queries.context import FIRST_LOAD_DATE, raw_league, scratch_warehouse, stored_games
+from capcurve.plans.warehouse import RawLeague, Warehouse
+from capcurve.queries.context import FIRST_LOAD_DATE, stored_games
+from capcurve.session import tune
+from capcurve.sources.scratch import scratch_folder
 
 # A gap this small is rounding in the fit: the player alone defines the curve at that BPM.
 _NO_GAP = 1e-9
@@ -20,13 +22,14 @@ _NO_GAP = 1e-9
 
 def project_bpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion projector's full-season BPM for every player after every game."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return valuation.project_games(_features(league), league.projector).drop("bref_id")
 
 
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the early games with the oldest projector, then only the others with the champion."""
-    league, warehouse = raw_league(spark, data_dir), scratch_warehouse(spark)
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     feature_tables.extend_features(warehouse, league, stored_games(league), validate=False)
     rows = warehouse["inference_features"].read()
     runs = league.raw["model_runs"].where(F.col("model_name") == PROJECTOR_MODEL)
@@ -38,19 +41,19 @@ def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the gap between pay and trend over all scored games of each season."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return valuation.gap_percentiles(scoring.value_features(_features(league), league))
 
 
 def apply_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the champion pay curve pays for each player-season's actual BPM."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return league.curve.apply(league.ratings.select("bref_id", "season", "bpm"))
 
 
 def value_vs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """In hindsight: each player-season's pay against a freshly fitted trend at its actual BPM."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     curve = TrendCurve.fit(valuation.calibration_set(league.ratings, league.contracts, league.caps))
     rated = league.ratings.select("bref_id", "season", "bpm")
     compared, gap = valuation.with_pay(curve.apply(rated), league.contracts, league.caps), F.col("delta_from_trend")
@@ -59,13 +62,15 @@ def value_vs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's salaried players with enough games, ranked by their latest projected BPM."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return boards.with_board_rank(_board(league).drop("stats").checkpoint())
 
 
 def history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each board player's game-by-game projection and pay gap as JSON, and read it back."""
-    league, site = raw_league(spark, data_dir), scratch_warehouse(spark).site
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    site = warehouse.site
     predictions = scoring.value_features(_features(league), league).checkpoint()
     points = boards.history_points(predictions, boards.board_rows(predictions, league.players).checkpoint())
     export.publish_pages(site, export.history_pages(points))
@@ -74,7 +79,7 @@ def history_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board player's display statistics, nested by window as the site shows them."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return _board(league).select("season", "nba_id", "name", "stats")
 
 
@@ -82,38 +87,41 @@ def search_leaderboard(
     spark: SparkSession, data_dir: str, text: str = "AR", sort_field: str = "blk_pg", window: str = "roll15"
 ) -> DataFrame:
     """The board players whose name contains a text, numbered both ways by a chosen statistic."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     board = _board(league)
     return boards.search_board(board, text, sort_field=sort_field, window=window)
 
 
 def value_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players paid furthest above, and furthest below, the trend in each season."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return boards.value_extremes(_board(league))
 
 
 def valuation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, why players with games are missing from the board, and whether it has a cap."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     return audits.board_coverage(league.games(), league.ids, league.players, league.contracts, league.caps)
 
 
 def season_value_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's BPM above replacement level, for the league and for an average team."""
-    return valuation.season_value_points(raw_league(spark, data_dir).ratings)
+    league = RawLeague(tune(spark), data_dir)
+    return valuation.season_value_points(league.ratings)
 
 
 def replacement_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board player's fair share of the cap by projected BPM above replacement level."""
-    league = raw_league(spark, data_dir)
+    league = RawLeague(tune(spark), data_dir)
     board = _board(league)
     return valuation.fair_shares(board, valuation.season_value_points(league.ratings))
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site's three documents, and read the players back with a row per statistics window."""
-    league, site = raw_league(spark, data_dir), scratch_warehouse(spark).site
+    league = RawLeague(tune(spark), data_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    site = warehouse.site
     games = stored_games(league)
     counts = games.groupBy(PLAYER_SEASON).count().checkpoint()
     rows = features.inference_features(games, league.ids, league.ratings, counts, GroupSizes.of(counts))

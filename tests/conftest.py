@@ -50,7 +50,7 @@ def small_duck(small):
 
 @pytest.fixture(scope="session")
 def league(spark, tmp_path_factory):
-    return RawLeague(write_raw(spark, tmp_path_factory.mktemp("league"), **tables()))
+    return RawLeague(spark, write_raw(spark, tmp_path_factory.mktemp("league"), **tables()).folder)
 
 
 @pytest.fixture
