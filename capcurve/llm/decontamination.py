@@ -49,7 +49,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Each row of ``documents`` gives one of doc_id, n_words, n_hit (its words inside a shared window)
     and item_ids (sorted strings), also if it is repeated or its id is null. A null or empty text has
     no words and matches nothing. Items that share an id count once, and a null item id is listed
-    as the empty string. An empty benchmark hits nothing. Other columns are ignored.
+    as the empty string. Texts of any length are searched whole, and equal fingerprints lose no hit.
+    An empty benchmark hits nothing, and no documents give no rows. Other columns are ignored.
     """
     if not 1 <= gram <= window:
         raise ValueError("a fingerprint needs at least one word and cannot be longer than the window")

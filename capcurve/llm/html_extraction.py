@@ -77,6 +77,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
 _BLOCK_TAGS = PROSE_TAGS | LIST_TAGS | SECTION_TAGS | FURNITURE_TAGS
+_SUBDIVISIONS = {"section", "ul", "ol", "li", "dl", "dd"}
 # The open elements that a start tag ends by itself. Every block also ends an open paragraph.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
@@ -159,11 +160,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """One row of page_id, url and text for each row of ``pages`` (page_id, url, html).
 
-    The text is the article with its headline: character references decoded, white space within a
-    block made one space, and the blocks joined in page order by one space. Of equally likely
-    articles the first is taken. A null or empty page, or one of furniture only, gives the empty
-    text. A page without a host or a wrapper is judged on its own. Ids may be null, repeated rows
-    get equal results, other columns are ignored, and an empty table stays empty.
+    The text is the whole article with its headline, however long: character references decoded,
+    white space within a block made one space, and the blocks joined in page order by one space. Of
+    equally likely articles the first is taken. A null or empty page, or one of furniture only, gives
+    the empty text. A page without a host or a wrapper is judged on its own. Ids may be null, repeated
+    rows get equal results, other columns are ignored, and an empty table stays empty.
     """
     checkpoint_folder(pages.sparkSession)
     wrappers = wrappers.select("host", "wrapper").checkpoint()
@@ -523,16 +524,22 @@ def _article_blocks(page: Node) -> list[Block]:
     serious = (path for score, path in candidates if score >= 0.4 * top_score and path[-1] not in best[:-1])
     path = next(path for path in serious if last_offset(path[-1]) >= headline[0]) if headline else best
 
+    # Plain sections and lists under a headline are parts of the element that holds it.
+    depth = max(depth for depth, node in enumerate(path) if node.name or node.tag not in _SUBDIVISIONS)
+    if any(node.tag == "h1" for node in path[depth].children):
+        path = path[: depth + 1]
+
     # The article is the enclosing <article>, or else the element and the siblings that continue it.
     body, siblings = path[-1], list(_members(path[-2])) if len(path) > 1 else []
+    under_headline = any(node.tag == "h1" for node in siblings)
     if articles := [node for node in path if node.tag == "article"]:
         regions = articles[-1:]
-    elif body.name or body.tag in ("section", "li"):
+    elif body.name or body.tag in _SUBDIVISIONS:
         regions = [node for node in siblings if _shape(node, 0) == _shape(body, 0)]
-    elif any(node.tag == "h1" for node in siblings):
-        regions = [node for node in siblings if _shape(node, 1) == _shape(body, 1)]
     else:
-        regions = [body]
+        regions = [node for node in siblings if _shape(node, 1) == _shape(body, 1)] if under_headline else [body]
+    if under_headline and not articles:
+        regions += [node for node in siblings if node.tag in PROSE_TAGS - {"h1"} and not node.name]
 
     varies = any(text.chars and text.constant is None for text in _descendants(body.known))
     comments = _trailing_comments(body)

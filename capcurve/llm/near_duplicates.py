@@ -56,9 +56,10 @@ def group_near_duplicates(
     component_id is the smallest id that links lead to, and that document is the one kept. The block
     sizes bound a task's memory and do not change the result.
 
-    A null or blank text has no shingles and stays alone. Rows that share an id are one document,
-    linked through any of its texts, and report its largest set. Rows without an id give one row
-    that is kept and has a null component. Other columns are ignored; an empty table stays empty.
+    Ids are integers. A text of any length is compared whole; a null or blank one has no shingles and
+    stays alone. Rows that share an id are one document, linked through any of its texts, and report
+    its largest set. Rows without an id give one row that is kept and has a null component. Other
+    columns are ignored, and an empty table stays empty.
     """
     tune(documents.sparkSession)
     texts = documents.select("doc_id", "text")

@@ -91,8 +91,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Offsets count code points of the original text, and the end is exclusive. Spans come by kind
     and then by start. A disguised span is added unless a plain one of its kind already covers it.
-    A null or empty text has no spans. No other column is read, so ids may be null, repeated rows
-    get equal results, and an empty table stays empty.
+    Of two with one start, the shorter is first. A text of any length is searched whole, and a null
+    or empty one has no spans. No other column is read, so ids may be null, repeated rows get equal
+    results, and an empty table stays empty.
     """
     homoglyphs = homoglyph_table()
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})

@@ -166,9 +166,9 @@ def find_secrets(documents: DataFrame, log_ratios: list[float], min_evidence: fl
     - random  any other ``TOKEN`` with a letter whose log-likelihood ratio reaches ``min_evidence``
 
     Matches of one kind are leftmost and do not overlap. Offsets count code points, and the end is
-    exclusive. Spans come by start, and on a tie in the order above. A null or empty text has none.
-    No other column is read, so ids may be null, repeated rows get equal results, and an empty
-    table stays empty.
+    exclusive. Spans come by start, and on a tie in the order above. A text of any length is scanned
+    whole, and a null or empty one has no spans. No other column is read, so ids may be null,
+    repeated rows get equal results, and an empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
 

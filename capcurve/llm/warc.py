@@ -85,7 +85,8 @@ def write_archives(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a
     response and the others revisit it. Rows that tie for the largest id are all responses, and a
     null id is smaller than any. A null html is an empty payload, and a null url is ``about:blank``.
-    Other columns are ignored, and an empty table gives a folder without archives.
+    A page of any length is stored whole. Other columns are ignored, and an empty table gives a
+    folder without archives.
 
     The dictionary is trained on the beginnings of ``dictionary_samples`` pages, which affects only
     the size of the files. A task gives a file its fixed name once it is whole, so a task that is

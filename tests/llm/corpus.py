@@ -32,7 +32,7 @@ def prose(seed: int, n_words: int, language: str = "ka", line_words: int = 25) -
 
 
 LONG_TEXT = prose(-1, 150_000)
-ODD_TEXTS = [None, "", " \t\r\n", "x", "?!", "😀 é ß İ\x00 中文 ▁ \x0b", "a" * 70_000, "a " * 3000, "\n" * 3000]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "?!", "😀 é\u00a0ß İ\x00 中文 ▁ \x0b", "a" * 70_000, "a " * 3000, "\n" * 3000]
 
 
 def write_tables(folder: Path, **tables: list) -> str:

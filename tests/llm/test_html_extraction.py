@@ -29,6 +29,8 @@ LAYOUTS = {
         <div class="r3">{comments}</div></div><div class="r4">{side}</div>""",
     "split": """<div>{menu}</div><section><h1>{title}</h1><div>{first}</div><div><a href="/buy">{advert}</a></div>
         <div>{rest}</div><div><h3>2 Comments</h3><p>{side}</p><p>{advert}</p></div></section>""",
+    "sections": """<div>{menu}</div><div><h1>{title}</h1>{first}<section>{rest}</section></div><div>{side}</div>""",
+    "lead": """<div class="s1"><h1>{title}</h1>{first}<div class="s2">{rest}</div></div><div>{comments}</div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}
         <tr><td>{notice}</table></form>""",
 }
@@ -104,7 +106,7 @@ def test_odd_pages(spark, tmp_path):
         ("plain  text, 1 < 2", "plain text, 1 < 2"),
         ("<P>a&amp;b&#233;&#x1F600; <B>bo</B>ld<br>next\n line<p title='>'>&lt;p&gt;", "a&bé😀 bold next line <p>"),
         ("<p>one<![foo[ x ]]><!-- <p>no --><script>'</p>'</script></div><p>two<p", "one two"),
-        (f"<p>big &#{'9' * 5000}; number", "big � number"),
+        (f"<p>big &#{'9' * 5000}; number", "big \ufffd number"),
         ("<article><p>See</p><p><a href=x>this link</a></p><ul><li>x<li>y</ul></article>", "See this link x y"),
         ("<div class=a><p>same</p></div><div class=b><p>size</p></div>", "same"),
         ("<div>" * 5000 + "deep", "deep"),

@@ -83,7 +83,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, vocabulary):
 def test_decoding_ids_that_encoding_never_gives(spark, vocabulary):
     letter = vocabulary.pieces["x"][0][0]
     lists = frame(spark, [([1, letter, 2],), ([0, -5, 10**6, None],), ([vocabulary.byte_ids[0xE2]],)], "ids array<int>")
-    assert [row[0] for row in lists.select(decode_pieces(F.col("ids"), vocabulary)).collect()] == ["x", "�" * 4, "�"]
+    decoded = lists.select(decode_pieces(F.col("ids"), vocabulary)).collect()
+    assert [row[0] for row in decoded] == ["x", "\ufffd" * 4, "\ufffd"]
 
 
 def test_given_documents_round_trip_and_an_empty_table_stays_empty(spark, small, tmp_path):

@@ -33,11 +33,12 @@ def by_plain_patterns(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
 
 
-PARTS = ["a", "@", ".", "b.c", "1", "0", "256", "1.2.", "+", " ", "-", "(", "4111111111111111", "😀", " at ", "one", "​"]
+PARTS = ["a", "@", ".", "b.c", "1", "0", "256", "1.2.", "+", " ", "-", "(", "4111111111111111", "😀"]
+DISGUISES = [" at ", "[at]", " dot ", "one", "１", "\u200b"]
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*PARTS, " dot ", "[at]", "１"]), max_size=20).map("".join))
+@given(st.lists(st.sampled_from(PARTS + DISGUISES), max_size=20).map("".join))
 def test_plain_spans_equal_those_of_the_plain_patterns(text):
     spans = spans_of(text, HOMOGLYPHS)
     assert [span[:3] for span in spans if not span[3]] == by_plain_patterns(text)
@@ -54,7 +55,7 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
         ("email", "jo.34 at mail7.example.com"),
         ("email", "jo @ example.com"),
         ("email", "jо＠ехаmple．com"),
-        ("email", "jo​@exa­mple.com"),
+        ("email", "jo\u200b@exa\u00admple.com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one 1111 one-one-one-one １１１１"),
@@ -64,7 +65,7 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguised_span_covers_its_source_characters(kind, disguise):
-    before = "😀 Two​ words [at] first; then: "
+    before = "😀 Two\u200b words [at] first; then: "
     spans = spans_of(f"{before}{disguise}, and so on.", HOMOGLYPHS)
     assert spans == [(kind, len(before), len(before) + len(disguise), True)]
 

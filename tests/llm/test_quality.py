@@ -46,7 +46,7 @@ def test_forward_backward_equals_the_mean_over_all_labellings():
 
 def test_counts_match_their_sql(spark, small, tmp_path):
     draw = random.Random(1)
-    parts = ["a", "A", "é😀", "#|", " ", " ", "\n", "\r\n", "\t", " "]
+    parts = ["a", "A", "é😀", "#|", " ", " ", "\n", "\r\n", "\t", "\u00a0"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(300))) for _ in range(200)] + ODD_TEXTS
     texts += [row["text"] for row in raw_rows(small, "documents")]
     folder = write_tables(tmp_path, documents=list(enumerate(texts)))
