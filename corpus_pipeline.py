@@ -6,6 +6,7 @@ shared folder and read again, so a lost executor costs part of one stage at most
 All stages but the last return the columns of ``documents`` and drop any others. A null in any
 column is allowed, and an empty table stays empty. Only the language stage removes null and empty
 texts, and only deduplication removes repeated rows; the other stages treat each row on its own.
+Texts of any length are processed whole, and ties are settled as each operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     copies = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").checkpoint()
     if copies.count() <= MAX_BROADCAST_IDS:
         copies = F.broadcast(copies)
-    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti").distinct()
+    kept = docs.select(COLUMNS).join(copies, "doc_id", "left_anti")
+    # Rows can repeat only if ids do, and the ids are far cheaper to shuffle than the texts.
+    has_unique_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return kept if has_unique_ids else kept.distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
