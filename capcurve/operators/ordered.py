@@ -209,6 +209,8 @@ def _cut_points(rows: DataFrame, ordering: Ordering, reach: int, sizes: GroupSiz
     levels = max(1, math.ceil(math.log(sizes.largest / (one_in * stride), _FAN_OUT)))
     key, place = [*ordering.group, *ordering.by], F.col("_place")
     in_order = Window.partitionBy(*ordering.group).orderBy("_cut")
+    # Arrow can hold a null struct only if its fields are nullable.
+    position = F.struct(*ordering.by).cast(rows.select(*ordering.by).schema.toNullable())
     cuts = (
         rows.select(key)
         .where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0)
@@ -218,7 +220,7 @@ def _cut_points(rows: DataFrame, ordering: Ordering, reach: int, sizes: GroupSiz
         .select(
             *ordering.group,
             (place / stride).cast("int").alias("_cut"),
-            F.when(place >= stride, F.struct(*ordering.by)).alias("_after"),
+            F.when(place >= stride, position).alias("_after"),
         )
         .withColumns({f"_up_to_{level}": F.lead("_after", _FAN_OUT**level).over(in_order) for level in range(levels)})
     )

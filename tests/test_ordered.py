@@ -95,7 +95,8 @@ def test_cut_numbering_follows_descending_keys_with_nulls_last(spark, rows):
 def test_thousands_of_cuts_take_three_joins_and_put_no_array_on_a_row(spark):
     shuffled = spark.range(60_000).select(F.lit(0).alias("owner"), (F.col("id") * 7919 % 60_000).alias("id"))
     with settings(spark, ALWAYS_CUT | {"spark.sql.shuffle.partitions": "2000"}):
-        numbered = number_rows(shuffled.checkpoint(), Ordering(("owner",), ("id",)), "place")
+        named = shuffled.withColumn("never_null", F.lit("x")).checkpoint()
+        numbered = number_rows(named, Ordering(("owner",), ("never_null", "id")), "place")
     misplaced = numbered.where(F.col("place") != F.col("id") + 1)
     plan = final_plan(misplaced)
     assert misplaced.collect() == []
