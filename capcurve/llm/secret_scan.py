@@ -8,6 +8,7 @@ Training is one small aggregation. Scanning and redacting are column expressions
 shuffle and no Python on the executors, and also work on a stream.
 """
 
+import codecs
 import json
 import math
 import operator
@@ -193,15 +194,22 @@ def find_secrets(documents: DataFrame, log_ratios: list[float], min_evidence: fl
 def redact(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:
     """The text with one marker for each stretch of overlapping ``spans``, which must be ordered by start."""
 
-    def rebuild(covered: Column) -> Column:
+    # Cutting UTF-8 at an offset reads the text from its start; in UTF-32 every code point has four bytes.
+    def rebuild(source: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            # Decoding drops one leading byte-order mark, which must not be the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), source.wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
         def up_to(span: Column, number: Column) -> Column:
-            gap = text.substr(covered[number] + 1, span.start - covered[number])
-            return F.when(span.start >= covered[number], F.concat(gap, F.lit(marker)))
+            done = source.covered[number]
+            return F.when(span.start >= done, F.concat(stretch(done, span.start), F.lit(marker)))
 
-        rest = text.substr(F.element_at(covered, -1) + 1, F.length(text))
+        rest = stretch(F.element_at(source.covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return F.when(F.size(spans) > 0, _evaluate_once(_running(spans.end, F.greatest), rebuild)).otherwise(text)
+    source = F.struct(F.encode(text, "UTF-32").alias("wide"), _running(spans.end, F.greatest).alias("covered"))
+    return F.when(F.size(spans) > 0, _evaluate_once(source, rebuild)).otherwise(text)
 
 
 def _states(token: Column) -> Column:
