@@ -9,6 +9,8 @@ neighbouring bytes. The n best paths of a whole text differ from the best one on
 units whose second choice costs least, so the search runs over those and is still exact.
 """
 
+import base64
+import json
 import math
 import os
 from collections.abc import Iterator
@@ -18,7 +20,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,16 +182,11 @@ def apply_changes(ids: Column, changes: Column) -> Column:
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that the ids spell. Null gives the empty text, and an unknown id or a broken character U+FFFD."""
-    surfaces = pa.array([*vocabulary.surfaces, "\ufffd".encode()])
-
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, len(surfaces) - 1)
-        offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(numbers)), b"")
-
-    return F.regexp_replace(F.make_valid_utf8(spell(ids).cast("string")), r"\A ", "")
+    # Spark folds this into one constant. It goes through binary because a byte's piece is no valid text alone.
+    listed = json.dumps([base64.b64encode(surface).decode() for surface in vocabulary.surfaces])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    spelled = F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), "", "\ufffd")
+    return F.regexp_replace(F.make_valid_utf8(F.coalesce(spelled, F.lit(""))), r"\A ", "")
 
 
 def _viterbi(vocabulary: Vocabulary, units: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
