@@ -200,8 +200,12 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, str]:
         for name in values.get("class", "").split()
         if not re.match(r"(?:has|with|no|tag|category)[-_]|.*[-_]\d{3,}$", name)
     ]
+    if tag in HEADING_TAGS:
+        values.pop("id", None)  # It is an anchor, made of the heading's own words.
     hints = " ".join([*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")])
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", hints)}
+    if tag in HEADING_TAGS or tag in ("thead", "tfoot", "tr", "th"):
+        words -= {"header", "foot", "footer"}  # These head or close a section or a table, not the page.
     is_hidden = "hidden" in values or re.search(r"display:\s*none", values.get("style", ""))
     if tag in FURNITURE_TAGS or is_hidden or (words & FURNITURE_WORDS and tag not in ("main", "h1")):
         role = FURNITURE
@@ -213,7 +217,8 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, str]:
 
 def _parse(html: str, read_tag, keep_text: bool) -> Node:
     """A page as the simplest wrapper that matches it. Missing end tags are supplied and stray ones skipped."""
-    stack, pieces, link_chars, in_link, read_to = [Node(GROUP)], [], 0, False, 0
+    stack, pieces, link_chars, read_to = [Node(GROUP)], [], 0, 0
+    in_link = in_code = False
 
     def end_block() -> None:
         nonlocal link_chars
@@ -244,6 +249,8 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
             pieces.append(" ")
         elif tag == "a":
             in_link = not is_end and "href" in markup[4].lower()
+        elif tag == "code":
+            in_code = not is_end
         elif not tag or tag in VOID_TAGS or tag in ("html", "head", "body"):
             continue
         elif is_end:
@@ -251,11 +258,12 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
             if tag in _BLOCK_TAGS or stack[-1].tag == tag:
                 end_block()
                 close_to(depth or len(stack))
-                in_link = False
+                in_link = in_code = False
         else:
             name, role = read_tag(tag, markup[4])
             is_empty = markup[4].endswith("/") and (tag == "svg" or tag not in _BLOCK_TAGS)
-            if not is_empty and (tag in _BLOCK_TAGS or (role == FURNITURE and stack[-1].tag != "pre")):
+            is_highlighting = in_code or stack[-1].tag == "pre"
+            if not is_empty and (tag in _BLOCK_TAGS or (role == FURNITURE and not is_highlighting)):
                 end_block()
                 while tag in _BLOCK_TAGS and stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                     close_to(len(stack) - 1)
@@ -446,11 +454,17 @@ def _paragraphs(node: Node) -> list[Node]:
 
 
 def _is_furniture(node: Node, page: Node) -> bool:
-    """Markup can mislead: a form or a "sidebar-layout" around the headline and most of the text is the page."""
-    if node.role != FURNITURE:
-        opening = next(_members(node), node)
-        is_titled = node.tag in ("div", "section") and opening.tag in HEADING_TAGS - {"h1"} and not opening.repeated
-        return is_titled and bool(FURNITURE_HEADING.fullmatch(opening.children[0].constant or ""))
+    """Whether an element's markup or title marks it as no part of the article.
+
+    Markup can mislead. An id that spells out a title, as "social-history" does, is only an anchor, and
+    a form or a "sidebar-layout" around the headline and most of the text is the page.
+    """
+    opening = next(_members(node), node)
+    is_titled = node.tag in ("div", "section") and opening.tag in HEADING_TAGS - {"h1"} and not opening.repeated
+    title = (opening.children[0].constant or "") if is_titled else ""
+    is_anchor = " " in title and node.name == "#" + "-".join(re.findall(r"[^\W\d]+", title.lower()))
+    if node.role != FURNITURE or is_anchor:
+        return bool(FURNITURE_HEADING.fullmatch(title))
     is_frame = any(other.tag in ("main", "h1") for other in _descendants(node)) and node.tag != "header"
     return not (is_frame and 2 * _fresh_chars(node) > _fresh_chars(page))
 

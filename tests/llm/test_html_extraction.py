@@ -98,6 +98,20 @@ def test_the_wrapper_finds_a_short_article_that_the_page_alone_would_hide(spark)
     assert with_host == "Brief." != alone
 
 
+def test_furniture_words_in_the_markup_of_an_article_cost_it_no_text(spark):
+    html = """<article><h1>Title</h1><p>The opening words of the article.</p>
+        <h2 id="social-life">Social life</h2><p>Run <code>ls <span class="comment"># all</span></code> now.</p>
+        <h2 class="section-header">Results</h2><table><tr class="header"><th>a<th>b<tr><td>1<td>2</table>
+        <section id="related-work"><h2>Related work</h2><p>Others tried.</p></section>
+        <h3 class="comments-title">No thoughts yet</h3>
+        <section id="related-posts"><h2>Related posts</h2><p>Read on.</p></section></article>"""
+    pages = frame(spark, [(1, "http://a.example", html)], PAGES)
+    assert values(extract_main_text(pages, infer_wrappers(pages)), "text") == [
+        "Title The opening words of the article. Social life Run ls # all now. "
+        "Results a b 1 2 Related work Others tried."
+    ]
+
+
 def test_odd_pages(spark, tmp_path):
     cases = [
         (None, ""),
