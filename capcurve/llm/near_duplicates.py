@@ -6,14 +6,16 @@
 3. A candidate travels to one block, that of the most central document in any of its buckets. A
    crowded neighbourhood is salted into several blocks, and its centre visits each of them. A block
    verifies its candidates on their full sets and returns a spanning forest, never a list of pairs.
-4. Where a bucket still holds different groups in different blocks, those blocks meet two at a
-   time, so no candidate pair goes unchecked. A crowded bucket first loses the documents that have
-   too many shingles of their own to match any other, such as different texts around one passage.
-5. Star contraction merges the forests into components.
-
-No task holds more than two blocks. Close copies, and texts that only share a template, cost linear
-work however many there are. Only a document that could match a large family by its shared shingles,
-and yet matched nobody in its own block, meets all of that family's blocks.
+4. Buckets around a crowd lose the documents that share too few shingles with other groups to match
+   any of them, such as different texts around one passage, or a whole family beside a similar one.
+   If that thins the crowd and yet leaves one, the rest returns to step 3 and gets a new centre.
+5. Where a bucket still holds different groups in different blocks, those blocks meet two at a
+   time, so no candidate pair goes unchecked.
+6. Star contraction merges the forests into components.
+
+No task holds more than two blocks. Close copies, similar families of them, and texts that only share
+a template cost linear work however many there are. Only a document that could match a large family
+by its shared shingles, and yet matched nobody in its own block, meets all of that family's blocks.
 """
 
 from collections import defaultdict
@@ -89,18 +91,32 @@ def group_near_duplicates(
         originals.select("digest", F.col("doc_id").alias("b")), "digest"
     )
 
-    residents, centres = _place_in_blocks(originals, block_documents, block_shingles)
-    visits = residents.unionByName(centres).withColumns(
-        {"meeting": F.col("block"), "group": F.col("doc_id"), "origin": F.col("doc_id")}
-    )
-    block_links = _verify(visits, texts, shingle_words, percent)
-
-    grouped = residents.join(block_links, F.col("doc_id") == F.col("a"), "left")
-    grouped = grouped.select(*residents.columns, F.coalesce("b", "doc_id").alias("group")).checkpoint()
-    members = _without_loners(_unsettled_members(grouped), texts, shingle_words, percent, 2 * block_documents)
-    crossing_links = _verify(_visits_between_blocks(members), texts, shingle_words, percent)
-
-    roots = component_roots(copy_links.drop("digest").unionByName(block_links).unionByName(crossing_links))
+    links = copy_links.drop("digest")
+    crowd = 2 * block_documents
+    is_crowded = F.col("top_centrality") > crowd
+    memberships = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    while memberships is not None:
+        residents, centres = _place_in_blocks(memberships, block_documents, block_shingles)
+        visits = residents.unionByName(centres).withColumns(
+            {"meeting": F.col("block"), "group": F.col("doc_id"), "origin": F.col("doc_id")}
+        )
+        block_links = _verify(visits, texts, shingle_words, percent)
+
+        grouped = residents.join(block_links, F.col("doc_id") == F.col("a"), "left")
+        grouped = grouped.select(*residents.columns, F.coalesce("b", "doc_id").alias("group")).checkpoint()
+        members, memberships = _unsettled_members(grouped.withColumn("bucket", F.explode("buckets"))), None
+        if n_crowded := members.where(is_crowded).select("doc_id").distinct().count():
+            hopeful = _unsettled_members(_hopeful_members(members.where(is_crowded), texts, shingle_words, percent))
+            n_left = hopeful.where(is_crowded).select("doc_id").distinct().count()
+            # Another pass costs each document one visit, as does each block that it would have to meet.
+            if crowd < n_left <= n_crowded - block_documents:
+                memberships = hopeful.where(is_crowded).select("doc_id", "n_shingles", "bucket")
+                hopeful = hopeful.where(~is_crowded)
+            members = members.where(~is_crowded).unionByName(hopeful)
+        crossing_links = _verify(_visits_between_blocks(members), texts, shingle_words, percent)
+        links = links.unionByName(block_links).unionByName(crossing_links)
+
+    roots = component_roots(links)
     return (
         sketches.groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"))
@@ -160,13 +176,12 @@ def superminhash(sets: list[np.ndarray], size: int) -> np.ndarray:
     return signatures
 
 
-def _place_in_blocks(originals: DataFrame, block_documents: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _place_in_blocks(memberships: DataFrame, block_documents: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Each candidate in its own block, and each centre in the other blocks of its neighbourhood.
 
-    Both have doc_id, block, the ``buckets`` that the document shares with any other, and its
-    ``centrality``: the total size of those buckets.
+    Both have doc_id, n_shingles, block, the ``buckets`` that the document shares with any other, and
+    its ``centrality``: the total size of those buckets.
     """
-    memberships = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = memberships.groupBy("bucket").count().where(F.col("count") > 1).checkpoint()
     candidates = (
         memberships.join(shared, "bucket")
@@ -190,7 +205,7 @@ def _place_in_blocks(originals: DataFrame, block_documents: int, block_shingles:
     n_blocks = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / block_shingles))
     neighbourhoods = homes.groupBy("centre").agg(n_blocks.alias("n_blocks")).checkpoint()
 
-    placed = ["doc_id", "centrality", "buckets", F.xxhash64("centre", "salt").alias("block")]
+    placed = ["doc_id", "n_shingles", "centrality", "buckets", F.xxhash64("centre", "salt").alias("block")]
     residents = (
         homes.join(neighbourhoods, "centre")
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
@@ -206,16 +221,16 @@ def _place_in_blocks(originals: DataFrame, block_documents: int, block_shingles:
     return residents, centres
 
 
-def _unsettled_members(residents: DataFrame) -> DataFrame:
-    """A row for each member of each ``bucket`` that spans several blocks and several groups.
+def _unsettled_members(members: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` that spans several blocks and several groups.
 
-    A bucket's main group is that of its most central member. Every other member is a ``stray``.
+    A bucket's main group is that of the member with the ``top_centrality``. Every other member is a ``stray``.
     """
-    members = residents.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    members = members.select("bucket", "doc_id", "n_shingles", "centrality", "block", "group")
     unsettled = (
         members.groupBy("bucket")
         .agg(
-            F.count("*").alias("n_members"),
+            F.max("centrality").alias("top_centrality"),
             F.max(F.struct("centrality", "group"))["group"].alias("main"),
             ((F.min("block") < F.max("block")) & (F.min("group") < F.max("group"))).alias("unsettled"),
         )
@@ -225,43 +240,44 @@ def _unsettled_members(residents: DataFrame) -> DataFrame:
     return members.join(unsettled, "bucket").withColumn("stray", F.col("group") != F.col("main")).checkpoint()
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, crowd: int) -> DataFrame:
-    """Take out of each bucket with more than ``crowd`` members those that provably match no other.
+def _hopeful_members(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Take out of each bucket the members that provably match nobody of another group.
 
-    A shingle that only one of these documents has is in no intersection. What is left bounds a
-    document's intersection with any partner, and the bucket's smallest set is the easiest partner.
+    A shingle that only one group has is in no intersection between groups. What is left bounds a
+    document's intersection with any such partner, and the bucket's smallest set is the easiest partner.
     """
-    crowded = members.where(F.col("n_members") > crowd)
-    if crowded.isEmpty():
-        return members
 
     @F.arrow_udf("array<long>")
     def shingles(batch: pa.Array) -> pa.Array:
         sets = [hashes for part in small_slices(batch) for hashes in shingle_sets(batch[part], shingle_words)]
         return as_lists(np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets]))
 
-    sets = texts.join(crowded, "doc_id", "left_semi").select("doc_id", shingles("text").alias("set")).checkpoint()
-    own = (
-        sets.select("doc_id", F.explode("set").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
-        .where(F.col("doc_id") == F.col("last_holder"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
+    groups = members.select("doc_id", "group").distinct().checkpoint()
+    if groups.count() <= MAX_BROADCAST_IDS:
+        groups = F.broadcast(groups)
+    sets = texts.join(groups, "doc_id").select("doc_id", "group", shingles("text").alias("set")).checkpoint()
+    holdings = sets.select("doc_id", "group", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    crossing = (
+        holdings.groupBy("shingle")
+        .agg((F.min("group") < F.max("group")).alias("crosses"))
+        .where(F.col("crosses"))
+        .checkpoint()
     )
+    if crossing.count() <= MAX_BROADCAST_IDS:
+        crossing = F.broadcast(crossing)
+
     size, shareable = F.col("size"), F.col("shareable")
     hopeful = (
-        sets.groupBy("doc_id")
-        .agg(F.min(F.size("set")).cast("long").alias("size"), F.sum(F.size("set")).alias("total"))
-        .join(own, "doc_id", "left")
-        .select("doc_id", size, (F.col("total") - F.coalesce("own", F.lit(0))).alias("shareable"))
+        holdings.join(crossing, "shingle", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min(size).cast("long").alias("size"), F.count("*").alias("shareable"))
         .where(100 * shareable >= percent * size)
-        .join(crowded, "doc_id")
+        .join(members, "doc_id")
         .checkpoint()
     )
     easiest = hopeful.groupBy("bucket").agg(F.min(size).alias("easiest")).checkpoint()
     able = hopeful.join(easiest, "bucket").where((100 + percent) * shareable >= percent * (size + F.col("easiest")))
-    return members.where(F.col("n_members") <= crowd).unionByName(able.select(members.columns)).checkpoint()
+    return able.checkpoint()
 
 
 def _visits_between_blocks(members: DataFrame) -> DataFrame:

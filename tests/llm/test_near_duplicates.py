@@ -72,15 +72,22 @@ def test_loose_families_and_chains_cut_into_small_blocks_equal_all_pairs(spark):
     assert values(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(rows, 5)
 
 
-@pytest.mark.parametrize(("n_lookalikes", "most_visits"), [(0, 0), (1000, 500)])
-def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark, monkeypatch, n_lookalikes, most_visits):
-    draw, visits, verify = random.Random(4), [], module._verify
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many documents each verification receives."""
+    counts, verify = [], module._verify
 
     def counting(visitors, *arguments):
-        visits.append(visitors.count())
+        counts.append(visitors.count())
         return verify(visitors, *arguments)
 
     monkeypatch.setattr(module, "_verify", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("n_lookalikes", "most_visits"), [(0, 0), (1000, 500)])
+def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark, visits, n_lookalikes, most_visits):
+    draw = random.Random(4)
     original = prose(1, 200)
     texts = [edited(original, 1, draw) for _ in range(1000)]
     texts += [f"{original} {prose(2 + i, 60)}" for i in range(n_lookalikes)]
@@ -89,6 +96,16 @@ def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark,
     assert visits[0] < 1.05 * len(texts) and visits[1] <= most_visits
 
 
+def test_two_large_families_that_share_buckets_but_no_link_cost_linear_work(spark, visits, monkeypatch):
+    monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 0)
+    draw = random.Random(5)
+    originals = [f"{prose(1, 172)} {prose(ending, 28)}" for ending in (2, 3)]
+    texts = [edited(original, 1, draw) for original in originals for _ in range(1000)]
+    groups = group_near_duplicates(frame(spark, list(enumerate(texts)), TEXTS), block_documents=50)
+    assert values(groups, "component_id") == [0] * 1000 + [1000] * 1000
+    assert sum(visits) < 2 * len(texts)
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark, tmp_path):
     first, second = prose(1, 20), prose(2, 30)
     rows = [(None, first), (None, second), (5, first), (5, first), (5, second), (3, second), (9, first), (7, None)]
