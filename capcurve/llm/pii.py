@@ -1,8 +1,9 @@
 """Personal data found through disguises, and located in the original characters.
 
-A cascade of transducers undoes one disguise each: look-alike and invisible characters, spelled
-digits, and written-out "at" and "dot". Each remembers its edits. The detectors run on the source
-and on the normalised text, and a span found in the latter is carried back through the edits.
+A cascade of transducers undoes one disguise each: look-alike, invisible and escaped characters,
+spaced-out letters, spelled digits, and written-out "at" and "dot". Each remembers its edits. The
+detectors run on the source and on the normalised text, and a span found in the latter is carried
+back through the edits.
 
 Everything is one pass over the corpus without a shuffle, in time linear in the length of a text.
 """
@@ -13,6 +14,8 @@ import sys
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from html import unescape
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,20 +39,30 @@ DIGIT_NAMES = (
 )
 
 _DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
-_NAME = "(?:" + "|".join(_DIGITS) + r")\b"
-_SPELLED_NUMBER = re.compile(rf"\b{_NAME}(?:[ -]{_NAME})*+", re.IGNORECASE)
-_PLUS = re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE)
-_INVISIBLE = re.compile(f"[{INVISIBLE}]+")
+_NAME = "(?:" + "|".join([*_DIGITS, "double", "triple"]) + r")\b"
+_DOT = "dot|punkt|punto"
+_COMMON_ENDING = r"(?:com|org|net|edu|gov)\b"
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
-_BRACKETED = re.compile(r" ?[\[({<] ?(?:(at|@)|dot|\.) ?[\])}>] ?", re.IGNORECASE)
-_SPELLED_DOT = re.compile(r"[ _-](?<=[A-Za-z0-9].)(?:dot|DOT|Dot)[ _-](?=[A-Za-z0-9])")
+
+# The transducers read lower-case text that starts with a space. Most patterns begin with a separator
+# and not with a word boundary, which lets the search skip ahead and makes it several times faster.
+_INVISIBLE = re.compile(f"[{INVISIBLE}][{INVISIBLE}]*")
+_ESCAPED = re.compile(r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period);|%40|%2e")
+# Wide gaps before digits stay, or the columns of a table would run together into one number.
+_WIDE_GAP = re.compile(r"  (?<!   ) *+(?![0-9])")
+_SPACED_OUT = re.compile(r" ((?:[a-z0-9._+-] ){2,64}+@(?: [a-z0-9.-](?![a-z0-9])){4,253})")
+_SPELLED_NUMBER = re.compile(rf"\W({_NAME}(?:[ -]{_NAME}|, {_NAME}[ -]{_NAME})*+)")
+_PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
+_BRACKETED = re.compile(rf"(?: [\[({{<]|[\[({{<]) ?(?:at|@|{_DOT}|point|\.) ?[\])}}>] ?")
+_SPELLED_DOT = re.compile(rf"[ _-](?:(?:{_DOT}|point)[ _-](?=[a-z0-9])|\. (?={_COMMON_ENDING}))")
 # A bare "at" is an everyday word. It counts only before a domain with a spelled dot, or between
-# something shaped like a mailbox and a domain with a common ending.
+# something shaped like a mailbox and a domain with a common ending. Other names of "@" always count.
 _SPELLED_AT = re.compile(
-    r"[ _-](?:at|AT|At)[ _-](?!(?:an?|the|this|that) )(?=[A-Za-z0-9.-]{1,253}[ _-](?:dot|DOT|Dot)[ _-][A-Za-z]{2})| @ "
+    rf"[ _-](?:at[ _-](?!(?:an?|the|this|that) )(?=[a-z0-9.-]{{1,253}}[ _-](?:{_DOT})[ _-][a-z]{{2}})"
+    r"|@ |arobase |arroba |klammeraffe )"
 )
 _AT_AFTER_MAILBOX = re.compile(
-    r" (?:at|AT) (?<=[0-9] .. )(?=(?:[A-Za-z0-9-]{1,63}\.){1,8}(?i:com|org|net|edu|gov)\b(?!@))"
+    rf"[0-9._][a-z]{{0,32}}+(?<![._])( at )(?=(?:[a-z0-9-]{{1,63}}\.){{1,8}}{_COMMON_ENDING}(?!@))"
 )
 
 # These find the same matches as the patterns in ``find_personal_data``, without backtracking.
@@ -121,7 +134,7 @@ def spans_of(text: str, homoglyphs: dict[int, int]) -> list[tuple[str, int, int,
     plain = sorted(_detect(text))
     spans = [(*span, False) for span in plain]
     normalised, history = _deobfuscate(text, homoglyphs)
-    if normalised != text:
+    if normalised[1:] != text.lower():
         for kind, start, end in _detect(normalised):
             for edits in reversed(history):
                 start, end = _source_of(start, edits)[0], _source_of(end - 1, edits)[1]
@@ -156,18 +169,22 @@ def _detect(text: str) -> Iterator[Span]:
 
 
 def _deobfuscate(text: str, homoglyphs: dict[int, int]) -> tuple[str, list[list[Edit]]]:
-    """The text without disguises, and the edits of each transducer that changed it."""
+    """The text in lower case and without disguises, and the edits of each transducer that changed it."""
     if _BEYOND_LATIN.search(text):
         text = text.translate(homoglyphs)  # one for one, so no offset moves
-    history = []
+    # The dotted capital I is the only character whose lower case is longer. The added space is the first edit.
+    text, history = " " + text.replace("İ", "i").lower(), [[(0, 1, 0, 0)]]
     for pattern, rewrite in (
-        (_INVISIBLE, lambda match: ""),
+        (_INVISIBLE, lambda found: ""),
+        (_ESCAPED, lambda found: unescape(unquote(found)).lower()),
+        (_WIDE_GAP, lambda found: " "),
+        (_SPACED_OUT, lambda found: found.replace(" ", "")),
         (_SPELLED_NUMBER, _as_digits),
-        (_PLUS, lambda match: "+"),
-        (_BRACKETED, lambda match: "@" if match[1] else " dot "),
-        (_SPELLED_AT, lambda match: "@"),
-        (_AT_AFTER_MAILBOX, lambda match: "@"),
-        (_SPELLED_DOT, lambda match: "."),
+        (_PLUS, lambda found: "+"),
+        (_BRACKETED, lambda found: "@" if "at" in found or "@" in found else " dot "),
+        (_SPELLED_AT, lambda found: "@"),
+        (_AT_AFTER_MAILBOX, lambda found: "@"),
+        (_SPELLED_DOT, lambda found: "."),
     ):
         text, edits = _transduce(text, pattern, rewrite)
         if edits:
@@ -175,21 +192,22 @@ def _deobfuscate(text: str, homoglyphs: dict[int, int]) -> tuple[str, list[list[
     return text, history
 
 
-def _as_digits(match: re.Match) -> str:
-    return "".join(_DIGITS.get(name, name) for name in match[0].lower().replace("-", " ").split())
-
-
-def _transduce(text: str, pattern: re.Pattern, rewrite: Callable[[re.Match], str]) -> tuple[str, list[Edit]]:
-    """Rewrite every match, noting where each replacement stands and what it replaced."""
-    edits = []
+def _as_digits(names: str) -> str:
+    digits = "".join(_DIGITS.get(name, name) for name in re.findall(r"\w+", names))
+    return re.sub("triple([0-9])", r"\1\1\1", re.sub("double([0-9])", r"\1\1", digits))
 
-    def replace(match: re.Match) -> str:
-        replacement = rewrite(match)
-        start = match.start() + (edits[-1][1] - edits[-1][3] if edits else 0)
-        edits.append((start, start + len(replacement), *match.span()))
-        return replacement
 
-    return pattern.sub(replace, text), edits
+def _transduce(text: str, pattern: re.Pattern, rewrite: Callable[[str], str]) -> tuple[str, list[Edit]]:
+    """Rewrite every match, or only its group if it has one, noting what each replacement stands for."""
+    pieces, edits, read, written = [], [], 0, 0
+    for match in pattern.finditer(text):
+        start, end = match.span(pattern.groups)
+        replacement = rewrite(text[start:end])
+        pieces += text[read:start], replacement
+        written += start - read
+        edits.append((written, written + len(replacement), start, end))
+        read, written = end, written + len(replacement)
+    return "".join([*pieces, text[read:]]), edits
 
 
 def _source_of(position: int, edits: list[Edit]) -> tuple[int, int]:

@@ -34,7 +34,7 @@ def by_plain_patterns(text: str) -> list[tuple]:
 
 
 PARTS = ["a", "@", ".", "b.c", "1", "0", "256", "1.2.", "+", " ", "-", "(", "4111111111111111", "😀"]
-DISGUISES = [" at ", "[at]", " dot ", "one", "１", "\u200b"]
+DISGUISES = [" at ", "[at]", " dot ", "one", "１", "\u200b", "İ", "%40", "&#01;", "  ", "double "]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -56,23 +56,42 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
         ("email", "jo @ example.com"),
         ("email", "jо＠ехаmple．com"),
         ("email", "jo\u200b@exa\u00admple.com"),
+        ("email", "Jo.Doe at example.com"),
+        ("email", "jo  AT  example   DOT  com"),
+        ("email", "jo @ example . com"),
+        ("email", "j o @ e x a m p l e . c o m"),
+        ("email", "&#106;o&#64;example&#x2E;co&#109;"),
+        ("email", "jo%40example.com"),
+        ("email", "jo punkt doe at beispiel punkt example"),
+        ("email", "jo point doe arobase exemple point example"),
+        ("email", "jo arroba ejemplo punto example"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one 1111 one-one-one-one １１１１"),
         ("phone", "plus one five five five zero one zero nine nine nine nine"),
+        ("phone", "Plus one, triple five, zero one zero, double nine double nine"),
         ("phone", "+49 drei null fünf fünf fünf null eins"),
         ("phone", "＋١ ٥٥٥–٠١٠–٩٩٩٩"),
     ],
 )
 def test_a_disguised_span_covers_its_source_characters(kind, disguise):
-    before = "😀 Two\u200b words [at] first; then: "
+    before = "😀 İ  Two\u200b words [at] first; then: "
     spans = spans_of(f"{before}{disguise}, and so on.", HOMOGLYPHS)
     assert spans == [(kind, len(before), len(before) + len(disguise), True)]
+    assert spans_of(disguise, HOMOGLYPHS) == [(kind, 0, len(disguise), True)]
 
 
 @pytest.mark.parametrize(
     "text",
-    ["Meet at noon. One or two came.", "Visit us at example.com today", "Look at the dot com boom", "v1.2.3 of 2024"],
+    [
+        "Meet at noon. One or two came.",
+        "Visit us at example.com today",
+        "Look at the dot com boom",
+        "v1.2.3 of 2024",
+        "It stops at some point in time",
+        "We moved. At example.com you find more",
+        "4111   1111   1111   1111",
+    ],
 )
 def test_ordinary_sentences_are_left_alone(text):
     assert spans_of(text, HOMOGLYPHS) == []
