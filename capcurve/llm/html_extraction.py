@@ -12,16 +12,17 @@ A page is then aligned with its host's wrapper. The article is the element whose
 prose across the whole host, which also finds a short article beside long comments.
 
 Two wrappers align just as a wrapper and a page do. Every task therefore generalises over its own
-pages, and only the small wrappers are shuffled and merged, however many pages one host has.
+pages, and only the wrappers are shuffled and merged. A wrapper keeps every element that it has met,
+so it grows with the variety of a host's markup.
 """
 
 import json
 import re
 import zlib
-from collections import deque
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from html import unescape
 
 import pyarrow as pa
@@ -31,14 +32,14 @@ from pyspark.sql import functions as F
 
 from capcurve.sources.scratch import checkpoint_folder
 
-# Beyond these sizes a part of a wrapper becomes ".*", and pages are judged there on their own.
-MAX_WIDTH = 128
-MAX_NODES = 2000
 # Deeper tags no longer nest; their text is kept.
 MAX_DEPTH = 100
 HOSTS_IN_MEMORY = 500
 MERGE_FAN_IN = 128
 MAX_BROADCAST_BYTES = 32 << 20
+# A larger wrapper is sent once for each share of its host's pages, instead of with every page.
+MAX_INLINE_BYTES = 32 << 10
+PAGES_PER_SHARE = 20_000
 
 # HTML elements by their part in a page. All others are inline and do not break a block of text.
 HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -83,6 +84,20 @@ _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td",
 _ENDED_BY["tr"] = ("td", "th", "tr")
 
 Block = tuple[int, str]  # where a block of text is in its page, and the text
+Places = dict[tuple, list[tuple[int, tuple]]]  # the positions and shapes of siblings, by tag, name and role
+
+
+@dataclass(slots=True)
+class Totals:
+    """What a node and everything below it hold."""
+
+    chars: int
+    link_chars: int
+    fresh_chars: float  # outside links; a text that never varies counts only once
+    has_slot: bool
+    has_heading: bool
+    has_main: bool  # a <main> or a headline
+    last_offset: int
 
 
 @dataclass(eq=False)
@@ -94,13 +109,36 @@ class Node:
     role: str = ""  # FURNITURE, ARTICLE or neither, as far as the markup tells
     optional: bool = False
     repeated: bool = False
-    free_form: bool = False
     seen: int = 1
     chars: int = 0  # of a block of text, over all its occurrences
     constant: str | None = None  # a text that never varied; None for a slot
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)  # in a page: each occurrence of a text
     known: "Node | None" = None  # in a page: the wrapper's node that it aligns with
+    totals: Totals | None = None
+
+    # These describe a finished tree. They are cached so that a page does not pay for its wrapper's width.
+
+    @cached_property
+    def places(self) -> Places:
+        return _places([_shape(child) for child in self.children])
+
+    @cached_property
+    def movable(self) -> dict[tuple, "Node"]:
+        """The members that a page may also have out of order: lists, and else optional parts with a name."""
+        members = list(_members(self))[::-1]
+        named = {_shape(member, 0): member for member in members if member.optional and member.name}
+        return named | {_shape(member, 0): member for member in members if member.repeated}
+
+    @cached_property
+    def shared_prose(self) -> float:
+        """The fresh text per occurrence in those of its own paragraphs that were seen more than once."""
+        return sum(paragraph.totals.fresh_chars for paragraph in _paragraphs(self) if paragraph.seen > 1) / self.seen
+
+    @cached_property
+    def lists_untitled_boxes(self) -> bool:
+        entries = [entry for entry in _members(self) if entry.tag in SECTION_TAGS and entry.repeated]
+        return bool(entries) and not any(entry.totals.has_heading for entry in entries)
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,8 +153,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Every page counts, also a repeated one. A page without a host or without html teaches nothing.
     """
 
-    def describe(part: int, wrappers: dict[str, Node]) -> pa.RecordBatch:
-        trees = [_trim(wrapper) for wrapper in wrappers.values()]
+    def describe(part: int, wrappers: dict[str, list[Node]]) -> pa.RecordBatch:
+        trees = [reduce(_generalise, partials) for partials in wrappers.values()]
         return pa.record_batch(
             {
                 "host": list(wrappers),
@@ -132,9 +170,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, html in zip(batch["host"].to_pylist(), batch["html"]):
                 page = _parse(html.as_py(), read_tag, keep_text=False)
-                wrappers[host] = _generalise(wrappers[host], page) if host in wrappers else page
-                if wrappers[host].seen % 16 == 1:
-                    _trim(wrappers[host])
+                _absorb(wrappers.setdefault(host, []), page)
                 if len(wrappers) == HOSTS_IN_MEMORY:
                     yield describe(part, wrappers)
                     wrappers = {}
@@ -144,7 +180,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def merge(group: pa.Table) -> pa.Table:
         packed = group.sort_by([("part", "ascending"), ("wrapper", "ascending")])["wrapper"]
         trees = (_unpack(json.loads(zlib.decompress(wrapper.as_py()))) for wrapper in packed)
-        merged = reduce(lambda ours, theirs: _trim(_generalise(ours, theirs)), trees)
+        merged = reduce(_absorb, trees, [])
         return pa.table(describe(group["branch"][0].as_py(), {group["host"][0].as_py(): merged}))
 
     schema = "host string, part long, n_pages long, pattern string, wrapper binary"
@@ -167,25 +203,47 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     rows get equal results, other columns are ignored, and an empty table stays empty.
     """
     checkpoint_folder(pages.sparkSession)
-    wrappers = wrappers.select("host", "wrapper").checkpoint()
-    # Beyond this size pages are shuffled by host, and adaptive execution splits the hot hosts.
-    if (wrappers.agg(F.sum(F.length("host") + F.length("wrapper"))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
+    n_shares = F.ceil(F.col("n_pages") / PAGES_PER_SHARE)
+    wrappers = wrappers.select("host", "wrapper", n_shares.alias("n_shares")).checkpoint()
+    size = F.length("host") + F.length("wrapper")
+    total_bytes, largest_bytes = wrappers.agg(F.sum(size), F.max(size)).first()
+    is_small = (total_bytes or 0) <= MAX_BROADCAST_BYTES and (largest_bytes or 0) <= MAX_INLINE_BYTES
+
+    hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"))
+    hosted = hosted.withColumn("is_page", F.lit(True))
+    if is_small:
+        rows = hosted.join(F.broadcast(wrappers), "host", "left")
+    else:
+        # Deal each host's pages into shares, each led by one row with the wrapper. Pages without one go anywhere.
+        page_hash = F.xxhash64("page_id", "url", "html")
+        dealt = hosted.join(wrappers.select("host", "n_shares"), "host", "left")
+        dealt = dealt.withColumn("share", F.coalesce(F.pmod(page_hash, F.col("n_shares")), page_hash))
+        leaders = wrappers.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        rows = (
+            dealt.unionByName(leaders.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
+            .repartition("host", "share")
+            .sortWithinPartitions("host", "is_page")
+        )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_tag = lru_cache(4096)(_read_tag)
-        load = lru_cache(128)(lambda packed: _unpack(json.loads(zlib.decompress(packed))))
+        @lru_cache(128 if is_small else 1)
+        def load(packed: bytes) -> Node:
+            return _add_totals(_unpack(json.loads(zlib.decompress(packed))))
+
+        read_tag, current_host, wrapper = lru_cache(4096)(_read_tag), None, None
         for batch in batches:
             texts = []
-            for html, packed in zip(batch["html"], batch["wrapper"]):
-                page = _parse(html.as_py() or "", read_tag, keep_text=True)
-                _match(page, load(packed.as_py()) if packed.is_valid else page)
+            for host, html, packed in zip(batch["host"].to_pylist(), batch["html"], batch["wrapper"]):
+                if host != current_host:
+                    current_host, wrapper = host, load(packed.as_py()) if packed.is_valid else None
+                page = _add_totals(_parse(html.as_py() or "", read_tag, keep_text=True))
+                _match(page, wrapper or page)
                 texts.append(" ".join(text for _, text in sorted(set(_article_blocks(page)))))
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            extracted = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield extracted.filter(batch["is_page"])
 
-    hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"))
-    schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return hosted.join(wrappers, "host", "left").mapInArrow(extract, schema)
+    schema = rows.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
+    return rows.mapInArrow(extract, schema)
 
 
 # From markup to a token stream.
@@ -286,47 +344,74 @@ def _shape(node: Node, depth: int = 2) -> tuple:
     return node.tag, node.name, node.role, frozenset([_shape(child, depth - 1) for child in node.children])
 
 
-def _align(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, Node | None]]:
-    """The heaviest common subsequence of two runs of siblings, with None across from what one side lacks."""
+def _places(shapes: list[tuple]) -> Places:
+    places = {}
+    for position, shape in enumerate(shapes):
+        places.setdefault(shape[:3], []).append((position, shape))
+    return places
+
+
+def _align(ours: list[tuple], theirs: Places) -> dict[int, int]:
+    """The heaviest common subsequence of two runs of siblings, from our positions to theirs and in order.
+
+    Only siblings of equal tag, name and role are compared (Hunt and Szymanski, 1977).
+    """
+    # ends[w] is their earliest position at which a subsequence heavier than w ends, and chains[w] links its pairs.
+    ends, chains = [], []
+    for i, shape in enumerate(ours):
+        for j, other in reversed(theirs.get(shape[:3], ())):
+            before, reached = bisect_left(ends, j), bisect_right(ends, j)
+            weight = before + 1 + (shape == other) + (not shape[3].isdisjoint(other[3]))
+            if weight > reached:
+                ends[reached:weight] = [j] * (weight - reached)
+                chains[reached:weight] = [(i, j, chains[before - 1] if before else None)] * (weight - reached)
+    pairs, chain = [], chains[-1] if chains else None
+    while chain:
+        i, j, chain = chain
+        pairs.append((i, j))
+    return dict(reversed(pairs))
+
+
+def _pair_up(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, Node | None]]:
+    """Two runs of siblings side by side, with None across from what one side lacks."""
     if len(ours) == len(theirs) == 1 and _shape(ours[0], 0) == _shape(theirs[0], 0):
         return [(ours[0], theirs[0])]
     our_shapes, their_shapes = [_shape(node) for node in ours], [_shape(node) for node in theirs]
     if our_shapes == their_shapes:
         return list(zip(ours, theirs))
-
-    def weight(i: int, j: int) -> int:
-        a, b = our_shapes[i], their_shapes[j]
-        return 1 + (a == b) + bool(a[3] & b[3]) if a[:3] == b[:3] else -1
-
-    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + weight(i, j))
-    pairs, i, j = [], 0, 0
-    while i < len(ours) and j < len(theirs):
-        takes_both = best[i][j] == best[i + 1][j + 1] + weight(i, j)
-        takes_ours = takes_both or best[i][j] == best[i + 1][j]
-        takes_theirs = takes_both or not takes_ours
-        pairs.append((ours[i] if takes_ours else None, theirs[j] if takes_theirs else None))
-        i, j = i + takes_ours, j + takes_theirs
-    return pairs + [(node, None) for node in ours[i:]] + [(None, node) for node in theirs[j:]]
+    aligned = _align(our_shapes, _places(their_shapes))
+    unpaired = set(range(len(theirs))) - set(aligned.values())
+
+    # Two wrappers list the same alternatives in whatever order their pages came. Names still pair them up.
+    spare = {our_shapes[i][:3]: i for i, node in enumerate(ours) if node.name and node.optional and i not in aligned}
+    moved = {}
+    for j in sorted(unpaired):
+        if theirs[j].optional and their_shapes[j][:3] in spare:
+            moved[spare.pop(their_shapes[j][:3])] = theirs[j]
+            unpaired.remove(j)
+
+    pairs, our_start, their_start = [], 0, 0
+    for our_stop, their_stop in [*aligned.items(), (len(ours), len(theirs))]:
+        pairs += [(ours[i], moved.get(i)) for i in range(our_start, our_stop)]
+        pairs += [(None, theirs[j]) for j in range(their_start, their_stop) if j in unpaired]
+        if our_stop < len(ours):
+            pairs.append((ours[our_stop], theirs[their_stop]))
+        our_start, their_start = our_stop + 1, their_stop + 1
+    return pairs
 
 
 def _generalise(ours: Node, theirs: Node) -> Node:
     """Widen one expression until it also matches all that another does. The other is used up."""
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
-    ours.free_form |= theirs.free_form or max(len(ours.children), len(theirs.children)) > MAX_WIDTH
     ours.seen += theirs.seen
     ours.chars += theirs.chars
     ours.blocks += theirs.blocks
     if ours.constant != theirs.constant:
         ours.constant = None
-    if ours.free_form:
-        ours.children += theirs.children
-    elif ours.children or theirs.children:
+    if ours.children or theirs.children:
         children, mismatched = [], False
-        for our_child, their_child in _align(ours.children, theirs.children):
+        for our_child, their_child in _pair_up(ours.children, theirs.children):
             if our_child and their_child:
                 children.append(_generalise(our_child, their_child))
             else:
@@ -337,6 +422,17 @@ def _generalise(ours: Node, theirs: Node) -> Node:
     return ours
 
 
+def _absorb(partials: list[Node], tree: Node) -> list[Node]:
+    """Add a tree to a stack of partial wrappers that are yet to be generalised into one.
+
+    As in a merge sort, wrappers of like weight meet first, so a wide one is not walked again for every page.
+    """
+    while partials and partials[-1].seen < max(16, 2 * tree.seen):
+        tree = _generalise(partials.pop(), tree)
+    partials.append(tree)
+    return partials
+
+
 def _fold(nodes: list[Node]) -> list[Node]:
     """Turn neighbouring stretches of up to three siblings with equal shapes into a repeated group.
 
@@ -364,29 +460,17 @@ def _fold(nodes: list[Node]) -> list[Node]:
             may_be_absent = all(node.optional for node in run)
             if period > 1:
                 run = [Node(GROUP, children=run[first : first + period]) for first in range(0, len(run), period)]
-            folded.append(reduce(_generalise, run))
+            folded.append(reduce(_generalise, reduce(_absorb, run, [])))
             folded[-1].repeated, folded[-1].optional, start = True, may_be_absent, stop
         nodes = folded
     return nodes
 
 
-def _trim(wrapper: Node) -> Node:
-    """Bound a wrapper's size by making its widest and deepest parts free-form."""
-    room, queue = MAX_NODES, deque([wrapper])
-    while queue:
-        node = queue.popleft()
-        if node.free_form or len(node.children) > min(room, MAX_WIDTH):
-            node.free_form, node.children = True, []
-        room -= len(node.children)
-        queue += node.children
-    return wrapper
-
-
 def _pattern(node: Node) -> str:
     if node.tag in (TEXT, LINK):
         body = node.tag if node.constant is None else f'"{node.constant}"'
     else:
-        body = ".*" if node.free_form else "".join(map(_pattern, node.children))
+        body = "".join(map(_pattern, node.children))
         body = body if node.tag == GROUP else f"<{node.tag}{node.name}>{body}</{node.tag}>"
     if node.repeated:
         return f"({body})*" if node.optional else f"({body})+"
@@ -394,7 +478,7 @@ def _pattern(node: Node) -> str:
 
 
 def _pack(node: Node) -> list:
-    flags = node.optional, node.repeated, node.free_form
+    flags = node.optional, node.repeated
     return [node.tag, node.name, node.role, *flags, node.seen, node.chars, node.constant, [*map(_pack, node.children)]]
 
 
@@ -407,15 +491,14 @@ def _unpack(packed: list) -> Node:
 
 def _match(node: Node, known: Node) -> None:
     """Point every node of a page at its counterpart in the wrapper, or at itself if it has none."""
-    node.known = node if known.free_form else known
-    if node.known is node:
-        pairs = zip(node.children, node.children)
-    else:
-        pairs = _align(node.children, known.children) if node.children else []
-    for child, counterpart in pairs:
-        if child:
-            lists = (other for other in _members(known) if other.repeated and _shape(other, 0) == _shape(child, 0))
-            _match(child, counterpart or next(lists, child))
+    node.known = known
+    is_learnt = node.children and known is not node
+    aligned = _align([_shape(child) for child in node.children], known.places) if is_learnt else {}
+    for position, child in enumerate(node.children):
+        if position in aligned:
+            _match(child, known.children[aligned[position]])
+        else:
+            _match(child, known.movable.get(_shape(child, 0), child) if is_learnt else child)
 
 
 def _members(node: Node) -> Iterator[Node]:
@@ -434,10 +517,27 @@ def _descendants(node: Node) -> list[Node]:
     return nodes
 
 
-def _fresh_chars(node: Node) -> float:
-    """The characters below a node outside links, of which a text that never varies counts only once."""
-    texts = (other for other in _descendants(node) if other.tag == TEXT)
-    return sum(text.chars / (1 if text.constant is None else text.seen) for text in texts)
+def _add_totals(tree: Node) -> Node:
+    """Give every node of a finished tree its totals, from the leaves up."""
+    for node in reversed(_descendants(tree)):
+        totals = node.totals = Totals(
+            chars=node.chars,
+            link_chars=node.chars if node.tag == LINK else 0,
+            fresh_chars=node.chars / (1 if node.constant is None else node.seen) if node.tag == TEXT else 0,
+            has_slot=node.chars > 0 and node.constant is None,
+            has_heading=node.tag in HEADING_TAGS,
+            has_main=node.tag in ("main", "h1"),
+            last_offset=max(node.blocks)[0] if node.blocks else 0,
+        )
+        for child in node.children:
+            totals.chars += child.totals.chars
+            totals.link_chars += child.totals.link_chars
+            totals.fresh_chars += child.totals.fresh_chars
+            totals.has_slot |= child.totals.has_slot
+            totals.has_heading |= child.totals.has_heading
+            totals.has_main |= child.totals.has_main
+            totals.last_offset = max(totals.last_offset, child.totals.last_offset)
+    return tree
 
 
 def _paragraphs(node: Node) -> list[Node]:
@@ -465,28 +565,28 @@ def _is_furniture(node: Node, page: Node) -> bool:
     is_anchor = " " in title and node.name == "#" + "-".join(re.findall(r"[^\W\d]+", title.lower()))
     if node.role != FURNITURE or is_anchor:
         return bool(FURNITURE_HEADING.fullmatch(title))
-    is_frame = any(other.tag in ("main", "h1") for other in _descendants(node)) and node.tag != "header"
-    return not (is_frame and 2 * _fresh_chars(node) > _fresh_chars(page))
+    is_frame = node.totals.has_main and node.tag != "header"
+    return not (is_frame and 2 * node.totals.fresh_chars > page.totals.fresh_chars)
 
 
 def _is_foreign_box(node: Node, article_varies: bool) -> bool:
     """Whether an element inside the article is a box of links, or one whose text the template fixes."""
     if node.tag in (GROUP, "h1", "li", "tr", "td", "th") or (node.tag in PROSE_TAGS and not node.name):
         return False
-    texts = [text for text in _descendants(node.known) if text.chars]
-    link_chars = sum(text.chars for text in texts if text.tag == LINK)
-    if node.tag not in PROSE_TAGS and 3 * link_chars > 2 * sum(text.chars for text in texts):
+    learnt = node.known.totals
+    if node.tag not in PROSE_TAGS and 3 * learnt.link_chars > 2 * learnt.chars:
         return True
-    is_fixed = article_varies and node.known.seen > 2 and all(text.constant is not None for text in texts)
-    return is_fixed and bool(texts) and bool(node.name or node.tag not in LIST_TAGS)
+    is_fixed = article_varies and node.known.seen > 2 and not learnt.has_slot
+    if not is_fixed or (node.tag in LIST_TAGS and not node.name):
+        return False
+    # A text that only this page has never varied either, but it is no part of the template.
+    return all(text.known.seen > text.seen for text in _descendants(node) if text.chars) or node.known is node
 
 
 def _trailing_comments(body: Node) -> Node | None:
     """A box that closes the article on some of the host's pages and lists other boxes, with no heading in them."""
     last = list(_members(body))[-1]
-    entries = [entry for entry in _members(last.known) if entry.tag in SECTION_TAGS and entry.repeated]
-    inner_tags = {node.tag for entry in entries for node in _descendants(entry)}
-    is_list = last.tag in ("div", "section") and last.known.optional and entries and not inner_tags & HEADING_TAGS
+    is_list = last.tag in ("div", "section") and last.known.optional and last.known.lists_untitled_boxes
     return last if is_list else None
 
 
@@ -494,12 +594,14 @@ def _candidates(page: Node) -> tuple[list[tuple[float, list[Node]]], list[Block]
     """Each container that could be the article, with its score and its path from the root, and the headlines.
 
     The score is the fresh text in a container's own paragraphs per occurrence, mostly as the whole
-    host has it. A list of comments thus weighs only as much as one comment.
+    host has it. A list of comments thus weighs only as much as one comment. A paragraph that the
+    host has just once counts for its own page alone.
     """
     candidates, headlines = [], []
 
     def prose(node: Node) -> float:
-        return sum(map(_fresh_chars, _paragraphs(node))) / node.seen
+        own = sum(part.totals.fresh_chars * (4 if part.known.seen == 1 else 1) for part in _paragraphs(node))
+        return 3 * node.known.shared_prose + own / node.seen
 
     def visit(node: Node, ancestors: list[Node], in_article: bool) -> None:
         if node.tag in ("h1", "header") or _is_furniture(node, page):
@@ -512,7 +614,7 @@ def _candidates(page: Node) -> tuple[list[tuple[float, list[Node]]], list[Block]
         elif node.children and node.tag not in PROSE_TAGS:
             in_article |= node.role == ARTICLE
             weight = (3 if in_article else 1) * (2 if any(child.tag == "h1" for child in node.children) else 1)
-            candidates.append((weight * (3 * prose(node.known) + prose(node)), [*ancestors, node]))
+            candidates.append((weight * prose(node), [*ancestors, node]))
             for child in _members(node):
                 visit(child, [*ancestors, node], in_article)
 
@@ -527,16 +629,13 @@ def _article_blocks(page: Node) -> list[Block]:
     if not top_score:
         return headlines
 
-    def last_offset(node: Node) -> int:
-        return max(offset for other in _descendants(node) for offset, _ in other.blocks)
-
     # Comments may outweigh the article, but they come after it: take the first serious candidate
     # that does not end before the headline.
     best = next(path for score, path in candidates if score == top_score)
-    end_of_best = last_offset(best[-1])
+    end_of_best = best[-1].totals.last_offset
     headline = min((block for block in headlines if block[0] <= end_of_best), default=None)
     serious = (path for score, path in candidates if score >= 0.4 * top_score and path[-1] not in best[:-1])
-    path = next(path for path in serious if last_offset(path[-1]) >= headline[0]) if headline else best
+    path = next(path for path in serious if path[-1].totals.last_offset >= headline[0]) if headline else best
 
     # Plain sections and lists under a headline are parts of the element that holds it.
     depth = max(depth for depth, node in enumerate(path) if node.name or node.tag not in _SUBDIVISIONS)
@@ -555,7 +654,7 @@ def _article_blocks(page: Node) -> list[Block]:
     if under_headline and not articles:
         regions += [node for node in siblings if node.tag in PROSE_TAGS - {"h1"} and not node.name]
 
-    varies = any(text.chars and text.constant is None for text in _descendants(body.known))
+    varies = body.known.totals.has_slot
     comments = _trailing_comments(body)
 
     def collect(node: Node) -> list[Block]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -98,6 +99,52 @@ def test_the_wrapper_finds_a_short_article_that_the_page_alone_would_hide(spark)
     assert with_host == "Brief." != alone
 
 
+def notice_page(seed: int, notice: str = "a", story: str = "b") -> tuple[str, str]:
+    """A page's markup and its article, after a longer fixed notice that only the host's other pages give away."""
+    text = prose(seed + 1, 40, line_words=1000)
+    return f"<div class='{notice}'><p>{prose(0, 60)}</p></div><div class='{story}'><p>{text}</p></div>", text
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_wide_pages_and_many_variants_leave_a_hosts_template_in_force(spark, partitions):
+    def boxes(count: int, inner: str) -> str:
+        return "".join(f"<div class=c{i}>{inner}</div>" for i in range(count))
+
+    usual = [notice_page(i) for i in range(20)]
+    hosts = {
+        "wide": [(boxes(129, "<p>x</p>"), None), *usual, *(made_page("opaque", seed) for seed in range(15))],
+        "long": [*usual, ("".join(f"<p class=c{i}>{prose(i, 20)}</p>" for i in range(300)), None)],
+        "bushy": [(boxes(50, boxes(50, "<p>x</p>")), None), *usual],
+        "authors": [*usual, *(notice_page(i, story=f"b author-{i}x") for i in range(200))],
+        "layouts": [notice_page(i, f"a{i % 400}", f"b{i % 400}") for i in range(400 * 6)],
+    }
+    made = [(host, html, text) for host, pages in hosts.items() for html, text in pages]
+    rows = [(i, f"http://{host}.example", html) for i, (host, html, _) in enumerate(made)]
+    pages = frame(spark, rows, PAGES).repartition(partitions)
+    texts = values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert len(texts) == len(rows)
+    assert Counter(made[i][0] for i, text in texts if made[i][2] not in (None, text)) == {}
+
+
+def test_paragraphs_with_names_of_their_own_are_no_fixed_box(spark):
+    def page(i: int) -> str:
+        paragraphs = "".join(f"<p class=p{i}x{k}>Text {i} {k}.</p>" for k in range(2))
+        return f"<article><h1>Title {i}</h1><p>Lead {i}.</p><div class=z>{paragraphs}</div></article>"
+
+    pages = frame(spark, [(i, "http://a.example", page(i)) for i in range(100)], PAGES)
+    expected = [(i, f"Title {i} Lead {i}. Text {i} 0. Text {i} 1.") for i in range(100)]
+    assert values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text") == expected
+
+
+def test_a_large_wrapper_reaches_every_share_of_its_host(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "MAX_INLINE_BYTES", 0)
+    monkeypatch.setattr(html_extraction, "PAGES_PER_SHARE", 7)
+    made = [("http://a.example", *notice_page(i)) for i in range(50)] + [(None, "<p>a", "a"), ("::", "<p>b", "b")]
+    pages = frame(spark, [(i, url, html) for i, (url, html, _) in enumerate(made)], PAGES)
+    texts = values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert texts == [(i, text) for i, (_, _, text) in enumerate(made)]
+
+
 def test_furniture_words_in_the_markup_of_an_article_cost_it_no_text(spark):
     html = """<article><h1>Title</h1><p>The opening words of the article.</p>
         <h2 id="social-life">Social life</h2><p>Run <code>ls <span class="comment"># all</span></code> now.</p>
