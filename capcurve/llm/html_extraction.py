@@ -13,17 +13,20 @@ prose across the whole host, which also finds a short article beside long commen
 
 Two wrappers align just as a wrapper and a page do. Every task therefore generalises over its own
 pages, and only the wrappers are shuffled and merged. A wrapper keeps every element that it has met,
-so it grows with the variety of a host's markup.
+so it grows with the variety of a host's markup. Unclosed tags can nest a page thousands of levels
+deep, so trees are walked without recursion.
 """
 
 import json
 import re
 import zlib
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache, reduce
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,8 +35,6 @@ from pyspark.sql import functions as F
 
 from capcurve.sources.scratch import checkpoint_folder
 
-# Deeper tags no longer nest; their text is kept.
-MAX_DEPTH = 100
 HOSTS_IN_MEMORY = 500
 MERGE_FAN_IN = 128
 MAX_BROADCAST_BYTES = 32 << 20
@@ -115,6 +116,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)  # in a page: each occurrence of a text
     known: "Node | None" = None  # in a page: the wrapper's node that it aligns with
+    has_own_text: bool = False  # in a page: it holds a text in a place that no other page has
     totals: Totals | None = None
 
     # These describe a finished tree. They are cached so that a page does not pay for its wrapper's width.
@@ -276,6 +278,7 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, str]:
 def _parse(html: str, read_tag, keep_text: bool) -> Node:
     """A page as the simplest wrapper that matches it. Missing end tags are supplied and stray ones skipped."""
     stack, pieces, link_chars, read_to = [Node(GROUP)], [], 0, 0
+    open_tags = Counter()
     in_link = in_code = False
 
     def end_block() -> None:
@@ -292,8 +295,10 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
+            open_tags[element.tag] -= 1
+            if len(element.children) > 1:
+                _carry_out(_fold(element))
             if element.children:
-                element.children = _fold(element.children)
                 stack[-1].children.append(element)
 
     for markup in _MARKUP.finditer(html):
@@ -312,10 +317,10 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
         elif not tag or tag in VOID_TAGS or tag in ("html", "head", "body"):
             continue
         elif is_end:
-            depth = next((depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag), 0)
             if tag in _BLOCK_TAGS or stack[-1].tag == tag:
                 end_block()
-                close_to(depth or len(stack))
+                if open_tags[tag]:
+                    close_to(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
                 in_link = in_code = False
         else:
             name, role = read_tag(tag, markup[4])
@@ -325,12 +330,12 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
                 end_block()
                 while tag in _BLOCK_TAGS and stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                     close_to(len(stack) - 1)
-                if len(stack) < MAX_DEPTH:
-                    stack.append(Node(tag, name, role))
+                stack.append(Node(tag, name, role))
+                open_tags[tag] += 1
     read_to += 1
     end_block()
     close_to(1)
-    stack[0].children = _fold(stack[0].children)
+    _carry_out(_fold(stack[0]))
     return stack[0]
 
 
@@ -402,6 +407,22 @@ def _pair_up(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, No
 
 def _generalise(ours: Node, theirs: Node) -> Node:
     """Widen one expression until it also matches all that another does. The other is used up."""
+    _carry_out(_widen(ours, theirs))
+    return ours
+
+
+def _carry_out(merges: Iterator[tuple[Node, Node]]) -> None:
+    """Merge each pair that is yielded, with all the merges it leads to, before asking for the next."""
+    stack = [merges]
+    while stack:
+        if pair := next(stack[-1], None):
+            stack.append(_widen(*pair))
+        else:
+            stack.pop()
+
+
+def _widen(ours: Node, theirs: Node) -> Iterator[tuple[Node, Node]]:
+    """Merge their node into ours, and yield the pairs of children that have to be merged in turn."""
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
     ours.seen += theirs.seen
@@ -412,14 +433,15 @@ def _generalise(ours: Node, theirs: Node) -> Node:
     if ours.children or theirs.children:
         children, mismatched = [], False
         for our_child, their_child in _pair_up(ours.children, theirs.children):
+            children.append(our_child or their_child)
             if our_child and their_child:
-                children.append(_generalise(our_child, their_child))
+                yield our_child, their_child
             else:
-                children.append(our_child or their_child)
                 mismatched |= not children[-1].optional or not our_child
                 children[-1].optional = True
-        ours.children = _fold(children) if mismatched else children
-    return ours
+        ours.children = children
+        if mismatched:
+            yield from _fold(ours)
 
 
 def _absorb(partials: list[Node], tree: Node) -> list[Node]:
@@ -433,12 +455,13 @@ def _absorb(partials: list[Node], tree: Node) -> list[Node]:
     return partials
 
 
-def _fold(nodes: list[Node]) -> list[Node]:
-    """Turn neighbouring stretches of up to three siblings with equal shapes into a repeated group.
+def _fold(parent: Node) -> Iterator[tuple[Node, Node]]:
+    """Turn neighbouring stretches of up to three children with equal shapes into a repeated group.
 
     A few look-alike containers may be different parts of a layout. They count as a list only once
-    a mismatch has shown that their number varies.
+    a mismatch has shown that their number varies. Yields the pairs that have to be merged.
     """
+    nodes = parent.children
     for period in (1, 2, 3):
         if len(nodes) < 2 * period:
             break
@@ -460,45 +483,69 @@ def _fold(nodes: list[Node]) -> list[Node]:
             may_be_absent = all(node.optional for node in run)
             if period > 1:
                 run = [Node(GROUP, children=run[first : first + period]) for first in range(0, len(run), period)]
-            folded.append(reduce(_generalise, reduce(_absorb, run, [])))
+            while len(run) > 1:
+                yield from zip(run[::2], run[1::2])
+                run = run[::2]
+            folded.append(run[0])
             folded[-1].repeated, folded[-1].optional, start = True, may_be_absent, stop
         nodes = folded
-    return nodes
-
-
-def _pattern(node: Node) -> str:
-    if node.tag in (TEXT, LINK):
-        body = node.tag if node.constant is None else f'"{node.constant}"'
-    else:
-        body = "".join(map(_pattern, node.children))
-        body = body if node.tag == GROUP else f"<{node.tag}{node.name}>{body}</{node.tag}>"
-    if node.repeated:
-        return f"({body})*" if node.optional else f"({body})+"
-    return f"({body})?" if node.optional else body
+    parent.children = nodes
 
 
-def _pack(node: Node) -> list:
-    flags = node.optional, node.repeated
-    return [node.tag, node.name, node.role, *flags, node.seen, node.chars, node.constant, [*map(_pack, node.children)]]
+def _pattern(wrapper: Node) -> str:
+    pieces, pending = [], [wrapper]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+            continue
+        if node.tag in (TEXT, LINK):
+            start, end = node.tag if node.constant is None else f'"{node.constant}"', ""
+        else:
+            start, end = ("", "") if node.tag == GROUP else (f"<{node.tag}{node.name}>", f"</{node.tag}>")
+        if node.repeated or node.optional:
+            quantifier = ("*" if node.optional else "+") if node.repeated else "?"
+            start, end = f"({start}", f"{end}){quantifier}"
+        pieces.append(start)
+        pending += [end, *reversed(node.children)]
+    return "".join(pieces)
+
+
+def _pack(wrapper: Node) -> list[list]:
+    """The nodes level by level, each with the number of its children."""
+    return [
+        [n.tag, n.name, n.role, n.optional, n.repeated, n.seen, n.chars, n.constant, len(n.children)]
+        for n in _descendants(wrapper)
+    ]
 
 
-def _unpack(packed: list) -> Node:
-    return Node(*packed[:-1], children=[*map(_unpack, packed[-1])])
+def _unpack(packed: list[list]) -> Node:
+    nodes = [Node(*fields[:-1]) for fields in packed]
+    children = iter(nodes[1:])
+    for node, fields in zip(nodes, packed):
+        node.children = list(islice(children, fields[-1]))
+    return nodes[0]
 
 
 # Extracting: a page is matched with its wrapper, whose counts tell where the article is.
 
 
-def _match(node: Node, known: Node) -> None:
+def _match(page: Node, wrapper: Node) -> None:
     """Point every node of a page at its counterpart in the wrapper, or at itself if it has none."""
-    node.known = known
-    is_learnt = node.children and known is not node
-    aligned = _align([_shape(child) for child in node.children], known.places) if is_learnt else {}
-    for position, child in enumerate(node.children):
-        if position in aligned:
-            _match(child, known.children[aligned[position]])
+    page.known, nodes = wrapper, _descendants(page)
+    for node in nodes:
+        is_learnt = node.children and node.known is not node
+        aligned = _align([_shape(child) for child in node.children], node.known.places) if is_learnt else {}
+        for position, child in enumerate(node.children):
+            if position in aligned:
+                child.known = node.known.children[aligned[position]]
+            else:
+                child.known = node.known.movable.get(_shape(child, 0), child) if is_learnt else child
+    for node in reversed(nodes):
+        if node.children:
+            node.has_own_text = any(child.has_own_text for child in node.children)
         else:
-            _match(child, known.movable.get(_shape(child, 0), child) if is_learnt else child)
+            node.has_own_text = node.known.seen <= node.seen
 
 
 def _members(node: Node) -> Iterator[Node]:
@@ -580,7 +627,7 @@ def _is_foreign_box(node: Node, article_varies: bool) -> bool:
     if not is_fixed or (node.tag in LIST_TAGS and not node.name):
         return False
     # A text that only this page has never varied either, but it is no part of the template.
-    return all(text.known.seen > text.seen for text in _descendants(node) if text.chars) or node.known is node
+    return not node.has_own_text or node.known is node
 
 
 def _trailing_comments(body: Node) -> Node | None:
@@ -590,20 +637,22 @@ def _trailing_comments(body: Node) -> Node | None:
     return last if is_list else None
 
 
-def _candidates(page: Node) -> tuple[list[tuple[float, list[Node]]], list[Block]]:
-    """Each container that could be the article, with its score and its path from the root, and the headlines.
+def _candidates(page: Node) -> tuple[dict[Node, float], dict[Node, Node | None], list[Block]]:
+    """The scores and the parents of the containers that could be the article, in page order, and the headlines.
 
     The score is the fresh text in a container's own paragraphs per occurrence, mostly as the whole
     host has it. A list of comments thus weighs only as much as one comment. A paragraph that the
     host has just once counts for its own page alone.
     """
-    candidates, headlines = [], []
+    scores, parents, headlines = {}, {}, []
 
     def prose(node: Node) -> float:
         own = sum(part.totals.fresh_chars * (4 if part.known.seen == 1 else 1) for part in _paragraphs(node))
         return 3 * node.known.shared_prose + own / node.seen
 
-    def visit(node: Node, ancestors: list[Node], in_article: bool) -> None:
+    pending = [(page, None, False)]
+    while pending:
+        node, parent, in_article = pending.pop()
         if node.tag in ("h1", "header") or _is_furniture(node, page):
             # A heading in furniture is the site's name, unless it is in the article or varies by page.
             for heading in (other for other in _descendants(node) if other.tag == "h1"):
@@ -614,28 +663,31 @@ def _candidates(page: Node) -> tuple[list[tuple[float, list[Node]]], list[Block]
         elif node.children and node.tag not in PROSE_TAGS:
             in_article |= node.role == ARTICLE
             weight = (3 if in_article else 1) * (2 if any(child.tag == "h1" for child in node.children) else 1)
-            candidates.append((weight * prose(node), [*ancestors, node]))
-            for child in _members(node):
-                visit(child, [*ancestors, node], in_article)
-
-    visit(page, [], False)
-    return candidates, headlines
+            scores[node], parents[node] = weight * prose(node), parent
+            pending += reversed([(child, node, in_article) for child in _members(node)])
+    return scores, parents, headlines
 
 
 def _article_blocks(page: Node) -> list[Block]:
     """The blocks of a matched page's article."""
-    candidates, headlines = _candidates(page)
-    top_score = max((score for score, _ in candidates), default=0)
+    scores, parents, headlines = _candidates(page)
+    top_score = max(scores.values(), default=0)
     if not top_score:
         return headlines
 
+    def path_to(node: Node) -> list[Node]:
+        upwards = [node]
+        while parent := parents[upwards[-1]]:
+            upwards.append(parent)
+        return upwards[::-1]
+
     # Comments may outweigh the article, but they come after it: take the first serious candidate
     # that does not end before the headline.
-    best = next(path for score, path in candidates if score == top_score)
-    end_of_best = best[-1].totals.last_offset
-    headline = min((block for block in headlines if block[0] <= end_of_best), default=None)
-    serious = (path for score, path in candidates if score >= 0.4 * top_score and path[-1] not in best[:-1])
-    path = next(path for path in serious if path[-1].totals.last_offset >= headline[0]) if headline else best
+    best = max(scores, key=scores.get)
+    around_best = set(path_to(best)[:-1])
+    headline = min((block for block in headlines if block[0] <= best.totals.last_offset), default=None)
+    serious = (node for node, score in scores.items() if score >= 0.4 * top_score and node not in around_best)
+    path = path_to(next(node for node in serious if node.totals.last_offset >= headline[0]) if headline else best)
 
     # Plain sections and lists under a headline are parts of the element that holds it.
     depth = max(depth for depth, node in enumerate(path) if node.name or node.tag not in _SUBDIVISIONS)
@@ -657,13 +709,14 @@ def _article_blocks(page: Node) -> list[Block]:
     varies = body.known.totals.has_slot
     comments = _trailing_comments(body)
 
-    def collect(node: Node) -> list[Block]:
+    blocks = []
+    pending = [child for region in regions if not _is_furniture(region, page) for child in region.children]
+    while pending:
+        node = pending.pop()
         if node is comments or node.tag == "article" or _is_furniture(node, page):
-            return []
+            continue
         if node.children and _is_foreign_box(node, varies):
-            return []
-        return node.blocks + [block for child in node.children for block in collect(child)]
-
-    parts = (child for region in regions if not _is_furniture(region, page) for child in region.children)
-    blocks = [block for part in parts for block in collect(part)]
+            continue
+        blocks += node.blocks
+        pending += node.children
     return [headline, *blocks] if headline and set(headlines).isdisjoint(blocks) else blocks

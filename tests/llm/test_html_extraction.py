@@ -159,6 +159,23 @@ def test_furniture_words_in_the_markup_of_an_article_cost_it_no_text(spark):
     ]
 
 
+def test_depth_does_not_change_the_article(spark):
+    cases = []
+    for depth in (98, 150, 1500):
+        for layout in LAYOUTS:
+            made = (made_page(layout, seed) for seed in range(15))
+            cases += [(f"http://{layout}{depth}.example", "<div>" * depth + html, text) for html, text in made]
+        sidebar = f"<div class=sidebar>{'<div>' * depth}in{'</div>' * depth}<p>Still in the sidebar.</p></div>"
+        cases.append((None, f"<article><p>Story.</p>{sidebar}</article>", "Story."))
+        # Merging the boxes of one level makes those of the next level a list, all the way down.
+        steps = "<div><div><div><div><p>x</p></div></div></div>"
+        cases += [(f"http://steps{depth}.example", f"<p>Story.<nav>{steps * n}", "Story.") for n in (depth, 1)]
+    pages = frame(spark, [(i, url, html) for i, (url, html, _) in enumerate(cases)], PAGES)
+    texts = values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert len(texts) == len(cases)
+    assert Counter(cases[i][0] for i, text in texts if text != cases[i][2]) == {}
+
+
 def test_odd_pages(spark, tmp_path):
     cases = [
         (None, ""),
