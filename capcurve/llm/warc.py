@@ -58,11 +58,13 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     folder = scratch_folder(spark, "archives").path
     write_archives(pages, folder, fetched_at=datetime.now(UTC))
+    manifest = spark.read.parquet(f"{folder}/_manifest")
+    largest_frame = manifest.agg(F.max("largest_frame_bytes")).first()[0] or 0
 
     headers = F.col("headers")
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
     is_revisit = F.col("record_type") == "revisit"
-    return read_archives(spark, folder).select(
+    return read_archives(spark, folder, max_record_bytes=largest_frame).select(
         headers["page-id"].cast("long").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
@@ -91,7 +93,7 @@ def write_archives(
     The dictionary is trained on the beginnings of ``dictionary_samples`` pages, which affects only
     the size of the files. A task gives a file its fixed name once it is whole, so a task that is
     run again leaves no second copy. ``_manifest`` lists the files, and guards the folder against
-    a second write.
+    a second write. Its ``largest_frame_bytes`` is the ``max_record_bytes`` that reads a file whole.
     """
     checkpoint_folder(pages.sparkSession)
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -125,18 +127,23 @@ def write_archives(
         for number, first_row in enumerate(rows):
             name = f"part-{TaskContext.get().partitionId():06d}-{number:03d}.warc.zst"
             unfinished, n_records = f"{root}/_{uuid.uuid4().hex}.open", 0
+            largest_frame = 0
             with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
                 if dictionary:
                     packed = zstandard.compress(dictionary)
                     file.write(struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed)
+                    largest_frame = max(len(dictionary), len(packed))
                 for n_records, row in enumerate(chain([first_row], rows), 1):
-                    file.write(compressor.compress(_format_record(*row, date)))
+                    record = _format_record(*row, date)
+                    file.write(compressor.compress(record))
+                    largest_frame = max(largest_frame, len(record))
                     if file.tell() >= file_bytes:
                         break
             file_system.move(unfinished, f"{root}/{name}")
-            yield pa.record_batch({"file": [name], "n_records": [n_records]})
+            yield pa.record_batch({"file": [name], "n_records": [n_records], "largest_frame_bytes": [largest_frame]})
 
-    records.mapInArrow(write_files, "file string, n_records long").write.parquet(f"{folder}/_manifest")
+    manifest = records.mapInArrow(write_files, "file string, n_records long, largest_frame_bytes long")
+    manifest.write.parquet(f"{folder}/_manifest")
 
 
 def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256 << 20) -> DataFrame:
