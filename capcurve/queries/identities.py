@@ -63,10 +63,7 @@ def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_best_match_any_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every salary name without an exact match, a closest known name and its score from 0 to 100.
-
-    ``is_exact`` marks the rows for which no closer name can exist.
-    """
+    """For every salary name without an exact match, the closest known name and its score from 0 to 100."""
     league = RawLeague(tune(spark), data_dir)
     return _linker(league, use_overrides=False).closest_matches()
 

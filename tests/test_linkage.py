@@ -2,20 +2,23 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import assume, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
+from capcurve.functions.batch_similarity import similarities
 from capcurve.functions.names import common_subsequence, fold_name, similarity
 from capcurve.functions.signatures import candidate_signatures, chosen_signatures, letter_tally
+from capcurve.operators import key_tree
 from capcurve.operators.fuzzy import accepted_matches, closest_keys, signature_meetings
 from capcurve.operators.linkage import NameLinker, name_key
 from capcurve.plans import salaries
 from capcurve.queries import identities
 from tests import brute_force
-from tests.support import assert_same_rows, frame, raw_rows, values
+from tests.support import assert_same_rows, data_dir, final_plan, frame, raw_rows, values
 
 keys = st.lists(st.text("abcł", min_size=1, max_size=5), min_size=1, max_size=4).map(" ".join)
 
@@ -39,6 +42,17 @@ def misspelt(key: str, draw: random.Random) -> str:
     return " ".join("".join(letters).split()) or key
 
 
+def assert_closest(found: list[tuple], known: list[str]) -> None:
+    """Hold each name, key and score against the name's scores with all the sorted ``known`` keys."""
+    for name, key, score in found:
+        scores = similarities(pa.repeat(name, len(known)), pa.array(known), pa.repeat(score, len(known))).to_numpy()
+        assert (key, score) == (known[scores.argmax()], similarity(name, key)), name
+
+
+def key_frame(spark, side):
+    return frame(spark, list(zip(side)), "name_key string")
+
+
 @pytest.mark.parametrize(
     "name, key",
     [
@@ -98,6 +112,15 @@ def test_scores(a, b, expected):
     assert similarity(a, b) == similarity(b, a) == expected
 
 
+def test_a_batch_gets_the_scores_that_its_pairs_get_one_by_one():
+    draw = random.Random(5)
+    names = [made_up_key(draw) for _ in range(4000)] + ["a" * length for length in (1, 16, 17, 33, 64, 65, 257)] * 20
+    names += ["\x00", "a\x00", "😀 ж"] * 20
+    others = [misspelt(name, draw) if draw.random() < 0.3 else draw.choice(names) for name in names]
+    scores = similarities(pa.array(names), pa.array(others), pa.array([0] * len(names)))
+    assert scores.to_pylist() == list(map(similarity, names, others))
+
+
 def test_accepted_pairs_always_share_a_signature():
     draw, accepted = random.Random(1), 0
     for _ in range(15_000):
@@ -111,7 +134,11 @@ def test_accepted_pairs_always_share_a_signature():
                 # The counts are made up, so that any signature may be the rarest one.
                 offered = sorted(candidate_signatures(probe, True) & candidate_signatures(known, False))
                 shared = [{"signature": signature, "partners": draw.choice([1, 9])} for signature in offered]
-                assert chosen_signatures(probe, True, shared) & chosen_signatures(known, False, shared), (probe, known)
+                sought, filed = chosen_signatures(probe, True, shared), chosen_signatures(known, False, shared)
+                edits, longer_by = 8 * len(probe + known) // 100, len(probe) - len(known)
+                shifts = [shift for shift in range(-edits, edits + 1) if abs(shift) + abs(longer_by - shift) <= edits]
+                in_reach = ((text, None if at is None else at + shift) for text, at in filed for shift in shifts or [0])
+                assert sought.intersection(in_reach), (probe, known)
     assert accepted > 4000
 
 
@@ -119,16 +146,22 @@ def test_accepted_pairs_always_share_a_signature():
 def test_the_holders_of_one_first_name_cost_linear_work(spark, more_words):
     draw = random.Random(2)
 
-    def work(count: int) -> tuple[int, int]:
+    def meetings(count: int) -> int:
         surnames = ["".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(6, 12))) for _ in range(10 * count)]
         names = [" ".join(["jonathan", *surnames[5 * n : 5 * n + more_words]]) for n in range(2 * count)]
-        offers = sum(len(candidate_signatures(name, n < count)) for n, name in enumerate(names))
-        sides = (frame(spark, list(zip(side)), "name_key string") for side in (names[:count], names[count:]))
-        return offers, signature_meetings(*sides).count()
+        # All are strangers but for a tenth of the known names, which are also asked for with a typo.
+        unknown = {*names[:count], *(f"{name[:-3]}x{name[-2:]}" for name in names[count::10])}
+        return signature_meetings(key_frame(spark, unknown), key_frame(spark, set(names[count:]))).count()
+
+    few, many = meetings(500), meetings(2000)
+    assert 50 <= few and many < 4.4 * few
+
 
-    few, many = work(500), work(2000)
-    assert sum(many) < 4.2 * sum(few)
-    assert many[1] < 2000
+def test_long_keys_of_strangers_hardly_ever_meet(spark):
+    draw = random.Random(6)
+    surnames = ["".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(6, 12))) for _ in range(20_000)]
+    names = [" ".join(["jonathan", *surnames[start : start + 5]]) for start in range(0, 20_000, 5)]
+    assert signature_meetings(key_frame(spark, names[:2000]), key_frame(spark, names[2000:])).count() < 40
 
 
 def test_the_join_finds_what_comparing_all_pairs_finds(spark):
@@ -137,7 +170,7 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark):
     originals += ["jonathan " + "".join(draw.choices("aiqy", k=draw.randrange(2, 14))) for _ in range(60)]
     known = {*originals, *(misspelt(key, draw) for key in originals)}
     unknown = {misspelt(key, draw) for key in originals * 4} - known
-    matches = accepted_matches(*(frame(spark, list(zip(side)), "name_key string") for side in (unknown, known)))
+    matches = accepted_matches(key_frame(spark, unknown), key_frame(spark, known))
     best = [(key, *brute_force.best_match(key, known, similarity)) for key in sorted(unknown)]
     assert values(matches, "name_key", "score", "best_key") == [entry for entry in best if entry[1] >= 92]
 
@@ -173,17 +206,47 @@ def test_suggestions_are_true_and_rarely_miss(spark, medium, exhaustive):
             assert row.score == float(brute_force.score(row.name_key, row.suggested_key)) >= 80
 
 
-@pytest.mark.parametrize("scale", ["small", "medium"])
-def test_every_unmatched_name_gets_a_closest_key(spark, request, scale):
-    folder = request.getfixturevalue(scale)
-    index = brute_force.name_index(folder)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_every_unmatched_name_gets_its_closest_key(spark, scale):
+    folder = data_dir(scale)
+    index = sorted(brute_force.name_index(folder))
     asked = {brute_force.key_of(line["player_name"]) for line in raw_rows(folder, "raw_salaries")}
-    found = identities.fuzzy_best_match_any_length(spark, folder).collect()
-    assert sorted(row.name_key for row in found) == sorted(asked - index.keys() - {""})
-    assert all(row.score == similarity(row.name_key, row.best_key) for row in found)
-    missed = [row for row in found if any(similarity(row.name_key, key, row.score) > row.score for key in index)]
-    assert len(missed) <= 0.1 * len(found)
-    assert not any(row.is_exact for row in missed)
+    found = values(identities.fuzzy_best_match_any_length(spark, folder), "name_key", "best_key", "score")
+    assert [name for name, _, _ in found] == sorted(asked.difference(index, [""]))
+    assert_closest(found if scale == "sf0.01" else random.Random(0).sample(found, 150), index)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [key_tree.BROADCAST_BYTES, 0])
+def test_closest_keys_equal_comparing_all_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(key_tree, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(key_tree, "FAN_OUT", 3)
+    draw = random.Random(broadcast_bytes)
+    originals = [made_up_key(draw) for _ in range(300)] + [f"jo {made_up_key(draw)}" for _ in range(100)]
+    known = sorted({*originals, *(misspelt(key, draw) for key in originals[:100])})
+    garbled = {misspelt(misspelt(misspelt(key, draw), draw), draw) for key in originals[::2]}
+    unknown = sorted({*garbled, *(made_up_key(draw) for _ in range(200)), "姚明", "x x x", "jo"}.difference(known))
+    found = closest_keys(key_frame(spark, unknown), key_frame(spark, known))
+    plan = final_plan(found)
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert sorted(row.name_key for row in found.collect()) == unknown
+    assert_closest(found.collect(), known)
+
+
+def test_the_tree_keeps_every_key_that_reaches_a_score_and_fewer_the_higher_it_is(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(2, 9))) for _ in range(400)]
+    known = sorted({" ".join(draw.choices(words, k=2)) for _ in range(3000)})
+    names = sorted({misspelt(key, draw) for key in known[::30]})
+    seeking = [(name, float(score)) for name in names for score in (62, 75, 88)]
+    rivals = key_tree.possible_rivals(frame(spark, seeking, "name_key string, to_beat double"), key_frame(spark, known))
+    kept = Counter(zip(*rivals.toArrow().to_pydict().values()))
+    assert set(kept.values()) == {1}
+    for name in names:
+        scores = similarities(pa.repeat(name, len(known)), pa.array(known), pa.repeat(0, len(known))).to_pylist()
+        by_letters = [(key, score) for key, score in zip(known, scores) if score != 85.5]
+        assert all((name, key, bar) in kept for key, score in by_letters for bar in (62, 75, 88) if score >= bar)
+    shares = Counter(bar for _, _, bar in kept)
+    assert shares[88] < 0.02 * len(names) * len(known) < shares[75] < shares[62] / 2
 
 
 def test_the_review_queue_has_every_unlinked_line_and_the_closest_name_for_fuzzy_misses(spark, small, caplog):
