@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from statistics import fmean
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.errors import MissingInputError
+from capcurve.models.isotonic import isotonic_blocks
 from capcurve.models.projector import is_finite
 
 # The BPM range of the site's chart.
@@ -49,9 +49,8 @@ class TrendCurve:
     @classmethod
     def fit_pooled(cls, pooled: DataFrame) -> "TrendCurve":
         """Fit the rows of ``pooled_by_bpm``. Pooling first keeps a much-tied BPM from filling a task."""
-        isotonic = IsotonicRegression(featuresCol="bpm", labelCol="mean_cap_pct", weightCol="row_count")
-        model = isotonic.fit(pooled)
-        return cls.through(zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist()))
+        blocks = isotonic_blocks(pooled, "bpm", "mean_cap_pct", "row_count").collect()
+        return cls.through((bpm, block.mean) for block in blocks for bpm in {block.low, block.high})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``trend_cap_pct`` for ``predicted_bpm`` or, lacking that column, for ``bpm``."""
