@@ -71,3 +71,19 @@ def complete_json(text: Column, schema: str) -> Column:
     # At the top level, Spark would accept a lone object in place of an array.
     value = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict), 0)
     return F.when(F.array_position(elements, marker) == 2, value)
+
+
+def json_objects(text: Column) -> Column:
+    """``complete_json`` for an array of objects, each as a map of variants, in a single pass over the text."""
+    marker = f"m{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{marker}":['), text, F.lit(f',[{{"{marker}":0}}]]}}'))
+    # The parser can recover from a broken value and read on, but it then fills the column for corrupt records.
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_json(wrapped, f"{marker} array<array<map<string, variant>>>, corrupt string", options)
+
+    def if_complete(found: Column) -> Column:
+        is_marked = F.map_contains_key(F.get(F.get(found[marker], 1), 0), marker)
+        return F.when(found.corrupt.isNull() & is_marked, F.get(found[marker], 0))
+
+    # As the argument of a function over an array, the parser's result is computed once.
+    return F.transform(F.array(parsed), if_complete)[0]
