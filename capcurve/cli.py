@@ -101,7 +101,7 @@ def audit_corrections(warehouse: Warehouse, raw: RawTables) -> None:
 
 
 def export_site(warehouse: Warehouse, seasons: Sequence[str], output: Location | None) -> None:
-    """Write the players, history and curve documents."""
+    """Publish each season's players, history and curve documents."""
     export.export_site(warehouse, seasons, output)
 
 
@@ -124,6 +124,7 @@ def compact(warehouse: Warehouse) -> None:
 
 _OPTIONS = {
     "warehouse": dict(required=True, help="folder of the stored tables, models and reports"),
+    "player_buckets": dict(type=int, help="buckets of the large tables' new rows (default: one per eight cores)"),
     "raw": dict(required=True, help="folder of the raw Parquet tables"),
     "inbox": dict(required=True, help="folder in which game files land"),
     "output": dict(help="folder for the site's documents (default: in the warehouse)"),
@@ -156,7 +157,7 @@ _JOBS = {
     stream: ("inbox", "json_files", "keep", "every", "batch_bytes"),
     compact: (),
 }
-_FOLDERS = {"warehouse": Warehouse.at, "raw": RawTables, "inbox": Location, "output": Location}
+_FOLDERS = {"raw": RawTables, "inbox": Location, "output": Location}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -166,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for job, names in _JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for name in ("warehouse", *names):
+        for name in ("warehouse", *names, "player_buckets"):
             command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
@@ -174,6 +175,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"capcurve {job.__name__}")
+    options["warehouse"] = Warehouse.at(spark, options["warehouse"], options.pop("player_buckets"))
     for name, opener in _FOLDERS.items():
         if options.get(name) is not None:
             options[name] = opener(spark, options[name])

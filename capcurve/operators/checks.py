@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from capcurve.errors import ValidationError
 from capcurve.league import MIN_GAMES, ROLLING_GAMES
+from capcurve.operators.digests import digest
 from capcurve.operators.features import (
     FEATURE_KEY,
     PLAYER_SEASON,
@@ -53,6 +54,21 @@ def check_training(snapshots: DataFrame, games: DataFrame) -> DataFrame:
 
 def check_features(features: DataFrame, games: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Five checks per season, revealing uncovered games and rows made stale by late ones."""
+    return check_numbered(features, number_games(games, sizes))
+
+
+def games_digest() -> Column:
+    """An aggregate over all that ``check_features`` reads of a player-season's games."""
+    return digest(*PLAYING_ORDER.by).alias("games_digest")
+
+
+def features_digest() -> Column:
+    """An aggregate over all that ``check_features`` reads of a player-season's feature rows."""
+    return digest("game_number", *CHECKED_COLUMNS).alias("features_digest")
+
+
+def check_numbered(features: DataFrame, numbered_games: DataFrame) -> DataFrame:
+    """``check_features`` for any games that have their ``game_number``."""
     rules = {
         "missing_gamelog_coverage": F.col("covered").isNull(),
         "games_seen_mismatch": F.col("games_seen") != F.col("game_number"),
@@ -60,8 +76,7 @@ def check_features(features: DataFrame, games: DataFrame, sizes: GroupSizes | No
     }
     stored = features.select(*FEATURE_KEY, *CHECKED_COLUMNS, F.lit(True).alias("covered"))
     return (
-        number_games(games, sizes)
-        .join(stored, FEATURE_KEY, "left")
+        numbered_games.join(stored, FEATURE_KEY, "left")
         .groupBy("season")
         .agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
         .unpivot(["season"], list(rules), "check_name", "violations")

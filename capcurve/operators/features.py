@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from capcurve.functions.seasons import previous_season
 from capcurve.league import MILESTONES, MIN_GAMES, ROLLING_GAMES, SEASON_RATINGS
+from capcurve.operators.carried import carry_forward, with_past
 from capcurve.operators.keys import first_per_key
 from capcurve.operators.ordered import (
     GroupSizes,
@@ -107,6 +108,8 @@ def inference_features(
     """The projector's inputs after every game of every player.
 
     ``scope`` can name the player-seasons of ``games``, one row each; its other columns are passed on.
+    Where it has a ``past`` from ``season_state``, ``games`` needs only the recent games and the later ones.
+    The rows of those later games are then the same as from the whole season.
     """
     if scope is None:
         counts = games.groupBy(PLAYER_SEASON).count().checkpoint()
@@ -114,11 +117,21 @@ def inference_features(
     return game_statistics(games, with_priors(scope, ids, ratings).drop("prior_season"), sizes)
 
 
-def latest_features(games: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFrame:
+def latest_features(games: DataFrame, ids: DataFrame, ratings: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """The last row of ``inference_features`` for each player-season, at far lower cost."""
-    context = with_priors(games.select(PLAYER_SEASON).distinct(), ids, ratings).drop("prior_season")
     totals = closing_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
-    return _statistics(totals.join(context, PLAYER_SEASON), context.columns)
+    if scope is not None:
+        totals = totals.join(scope, PLAYER_SEASON)
+    return with_priors(_statistics(totals), ids, ratings).drop("prior_season")
+
+
+def season_state(games: DataFrame, scope: DataFrame) -> DataFrame:
+    """All that later games need of each player-season: its ``recent`` games and the totals of its ``past``.
+
+    ``scope`` has the player-seasons with the ``past`` before ``games``, which is null at a season's start.
+    """
+    pasts = scope.select(*PLAYER_SEASON, "past")
+    return carry_forward(games.select(INPUT_COLUMNS), pasts, PLAYING_ORDER, MEASURES, keep=max(ROLLING_GAMES) - 1)
 
 
 def milestone_statistics(games: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
@@ -152,6 +165,8 @@ def latest_per_player(rows: DataFrame, progress: str) -> DataFrame:
 
 
 def _statistics(totals: DataFrame, context_columns: Sequence[str] = ()) -> DataFrame:
+    if "past" in totals.columns:
+        totals = with_past(totals, MEASURES)
     return totals.select(
         *PLAYER_SEASON,
         F.col("rows").cast("int").alias("game_number"),

@@ -84,6 +84,11 @@ def measure_delivery(records: DataFrame, reason: Column) -> tuple[int, int, Colu
     return total, refused, F.col("game_id").between(low, high)
 
 
+def delivered_keys(records: DataFrame) -> DataFrame:
+    """The game keys of raw records, valid or not. One very late record widens the id range, but adds one key."""
+    return records.select(F.col("player_id").alias("nba_id"), F.col("game_id").alias("game_id"))
+
+
 def not_preceded_by(games: DataFrame, records: DataFrame) -> DataFrame:
     """The games for which ``records`` holds no valid record earlier than their own."""
     earliest = normalize_records(records).groupBy(GAME_KEY).agg(F.min("record_id").alias("rival"))

@@ -123,8 +123,13 @@ def opening_totals(
     return _window_totals(first_rows.drop("_place"), ordering, measures, frames)
 
 
-def closing_totals(rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int]) -> DataFrame:
-    """The totals and ordering columns of each group's last row, without computing the others."""
+def closing_totals(
+    rows: DataFrame, ordering: Ordering, measures: Sequence[str], frames: Sequence[int], *of_longest_frame: Column
+) -> DataFrame:
+    """The totals and ordering columns of each group's last row, without computing the others.
+
+    ``of_longest_frame`` are further aggregates over the rows that the longest frame covers.
+    """
     place = F.col("_place")
     to_date = [F.count("*").alias("rows")]
     for measure in measures:
@@ -142,7 +147,7 @@ def closing_totals(rows: DataFrame, ordering: Ordering, measures: Sequence[str],
         rows.withColumn("_place", F.row_number().over(ordering.window(backwards=True)))
         .where(place <= max(frames, default=1))
         .groupBy(*ordering.group)
-        .agg(*recent)
+        .agg(*recent, *of_longest_frame)
         .join(rows.groupBy(*ordering.group).agg(*to_date), list(ordering.group))
     )
 

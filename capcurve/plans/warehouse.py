@@ -12,18 +12,31 @@ from capcurve.models.projector import Projector
 from capcurve.models.registry import Registry, champion_runs, curve_of, projector_of
 from capcurve.models.trend import TrendCurve
 from capcurve.operators import rosters
-from capcurve.operators.features import FEATURE_KEY, FRAMES, SNAPSHOT_KEY, STATISTICS, games_column
+from capcurve.operators.carried import total_names
+from capcurve.operators.digests import DIGEST_TYPE
+from capcurve.operators.features import (
+    FEATURE_KEY,
+    FRAMES,
+    MEASURES,
+    PLAYER_SEASON,
+    SNAPSHOT_KEY,
+    STATISTICS,
+    games_column,
+)
 from capcurve.operators.gamelogs import GAME_KEY, games_from_records
 from capcurve.sources.files import Location, VersionedDocument
 from capcurve.sources.raw import COUNT_COLUMNS, SCHEMAS, RawTables
-from capcurve.sources.tables import Layout, Table
+from capcurve.sources.tables import SLOTS, Layout, Table
 
+_CORES_PER_BUCKET = 8
 _GAME_COUNTS = set(map(games_column, FRAMES))
 _MODEL_INPUTS = (
     "".join(f"{name} {'int' if name in _GAME_COUNTS else 'double'}, " for name in STATISTICS)
     + "prior_games_played int, prior_ws double, prior_ws_per_48 double, prior_vorp double, "
     + "prior_bpm double"
 )
+_PAST = ", ".join(f"`{name}`: bigint" for name in total_names(MEASURES))
+_RECENT_GAME = ", ".join(["game_date: date", "game_id: string", *(f"{name}: int" for name in MEASURES)])
 
 LAYOUTS = {
     "ids": Layout(SCHEMAS["player_ids"], ["nba_id"]),
@@ -41,6 +54,7 @@ LAYOUTS = {
         GAME_KEY,
         by_season=True,
         dated_by="game_date",
+        bucketed_by="nba_id",
     ),
     "rejected_gamelogs": Layout(f"{SCHEMAS['raw_gamelogs']}, reason string", ["record_id"]),
     "refused_game_files": Layout(
@@ -53,7 +67,8 @@ LAYOUTS = {
         ["object_key", "record_no"],
     ),
     "page_errors": Layout(
-        "page_id bigint, page_kind string, season_end_year int, url string, reason string", ["page_id"]
+        "page_id bigint, page_kind string, season_end_year int, url string, reason string, unfinished boolean",
+        ["page_id"],
     ),
     "feature_snapshots": Layout(
         "nba_id bigint, bref_id string, season string, milestone_n int, snapshot_date date, "
@@ -67,6 +82,18 @@ LAYOUTS = {
         FEATURE_KEY,
         by_season=True,
         dated_by="snapshot_date",
+        bucketed_by="nba_id",
+    ),
+    "validated_features": Layout(
+        f"nba_id bigint, season string, games_digest {DIGEST_TYPE}, features_digest {DIGEST_TYPE}",
+        PLAYER_SEASON,
+        by_season=True,
+    ),
+    "running_totals": Layout(
+        f"nba_id bigint, season string, past struct<{_PAST}>, recent array<struct<{_RECENT_GAME}>>",
+        PLAYER_SEASON,
+        by_season=True,
+        bucketed_by="nba_id",
     ),
     "predictions": Layout(
         "nba_id bigint, bref_id string, season string, game_number int, snapshot_date date, "
@@ -75,6 +102,7 @@ LAYOUTS = {
         FEATURE_KEY,
         by_season=True,
         dated_by="snapshot_date",
+        bucketed_by="nba_id",
     ),
     "board": Layout(
         "season string, nba_id bigint, bref_id string, name string, games_played int, "
@@ -101,21 +129,27 @@ class League(Protocol):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse as one run sees it. It is also a ``League``, read from its stored tables."""
+    """A warehouse as one run sees it. It is also a ``League``, read from its stored tables.
+
+    The large tables are written in ``player_buckets``, by default one per eight cores of the cluster.
+    More of them make a late game cheaper and the files smaller.
+    """
 
     root: Location
     run_name: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex}")
+    player_buckets: int | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Warehouse":
-        return cls(Location(spark, path))
+    def at(cls, spark: SparkSession, path: str, player_buckets: int | None = None) -> "Warehouse":
+        return cls(Location(spark, path), player_buckets=player_buckets)
 
     def for_run(self, run_name: str) -> "Warehouse":
         """The same warehouse for a named run, whose attempts share row stamps and a journal."""
         return replace(self, run_name=run_name)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.root / "tables" / name, LAYOUTS[name], self.run_name)
+        buckets = self.player_buckets or self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET
+        return Table(self.root / "tables" / name, LAYOUTS[name], self.run_name, min(max(buckets, 1), SLOTS))
 
     @property
     def spark(self) -> SparkSession:

@@ -69,7 +69,7 @@ def page_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/scraped_pages.parquet")
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
     scraped.parse_pages(warehouse, pages, *extract.PARSERS)
-    return warehouse["page_errors"].read()
+    return warehouse["page_errors"].read().drop("unfinished")
 
 
 def land_static_sources(spark: SparkSession, data_dir: str) -> DataFrame:

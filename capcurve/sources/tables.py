@@ -1,6 +1,6 @@
 """Keyed Parquet tables that change by write, audit, publish.
 
-Every write goes to a new batch folder, split by season and month, and a small version document
+Every write goes to a new batch folder, split by season, month and bucket, and a small version document
 lists the folders that make up the table. A change can therefore be checked before anyone sees it,
 and a job that stops midway leaves the table as it was. Publishing merges the small pieces of any
 month that has many, so the list stays short however large the table is and however often it changes.
@@ -9,9 +9,10 @@ Nothing is deleted: folders that the current version does not list can be expire
 own retention rules. One job at a time may write a table.
 """
 
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
@@ -20,26 +21,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from capcurve.sources.bloom import possibly_among
 from capcurve.sources.files import Location, VersionedDocument
 
 AUDIT_COLUMNS = ("written_by", "created_at")
 # The most batches that one partition of a table is spread over.
 MAX_PIECES = 8
+# A bucket is every n-th of these slots. Its folder names n, so writers need not agree on the number of buckets.
+SLOTS = 4096
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def slot_of(column: str) -> Column:
+    """The slot of a row in the tables that are bucketed by ``column``."""
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).alias("slot")
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, as DDL, and its key.
 
-    Large tables get a folder per season, and within it one per month of their ``dated_by`` column.
+    Large tables get a folder per season, and within it one per month of their ``dated_by`` column
+    and bucket of their ``bucketed_by`` column. Changing a row rewrites its folder and no other.
     """
 
     columns: str
     key: Sequence[str]
     by_season: bool = False
     dated_by: str | None = None
+    bucketed_by: str | None = None
 
     @cached_property
     def stored_schema(self) -> StructType:
@@ -47,7 +58,8 @@ class Layout:
 
     @property
     def partitioning(self) -> list[str]:
-        return [name for name, used in (("season", self.by_season), ("month", self.dated_by)) if used]
+        within_season = ["month"] if self.dated_by else ["bucket"] if self.bucketed_by else []
+        return ["season", *within_season] if self.by_season else within_season
 
 
 @dataclass(frozen=True)
@@ -68,12 +80,20 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. New rows are stamped with ``run_name`` and their creation time."""
+    """A stored table. New rows are stamped with ``run_name`` and their creation time, and dealt to ``buckets``."""
 
     location: Location
     layout: Layout
     run_name: str
+    buckets: int = 1
     scope: Column | None = None
+    slots: Set[int] | None = None
+    wanted: DataFrame | None = None
+
+    @property
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._current()[0]
 
     def narrowed(self, scope: Column) -> "Table":
         """The table for a job whose keys can only be among the rows that meet a condition.
@@ -82,6 +102,17 @@ class Table:
         """
         return replace(self, scope=scope)
 
+    def in_slots(self, slots: Set[int]) -> "Table":
+        """Like ``narrowed``, for keys that can only be in the buckets that hold the given slots."""
+        return replace(self, slots=slots)
+
+    def near(self, keys: DataFrame) -> "Table":
+        """Like ``narrowed``, for keys that agree with some row of ``keys`` in its columns.
+
+        A Bloom filter drops nearly all other rows as they are read, so a long history is not shuffled.
+        """
+        return replace(self, wanted=keys)
+
     def read(self, audit: bool = False) -> DataFrame:
         """The rows as of now; later changes do not affect the returned frame."""
         rows = self._search(self._current()[1]).drop("_folder")
@@ -103,8 +134,9 @@ class Table:
         version, folders = self._current()
         key = list(self.layout.key)
         if folders:
+            table = self.near(rows.select(key)) if self.layout.by_season and self.wanted is None else self
             # An anti join would be pushed below a deduplication of ``rows`` and shuffle every copy.
-            stored = self._search(folders).select(*key, F.lit(True).alias("_stored"))
+            stored = table._search(folders).select(*key, F.lit(True).alias("_stored"))
             rows = rows.join(stored, key, "left").where(F.col("_stored").isNull()).drop("_stored")
         added = self._write(self._stamp(complete(rows) if complete else rows))
         return Draft(self, version, folders + added, added, dropped=[])
@@ -123,11 +155,13 @@ class Table:
         version, folders = self._current()
         key = list(self.layout.key)
         added = self._write(self._stamp(rows))
+        if not self._in_buckets(folders) or not added and retired is None:
+            return Draft(self, version, folders + added, added, dropped=[])
         outgoing = self._scan(added).select(key)
         if retired is not None:
             outgoing = outgoing.unionByName(retired.select(key))
         holders = self._search(folders).join(outgoing, key, "left_semi").select("_folder").distinct()
-        stale = [unquote(folder) for (folder,) in holders.collect()] if folders else []
+        stale = [unquote(folder) for (folder,) in holders.collect()]
         kept = self._write(self._scan(stale).join(outgoing, key, "left_anti")) if stale else []
         return Draft(self, version, sorted(set(folders) - set(stale)) + kept + added, added, stale)
 
@@ -175,9 +209,17 @@ class Table:
         folder = F.substring_index(file, "/", 1 + len(self.layout.partitioning))
         return rows.withColumn("_folder", folder).to(with_folder)
 
+    def _in_buckets(self, folders: list[str]) -> list[str]:
+        def holds_a_slot(folder: str) -> bool:
+            bucket, buckets = label.groups() if (label := re.search(r"(\d+)of(\d+)$", folder)) else (0, 1)
+            return not self.slots.isdisjoint(range(int(bucket), SLOTS, int(buckets)))
+
+        return folders if self.slots is None else list(filter(holds_a_slot, folders))
+
     def _search(self, folders: list[str]) -> DataFrame:
-        rows = self._scan(folders)
-        return rows if self.scope is None else rows.where(self.scope)
+        folders = self._in_buckets(folders)
+        rows = self._scan(folders) if self.scope is None else self._scan(folders).where(self.scope)
+        return rows if self.wanted is None or not folders else possibly_among(rows, self.wanted)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"written_by": F.lit(self.run_name), "created_at": F.current_timestamp()})
@@ -186,8 +228,11 @@ class Table:
         """Write a new batch and name its folders that hold rows."""
         partitioning, dated_by = self.layout.partitioning, self.layout.dated_by
         rows = rows.to(self.layout.stored_schema)
-        if dated_by:
-            rows = rows.withColumn("month", F.month(dated_by))
+        labels = [F.month(dated_by)] if dated_by else []
+        if self.layout.bucketed_by and (self.buckets > 1 or not dated_by):
+            labels.append(F.concat(slot_of(self.layout.bucketed_by) % self.buckets, F.lit(f"of{self.buckets}")))
+        if labels:
+            rows = rows.withColumn(partitioning[-1], F.concat_ws("-", *labels))
         if partitioning:
             rows = rows.hint("rebalance", *partitioning)
         if dated_by:
@@ -217,9 +262,12 @@ class Draft:
     def changed(self) -> bool:
         return bool(self.added or self.dropped)
 
+    def in_slots(self, slots: Set[int]) -> "Draft":
+        return replace(self, table=self.table.in_slots(slots))
+
     def read(self) -> DataFrame:
-        """The whole table as it will be."""
-        return self._rows_in(self.folders)
+        """The table as it will be: all new rows, and the others as far as they are ``in_slots``."""
+        return self._rows_in(sorted({*self.table._in_buckets(self.folders), *self.added}))
 
     def new_rows(self) -> DataFrame:
         return self._rows_in(self.added)

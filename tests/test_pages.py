@@ -181,7 +181,7 @@ def test_a_page_that_cannot_be_finished_is_reported_and_gives_no_rows(spark, mon
     # Without its guard against huge character numbers, the reader has a page that it cannot finish.
     monkeypatch.setattr(html, "_LONG_NUMBER", re.compile("(never)"))
     parsed = extract.parse_salary_pages(pages(spark, "salaries", f"{salary_page('Jay')}&#{'9' * 5000};"))
-    assert values(extract.failed_pages(parsed), "reason") == ["unreadable"]
+    assert values(extract.failed_pages(parsed), "reason", "unfinished") == [("no_rows", True)]
     assert extract.salary_lines(parsed).isEmpty()
 
 
