@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from capcurve.plans.warehouse import Warehouse
 from capcurve.session import side_by_side
 from capcurve.sources.csv import write_csv
 from capcurve.sources.files import Location
+from capcurve.sources.json_arrays import array_parts
 from capcurve.sources.landing import land_game_records, land_whole, read_landed
 from capcurve.sources.scratch import temporary_folder
 from capcurve.sources.tables import LoadCounts, Table
@@ -142,7 +144,7 @@ def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: da
     games = gamelogs.games_from_records(records, ids)
     counts, _ = side_by_side(
         warehouse.spark,
-        lambda: load_table(warehouse["gamelogs"], games, records),
+        lambda: load_table(warehouse["gamelogs"].near(gamelogs.delivered_keys(records)), games, records),
         lambda: quarantine_records(warehouse, records),
     )
     return counts
@@ -150,15 +152,25 @@ def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: da
 
 def screen_game_files(warehouse: Warehouse, files: DataFrame, scratch: Location) -> DataFrame:
     """Parse game files once and keep what is refused with its reason. Returns their records, held in ``scratch``."""
-    parsed = game_files.parse_files(files).persist()
-    try:
-        records = game_files.file_records(parsed)
+    with ExitStack() as cleanup:
+
+        def cached(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist()
+
+        is_fragment = F.isnotnull("split") if "split" in files.columns else F.lit(False)
+        parsed = verdicts = cached(game_files.parse_files(files.where(~is_fragment)))
+        if not files.where(is_fragment).isEmpty():
+            texts = array_parts(files.where(is_fragment), scratch / "chunks")
+            parts = game_files.judge_parts(cached(game_files.parse_texts(texts)))
+            parsed = parsed.unionByName(parts, allowMissingColumns=True)
+            verdicts = parsed.where(F.zeroifnull("part_no") == 0)
+
+        records, status = game_files.file_records(parsed), F.col("status")
         records.write.parquet((scratch / "records").path)
-        warehouse["refused_game_files"].insert_absent(parsed.where(F.col("status").isin(*game_files.REFUSED_STATUSES)))
-        if empty := parsed.where(F.col("status") == "empty").count():
+        warehouse["refused_game_files"].insert_absent(verdicts.where(status.isin(*game_files.REFUSED_STATUSES)))
+        if empty := verdicts.where(status == "empty").count():
             log.warning("skipped %d empty game files", empty)
-    finally:
-        parsed.unpersist()
     records = warehouse.spark.read.schema(records.schema).parquet((scratch / "records").path)
     warehouse["rejected_file_records"].insert_absent(records.where(F.col("reason").isNotNull()))
     return records
@@ -170,4 +182,5 @@ def load_game_files(
     """Store the new games of known players from JSON game files, optionally up to a season."""
     with temporary_folder(warehouse.spark, "files") as scratch:
         records = screen_game_files(warehouse, files, scratch).where(up_to(last_season, "season_year"))
-        return load_table(warehouse["gamelogs"], game_files.games_from_files(records, ids), records)
+        table = warehouse["gamelogs"].near(gamelogs.delivered_keys(records))
+        return load_table(table, game_files.games_from_files(records, ids), records)
