@@ -11,9 +11,11 @@ from capcurve.operators import board as boards
 from capcurve.operators.features import PLAYER_SEASON
 from capcurve.operators.ordered import GroupSizes
 from capcurve.plans import export, feature_tables, scoring
+from capcurve.plans.site import read_elements
 from capcurve.plans.warehouse import RawLeague, Warehouse
 from capcurve.queries.context import FIRST_LOAD_DATE, stored_games
 from capcurve.session import tune
+from capcurve.sources.files import Location
 from capcurve.sources.scratch import scratch_folder
 
 # A gap this small is rounding in the fit: the player alone defines the curve at that BPM.
@@ -119,9 +121,18 @@ def replacement_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the site's three documents, and read the players back with a row per statistics window."""
-    league = RawLeague(tune(spark), data_dir)
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    site = warehouse.site
+    site = _exported_site(RawLeague(tune(spark), data_dir))
+    return boards.by_window(export.read_players(site), "name", "predicted_bpm", "delta_from_trend")
+
+
+def publish_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each season's three single-file documents as one generation, and read back every array element."""
+    return read_elements(_exported_site(RawLeague(tune(spark), data_dir)))
+
+
+def _exported_site(league: RawLeague) -> Location:
+    """A new site with the documents of every season."""
+    site = Warehouse(scratch_folder(league.spark, "warehouse")).site
     games = stored_games(league)
     counts = games.groupBy(PLAYER_SEASON).count().checkpoint()
     rows = features.inference_features(games, league.ids, league.ratings, counts, GroupSizes.of(counts))
@@ -131,7 +142,7 @@ def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = scoring.value_features(rows.withColumn("stats", stats), league).checkpoint()
     board = boards.board_rows(predictions.where(F.col("stats").isNotNull()), league.players)
     export.write_site(site, board, predictions, league.curve)
-    return boards.by_window(export.read_players(site), "name", "predicted_bpm", "delta_from_trend")
+    return site
 
 
 def _features(league: RawLeague) -> DataFrame:

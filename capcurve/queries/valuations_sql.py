@@ -89,6 +89,23 @@ EXPORT_SNAPSHOT = f"""
         unnest([{", ".join(map(_displayed, _WINDOWS.values()))}], recursive := true)
     FROM ({_BOARD_FEATURES})"""
 
+_CHART = on_curve("SELECT range / 10 AS bpm FROM range(-150, 151)", "bpm", _CHAMPION_KNOTS)
+
+PUBLISH_SITE = f"""
+    SELECT season, 'players.json' AS file_name, 'players' AS array_name, board_rank AS element_no,
+        'bpm-projector' AS model_name, nba_id, bref_id, name, games_played, NULL::int AS game_number, snapshot_date,
+        predicted_bpm, salary, cap_pct, trend_cap_pct, delta_from_trend, NULL::double AS bpm
+    FROM ({LEADERBOARD})
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (nba_id), 'history.json' AS file_name, nba_id::varchar AS array_name,
+        row_number() OVER (PARTITION BY season, nba_id ORDER BY game_number) AS element_no,
+        'bpm-projector' AS model_name
+    FROM ({HISTORY_SERIES})
+    UNION ALL BY NAME
+    SELECT *, 'trend_curve.json' AS file_name, 'points' AS array_name, 'bpm-to-cap-trend' AS model_name,
+        row_number() OVER (PARTITION BY season ORDER BY bpm) AS element_no
+    FROM (SELECT DISTINCT season FROM ({PREDICTIONS})), ({_CHART})"""
+
 VALUE_EXTREMES = f"""
     SELECT season, if(delta_from_trend > 0, 'above', 'below') AS side,
         (row_number() OVER (PARTITION BY season, side ORDER BY abs(delta_from_trend) DESC, nba_id))::int AS gap_rank,

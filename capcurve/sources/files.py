@@ -1,8 +1,10 @@
-"""Small JSON documents and folder listings on any file system that Spark can write to."""
+"""Small documents, folder listings and moves on any file system that Spark can write to."""
 
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from capcurve.errors import WriteConflictError
 
+_CAN_JOIN_FILES = "fs.capability.paths.concat"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -54,15 +58,45 @@ class Location:
 
     def create_json(self, name: str, document: Any) -> None:
         """Add a document to this folder. It appears whole, and never replaces another."""
-        file_system, target = (self / name).hadoop()
-        _, hidden = (self / f"_{uuid.uuid4().hex}").hadoop()
-        stream = file_system.create(hidden, False)
-        try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
-        finally:
-            stream.close()
-        if file_system.exists(target) or not file_system.rename(hidden, target):
-            raise WriteConflictError(f"{self.path}/{name} was written by another job")
+        hidden = self / f"_{uuid.uuid4().hex}"
+        hidden.create_text(json.dumps(document, indent=2, default=str))
+        hidden.move_to(self / name)
+
+    def create_text(self, text: str) -> None:
+        """Write this file, which must be new."""
+        file_system, path = self.hadoop()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def create_from(self, parts: Sequence["Location"]) -> None:
+        """Make this new file of the given files of one folder, end to end. They may be used up.
+
+        A file system that can join files, as HDFS can, moves no bytes. Otherwise they stream through a small buffer.
+        """
+        file_system, path = self.hadoop()
+        source_system, first = parts[0].hadoop()
+        if source_system.getUri() == file_system.getUri() and file_system.hasPathCapability(first, _CAN_JOIN_FILES):
+            context = self.spark.sparkContext
+            paths = context._gateway.new_array(_hadoop_handles(context)[0], len(parts))
+            for place, part in enumerate(parts):
+                paths[place] = part.hadoop()[1]
+            # Some file systems append to the target and others replace it, so it starts empty.
+            joined = Location(self.spark, f"{parts[0].path}-joined")
+            joined.create_text("")
+            file_system.concat(joined.hadoop()[1], paths)
+            joined.move_to(self)
+            return
+        with closing(file_system.create(path, False)) as target:
+            for part in parts:
+                with closing(source_system.open(part.hadoop()[1])) as source:
+                    source.transferTo(target)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new place on the same file system, never in place of another."""
+        (file_system, source), (_, destination) = self.hadoop(), target.hadoop()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise WriteConflictError(f"{target.path} was written by another job")
 
     def hadoop(self):
         """Hadoop's file system and path for this location."""

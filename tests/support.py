@@ -88,14 +88,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
-def json_lines(folder: Location) -> list[dict]:
-    """All lines under a folder, parsed as strict JSON."""
-
+def strict_json(text: bytes):
     def refuse(constant: str):
         raise AssertionError(f"{constant} is not JSON")
 
-    files = sorted(Path(folder.path).rglob("*.json"))
-    return [json.loads(line, parse_constant=refuse) for f in files for line in f.read_bytes().splitlines()]
+    return json.loads(text, parse_constant=refuse)
+
+
+def json_lines(folder: Location) -> list[dict]:
+    """All lines of the JSON-lines files under a folder."""
+    files = sorted(Path(folder.path).rglob("part-*.json"))
+    return [strict_json(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 def game_record(record_id: int, player_id: int = 1, game: int | None = None, **fields) -> dict:
