@@ -9,12 +9,14 @@ differs becomes a slot, tags that one side lacks become optional, and neighbouri
 shape become a repeated group. Groups always span whole elements, so the expression is kept as a tree.
 
 A page is then aligned with its host's wrapper. The article is the element whose slots hold the most
-prose across the whole host, which also finds a short article beside long comments.
-
-Two wrappers align just as a wrapper and a page do. Every task therefore generalises over its own
-pages, and only the wrappers are shuffled and merged. A wrapper keeps every element that it has met,
-so it grows with the variety of a host's markup. Unclosed tags can nest a page thousands of levels
-deep, so trees are walked without recursion.
+prose across the whole host, which also finds a short article beside long comments. Those counts
+overrule a class that merely sounds like furniture. A wrapper also counts the texts that recur on
+many pages, so a fixed line is known even where it fills the same slot as the article's paragraphs.
+
+Two wrappers align just as a wrapper and a page do. Only the pages' token streams are shuffled, and
+they are merged in a tree that their own hashes fix, so the partitioning of the input changes nothing.
+A wrapper keeps every element that it has met, so it grows with the variety of a host's markup.
+Unclosed tags can nest a page thousands of levels deep, so trees are walked without recursion.
 """
 
 import json
@@ -22,26 +24,31 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache, reduce
 from html import unescape
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.sources.scratch import checkpoint_folder
 
-HOSTS_IN_MEMORY = 500
+PAGES_PER_MERGE = 256
 MERGE_FAN_IN = 128
 MAX_BROADCAST_BYTES = 32 << 20
 # A larger wrapper is sent once for each share of its host's pages, instead of with every page.
 MAX_INLINE_BYTES = 32 << 10
 PAGES_PER_SHARE = 20_000
 
+# The share of a host's pages, and the least number, that make a text in a box or in a paragraph part of the template.
+FIXED_BOX_SHARE, FIXED_PARAGRAPH_SHARE, FIXED_TEXT_PAGES = 0.2, 0.8, 4
+# The share of a page's prose with which an element is the article despite mixed, or only doubtful, markup.
+MIXED_PROSE_SHARE, DOUBTFUL_PROSE_SHARE = 0.25, 0.7
+
 # HTML elements by their part in a page. All others are inline and do not break a block of text.
 HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADING_TAGS | set("p pre blockquote".split())
@@ -57,6 +64,8 @@ FURNITURE_WORDS = set(
     promo recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# Those among them that mark what readers wrote, which may well outweigh the article.
+COMMENT_WORDS = set("comment comments discussion disqus replies reply respond".split())
 ARTICLE_WORDS = set("article content entry main post story".split())
 # Headings under which a site lists what readers wrote, or its other pages.
 FURNITURE_HEADING = re.compile(
@@ -65,7 +74,9 @@ FURNITURE_HEADING = re.compile(
 )
 
 TEXT, LINK, GROUP = "#text", "#link", "#group"
-FURNITURE, ARTICLE = "furniture", "article"
+# What markup says of an element: surely furniture, probably so, both that and the article, or the article.
+FURNITURE, DOUBTFUL, MIXED, ARTICLE = "furniture", "doubtful", "mixed", "article"
+_MARKED = (FURNITURE, DOUBTFUL, MIXED)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _MARKUP = re.compile(
@@ -95,9 +106,11 @@ class Totals:
     chars: int
     link_chars: int
     fresh_chars: float  # outside links; a text that never varies counts only once
+    prose_chars: float  # the fresh ones outside sure furniture, with one box for each list of boxes
     has_slot: bool
     has_heading: bool
     has_main: bool  # a <main> or a headline
+    has_article: bool
     last_offset: int
 
 
@@ -107,7 +120,7 @@ class Node:
 
     tag: str
     name: str = ""  # the classes or id
-    role: str = ""  # FURNITURE, ARTICLE or neither, as far as the markup tells
+    role: str = ""  # as far as the markup tells
     optional: bool = False
     repeated: bool = False
     seen: int = 1
@@ -118,6 +131,7 @@ class Node:
     known: "Node | None" = None  # in a page: the wrapper's node that it aligns with
     has_own_text: bool = False  # in a page: it holds a text in a place that no other page has
     totals: Totals | None = None
+    texts: Counter | None = None  # in a root: the pages that have a text, by its hash
 
     # These describe a finished tree. They are cached so that a page does not pay for its wrapper's width.
 
@@ -152,47 +166,52 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row of host, n_pages, pattern (for people to read) and wrapper for each host of ``pages`` (url, html).
 
-    Every page counts, also a repeated one. A page without a host or without html teaches nothing.
+    ``n_pages`` counts every row, but pages with equal markup and text teach only once. A page without a
+    host or without html teaches nothing. The order and partitioning of the rows do not matter.
     """
 
-    def describe(part: int, wrappers: dict[str, list[Node]]) -> pa.RecordBatch:
-        trees = [reduce(_generalise, partials) for partials in wrappers.values()]
-        return pa.record_batch(
-            {
-                "host": list(wrappers),
-                "part": [part] * len(trees),
-                "n_pages": [tree.seen for tree in trees],
-                "pattern": [_pattern(tree) for tree in trees],
-                "wrapper": [zlib.compress(json.dumps(_pack(tree)).encode()) for tree in trees],
-            }
-        )
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, wrappers, read_tag = TaskContext.get().partitionId(), {}, lru_cache(4096)(_read_tag)
-        for batch in batches:
-            for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-                page = _parse(html.as_py(), read_tag, keep_text=False)
-                _absorb(wrappers.setdefault(host, []), page)
-                if len(wrappers) == HOSTS_IN_MEMORY:
-                    yield describe(part, wrappers)
-                    wrappers = {}
-        if wrappers:
-            yield describe(part, wrappers)
+    @F.arrow_udf("binary")
+    def token_streams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read_tag = lru_cache(4096)(_read_tag)
+        for htmls in batches:
+            yield pa.array([_pack(_parse(html.as_py(), read_tag, keep_text=False)) for html in htmls], pa.binary())
 
     def merge(group: pa.Table) -> pa.Table:
-        packed = group.sort_by([("part", "ascending"), ("wrapper", "ascending")])["wrapper"]
-        trees = (_unpack(json.loads(zlib.decompress(wrapper.as_py()))) for wrapper in packed)
-        merged = reduce(_absorb, trees, [])
-        return pa.table(describe(group["branch"][0].as_py(), {group["host"][0].as_py(): merged}))
+        wrapper, *others = group.sort_by("wrapper")["wrapper"].to_pylist()
+        if others:
+            merged = reduce(_generalise, reduce(_absorb, map(_unpack, [wrapper, *others]), []))
+            # Pages meet by chance, so a text of the template is far more common than this in every group.
+            least = max(2, FIXED_BOX_SHARE * merged.seen / 4)
+            merged.texts = Counter({text: pages for text, pages in merged.texts.items() if pages >= least})
+            wrapper = _pack(merged)
+        n_pages = sum(group["n_pages"].to_pylist())
+        return pa.table(group.select(["host", "part"])[:1].to_pydict() | {"n_pages": [n_pages], "wrapper": [wrapper]})
+
+    @F.arrow_udf("string")
+    def patterns(wrappers: pa.Array) -> pa.Array:
+        return pa.array([_pattern(_unpack(wrapper.as_py())) for wrapper in wrappers], pa.string())
 
-    schema = "host string, part long, n_pages long, pattern string, wrapper binary"
-    hosted = pages.select(F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html")
-    wrappers = hosted.where((F.col("host") != "") & (F.col("html") != "")).mapInArrow(learn, schema)
-    # Three levels of merging keep the groups small up to millions of input tasks.
-    for branch in (F.floor(F.col("part") / MERGE_FAN_IN), F.floor(F.col("part") / MERGE_FAN_IN), F.lit(0)):
-        branches = wrappers.select("host", branch.alias("branch"), "part", "wrapper")
-        wrappers = branches.groupBy("host", "branch").applyInArrow(merge, schema)
-    return wrappers.drop("part")
+    checkpoint_folder(pages.sparkSession)
+    hosted = pages.select(F.lower(F.regexp_extract("url", _HOST, 1)).alias("host"), "html").where(F.col("host") != "")
+    n_parts = F.ceil(F.count("*") / PAGES_PER_MERGE).alias("n_parts")
+    large_hosts = hosted.groupBy("host").agg(n_parts).where(F.col("n_parts") > 1).checkpoint()
+    most_parts, total_bytes = large_hosts.agg(F.max("n_parts"), F.sum(F.octet_length("host") + 64)).first()
+    if (total_bytes or 0) <= MAX_BROADCAST_BYTES:
+        large_hosts = F.broadcast(large_hosts)
+
+    wrappers = (
+        hosted.where(F.col("html") != "")
+        .groupBy("host", token_streams("html").alias("wrapper"))
+        .agg(F.count("*").alias("n_pages"))
+        .join(large_hosts, "host", "left")
+        .withColumn("part", F.pmod(F.xxhash64("wrapper"), F.coalesce("n_parts", F.lit(1))))
+    )
+    schema, parts = "host string, part long, n_pages long, wrapper binary", most_parts or 1
+    wrappers = wrappers.groupBy("host", "part").applyInArrow(merge, schema)
+    while parts > 1:
+        parts, branch = -(-parts // MERGE_FAN_IN), F.floor(F.col("part") / MERGE_FAN_IN)
+        wrappers = wrappers.withColumn("part", branch).groupBy("host", "part").applyInArrow(merge, schema)
+    return wrappers.select("host", "n_pages", patterns("wrapper").alias("pattern"), "wrapper")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -230,7 +249,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(128 if is_small else 1)
         def load(packed: bytes) -> Node:
-            return _add_totals(_unpack(json.loads(zlib.decompress(packed))))
+            return _add_totals(_unpack(packed))
 
         read_tag, current_host, wrapper = lru_cache(4096)(_read_tag), None, None
         for batch in batches:
@@ -262,22 +281,37 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, str]:
     ]
     if tag in HEADING_TAGS:
         values.pop("id", None)  # It is an anchor, made of the heading's own words.
-    hints = " ".join([*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")])
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", hints)}
+    hints = [*classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")]
+    worded = [{word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", hint)} for hint in hints]
+    words = set().union(*worded)
     if tag in HEADING_TAGS or tag in ("thead", "tfoot", "tr", "th"):
         words -= {"header", "foot", "footer"}  # These head or close a section or a table, not the page.
     is_hidden = "hidden" in values or re.search(r"display:\s*none", values.get("style", ""))
-    if tag in FURNITURE_TAGS or is_hidden or (words & FURNITURE_WORDS and tag not in ("main", "h1")):
+    if is_hidden or (tag in FURNITURE_TAGS and tag != "form"):
         role = FURNITURE
-    else:
+    elif tag != "form" and (tag in ("main", "h1") or not words & FURNITURE_WORDS):
         role = ARTICLE if tag in ("article", "main") or words & ARTICLE_WORDS else ""
+    # In "post-comments" the article's word only says whose comments they are; in "post comments-open" it stands alone.
+    elif tag == "article" or any(own & ARTICLE_WORDS and not own & FURNITURE_WORDS for own in worded):
+        role = MIXED
+    else:
+        role = FURNITURE if words & COMMENT_WORDS else DOUBTFUL
     name = "".join(f".{name}" for name in sorted(classes)) or re.sub(r"\d", "", f"#{values.get('id', '')}")
-    return name.rstrip("#")[:100], role
+    return _abridged(name.rstrip("#")), role
+
+
+def _abridged(text: str) -> str:
+    """A short text as it is, and a long one as its start, for people to read, and a hash of the whole."""
+    return text if len(text) <= 40 else f"{text[:24]}…{_hashed(text)}"
+
+
+def _hashed(text: str) -> str:
+    return xxhash.xxh3_64_hexdigest(text.encode())
 
 
 def _parse(html: str, read_tag, keep_text: bool) -> Node:
     """A page as the simplest wrapper that matches it. Missing end tags are supplied and stray ones skipped."""
-    stack, pieces, link_chars, read_to = [Node(GROUP)], [], 0, 0
+    stack, pieces, link_chars, read_to = [Node(GROUP, texts=Counter())], [], 0, 0
     open_tags = Counter()
     in_link = in_code = False
 
@@ -285,9 +319,11 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
         nonlocal link_chars
         text = " ".join("".join(pieces).split())
         if text:
-            constant = text if len(text) <= 40 else f"{text[:30]}…{zlib.crc32(text.encode()):08x}"
-            node = Node(LINK if 2 * link_chars > len(text) else TEXT, chars=len(text), constant=constant)
-            node.blocks = [(read_to, text)] if keep_text else []
+            node = Node(LINK if 2 * link_chars > len(text) else TEXT, chars=len(text), constant=_abridged(text))
+            if keep_text:
+                node.blocks = [(read_to, text)]
+            elif node.tag == TEXT:
+                stack[0].texts[_hashed(text)] = 1
             stack[-1].children.append(node)
         pieces.clear()
         link_chars = 0
@@ -326,7 +362,7 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
             name, role = read_tag(tag, markup[4])
             is_empty = markup[4].endswith("/") and (tag == "svg" or tag not in _BLOCK_TAGS)
             is_highlighting = in_code or stack[-1].tag == "pre"
-            if not is_empty and (tag in _BLOCK_TAGS or (role == FURNITURE and not is_highlighting)):
+            if not is_empty and (tag in _BLOCK_TAGS or (role in _MARKED and not is_highlighting)):
                 end_block()
                 while tag in _BLOCK_TAGS and stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
                     close_to(len(stack) - 1)
@@ -408,6 +444,7 @@ def _pair_up(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, No
 def _generalise(ours: Node, theirs: Node) -> Node:
     """Widen one expression until it also matches all that another does. The other is used up."""
     _carry_out(_widen(ours, theirs))
+    ours.texts.update(theirs.texts)
     return ours
 
 
@@ -511,16 +548,19 @@ def _pattern(wrapper: Node) -> str:
     return "".join(pieces)
 
 
-def _pack(wrapper: Node) -> list[list]:
-    """The nodes level by level, each with the number of its children."""
-    return [
+def _pack(wrapper: Node) -> bytes:
+    """The nodes level by level, each with the number of its children, and the counts of texts."""
+    nodes = [
         [n.tag, n.name, n.role, n.optional, n.repeated, n.seen, n.chars, n.constant, len(n.children)]
         for n in _descendants(wrapper)
     ]
+    return zlib.compress(json.dumps([nodes, wrapper.texts], separators=(",", ":")).encode(), level=1)
 
 
-def _unpack(packed: list[list]) -> Node:
+def _unpack(wrapper: bytes) -> Node:
+    packed, texts = json.loads(zlib.decompress(wrapper))
     nodes = [Node(*fields[:-1]) for fields in packed]
+    nodes[0].texts = Counter(texts)
     children = iter(nodes[1:])
     for node, fields in zip(nodes, packed):
         node.children = list(islice(children, fields[-1]))
@@ -567,19 +607,26 @@ def _descendants(node: Node) -> list[Node]:
 def _add_totals(tree: Node) -> Node:
     """Give every node of a finished tree its totals, from the leaves up."""
     for node in reversed(_descendants(tree)):
+        fresh_chars = node.chars / (1 if node.constant is None else node.seen) if node.tag == TEXT else 0
         totals = node.totals = Totals(
             chars=node.chars,
             link_chars=node.chars if node.tag == LINK else 0,
-            fresh_chars=node.chars / (1 if node.constant is None else node.seen) if node.tag == TEXT else 0,
+            fresh_chars=fresh_chars,
+            prose_chars=fresh_chars,
             has_slot=node.chars > 0 and node.constant is None,
             has_heading=node.tag in HEADING_TAGS,
             has_main=node.tag in ("main", "h1"),
+            has_article=node.tag == "article",
             last_offset=max(node.blocks)[0] if node.blocks else 0,
         )
         for child in node.children:
             totals.chars += child.totals.chars
             totals.link_chars += child.totals.link_chars
             totals.fresh_chars += child.totals.fresh_chars
+            if child.role != FURNITURE:
+                per_list = min(1, node.seen / child.seen) if child.tag in SECTION_TAGS or child.tag == "li" else 1
+                totals.prose_chars += per_list * child.totals.prose_chars
+            totals.has_article |= child.totals.has_article
             totals.has_slot |= child.totals.has_slot
             totals.has_heading |= child.totals.has_heading
             totals.has_main |= child.totals.has_main
@@ -589,7 +636,7 @@ def _add_totals(tree: Node) -> Node:
 
 def _paragraphs(node: Node) -> list[Node]:
     """An element's own paragraphs. A ``div`` of one paragraph is one too, if it repeats or is under a heading."""
-    members = [child for child in _members(node) if child.role != FURNITURE]
+    members = [child for child in _members(node) if child.role not in _MARKED]
     is_headed = bool(members) and members[0].tag in ("h1", "h2")
 
     def is_paragraph(child: Node) -> bool:
@@ -604,24 +651,45 @@ def _is_furniture(node: Node, page: Node) -> bool:
     """Whether an element's markup or title marks it as no part of the article.
 
     Markup can mislead. An id that spells out a title, as "social-history" does, is only an anchor, and
-    a form or a "sidebar-layout" around the headline and most of the text is the page.
+    a form or a "sidebar-layout" around most of the prose is the page or its article.
     """
     opening = next(_members(node), node)
     is_titled = node.tag in ("div", "section") and opening.tag in HEADING_TAGS - {"h1"} and not opening.repeated
-    title = (opening.children[0].constant or "") if is_titled else ""
-    is_anchor = " " in title and node.name == "#" + "-".join(re.findall(r"[^\W\d]+", title.lower()))
-    if node.role != FURNITURE or is_anchor:
+    heading = opening.children[0] if is_titled else None
+    title = heading.blocks[0][1] if heading and heading.constant else ""
+    is_anchor = " " in title and node.name == _abridged("#" + "-".join(re.findall(r"[^\W\d]+", title.lower())))
+    if node.role not in _MARKED or is_anchor:
         return bool(FURNITURE_HEADING.fullmatch(title))
     is_frame = node.totals.has_main and node.tag != "header"
-    return not (is_frame and 2 * node.totals.fresh_chars > page.totals.fresh_chars)
+    if is_frame and 2 * node.totals.fresh_chars > page.totals.fresh_chars:
+        return False
+    return bool(FURNITURE_HEADING.fullmatch(title)) or not _holds_the_prose(node, page)
+
+
+def _holds_the_prose(node: Node, page: Node) -> bool:
+    """Whether a marked element, which is no entry of a list, has so much varying text that it must be the article."""
+    if node.role == FURNITURE or node.tag in PROSE_TAGS or node.repeated or node.known.repeated:
+        return False
+
+    def usual_prose(part: Node) -> float:
+        return part.known.totals.prose_chars / part.known.seen
+
+    of_its_parts = sum(usual_prose(part) for part in page.children if part.role != FURNITURE)
+    on_host = usual_prose(node) / max(usual_prose(page), of_its_parts, 1)
+    on_page = node.totals.prose_chars / node.seen / max(page.totals.prose_chars, 1)
+    is_learnt = node.known.seen > 2
+    if node.role == MIXED:
+        return (on_host if is_learnt else on_page) > MIXED_PROSE_SHARE
+    return (on_host if is_learnt else on_page * node.totals.has_article) > DOUBTFUL_PROSE_SHARE
 
 
 def _is_foreign_box(node: Node, article_varies: bool) -> bool:
     """Whether an element inside the article is a box of links, or one whose text the template fixes."""
     if node.tag in (GROUP, "h1", "li", "tr", "td", "th") or (node.tag in PROSE_TAGS and not node.name):
         return False
-    learnt = node.known.totals
-    if node.tag not in PROSE_TAGS and 3 * learnt.link_chars > 2 * learnt.chars:
+    learnt, own = node.known.totals, node.totals
+    # Boxes of links and boxes of text can share a slot, so the box itself has more say than the host.
+    if node.tag not in PROSE_TAGS and learnt.link_chars / learnt.chars + 2 * own.link_chars / own.chars >= 2:
         return True
     is_fixed = article_varies and node.known.seen > 2 and not learnt.has_slot
     if not is_fixed or (node.tag in LIST_TAGS and not node.name):
@@ -630,6 +698,28 @@ def _is_foreign_box(node: Node, article_varies: bool) -> bool:
     return not node.has_own_text or node.known is node
 
 
+def _without_fixed_texts(blocks: dict[Block, str], body: Node, wrapper: Node) -> list[Block]:
+    """An article's blocks, each given with its element's tag, less the lines that the host puts into its articles.
+
+    Headings, lists and tables always stay. So does an article that mostly recurs, as on a host of near copies.
+    """
+
+    def recurs(block: Block, share: float) -> bool:
+        return wrapper.texts[_hashed(block[1])] >= max(FIXED_TEXT_PAGES, share * wrapper.seen)
+
+    def size(some: Iterable[Block]) -> int:
+        return sum(len(text) for _, text in some)
+
+    lines = [block for block, tag in blocks.items() if tag == "p" or tag in SECTION_TAGS]
+    everywhere = {block for block in lines if recurs(block, FIXED_PARAGRAPH_SHARE)}
+    boxes = {block for block in lines if blocks[block] != "p" and recurs(block, FIXED_BOX_SHARE)} - everywhere
+    own = size(block for block, tag in blocks.items() if tag not in HEADING_TAGS) - size(everywhere | boxes)
+    usual = body.known.totals.chars / body.known.seen
+    fixed = everywhere if own and size(everywhere) < max(own, usual / 2) else set()
+    fixed |= boxes if size(boxes) < own else set()
+    return [block for block in blocks if block not in fixed]
+
+
 def _trailing_comments(body: Node) -> Node | None:
     """A box that closes the article on some of the host's pages and lists other boxes, with no heading in them."""
     last = list(_members(body))[-1]
@@ -661,7 +751,7 @@ def _candidates(page: Node) -> tuple[dict[Node, float], dict[Node, Node | None],
                 if is_slot or in_article or (node is heading and heading.known.seen < 3):
                     headlines.extend(block for text in texts for block in text.blocks)
         elif node.children and node.tag not in PROSE_TAGS:
-            in_article |= node.role == ARTICLE
+            in_article |= node.role in (ARTICLE, MIXED)
             weight = (3 if in_article else 1) * (2 if any(child.tag == "h1" for child in node.children) else 1)
             scores[node], parents[node] = weight * prose(node), parent
             pending += reversed([(child, node, in_article) for child in _members(node)])
@@ -709,14 +799,15 @@ def _article_blocks(page: Node) -> list[Block]:
     varies = body.known.totals.has_slot
     comments = _trailing_comments(body)
 
-    blocks = []
-    pending = [child for region in regions if not _is_furniture(region, page) for child in region.children]
+    regions = [region for region in regions if not _is_furniture(region, page)]
+    tagged, pending = {}, [(child, region.tag) for region in regions for child in region.children]
     while pending:
-        node = pending.pop()
+        node, tag = pending.pop()
         if node is comments or node.tag == "article" or _is_furniture(node, page):
             continue
         if node.children and _is_foreign_box(node, varies):
             continue
-        blocks += node.blocks
-        pending += node.children
+        tagged |= dict.fromkeys(node.blocks, tag)
+        pending += [(child, tag if node.tag == GROUP else node.tag) for child in node.children]
+    blocks = _without_fixed_texts(tagged, body, page.known)
     return [headline, *blocks] if headline and set(headlines).isdisjoint(blocks) else blocks

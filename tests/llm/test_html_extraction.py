@@ -35,6 +35,23 @@ LAYOUTS = {
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}
         <tr><td>{notice}</table></form>""",
 }
+UTILITIES = " ".join(f"aa-utility-{letter}" for letter in "abcdefghijkl")
+# Layouts in which the article's own markup sounds like furniture, or a fixed line looks like the article.
+MISLEADING = {
+    "comments open": """<nav>{menu}</nav><article class="post comments-open"><h2>{title}</h2>{first}{rest}</article>
+        <div class="post-comments">{comments}</div>""",
+    "in a form": """<form><div>{menu}</div><article class="post comments-open"><h2>{title}</h2>{first}{rest}</article>
+        <div class="sidebar"><p>{side}</p></div></form>""",
+    **{
+        name: f'<h1>{{title}}</h1><div class="{name}">{{first}}{{rest}}</div><div id="comments">{{comments}}</div>'
+        for name in ("entry-content share-enabled", "story ad-free", "content sidebar-left", "widget")
+    },
+    "long comments": """<div><h1>{title}</h1>{first}{rest}</div><div class="comments">{rest}{rest}{rest}{rest}</div>""",
+    "closing line": "<article><h1>{title}</h1>{first}{rest}<p>Subscribe for more stories like this.</p></article>",
+    "varying class": """<div class="story by-{author}"><h1>{title}</h1>{first}<div>{notice}</div>{rest}</div>""",
+    "long classes": f"""<div class="{UTILITIES} y"><h1>{{title}}</h1>{{first}}{{rest}}</div>
+        <div class="{UTILITIES} z"><p>{{side}}</p></div>""",
+}
 
 
 def made_page(layout: str, seed: int) -> tuple[str, str]:
@@ -56,8 +73,10 @@ def made_page(layout: str, seed: int) -> tuple[str, str]:
         "advert": sentence(5, 20),
         "side": sentence(10, 50),
         "comments": "".join(comments),
+        "author": f"{seed}x",
     }
-    html = f"<html><head><title>{title}</title></head><body>{LAYOUTS[layout].format(**parts)}</body></html>"
+    body = (LAYOUTS | MISLEADING)[layout].format(**parts)
+    html = f"<html><head><title>{title}</title></head><body>{body}</body></html>"
     return html, " ".join([title, *paragraphs])
 
 
@@ -89,6 +108,68 @@ def test_articles_are_found_in_every_layout_also_on_one_shared_host(spark, monke
     assert len(texts) == len(rows)
 
 
+def test_the_host_overrules_misleading_markup(spark):
+    made = [(layout, *made_page(layout, seed)) for layout in MISLEADING for seed in range(12)]
+    rows = [(i, f"https://{layout.replace(' ', '-')}.example", html) for i, (layout, html, _) in enumerate(made)]
+    pages = frame(spark, rows, PAGES)
+    texts = values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert len(texts) == len(rows)
+    assert Counter(made[i][0] for i, text in texts if text != made[i][2]) == {}
+
+
+def test_articles_of_mixed_blocks_are_exact_and_wrappers_equal_on_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "PAGES_PER_MERGE", 50)
+    monkeypatch.setattr(html_extraction, "MERGE_FAN_IN", 2)
+    kept = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<div>{}</div>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
+    kept += ["<figure><figcaption>{}</figcaption></figure>", "<div><p>{}</p></div>"]
+    dropped = ["<div>Advertisement</div>", "<div><a href=/more>{}</a></div>", "<ul><li><a href=/more>{}</a></ul>"]
+
+    def page(seed: int) -> tuple[str, str]:
+        draw = random.Random(seed)
+        forms = ["<h1>{}</h1>", kept[0], *draw.choices(kept + dropped, k=draw.randint(5, 25))]
+        blocks = [(form, prose(draw.randrange(10**9), draw.randint(5, 25))) for form in forms]
+        html = f"<nav>Home</nav><article>{''.join(form.format(text) for form, text in blocks)}</article>"
+        return html, " ".join(text for form, text in blocks if form not in dropped)
+
+    made, wrappers = list(map(page, range(200))), set()
+    for partitions in (1, 7, 211):
+        rows = [(i, "http://a.example", html) for i, (html, _) in enumerate(made)]
+        pages = frame(spark, rows, PAGES).repartition(partitions)
+        inferred = infer_wrappers(pages).checkpoint()
+        wrappers.add(bytes(inferred.first().wrapper))
+    assert len(wrappers) == 1
+    assert values(extract_main_text(pages.coalesce(4), inferred), "text") == sorted(text for _, text in made)
+
+
+def test_copies_and_near_copies_keep_the_text_that_they_share(spark):
+    shared = [prose(seed, 20) for seed in range(3)]
+    articles = {"near": [[*shared, f"Edition {n}."] for n in range(9)], "copies": [shared] * 30 + [[prose(9, 25)] * 40]}
+    articles["licence"] = [[prose(n, 25), prose(-n, 25), *shared[: n % 2]] for n in range(10, 30)]
+    made = [(host, paragraphs) for host, own in articles.items() for paragraphs in own]
+    rows = [(i, f"http://{host}.example", f"<article><p>{'<p>'.join(own)}") for i, (host, own) in enumerate(made)]
+    pages = frame(spark, rows, PAGES)
+    texts = values(extract_main_text(pages, infer_wrappers(pages)), "page_id", "text")
+    assert texts == [(i, " ".join(paragraphs)) for i, (_, paragraphs) in enumerate(made)]
+
+
+def test_alignment_is_as_heavy_as_a_plain_table_finds():
+    def weight(ours: tuple, theirs: tuple) -> int:
+        return (ours[:3] == theirs[:3]) * (1 + (ours == theirs) + (not ours[3].isdisjoint(theirs[3])))
+
+    draw = random.Random(0)
+    shapes = [(tag, "", "", frozenset(children)) for tag in "ab" for children in ("", "x", "y", "xy")]
+    for _ in range(1000):
+        ours, theirs = (draw.choices(shapes, k=draw.randrange(10)) for _ in range(2))
+        row = [0] * (len(theirs) + 1)
+        for shape in ours:
+            above, row = row, [0]
+            for j, other in enumerate(theirs):
+                row.append(max(row[j], above[j + 1], above[j] + weight(shape, other)))
+        pairs = html_extraction._align(ours, html_extraction._places(theirs))
+        assert list(pairs) == sorted(pairs) and list(pairs.values()) == sorted(set(pairs.values()))
+        assert sum(weight(ours[i], theirs[j]) for i, j in pairs.items()) == row[-1]
+
+
 def test_the_wrapper_finds_a_short_article_that_the_page_alone_would_hide(spark):
     def page(story: str) -> str:
         return f"<div class=a><p>{prose(0, 60)}</p></div><div class=b><p>{story}</p></div>"
@@ -150,12 +231,14 @@ def test_furniture_words_in_the_markup_of_an_article_cost_it_no_text(spark):
         <h2 id="social-life">Social life</h2><p>Run <code>ls <span class="comment"># all</span></code> now.</p>
         <h2 class="section-header">Results</h2><table><tr class="header"><th>a<th>b<tr><td>1<td>2</table>
         <section id="related-work"><h2>Related work</h2><p>Others tried.</p></section>
+        <section id="the-social-history-of-the-town-and-of-its-river-port">
+        <h2>The social history of the town and of its river port</h2><p>It grew.</p></section>
         <h3 class="comments-title">No thoughts yet</h3>
         <section id="related-posts"><h2>Related posts</h2><p>Read on.</p></section></article>"""
     pages = frame(spark, [(1, "http://a.example", html)], PAGES)
     assert values(extract_main_text(pages, infer_wrappers(pages)), "text") == [
         "Title The opening words of the article. Social life Run ls # all now. "
-        "Results a b 1 2 Related work Others tried."
+        "Results a b 1 2 Related work Others tried. The social history of the town and of its river port It grew."
     ]
 
 
