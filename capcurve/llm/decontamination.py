@@ -2,8 +2,9 @@
 
 Of the k-grams in each window of words, only the one with the smallest hash is kept as a
 fingerprint. Two texts that share a whole window choose the same k-gram in it, so joining their
-fingerprints finds every shared window. Each hit is then extended word by word to both sides, and
-counts if it reaches the length of a window.
+fingerprints finds every shared window. Each hit is then extended to the few windows that hold it,
+and counts where the benchmark has such a window too. The benchmark is keyed by distinct window and
+its ids are attached last, so an instruction that a thousand items share is matched once.
 
 A fingerprint carries the few words around it, so no text is shuffled. A bit set of fixed size
 discards most of the corpus's fingerprints before the join, and never one that has a partner.
@@ -19,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.llm.words import NOT_ALPHANUMERIC, Words, as_lists, small_slices, split_words
+from capcurve.operators.keys import first_per_key
 from capcurve.sources.scratch import checkpoint_folder
 
 FILTER_BITS = 1 << 27
-_WINNOWED = "n_words long, prints array<struct<fingerprint: long, position: long, gram: long, around: array<long>>>"
+MAX_BROADCAST_WINDOWS = 500_000
+_WINNOWED = "n_words long, prints array<struct<fingerprint: long, position: long, size: long, around: array<long>>>"
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,24 +61,24 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     checkpoint_folder(spark)
     reach = window - gram
 
-    # A short item is its own window. Each gram length is winnowed for the shortest window that uses it.
+    # A short item is its own window and fingerprint. Each such size has its own pass over the words.
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     item_words = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    window_of_gram = dict(
-        items.where(item_words > 0)
-        .groupBy(F.least(item_words, F.lit(gram)))
-        .agg(F.min(F.least(item_words, F.lit(window))))
-        .collect()
-    ) or {gram: window}
-
-    item_prints = (
-        items.select("item_id", _winnowed("text", window_of_gram, reach).alias("winnowed"))
-        .select("item_id", F.least("winnowed.n_words", F.lit(window)).alias("needed"), F.inline("winnowed.prints"))
-        .where(F.col("gram") == F.least("needed", F.lit(gram)))
-        .select("fingerprint", "item_id", "needed", F.col("around").alias("item_around"))
-        .distinct()
+    sizes = items.where(item_words > 0).agg(F.collect_set(F.least(item_words, F.lit(window)))).first()[0]
+    gram_of_size = {size: gram if size == window else size for size in sizes or [window]}
+
+    spare = F.when(F.col("size") == window, reach).otherwise(0)
+    item_windows = (
+        items.select("item_id", _winnowed("text", gram_of_size, reach).alias("winnowed"))
+        .select("item_id", "winnowed.n_words", F.inline("winnowed.prints"))
+        .where(F.col("size") == F.least("n_words", F.lit(window)))
+        .select("item_id", "fingerprint", F.inline(_windows_around(spare, reach)))
+        .groupBy("fingerprint", "window")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("owners"))
+        .withColumn("owners_key", F.unhex(F.md5(F.to_json("owners"))))
         .checkpoint()
     )
+    item_prints = item_windows.select("fingerprint").distinct()
     bit = F.pmod("fingerprint", F.lit(FILTER_BITS))
     set_bytes = (
         item_prints.groupBy(F.shiftright(bit, 3).alias("place"))
@@ -88,23 +91,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     # Rows that share an id, or have none, are told apart by their text.
     row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
-    winnowed = documents.select(row_key, _winnowed("text", window_of_gram, reach, wanted).alias("winnowed"))
+    winnowed = documents.select(row_key, _winnowed("text", gram_of_size, reach, wanted).alias("winnowed"))
     winnowed = winnowed.select("row_key", "winnowed.*").checkpoint()
 
-    # ``around`` lists the words to the left, nearest first, and then those to the right.
-    agrees = F.zip_with("around", "item_around", lambda ours, theirs: F.coalesce(ours == theirs, F.lit(False)))
-    left = F.array_position(F.array_append(F.slice(agrees, 1, reach), False), False) - 1
-    right = F.array_position(F.array_append(F.slice(agrees, reach + 1, reach), False), False) - 1
-    spans = (
+    window_keys = item_windows.select("window", "owners_key")
+    if item_windows.count() <= MAX_BROADCAST_WINDOWS:
+        item_prints, window_keys = F.broadcast(item_prints), F.broadcast(window_keys)
+    shared = (
         winnowed.select("row_key", F.inline("prints"))
         .join(item_prints, "fingerprint")
-        .withColumns({"first": F.col("position") - left, "last": F.col("position") + F.col("gram") + right - 1})
-        .where(F.col("last") - F.col("first") + 1 >= F.col("needed"))
+        .select("row_key", F.inline(_windows_around(spare, reach)))
+        .join(window_keys, "window")
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"), F.collect_set("owners_key").alias("keys"))
+        .select("row_key", _covered_words(F.col("spans")).alias("n_hit"), "keys")
     )
+    owners = first_per_key(item_windows.select("owners_key", "owners"), ["owners_key"], ["owners_key"])
     hits = (
-        spans.select("row_key", "item_id", F.explode(F.sequence("first", "last")).alias("word"))
-        .groupBy("row_key")
-        .agg(F.size(F.collect_set("word")).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        shared.select("row_key", "n_hit", F.explode("keys").alias("key"))
+        .join(owners, F.col("key").eqNullSafe(F.col("owners_key")))
+        .groupBy("row_key", "n_hit")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("owners")))).alias("item_ids"))
     )
     return winnowed.join(hits, "row_key", "left").select(
         "row_key.doc_id",
@@ -114,8 +121,32 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     )
 
 
-def _winnowed(text: str, window_of_gram: dict[int, int], reach: int, wanted: Broadcast | None = None) -> Column:
-    """A text's word count and its fingerprints, each with ``reach`` words to either side.
+def _windows_around(spare: Column, reach: int) -> Column:
+    """A fingerprint extended by ``spare`` words in every way that its text allows: each window's hash and span."""
+
+    def extended(left: Column) -> Column:
+        # ``around`` lists the words to the left, nearest first, and then those to the right.
+        added = F.concat(F.slice("around", 1, left), F.slice("around", reach + 1, spare - left))
+        window = F.when(~F.exists(added, F.isnull), F.xxhash64("fingerprint", "size", left, added))
+        start = F.col("position") - left
+        span = F.struct(start.alias("start"), (start + F.col("size")).alias("stop"))
+        return F.struct(window.alias("window"), span.alias("span"))
+
+    return F.filter(F.transform(F.sequence(F.lit(0), spare), extended), lambda found: found.window.isNotNull())
+
+
+def _covered_words(spans: Column) -> Column:
+    """The length of the union of sorted spans."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        stop = F.greatest(so_far[1], span.stop)
+        return F.array(so_far[0] + stop - F.greatest(so_far[1], span.start), stop)
+
+    return F.aggregate(spans, F.lit([0, 0]).cast("array<long>"), add)[0]
+
+
+def _winnowed(text: str, gram_of_size: dict[int, int], reach: int, wanted: Broadcast | None = None) -> Column:
+    """A text's word count and its fingerprints for windows of each size, with ``reach`` words to either side.
 
     With a bit set as ``wanted``, only the fingerprints whose bit is set are returned.
     """
@@ -123,15 +154,15 @@ def _winnowed(text: str, window_of_gram: dict[int, int], reach: int, wanted: Bro
     def winnow_slice(texts: pa.Array) -> pa.StructArray:
         words = split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
         found = []
-        for gram, window in window_of_gram.items():
-            starts, hashes = winnow(words, gram, window)
+        for size, gram in gram_of_size.items():
+            starts, hashes = winnow(words, gram, size)
             if wanted is not None:
                 bits = (hashes % FILTER_BITS).astype(np.int64)
                 is_set = wanted.value[bits >> 3] >> (bits & 7) & 1 == 1
                 starts, hashes = starts[is_set], hashes[is_set]
-            found.append(np.stack([starts, hashes.view(np.int64), np.full(len(starts), gram)]))
+            found.append(np.stack([starts, hashes.view(np.int64), *np.full((len(starts), 2), (size, gram)).T]))
         found = np.concatenate(found, axis=1)
-        starts, hashes, grams = found[:, np.argsort(found[0], kind="stable")]
+        starts, hashes, sizes, grams = found[:, np.argsort(found[0], kind="stable")]
 
         outward = np.tile(np.arange(reach), (len(starts), 1))
         steps = np.hstack([-1 - outward, grams[:, None] + outward])
@@ -139,7 +170,7 @@ def _winnowed(text: str, window_of_gram: dict[int, int], reach: int, wanted: Bro
         neighbours = words.hashes.view(np.int64)[starts[:, None] + steps * ~outside]
         around = as_lists(pa.array(neighbours.ravel(), mask=outside.ravel()), np.full(len(starts), 2 * reach))
         prints = pa.StructArray.from_arrays(
-            [hashes, words.positions[starts], grams, around], ["fingerprint", "position", "gram", "around"]
+            [hashes, words.positions[starts], sizes, around], ["fingerprint", "position", "size", "around"]
         )
         per_text = as_lists(prints, np.bincount(words.owners[starts], minlength=len(texts)))
         return pa.StructArray.from_arrays([words.counts, per_text], ["n_words", "prints"])

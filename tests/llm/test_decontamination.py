@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from capcurve.llm import decontamination
 from capcurve.llm.decontamination import (
     BENCHMARK_CONTAMINATION_SQL,
     benchmark_contamination,
@@ -66,6 +67,25 @@ def test_ten_words_are_a_hit_even_at_the_end_of_a_long_text_and_nine_are_not(spa
     ]
 
 
+def test_an_instruction_that_a_thousand_items_share_is_matched_once(spark):
+    instruction = prose(1, 13, "eu")
+    items = frame(spark, [(i, f"{instruction} {prose(i, 12, 'br')}") for i in range(1000)], BENCHMARK)
+    documents = frame(spark, [(i, f"{prose(i, 9)} {instruction} {prose(-i, 9)}") for i in range(2000)], TEXTS)
+    found = find_contamination(documents, items)
+    assert values(found.groupBy("n_hit", F.size("item_ids").alias("n")).count(), "n_hit", "n", "count") == [
+        (13, 1000, 2000)
+    ]
+
+
+def test_a_short_item_leaves_the_winnowing_of_the_long_ones_alone(spark, monkeypatch):
+    passes, winnowed = [], decontamination._winnowed
+    monkeypatch.setattr(decontamination, "_winnowed", lambda *given: passes.append(given[1]) or winnowed(*given))
+    texts = [(1, prose(1, 7)), (2, prose(2, 30))]
+    found = find_contamination(frame(spark, texts, TEXTS), frame(spark, texts, BENCHMARK))
+    assert values(found, "n_hit") == [7, 30]
+    assert passes == [{10: 7, 7: 7}] * 2
+
+
 def test_empty_tables(spark, tmp_path):
     no_items = benchmark_contamination(spark, write_tables(tmp_path / "a", documents=[(1, "two words")]))
     assert values(no_items, "n_words", "contaminated") == [(2, False)]
