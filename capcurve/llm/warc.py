@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from capcurve.sources.files import Location
 from capcurve.sources.scratch import checkpoint_folder, scratch_folder
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -96,6 +97,9 @@ def write_archives(
     a second write. Its ``largest_frame_bytes`` is the ``max_record_bytes`` that reads a file whole.
     """
     checkpoint_folder(pages.sparkSession)
+    # A path without a scheme lies on the cluster's default file system, which tasks could not know.
+    default_system, path = Location(pages.sparkSession, folder).hadoop()
+    folder = default_system.makeQualified(path).toString()
     date = fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     payloads = payloads.withColumn("key", F.struct("page_id", F.unhex(F.sha1("payload")).alias("sha1")))
@@ -152,7 +156,8 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256
     Header names are lower-cased. For an HTTP message, ``payload`` is its body; otherwise it is the
     whole block. A frame that cannot be decoded, is larger than ``max_record_bytes``, or does not
     hold exactly one valid record gives a row with only its place and ``error``. An empty file or
-    folder gives no rows.
+    folder gives no rows. If the folder has a ``_manifest``, only the files that it lists are read:
+    a lost task may have left others.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +175,20 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 256
 
     # Spark lists the files and packs them into tasks by size. It does not load their content.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
+    manifest = Location(spark, folder) / "_manifest"
+    if manifest.exists():
+        # The names take less room than the listing of the same files, which the driver already holds.
+        listed = F.broadcast(spark.read.parquet(manifest.path).select("file"))
+        files = files.join(listed, F.substring_index("path", "/", -1) == F.col("file"), "left_semi")
     return files.select("path").mapInArrow(read_files, from_arrow_schema(RECORD))
 
 
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop spells it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", location)
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
+    """PyArrow's file system and path for a location as Hadoop spells it. A scheme that it lacks is an error."""
+    scheme, authority, path = re.fullmatch(r"(?s)([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(.*)", location).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
 def _format_record(
