@@ -5,8 +5,8 @@
 ``x_i`` says whether hashed term ``i`` occurs in the text. The factors ``v`` let two terms, such as
 an insult and the name of a group, mean more together than their weights add up to.
 
-Spark hashes and selects the terms of a bounded sample, the driver fits the small model to it, and
-scoring is one pass over the corpus without a shuffle.
+Every term is hashed into a table of fixed size. Spark hashes the texts of a bounded sample, the driver
+fits the model to their sparse rows, and scoring is one pass over the corpus without a shuffle.
 """
 
 import math
@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.llm.words import NOT_ALPHANUMERIC, as_lists, small_slices, split_words
-from capcurve.sources.scratch import checkpoint_folder
 
-HASH_BITS = 28
+HASH_BITS = 24
 # The beginnings of words are terms too, so that what is learnt of one form carries over to the others.
 STEM_BYTES = (4, 6)
 TOXIC_FROM = 0.3
@@ -29,7 +28,7 @@ TOXIC_FROM = 0.3
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    buckets: np.ndarray  # the hashed terms that have parameters, ascending
+    buckets: np.ndarray  # the hashed terms whose parameters are not all zero, ascending
     bias: float
     weights: np.ndarray
     factors: np.ndarray  # one row per bucket
@@ -54,21 +53,19 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 10_000,
-    max_terms: int = 8192,
     rank: int = 8,
     steps: int = 800,
 ) -> FactorizationMachine:
     """Fit a model to ``documents`` (doc_id, text) as ``labels`` (doc_id, toxic) mark them.
 
     It learns from the whole texts of at most ``examples_per_class`` toxic and as many clean
-    documents, chosen by a hash of the id, and keeps parameters for at most ``max_terms`` terms.
+    documents, chosen by a hash of the id. Each of their terms can get a weight and factors.
     ``rank`` is the number of factors per term; 0 gives a linear model.
 
     Rows with a null id or label teach nothing. A repeated id is one example, with its greatest
     text, and toxic if any of its labels says so. Without examples of both classes the model gives
     every text the same score: the smoothed share of toxic examples, or 0.1 if there is no example.
     """
-    checkpoint_folder(documents.sparkSession)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).join(documents.select("doc_id"), "doc_id", "left_semi")
     verdicts = verdicts.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     class_sizes = dict(verdicts.groupBy("toxic").count().collect())
@@ -92,34 +89,33 @@ def fit_toxicity(
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
         .select("doc_id", "toxic", hashed_terms("text").alias("terms"))
-        .checkpoint()
+        .toArrow()
     )
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic = examples["toxic"].to_numpy().astype(bool)
+    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_clean:
         bias = math.log((n_toxic + 0.1) / (n_clean + 0.9))
         return FactorizationMachine(np.empty(0, np.int32), bias, np.empty(0), np.empty((0, rank)))
-    buckets, scales = _choose_terms(examples, n_toxic, n_clean, max_terms)
 
-    # The driver gets one bit per example and chosen term, however long the texts are.
-    @F.arrow_udf("binary")
-    def presence_bits(lists: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(_is_among(buckets, terms.values.to_numpy())).tobytes() for terms in lists])
-
-    rows = sorted(examples.select("doc_id", "toxic", presence_bits("terms").alias("bits")).collect())
-    presence = np.stack([np.frombuffer(row.bits, np.uint8) for row in rows])
-    bias, weights, factors = _descend(presence, np.array([row.toxic for row in rows]), scales, rank, steps)
+    order = pc.sort_indices(examples["doc_id"]).to_numpy()
+    rows, toxic = [examples["terms"][place].values.to_numpy() for place in order], toxic[order]
+    buckets, holders = _count_holders(rows, toxic)
+    numbers = np.zeros(1 << HASH_BITS, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
+    bias, weights, factors = _descend([numbers[row] for row in rows], toxic, holders, rank, steps)
 
     # The two classes were sampled at different rates; shift the odds back to those of all labels.
     bias += math.log(class_sizes[True] / n_toxic) - math.log(class_sizes[False] / n_clean)
     used = (weights != 0) | factors.any(axis=1)
-    return FactorizationMachine(buckets[used], bias, weights[used], factors[used])
+    return FactorizationMachine(buckets[used], bias, weights[used].astype(float), factors[used].astype(float))
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, replacing a column of that name.
 
-    Only the whole ``text`` enters a score, so repeated rows score alike and ids may be null. A null
-    or empty text has no terms and gets the score of the bias alone. An empty table stays empty.
+    Only the whole ``text`` enters a score, so repeated rows score alike and ids may be null. Texts
+    with the same terms tie exactly, whatever their order and repeats. A null or empty text has no terms
+    and gets the score of the bias alone. An empty table stays empty.
     """
 
     @F.arrow_udf("double")
@@ -155,38 +151,35 @@ def _is_among(buckets: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return np.append(ascending, -1)[np.searchsorted(ascending, buckets)] == buckets
 
 
-def _choose_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get parameters, and the value that each takes in training.
+def _count_holders(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur, and for each the numbers of clean and of toxic examples that have it."""
+    is_used = np.zeros(1 << HASH_BITS, bool)
+    for row in rows:
+        is_used[row] = True
+    buckets, holders = np.flatnonzero(is_used).astype(np.int32), []
+    for label in (False, True):
+        counts = np.zeros(1 << HASH_BITS, np.int32)
+        for place in np.flatnonzero(toxic == label):
+            counts[rows[place]] += 1
+        holders.append(counts[buckets])
+    return buckets, np.array(holders, np.float32)
 
-    Half are the most frequent ones, which may matter only in pairs. The others are those most
-    associated with a class by the G-test. A term's value grows with that association, which spares
-    telling terms most of the penalty that removes the rest.
-    """
-    share = n_toxic / (n_toxic + n_clean)
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    seen = in_toxic + in_clean
-    counts = (
-        examples.select("toxic", F.explode("terms").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
-        .where(seen >= 2)
-    )
-    association = sum(
-        observed * F.log(F.greatest(observed, F.lit(1)) / (seen * expected_share))
-        for observed, expected_share in ((in_toxic, share), (in_clean, 1 - share))
-    )
-    frequent = counts.orderBy(seen.desc(), "bucket").limit(max_terms // 2)
-    telling = counts.orderBy(association.desc(), "bucket").limit(max_terms // 2)
 
-    log_ratio = F.log((in_toxic + 2 * share) / n_toxic) - F.log((in_clean + 2 * (1 - share)) / n_clean)
-    chosen = dict(sorted(frequent.union(telling).select("bucket", F.abs(log_ratio)).collect()))
-    return np.array(list(chosen), np.int32), np.array(list(chosen.values()), np.float32).clip(0.25, 4)
+def _term_values(holders: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The value that each term takes in training.
+
+    It grows with the term's association with a class, which spares telling terms most of the penalty
+    that removes the rest. A single example shows no association.
+    """
+    in_clean, in_toxic = holders
+    log_ratios = np.log(in_toxic / toxic_share + 2) - np.log(in_clean / (1 - toxic_share) + 2)
+    return (np.abs(log_ratios) * (in_clean + in_toxic > 1)).clip(0.25, 4)
 
 
 def _descend(
-    presence: np.ndarray,
+    rows: list[np.ndarray],
     toxic: np.ndarray,
-    scales: np.ndarray,
+    holders: np.ndarray,
     rank: int,
     steps: int,
     batch_size: int = 128,
@@ -197,39 +190,49 @@ def _descend(
     """Minimise the log loss by AdaGrad, with a lasso penalty on weights and on rows of factors.
 
     A share of each example's terms is hidden, so that one insult is learnt to suffice even if the
-    examples have several.
+    examples have several. A step touches only its examples' terms, which then pay the penalty for
+    all the steps since their last.
     """
     random = np.random.default_rng(0)
     penalty = 0.03 / math.sqrt(len(toxic))
     bias = math.log(toxic.mean() / (1 - toxic.mean()))
-    weights = np.zeros(len(scales), np.float32)
-    factors = random.normal(0, 0.05, (len(scales), rank)).astype(np.float32)
+    scales = _term_values(holders, float(toxic.mean()))
+    weights, paid_until = np.zeros((2, len(scales)), np.float32)
+    # A long text has thousands of rare terms, whose chance pairs would drown it if they all started large.
+    spreads = 0.05 * np.sqrt(10 * holders.sum(axis=0) / len(toxic)).clip(max=1)
+    factors = random.standard_normal((rank, len(scales)), np.float32) * spreads
     bias_energy, weight_energy, factor_energy = 0.01, np.full_like(weights, 0.01), np.full_like(weights, 0.01)
 
+    def penalised(terms: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        w, v, since = weights[terms], factors.take(terms, axis=1), paid_until[terms]
+        due = (step - since) * (penalty * weight_rate) / np.sqrt(weight_energy[terms])
+        w = np.sign(w) * np.maximum(np.abs(w) - due, 0)
+        # Factors that are all zero have no slope, so they grow freely before the penalty sets in.
+        due = (step - since.clip(steps // 4)).clip(0) * (penalty * factor_rate) / np.sqrt(factor_energy[terms])
+        paid_until[terms] = step
+        return w, v * np.maximum(1 - due / np.maximum(np.linalg.norm(v, axis=0), 1e-12), 0)
+
     for step in range(steps):
         batch = random.integers(len(toxic), size=batch_size)
-        shown = np.unpackbits(presence[batch], axis=1, count=len(scales)).view(bool)
-        shown[shown.copy()] = random.random(np.count_nonzero(shown)) >= dropout
-        x = shown * scales
-        sums = x @ factors
-        logits = bias + x @ (weights - 0.5 * scales * (factors**2).sum(axis=1)) + 0.5 * (sums**2).sum(axis=1)
+        owners = np.repeat(np.arange(batch_size), [len(rows[place]) for place in batch])
+        shown = random.random(len(owners)) >= dropout
+        terms, which = np.unique(np.concatenate([rows[place] for place in batch])[shown], return_inverse=True)
+        owners, x, (w, v) = owners[shown], scales[terms], penalised(terms, step)
+
+        sums = [np.bincount(owners, factor[which], batch_size) for factor in v * x]
+        alone = x * (w - 0.5 * x * (v**2).sum(axis=0))
+        logits = bias + np.bincount(owners, alone[which], batch_size) + sum(0.5 * total**2 for total in sums)
         errors = (0.5 + 0.5 * np.tanh(logits / 2) - toxic[batch]) / batch_size
 
         bias_slope = float(errors.sum())
-        weight_slopes = errors @ x
-        factor_slopes = x.T @ (errors[:, None] * sums) - (weight_slopes * scales)[:, None] * factors
+        slopes = x * np.array([np.bincount(which, (errors * total)[owners]) for total in (1, *sums)], np.float32)
+        weight_slopes, factor_slopes = slopes[0], slopes[1:] - slopes[0] * x * v
         bias_energy += bias_slope**2
-        weight_energy += weight_slopes**2
-        factor_energy += (factor_slopes**2).sum(axis=1)
+        weight_energy[terms] += weight_slopes**2
+        factor_energy[terms] += (factor_slopes**2).sum(axis=0)
 
         bias -= weight_rate * bias_slope / math.sqrt(bias_energy)
-        rates = weight_rate / np.sqrt(weight_energy)
-        weights -= rates * weight_slopes
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * penalty, 0)
-        rates = factor_rate / np.sqrt(factor_energy)
-        factors -= rates[:, None] * factor_slopes
-        # Factors that are all zero have no slope, so they grow freely before the penalty sets in.
-        if step >= steps // 4:
-            lengths = np.maximum(np.linalg.norm(factors, axis=1), 1e-12)
-            factors *= np.maximum(1 - rates * penalty / lengths, 0)[:, None]
-    return bias, (weights * scales).astype(float), (factors * scales[:, None]).astype(float)
+        weights[terms] = w - weight_rate * weight_slopes / np.sqrt(weight_energy[terms])
+        factors[:, terms] = v - factor_rate * factor_slopes / np.sqrt(factor_energy[terms])
+    w, v = penalised(np.arange(len(scales)), steps)
+    return bias, w * scales, (v * scales).T
