@@ -1,6 +1,6 @@
 """Personal data found through disguises, and located in the original characters.
 
-A cascade of transducers undoes one disguise each: look-alike, invisible and escaped characters,
+A cascade of transducers undoes one disguise each: look-alike, invisible, joined and escaped characters,
 spaced-out letters, spelled digits, and written-out "at" and "dot". Each remembers its edits. The
 detectors run on the source and on the normalised text, and a span found in the latter is carried
 back through the edits.
@@ -46,11 +46,12 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u017e]")
 
 # The transducers read lower-case text that starts with a space. Most patterns begin with a separator
 # and not with a word boundary, which lets the search skip ahead and makes it several times faster.
-_INVISIBLE = re.compile(f"[{INVISIBLE}][{INVISIBLE}]*")
+_INVISIBLE_OR_LIGATURE = re.compile(f"[{INVISIBLE}\N{LATIN SMALL LIGATURE FF}-\N{LATIN SMALL LIGATURE ST}]")
 _ESCAPED = re.compile(r"&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period);|%40|%2e")
 # Wide gaps before digits stay, or the columns of a table would run together into one number.
 _WIDE_GAP = re.compile(r"  (?<!   ) *+(?![0-9])")
-_SPACED_OUT = re.compile(r" ((?:[a-z0-9._+-] ){2,64}+@(?: [a-z0-9.-](?![a-z0-9])){4,253})")
+# Tried only where a run of single letters starts, so a long run is read once.
+_SPACED_OUT = re.compile(r" (?<! [a-z0-9._+-] )((?:[a-z0-9._+-] ){2,}+@(?: [a-z0-9.-](?![a-z0-9])){4,})")
 _SPELLED_NUMBER = re.compile(rf"\W({_NAME}(?:[ -]{_NAME}|, {_NAME}[ -]{_NAME})*+)")
 _PLUS = re.compile(r"plus(?<!\wplus) ?(?=[0-9])")
 _BRACKETED = re.compile(rf"(?: [\[({{<]|[\[({{<]) ?(?:at|@|{_DOT}|point|\.) ?[\])}}>] ?")
@@ -58,12 +59,10 @@ _SPELLED_DOT = re.compile(rf"[ _-](?:(?:{_DOT}|point)[ _-](?=[a-z0-9])|\. (?={_C
 # A bare "at" is an everyday word. It counts only before a domain with a spelled dot, or between
 # something shaped like a mailbox and a domain with a common ending. Other names of "@" always count.
 _SPELLED_AT = re.compile(
-    rf"[ _-](?:at[ _-](?!(?:an?|the|this|that) )(?=[a-z0-9.-]{{1,253}}[ _-](?:{_DOT})[ _-][a-z]{{2}})"
+    rf"[ _-](?:at[ _-](?!(?:an?|the|this|that) )(?=(?:(?!-at-)[a-z0-9.-])+[ _-](?:{_DOT})[ _-][a-z]{{2}})"
     r"|@ |arobase |arroba |klammeraffe )"
 )
-_AT_AFTER_MAILBOX = re.compile(
-    rf"[0-9._][a-z]{{0,32}}+(?<![._])( at )(?=(?:[a-z0-9-]{{1,63}}\.){{1,8}}{_COMMON_ENDING}(?!@))"
-)
+_AT_AFTER_MAILBOX = re.compile(rf"[0-9._][a-z]*+(?<![._])( at )(?=(?:[a-z0-9-]++\.)+{_COMMON_ENDING}(?!@))")
 
 # These find the same matches as the patterns in ``find_personal_data``, without backtracking.
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -175,7 +174,7 @@ def _deobfuscate(text: str, homoglyphs: dict[int, int]) -> tuple[str, list[list[
     # The dotted capital I is the only character whose lower case is longer. The added space is the first edit.
     text, history = " " + text.replace("İ", "i").lower(), [[(0, 1, 0, 0)]]
     for pattern, rewrite in (
-        (_INVISIBLE, lambda found: ""),
+        (_INVISIBLE_OR_LIGATURE, lambda found: "" if found in INVISIBLE else unicodedata.normalize("NFKC", found)),
         (_ESCAPED, lambda found: unescape(unquote(found)).lower()),
         (_WIDE_GAP, lambda found: " "),
         (_SPACED_OUT, lambda found: found.replace(" ", "")),

@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from capcurve.llm import pii
 from capcurve.llm.pii import KINDS, find_personal_data, homoglyph_table, personal_data, spans_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, TEXTS, write_tables
 from tests.support import frame, raw_rows
@@ -45,6 +47,29 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
     assert all(0 <= start < end <= len(text) for _, start, end, _ in spans)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(PARTS + DISGUISES), max_size=20).map("".join))
+def test_offsets_equal_a_map_kept_for_every_character(text):
+    normalised, history = pii._deobfuscate(text, HOMOGLYPHS)
+    sources = [(0, 0), *((place, place + 1) for place in range(len(text)))]
+    for edits in history[1:]:
+        for start, end, source_start, source_end in reversed(edits):
+            sources[source_start:source_end] = [(sources[source_start][0], sources[source_end - 1][1])] * (end - start)
+    assert len(sources) == len(normalised)
+    for place, source in enumerate(sources):
+        start, end = place, place + 1
+        for edits in reversed(history):
+            start, end = pii._source_of(start, edits)[0], pii._source_of(end - 1, edits)[1]
+        assert (start, end) == source
+
+
+@pytest.mark.parametrize("unit", ["a ", "-at-x", "1a", "1 at a."])
+def test_long_runs_that_almost_match_are_read_in_linear_time(unit):
+    started = time.process_time()
+    assert spans_of(unit * 100_000, HOMOGLYPHS) == []
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize(
     ("kind", "disguise"),
     [
@@ -65,6 +90,10 @@ def test_plain_spans_equal_those_of_the_plain_patterns(text):
         ("email", "jo punkt doe at beispiel punkt example"),
         ("email", "jo point doe arobase exemple point example"),
         ("email", "jo arroba ejemplo punto example"),
+        ("email", "\N{LATIN SMALL LIGATURE FI}ona [at] example.com"),
+        ("email", f"{'j o ' * 200}@ {'e x ' * 200}. c o m"),
+        ("email", f"jo.{'doe' * 50} at {'sub.' * 20}{'example' * 20}.com"),
+        ("email", f"jo at {'example' * 90} dot com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "four one one one 1111 one-one-one-one １１１１"),
