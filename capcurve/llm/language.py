@@ -49,7 +49,8 @@ def fit_dictionaries(
 
     It is made of the words found in most of up to ``texts_per_language`` whole texts, which are
     chosen by their hash. Rows with a null text or language teach nothing, and a repeated text
-    counts once. An empty table gives no dictionaries.
+    counts once. An empty table gives no dictionaries. More than ``MAX_LANGUAGES`` values of ``lang``
+    are an error, since such a column can hardly name languages.
     """
     labelled = examples.select("lang", "text").dropna().withColumn("draw", F.xxhash64("text"))
     sizes = labelled.groupBy("lang").agg(F.count_distinct("draw").alias("n_texts"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
-TOKEN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
 PATTERN_KINDS = ("assign", "access", "hex")
 
 # State 0 is the start of a token or any character outside the alphabet.
@@ -158,13 +158,18 @@ def log_likelihood_ratio(token: Column, log_ratios: list[float]) -> Column:
     return _evaluate_once(F.from_json(F.lit(json.dumps(log_ratios)), "array<double>"), add_up)
 
 
-def find_secrets(documents: DataFrame, log_ratios: list[float], min_evidence: float = 8.0) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, log_ratios: list[float], min_evidence: float = 8.0, min_token_length: int = 16
+) -> DataFrame:
     """Add ``secrets``, the spans (kind, start, end) in ``text``, replacing a column of that name.
 
     - assign  a whole match of ``ASSIGNMENT`` whose value has at least 12 characters
     - access  a match of ``ACCESS_KEY``
     - hex     a match of ``HEXADECIMAL``
-    - random  any other ``TOKEN`` with a letter whose log-likelihood ratio reaches ``min_evidence``
+    - random  any other token with a letter whose log-likelihood ratio reaches ``min_evidence``
+
+    A token is a run of at least ``min_token_length`` of ``TOKEN_CHARACTER``, with any Base64 padding.
+    Generated keys are rarely shorter than the default; at 1, the models judge every word.
 
     Matches of one kind are leftmost and do not overlap. Offsets count code points, and the end is
     exclusive. Spans come by start, and on a tie in the order above. A text of any length is scanned
@@ -181,7 +186,7 @@ def find_secrets(documents: DataFrame, log_ratios: list[float], min_evidence: fl
         _matches(text, 0, ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= 12),
         _matches(text, 1, ACCESS_KEY, lambda match: F.lit(True)),
         _matches(text, 2, HEXADECIMAL, lambda match: F.lit(True)),
-        _matches(text, 3, TOKEN, is_random),
+        _matches(text, 3, f"{TOKEN_CHARACTER}{{{min_token_length},}}={{0,2}}", is_random),
     )
     kinds = F.lit([*PATTERN_KINDS, "random"])
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,12 +43,18 @@ def test_each_stage_removes_or_changes_only_what_it_should(spark, tmp_path):
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     folder = write_tables(tmp_path, benchmark=[(1, ITEM)])
     rows = [(200 + i, text) for i, text in enumerate([*ODD_TEXTS[:3], LONG_TEXT])]
-    rows += [*CLEAN, CLEAN[0], (None, prose(704, 40)), (None, ITEM)]
+    twin = (300, *CLEAN[1][1:])
+    rows += [twin, *CLEAN, CLEAN[0], (None, prose(704, 40)), (None, ITEM)]
     clashing = {name: F.lit("clash") for name in ("key", "kept", "lang_pred", "secrets", "ids", "n_hit")}
     docs = frame(spark, rows, DOCUMENTS).withColumns(clashing)
 
-    removed = {name: len(rows) - len(stage(spark, docs, folder).collect()) for name, stage in corpus_pipeline.STAGES}
-    assert removed == {"language_id": 3, "near_dedup": 1, "decontamination": 1, "secret_scan": 0, "piece_encoding": 0}
+    results = {name: stage(spark, docs, folder) for name, stage in corpus_pipeline.STAGES}
+    encoded = results.pop("piece_encoding").select("doc_id", decode_pieces(F.col("ids"), load_vocabulary()))
+    assert Counter(map(tuple, encoded.collect())) == Counter((row[0], row[1] or "") for row in rows)
+    removed = {"language_id": rows[:3], "near_dedup": [CLEAN[0], twin], "decontamination": [(None, ITEM)]}
+    for name, kept in results.items():
+        accounted = Counter(tuple(row[:2]) for row in [*kept.collect(), *removed.get(name, [])])
+        assert accounted == Counter(row[:2] for row in rows), name
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):

@@ -1,9 +1,11 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from capcurve.llm.language import fit_dictionaries, identify_language, language_predictions
+from capcurve.llm.language import MAX_LANGUAGES, fit_dictionaries, identify_language, language_predictions
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, SYLLABLES, TEXTS, prose, write_tables
 from tests.support import frame, raw_rows, values
 
@@ -56,3 +58,27 @@ def test_odd_rows(spark, dictionaries, tmp_path):
     assert language_predictions(spark, write_tables(tmp_path / "empty")).collect() == []
     unlabelled = language_predictions(spark, write_tables(tmp_path / "unlabelled", documents=[(1, "words")]))
     assert values(unlabelled, "lang_pred", "score", "rejected") == [("und", 0, True)]
+
+
+def test_predictions_equal_a_plain_loop_over_the_dictionaries(spark, dictionaries):
+    def compressed_size(text: str, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words = " ".join(re.findall(r"\w+", text.lower()))
+        dictionary.precompute_compress(compression_params=coder)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=coder)
+        return len(compressor.compress(f" {words} ".encode() + bytes(64)))
+
+    largest = max(map(len, dictionaries.values()))
+    coder = zstandard.ZstdCompressionParameters.from_level(6, source_size=4096, dict_size=largest, min_match=4)
+    draws = [(seed, main, other) for seed in range(900, 910) for main in SYLLABLES for other in SYLLABLES]
+    texts = [f"{prose(seed, 60, main)} {prose(seed, 10, other)}" for seed, main, other in draws]
+    found = identify_language(frame(spark, list(enumerate(texts)), TEXTS), dictionaries).collect()
+    for row in found:
+        sizes = {lang: compressed_size(row.text, content) for lang, content in dictionaries.items()}
+        smallest, runner_up, _ = sorted(sizes.values())
+        assert (row.lang_pred, row.lang_margin) == (min(sizes, key=sizes.get), 1 - smallest / runner_up)
+
+
+def test_a_column_with_too_many_values_is_refused(spark):
+    with pytest.raises(ValueError, match="more than"):
+        fit_dictionaries(spark.range(MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'words' AS text"))
