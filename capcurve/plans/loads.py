@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from capcurve.plans.warehouse import Warehouse
 from capcurve.session import side_by_side
 from capcurve.sources.csv import write_csv
 from capcurve.sources.files import Location
-from capcurve.sources.json_arrays import array_parts
+from capcurve.sources.json_arrays import array_parts, stored_in_small_groups
 from capcurve.sources.landing import land_game_records, land_whole, read_landed
 from capcurve.sources.scratch import temporary_folder
 from capcurve.sources.tables import LoadCounts, Table
@@ -152,18 +151,13 @@ def load_games(warehouse: Warehouse, records: DataFrame, ids: DataFrame, day: da
 
 def screen_game_files(warehouse: Warehouse, files: DataFrame, scratch: Location) -> DataFrame:
     """Parse game files once and keep what is refused with its reason. Returns their records, held in ``scratch``."""
-    with ExitStack() as cleanup:
-
-        def cached(rows: DataFrame) -> DataFrame:
-            cleanup.callback(rows.unpersist)
-            return rows.persist()
-
-        is_fragment = F.isnotnull("split") if "split" in files.columns else F.lit(False)
-        parsed = verdicts = cached(game_files.parse_files(files.where(~is_fragment)))
+    is_fragment = F.isnotnull("split") if "split" in files.columns else F.lit(False)
+    whole = parsed = verdicts = game_files.parse_files(files.where(~is_fragment)).persist()
+    try:
         if not files.where(is_fragment).isEmpty():
             texts = array_parts(files.where(is_fragment), scratch / "chunks")
-            parts = game_files.judge_parts(cached(game_files.parse_texts(texts)))
-            parsed = parsed.unionByName(parts, allowMissingColumns=True)
+            parts = game_files.judge_parts(stored_in_small_groups(game_files.parse_texts(texts), scratch / "parts"))
+            parsed = whole.unionByName(parts, allowMissingColumns=True)
             verdicts = parsed.where(F.zeroifnull("part_no") == 0)
 
         records, status = game_files.file_records(parsed), F.col("status")
@@ -171,6 +165,8 @@ def screen_game_files(warehouse: Warehouse, files: DataFrame, scratch: Location)
         warehouse["refused_game_files"].insert_absent(verdicts.where(status.isin(*game_files.REFUSED_STATUSES)))
         if empty := verdicts.where(status == "empty").count():
             log.warning("skipped %d empty game files", empty)
+    finally:
+        whole.unpersist()
     records = warehouse.spark.read.schema(records.schema).parquet((scratch / "records").path)
     warehouse["rejected_file_records"].insert_absent(records.where(F.col("reason").isNotNull()))
     return records
