@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ AUDIT_COLUMNS = ("written_by", "created_at")
 MAX_PIECES = 8
 # A bucket is every n-th of these slots. Its folder names n, so writers need not agree on the number of buckets.
 SLOTS = 4096
+_BYTES_WORTH_A_KEY = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -106,11 +108,15 @@ class Table:
         """Like ``narrowed``, for keys that can only be in the buckets that hold the given slots."""
         return replace(self, slots=slots)
 
-    def near(self, keys: DataFrame) -> "Table":
+    def near(self, keys: DataFrame, count: int | None = None) -> "Table":
         """Like ``narrowed``, for keys that agree with some row of ``keys`` in its columns.
 
         A Bloom filter drops nearly all other rows as they are read, so a long history is not shuffled.
+        A caller that knows the ``count`` of keys is spared the filter if the table is hardly larger.
         """
+        stored_bytes = accumulate((self._data / folder).size() for folder in (self._current()[1] if count else ()))
+        if count and not any(total > _BYTES_WORTH_A_KEY * count for total in stored_bytes):
+            return self
         return replace(self, wanted=keys)
 
     def read(self, audit: bool = False) -> DataFrame:
