@@ -225,3 +225,46 @@ def test_empty_tables_give_empty_reports(spark, tmp_path, query):
 def test_the_calendar_of_empty_tables_counts_zero(spark, tmp_path):
     calendar = loading.season_calendar(spark, write_raw(spark, tmp_path).folder)
     assert set(values(calendar, "salary_cap", "game_rows", "stat_rows", "contract_rows")) == {(None, 0, 0, 0)}
+
+
+@pytest.fixture(scope="module")
+def straggler(spark, tmp_path_factory) -> str:
+    """Player 1 has eleven games, of which the ninth lands in March. Player 9 is unknown."""
+    late = {"landed_at": datetime(2026, 3, 1)}
+    games = [game_record(game, 1, game, **(late if game == 9 else {})) for game in range(1, 12)]
+    games += [game_record(20, 9, 1), game_record(21, 9, -31)]
+    return write_raw(
+        spark,
+        tmp_path_factory.mktemp("straggler"),
+        raw_gamelogs=games,
+        player_ids=[(1, "p1")],
+        raw_season_stats=[rating(1, "p1", 1.5), rating(2, "p9", 1.0)],
+    ).folder
+
+
+def test_a_late_game_leaves_the_last_number_pending_and_changes_every_row_from_its_own(spark, straggler):
+    assert values(features.pending_rows(spark, straggler), "nba_id", "game_number", "game_id") == [(1, 11, "00011")]
+    repaired = values(features.repair_late_games(spark, straggler), "game_number", "action", "pts_pg")
+    assert repaired == [(9, "update", 5), (10, "update", 5.5), (11, "insert", 6)]
+
+
+def test_known_players_games_get_both_ids_and_their_latest_snapshot(spark, straggler):
+    assert values(loading.attach_ids(spark, straggler), "nba_id", "bref_id") == [(1, "p1")] * 11
+    latest = features.latest_per_entity(spark, straggler)
+    assert values(latest, "nba_id", "milestone_n", "pts_pg", "label_bpm") == [(1, 10, 5.5, 1.5)]
+
+
+def test_crosswalk_coverage_counts_players_and_rows(spark, straggler):
+    coverage = loading.known_entities(spark, straggler)
+    assert values(coverage, *coverage.columns) == [("raw_gamelogs", 2, 1, 13, 11), ("raw_season_stats", 2, 1, 2, 1)]
+
+
+def test_seasons_turn_in_july_and_in_october(spark, tmp_path):
+    days = ["2025-06-30", "2025-07-01", "2025-09-30", "2025-10-01"]
+    games = [game_record(n, game_date=day, season_year="2024-25") for n, day in enumerate(days)]
+    found = loading.assign_seasons(spark, write_raw(spark, tmp_path, raw_gamelogs=games, player_ids=[(1, "p1")]).folder)
+    assert [row[1:] for row in values(found, *found.columns)] == [
+        ("2024-25", "2025-26", "2023-24", 1, 0),
+        *[("2024-25", "2025-26", "2024-25", 1, 0)] * 2,
+        ("2025-26", "2026-27", "2024-25", 1, 1),
+    ]
