@@ -79,12 +79,12 @@ FURNITURE, DOUBTFUL, MIXED, ARTICLE = "furniture", "doubtful", "mixed", "article
 _MARKED = (FURNITURE, DOUBTFUL, MIXED)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+# With the bracket in front of all alternatives, the search skips over text instead of trying each character.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
-      | <[!?/][^>]*+>?
-      | \Z""",
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+           | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -317,7 +317,11 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
 
     def end_block() -> None:
         nonlocal link_chars
-        text = " ".join("".join(pieces).split())
+        if not pieces:
+            return
+        text = "".join(pieces)
+        # No white space but the plain space is printable.
+        text = text.strip() if "  " not in text and text.isprintable() else " ".join(text.split())
         if text:
             node = Node(LINK if 2 * link_chars > len(text) else TEXT, chars=len(text), constant=_abridged(text))
             if keep_text:
@@ -337,9 +341,9 @@ def _parse(html: str, read_tag, keep_text: bool) -> Node:
             if element.children:
                 stack[-1].children.append(element)
 
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > read_to:
-            piece = html[read_to : markup.start()]
+    # A last piece of markup makes the text before it count.
+    for markup in _MARKUP.finditer(f"{html}<!"):
+        if piece := html[read_to : markup.start()]:
             pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", piece)) if "&" in piece else piece)
             link_chars += len(pieces[-1].strip()) if in_link else 0
         read_to = markup.end()
