@@ -165,15 +165,18 @@ def _count_holders(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarra
     return buckets, np.array(holders, np.float32)
 
 
-def _term_values(holders: np.ndarray, toxic_share: float) -> np.ndarray:
+def _term_values(holders: np.ndarray, toxic: np.ndarray, telling: float = 12, common: float = 0.01) -> np.ndarray:
     """The value that each term takes in training.
 
     It grows with the term's association with a class, which spares telling terms most of the penalty
-    that removes the rest. A single example shows no association.
+    that removes the rest. Among a million terms many are associated by chance, so the value shrinks
+    unless the log-likelihood ratio is ``telling`` or a ``common`` share of the examples has the term.
     """
-    in_clean, in_toxic = holders
-    log_ratios = np.log(in_toxic / toxic_share + 2) - np.log(in_clean / (1 - toxic_share) + 2)
-    return (np.abs(log_ratios) * (in_clean + in_toxic > 1)).clip(0.25, 4)
+    (in_clean, in_toxic), seen, share = holders, holders.sum(axis=0), float(toxic.mean())
+    log_ratios = np.log(in_toxic / share + 2) - np.log(in_clean / (1 - share) + 2)
+    evidence = sum(own * np.log(own.clip(1) / (seen * expected)) for own, expected in zip(holders, (1 - share, share)))
+    trust = np.maximum((evidence / telling) ** 2, seen / (common * len(toxic))).clip(max=1)
+    return trust * (np.abs(log_ratios) * (seen > 1)).clip(0.25, 4)
 
 
 def _descend(
@@ -196,7 +199,7 @@ def _descend(
     random = np.random.default_rng(0)
     penalty = 0.03 / math.sqrt(len(toxic))
     bias = math.log(toxic.mean() / (1 - toxic.mean()))
-    scales = _term_values(holders, float(toxic.mean()))
+    scales = _term_values(holders, toxic)
     weights, paid_until = np.zeros((2, len(scales)), np.float32)
     # A long text has thousands of rare terms, whose chance pairs would drown it if they all started large.
     spreads = 0.05 * np.sqrt(10 * holders.sum(axis=0) / len(toxic)).clip(max=1)
