@@ -27,8 +27,8 @@ from capcurve.llm.tokens import TextEncoder
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, TEXTS, prose, write_tables
 from tests.support import frame, raw_rows, values
 
-SPACES = " \n\t\x1c\x85\xa0   　"
-AWKWARD = [*SPACES, *"aZs7'.<|é中😀\x00«–", "  ", "'ll", " the", "<|endoftext|>"]
+SPACES = [character for character in map(chr, range(0x3001)) if character.isspace()]
+AWKWARD = SPACES + [*" \naZs7'.<|é中😀\x00«–", "  ", "'ll", " the", "<|endoftext|>"] * 3
 PIECES = "doc_id long, piece int, length long"
 
 
