@@ -26,6 +26,7 @@ NOTICE = (
     r"(?i)all rights reserved|(licen[cs]ed|released) under|©|copyright \d|privacy policy|terms of (use|service)"
     r"|uses cookies|enable javascript"
 )
+# By default a longer line is taken for prose that mentions such wording.
 MAX_NOTICE_WORDS = 30
 
 # A line's features, each from 0 to 1, with the weight towards content that each has before training.
@@ -50,6 +51,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 class LineModel:
     weights: np.ndarray  # what each feature adds to the score of content
     transitions: np.ndarray  # by label and next label, with 0 for boilerplate and 1 for content
+    max_notice_words: float = MAX_NOTICE_WORDS
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +64,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def spliced_examples(
-    documents: DataFrame, labels: DataFrame, documents_per_class: int = 1000, passage_lines: int = 2
+    documents: DataFrame,
+    labels: DataFrame,
+    documents_per_class: int = 1000,
+    passage_lines: int = 2,
+    max_notice_words: float = MAX_NOTICE_WORDS,
 ) -> DataFrame:
     """Texts with a label for every line (text, is_content), made from labels of whole documents.
 
@@ -70,7 +76,8 @@ def spliced_examples(
     notice nor a repeat. Whole documents would teach that labels never change, so short passages of
     different documents are spliced into new texts. At most ``documents_per_class`` good and as many
     bad documents are used, chosen by a hash of the id. Rows with a null teach nothing, and of an
-    id's labels the lowest counts.
+    id's labels the lowest counts. A notice is a line of at most ``max_notice_words`` words with the
+    wording of ``NOTICE``; with ``math.inf`` it may have any length.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"])
     verdicts = verdicts.groupBy("doc_id").agg(F.min(F.col("quality").cast("boolean")).alias("good"))
@@ -88,7 +95,7 @@ def spliced_examples(
         .select("doc_id", "good", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("is_repeat", F.col("number") > F.min("number").over(Window.partitionBy("doc_id", "line")))
     )
-    is_notice = F.col("line").rlike(NOTICE) & (F.regexp_count("line", F.lit(r"\S+")) <= MAX_NOTICE_WORDS)
+    is_notice = F.col("line").rlike(NOTICE) & (F.regexp_count("line", F.lit(r"\S+")) <= max_notice_words)
     passages = lines.select(
         F.xxhash64("doc_id", F.floor(F.col("number") / passage_lines)).alias("passage"),
         "number",
@@ -103,20 +110,26 @@ def spliced_examples(
 
 
 def fit_line_model(
-    examples: DataFrame, max_chains: int = 4000, chain_lines: int = 32, steps: int = 150, prior_strength: float = 2.0
+    examples: DataFrame,
+    max_chains: int = 4000,
+    chain_lines: int = 32,
+    steps: int = 150,
+    prior_strength: float = 2.0,
+    max_notice_words: float = MAX_NOTICE_WORDS,
 ) -> LineModel:
     """Maximise the conditional likelihood of ``examples`` (text, is_content), one label for each line.
 
     Texts are cut into chains of ``chain_lines`` lines, and at most ``max_chains`` of them, chosen by
     their hash, are used. A Gaussian prior holds the weights near ``PRIOR_WEIGHTS``, which is also
     the model that no examples give. A row with a null, or with too few or too many labels, is skipped.
+    The model keeps ``max_notice_words``, which should be the one that the examples were labelled with.
     """
 
     @F.arrow_udf("array<array<float>>")
     def line_features(texts: pa.Array) -> pa.Array:
         lists = []
         for part in small_slices(texts):
-            _, n_lines, _, features = _measure(texts[part])
+            _, n_lines, _, features = _measure(texts[part], max_notice_words)
             per_line = as_lists(features.ravel(), np.full(len(features), len(PRIOR_WEIGHTS)))
             lists.append(as_lists(per_line, n_lines))
         return pa.concat_arrays(lists)
@@ -133,7 +146,7 @@ def fit_line_model(
     )
     prior = np.array([*PRIOR_WEIGHTS.values(), 0.5, -0.5, -0.5, 0.5])
     if not chains.num_rows:
-        return LineModel(prior[:-4], prior[-4:].reshape(2, 2))
+        return LineModel(prior[:-4], prior[-4:].reshape(2, 2), max_notice_words)
 
     present = np.arange(chain_lines) < pc.list_value_length(chains["is_content"]).to_numpy()[:, None]
     truth, features = np.zeros(present.shape, int), np.zeros((*present.shape, len(PRIOR_WEIGHTS)))
@@ -149,7 +162,7 @@ def fit_line_model(
         slopes = observed - expected - prior_strength * (parameters - prior)
         sizes = np.minimum(sizes * np.where(slopes * last_slopes < 0, 0.5, 1.2), 1)
         parameters, last_slopes = parameters + sizes * np.sign(slopes), slopes
-    return LineModel(parameters[:-4], parameters[-4:].reshape(2, 2))
+    return LineModel(parameters[:-4], parameters[-4:].reshape(2, 2), max_notice_words)
 
 
 def assess_quality(documents: DataFrame, model: LineModel, min_content_share: float = 0.5) -> DataFrame:
@@ -172,7 +185,7 @@ def assess_quality(documents: DataFrame, model: LineModel, min_content_share: fl
     def assess(texts: pa.Array) -> pa.Array:
         results = []
         for part in small_slices(texts):
-            counts, n_lines, line_chars, features = _measure(texts[part])
+            counts, n_lines, line_chars, features = _measure(texts[part], model.max_notice_words)
             chains = np.split((features * model.weights).sum(axis=1), np.cumsum(n_lines)[:-1])
             is_content = np.concatenate([viterbi(chain.tolist(), model.transitions.tolist()) for chain in chains])
             content_chars = np.add.reduceat(line_chars * is_content, np.cumsum(n_lines) - n_lines)
@@ -227,7 +240,9 @@ def _expected_counts(model: LineModel, features: np.ndarray, present: np.ndarray
     return np.concatenate([singles[:, 1] / singles.sum(axis=1) @ features[present], pairs.sum(axis=0).ravel()])
 
 
-def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+def _measure(
+    texts: pa.Array, max_notice_words: float
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Each text's ``COUNTS`` and number of lines, and each line's word characters and features."""
     by_text = pc.split_pattern(texts.fill_null(""), "\n")
     lines, n_lines = by_text.flatten(), by_text.value_lengths().to_numpy()
@@ -260,7 +275,7 @@ def _measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
     is_repeated_word[starts[occurrences[window_numbers] > 1, None] + np.arange(3)] = True
     repeated_words = np.bincount(line_words.owners[is_repeated_word], minlength=len(lines))
 
-    is_short = line_words.counts <= MAX_NOTICE_WORDS
+    is_short = line_words.counts <= max_notice_words
     features = {
         "any_line": np.ones(len(lines)),
         "length": np.minimum(np.log1p(line_words.counts) / 5, 1),

@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import pairwise, product
 
@@ -15,7 +16,7 @@ from capcurve.llm.quality import (
     spliced_examples,
     viterbi,
 )
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, TEXTS, prose, run_sql, write_tables
+from tests.llm.corpus import LABELS, LONG_TEXT, ODD_TEXTS, TEXTS, prose, run_sql, write_tables
 from tests.support import assert_same_rows, frame, raw_rows
 
 
@@ -83,6 +84,21 @@ def test_line_labels_can_overrule_the_prior(spark):
     assert [row.is_content for row in assessed.collect()] == [[True], [False]]
 
 
+@pytest.mark.parametrize(("limit", "is_content"), [(30, True), (math.inf, False)])
+def test_without_a_limit_a_notice_of_any_length_is_boilerplate(spark, limit, is_content):
+    def with_notice(seed: int, n_words: int) -> str:
+        return f"{prose(seed, 50)}\n{prose(-seed, n_words, line_words=n_words)} All rights reserved."
+
+    documents = frame(spark, [(i, with_notice(i, 28 + i)) for i in range(1, 60)], TEXTS)
+    examples = spliced_examples(documents, frame(spark, [(i, 1, 0) for i in range(60)], LABELS), max_notice_words=limit)
+    labelled = (pair for row in examples.collect() for pair in zip(row.text.split("\n"), row.is_content))
+    assert {label for line, label in labelled if line.endswith("reserved.")} == {is_content}
+
+    model = fit_line_model(examples, max_notice_words=limit)
+    assessed = assess_quality(frame(spark, [(0, with_notice(99, 200))], TEXTS), model)
+    assert assessed.first().is_content == [True, True, is_content]
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 49)), *[(99, prose(1, 50))] * 2, (100, LONG_TEXT)]
     labels = [(i, i % 2, 0) for i in range(len(ODD_TEXTS))] + [(None, 1, 0), (99, None, 0), (99, 1, 0), (100, 1, 0)]
