@@ -8,18 +8,16 @@ node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capcurve.sources.scratch import stored
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges between columns ``a`` and ``b``, each ``node`` with its component's ``root``.
 
     The root is the component's smallest node and gets no row of its own.
     """
-    links = (
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
-        .checkpoint()
-    )
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    links = stored(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
     while not _is_star_forest(links):
         # Point every link at the smallest neighbour of its target.
         links = links.join(_smallest_neighbours(links), F.col("root").eqNullSafe(F.col("owner")), "left")
@@ -28,7 +26,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         # Attach every node, and all that it points at, to the smallest of those.
         moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
         links = links.join(_smallest_neighbours(links), F.col("node").eqNullSafe(F.col("owner")), "left")
-        links = links.select(moved.alias("node"), F.col("smallest").alias("root")).distinct().checkpoint()
+        links = stored(links.select(moved.alias("node"), F.col("smallest").alias("root")).distinct(), "links")
     return links
 
 

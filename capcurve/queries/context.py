@@ -10,7 +10,7 @@ from capcurve.league import ROLLING_GAMES
 from capcurve.operators import features
 from capcurve.operators.ordered import frame_prefix
 from capcurve.plans.warehouse import RawLeague
-from capcurve.sources.scratch import scratch_folder
+from capcurve.sources.scratch import stored
 
 # The day of the yearly retraining, which fixes the train, validation and test seasons.
 AS_OF = date(2026, 8, 1)
@@ -42,7 +42,4 @@ def stored_games(
 
     They are kept as Parquet, so that each pass reads only its own columns.
     """
-    spark, games = league.spark, league.games(records).select(*columns)
-    path = (scratch_folder(spark, "games") / "rows").path
-    games.write.parquet(path)
-    return spark.read.schema(games.schema).parquet(path)
+    return stored(league.games(records).select(*columns), "games")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from capcurve.errors import MissingInputError
 from capcurve.sources.files import Location
@@ -40,6 +40,17 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once and read back from Parquet in a new shared folder.
+
+    A checkpoint keeps its plan's estimated size, and a join multiplies those of its sides. After a
+    long chain of both, the estimate has millions of digits and planning stalls. Files have a real size.
+    """
+    path = (scratch_folder(rows.sparkSession, label) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[Location]:
     """A new shared folder that lasts for one block, so that a stream leaves nothing behind a batch."""
