@@ -45,11 +45,15 @@ def score_pending(
     table = warehouse["predictions"].narrowed(in_seasons(seasons))
     # The keys alone tell from which date on anything is pending, so older wide rows are never read.
     scored = table.read().select(*FEATURE_KEY, F.lit(True).alias("scored"))
-    pending_date = F.when(F.col("scored").isNull(), F.col("snapshot_date"))
-    staged, since = features.join(scored, FEATURE_KEY, "left").agg(F.count("*"), F.min(pending_date)).first()
+    day = F.col("snapshot_date")
+    dates = F.min(F.when(F.isnull("scored"), day)), F.max(F.when(F.col("scored"), day))
+    staged, since, scored_until = features.join(scored, FEATURE_KEY, "left").agg(F.count("*"), *dates).first()
 
     counts = LoadCounts(staged, 0)
     if since is not None:
+        if scored_until is None or scored_until < since:
+            # On an ordinary day every row from that date on is pending, so no stored key is read again.
+            table = table.in_slots(frozenset())
         score = partial(value_features, league=league, projector=projector, curve=curve)
         added = table.insert_absent(features.where(F.col("snapshot_date") >= since), complete=score)
         counts = LoadCounts(staged, added.count_new())
