@@ -9,27 +9,35 @@
 4. Where a bucket still holds different groups in different blocks, those blocks meet two at a
    time, so no candidate pair goes unchecked. A crowded bucket first loses the documents that have
    too many shingles of their own to match any other, such as different texts around one passage.
-5. Star contraction merges the forests into components.
-
-No task holds more than two blocks. Close copies, and texts that only share a template, cost linear
-work however many there are. Only a document that could match a large family by its shared shingles,
-and yet matched nobody in its own block, meets all of that family's blocks.
+5. A crowded bucket with other groups than its main one in many blocks is *contested*. If there is
+   one, then before any blocks meet, one member of each group meets its bucket's leader. That reunites
+   the families which salting has scattered. A document then meets a large family only if the family
+   as a whole has enough of its shingles. The bound is exact, so no pair that could match is skipped.
+6. Star contraction merges the forests into components.
+
+No task holds more than two blocks. Close copies, texts that only share a template, and families
+that only resemble each other cost linear work however large they are. Only a document that could
+match a large family by that bound, and yet has matched none of it, meets all of that family's blocks.
 """
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcurve.llm.words import GOLDEN_RATIO, WHITE_SPACE, as_lists, scramble, small_slices, split_words
 from capcurve.operators.components import component_roots
 from capcurve.session import tune
+from capcurve.sources.scratch import stored
 
 MAX_BROADCAST_IDS = 2_000_000
+# Meeting this many blocks costs a bucket's members less than finding out whether they need to.
+FEW_BLOCKS = 4
 _UNFILLED = np.iinfo(np.uint64).max
 
 
@@ -97,8 +105,8 @@ def group_near_duplicates(
 
     grouped = residents.join(block_links, F.col("doc_id") == F.col("a"), "left")
     grouped = grouped.select(*residents.columns, F.coalesce("b", "doc_id").alias("group")).checkpoint()
-    members = _without_loners(_unsettled_members(grouped), texts, shingle_words, percent, 2 * block_documents)
-    crossing_links = _verify(_visits_between_blocks(members), texts, shingle_words, percent)
+    members = grouped.withColumn("bucket", F.explode("buckets"))
+    crossing_links = _links_between_blocks(members, texts, shingle_words, percent, block_documents)
 
     roots = component_roots(copy_links.drop("digest").unionByName(block_links).unionByName(crossing_links))
     return (
@@ -206,12 +214,40 @@ def _place_in_blocks(originals: DataFrame, block_documents: int, block_shingles:
     return residents, centres
 
 
-def _unsettled_members(residents: DataFrame) -> DataFrame:
-    """A row for each member of each ``bucket`` that spans several blocks and several groups.
+def _links_between_blocks(
+    members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_documents: int
+) -> DataFrame:
+    """The links between groups whose ``members`` share a bucket but no block."""
+    crowd = 2 * block_documents
+    members = _without_loners(_unsettled_members(members), texts, shingle_words, percent, crowd)
+    contested = (
+        members.where((F.col("n_members") > crowd) & F.col("stray"))
+        .groupBy("bucket")
+        .agg(F.count_distinct("block").alias("n_blocks"))
+        .where(F.col("n_blocks") > FEW_BLOCKS)
+        .checkpoint()
+    )
+    if contested.isEmpty():
+        return _verify(_visits_between_blocks(_sides_by_main(members)), texts, shingle_words, percent)
+
+    # Contested buckets go first. Once the large families are whole, the other buckets hold few groups.
+    links = []
+    for how in ("left_semi", "left_anti"):
+        links.append(_verify(_visits_to_leaders(members.join(contested, "bucket", how)), texts, shingle_words, percent))
+        merged = members.join(component_roots(links[-1]), F.col("group") == F.col("node"), "left")
+        members = _unsettled_members(merged.withColumn("group", F.coalesce("root", "group")))
+
+    members = _without_loners(members, texts, shingle_words, percent, crowd)
+    sides = _sides_by_family(members, _sets_of(members, texts, shingle_words), percent, block_documents)
+    return reduce(DataFrame.union, links, _verify(_visits_between_blocks(sides), texts, shingle_words, percent))
 
-    A bucket's main group is that of its most central member. Every other member is a ``stray``.
+
+def _unsettled_members(members: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` that spans several blocks and several groups.
+
+    A bucket's ``main`` group is that of its most central member. Every other member is a ``stray``.
     """
-    members = residents.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    members = members.select("bucket", "doc_id", "centrality", "block", "group")
     unsettled = (
         members.groupBy("bucket")
         .agg(
@@ -222,63 +258,117 @@ def _unsettled_members(residents: DataFrame) -> DataFrame:
         .where(F.col("unsettled"))
         .checkpoint()
     )
-    return members.join(unsettled, "bucket").withColumn("stray", F.col("group") != F.col("main")).checkpoint()
+    return stored(members.join(unsettled, "bucket").withColumn("stray", F.col("group") != F.col("main")), "members")
+
+
+def _sets_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The doc_id, group, shingle ``set`` and its ``size`` for each text of the members."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(batch: pa.Array) -> pa.Array:
+        sets = [hashes for part in small_slices(batch) for hashes in shingle_sets(batch[part], shingle_words)]
+        return as_lists(np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets]))
+
+    theirs = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
+    sets = theirs.select("doc_id", "group", shingles("text").alias("set")).checkpoint()
+    return sets.withColumn("size", F.size("set").cast("long"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, crowd: int) -> DataFrame:
-    """Take out of each bucket with more than ``crowd`` members those that provably match no other.
+    """Take out of each bucket with more than ``crowd`` members those that provably match no other group.
 
-    A shingle that only one of these documents has is in no intersection. What is left bounds a
+    A shingle that only one group has is in no intersection that matters. What is left bounds a
     document's intersection with any partner, and the bucket's smallest set is the easiest partner.
     """
     crowded = members.where(F.col("n_members") > crowd)
     if crowded.isEmpty():
         return members
 
-    @F.arrow_udf("array<long>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        sets = [hashes for part in small_slices(batch) for hashes in shingle_sets(batch[part], shingle_words)]
-        return as_lists(np.concatenate(sets).view(np.int64), np.array([len(hashes) for hashes in sets]))
-
-    sets = texts.join(crowded, "doc_id", "left_semi").select("doc_id", shingles("text").alias("set")).checkpoint()
-    own = (
-        sets.select("doc_id", F.explode("set").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
-        .where(F.col("doc_id") == F.col("last_holder"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
-    )
+    sets = _sets_of(crowded, texts, shingle_words)
+    held = sets.select("doc_id", "group", "size", F.explode("set").alias("shingle"))
+    common = held.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("common")).where("common").checkpoint()
     size, shareable = F.col("size"), F.col("shareable")
     hopeful = (
-        sets.groupBy("doc_id")
-        .agg(F.min(F.size("set")).cast("long").alias("size"), F.sum(F.size("set")).alias("total"))
-        .join(own, "doc_id", "left")
-        .select("doc_id", size, (F.col("total") - F.coalesce("own", F.lit(0))).alias("shareable"))
+        held.join(common, "shingle")
+        .groupBy("doc_id")
+        .agg(F.min(size).alias("size"), F.count("*").alias("shareable"))
         .where(100 * shareable >= percent * size)
         .join(crowded, "doc_id")
         .checkpoint()
     )
     easiest = hopeful.groupBy("bucket").agg(F.min(size).alias("easiest")).checkpoint()
-    able = hopeful.join(easiest, "bucket").where((100 + percent) * shareable >= percent * (size + F.col("easiest")))
-    return members.where(F.col("n_members") <= crowd).unionByName(able.select(members.columns)).checkpoint()
+    able = hopeful.join(easiest, "bucket").where(_could_match(percent))
+    return stored(members.where(F.col("n_members") <= crowd).unionByName(able.select(members.columns)), "members")
 
 
-def _visits_between_blocks(members: DataFrame) -> DataFrame:
-    """Send a document to meet each other block in which a bucket of its own may hold another group.
+def _could_match(percent: int) -> Column:
+    """Whether a set of some ``size`` can match one of at least ``easiest`` by its ``shareable`` shingles."""
+    return (100 + percent) * F.col("shareable") >= percent * (F.col("size") + F.col("easiest"))
+
+
+def _visits_to_leaders(members: DataFrame) -> DataFrame:
+    """Let each bucket's most central member meet that of each of its other groups, one block at a time."""
+    envoys = members.groupBy("bucket", "group").agg(
+        F.max(F.struct("centrality", "doc_id", "group", F.col("block").alias("origin"))).alias("envoy")
+    )
+    envoys = envoys.drop("group").checkpoint()
+    leaders = envoys.groupBy("bucket").agg(F.max("envoy").alias("leader")).checkpoint()
+    meeting = F.xxhash64("leader.doc_id", "envoy.origin").alias("meeting")
+    return (
+        envoys.join(leaders, "bucket")
+        .where(F.col("envoy.origin") != F.col("leader.origin"))
+        .select("bucket", meeting, F.inline(F.array("envoy", "leader")))
+        .groupBy("doc_id", "centrality", "group", "origin", "meeting")
+        .agg(F.collect_set("bucket").alias("buckets"))
+    )
+
 
-    Members of the main group are already linked, so they need to meet only the blocks that hold strays.
+def _sides_by_main(members: DataFrame) -> DataFrame:
+    """Make each bucket's main group a side. It seeks the strays, and they seek it and each other."""
+    sought = F.array_distinct(F.array(F.lit(None), F.when(F.col("stray"), F.col("main"))))
+    return members.withColumn("side", F.when(~F.col("stray"), F.col("main"))).withColumn("seeks", F.explode(sought))
+
+
+def _sides_by_family(members: DataFrame, sets: DataFrame, percent: int, block_documents: int) -> DataFrame:
+    """Make each group that outgrows a block a side. Only documents that could match one of its members seek it.
+
+    No member shares more shingles with a document than the whole family does.
     """
-    hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(F.max("stray").alias("has_strays")).checkpoint()
+    families = (
+        sets.groupBy(F.col("group").alias("side"))
+        .agg(F.count("*").alias("n_texts"), F.min("size").alias("easiest"))
+        .where(F.col("n_texts") > block_documents)
+        .checkpoint()
+    )
+    is_own, shingle = F.col("group") == F.col("side"), F.explode("set").alias("shingle")
+    stocks = sets.join(families, is_own).select("side", "easiest", shingle).distinct().checkpoint()
+    within_reach = (
+        sets.select("doc_id", "group", "size", shingle)
+        .join(stocks, "shingle")
+        .where(~is_own)
+        .groupBy("doc_id", F.col("side").alias("seeks"), "easiest")
+        .agg(F.min("size").alias("size"), F.count("*").alias("shareable"))
+        .where(_could_match(percent))
+        .select("doc_id", "seeks")
+    )
+    sided = members.join(families.select("side"), is_own, "left")
+    return sided.join(within_reach, "doc_id").unionByName(sided, allowMissingColumns=True).checkpoint()
+
 
-    strays = members.where(F.col("stray")).join(hosts, "bucket")
-    others = members.where(~F.col("stray")).join(hosts.where(F.col("has_strays")), "bucket")
+def _visits_between_blocks(members: DataFrame) -> DataFrame:
+    """Send a document to meet each other block in which, in a bucket of its own, a side that it seeks seeks its side.
+
+    ``members`` has a row for each side that a member ``seeks``. A ``side`` is one group, whose
+    members need not meet each other, or else null for all the remaining groups together.
+    """
+    hosts = members.selectExpr("bucket", "block AS host", "struct(seeks AS side, side AS seeks) AS pairing")
     meeting = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
     return (
-        strays.unionByName(others)
+        members.withColumn("pairing", F.struct("side", "seeks"))
+        .join(hosts.distinct().checkpoint(), ["bucket", "pairing"])
         .where(F.col("block") != F.col("host"))
         .groupBy("doc_id", "centrality", "group", F.col("block").alias("origin"), meeting.alias("meeting"))
-        .agg(F.collect_list("bucket").alias("buckets"))
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
 
 

@@ -72,21 +72,63 @@ def test_loose_families_and_chains_cut_into_small_blocks_equal_all_pairs(spark):
     assert values(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(rows, 5)
 
 
-@pytest.mark.parametrize(("n_lookalikes", "most_visits"), [(0, 0), (1000, 500)])
-def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark, monkeypatch, n_lookalikes, most_visits):
-    draw, visits, verify = random.Random(4), [], module._verify
+@pytest.fixture
+def visits(monkeypatch):
+    """How many documents each pass of verification has sent to a meeting."""
+    counts, verify = [], module._verify
 
     def counting(visitors, *arguments):
-        visits.append(visitors.count())
+        counts.append(visitors.count())
         return verify(visitors, *arguments)
 
     monkeypatch.setattr(module, "_verify", counting)
-    original = prose(1, 200)
+    return counts
+
+
+@pytest.mark.parametrize(("n_lookalikes", "most_visits"), [(0, 0), (1000, 500)])
+def test_a_large_family_and_texts_that_only_resemble_it_cost_linear_work(spark, visits, n_lookalikes, most_visits):
+    draw, original = random.Random(4), prose(1, 200)
     texts = [edited(original, 1, draw) for _ in range(1000)]
     texts += [f"{original} {prose(2 + i, 60)}" for i in range(n_lookalikes)]
     groups = group_near_duplicates(frame(spark, list(enumerate(texts)), TEXTS), block_documents=50)
     assert values(groups, "component_id") == [0] * 1000 + list(range(1000, len(texts)))
-    assert visits[0] < 1.05 * len(texts) and visits[1] <= most_visits
+    assert visits[0] < 1.05 * len(texts) and sum(visits[1:]) <= most_visits
+
+
+def similar_families(n_families: int, n_texts: int, draw: random.Random) -> list[str]:
+    """Close copies, in turn, of originals that share 170 of their 200 words."""
+    originals = [f"{prose(1, 170)} {prose(2 + family, 30)}" for family in range(n_families)]
+    return [edited(originals[number % n_families], 1, draw) for number in range(n_texts)]
+
+
+def test_the_work_for_two_similar_families_grows_in_proportion(spark, visits):
+    totals = []
+    for n_texts in (500, 2000):
+        texts = similar_families(2, n_texts, random.Random(5))
+        # Longer texts quote both families, so that neither has a shingle to itself.
+        texts += [f"{texts[number % 2]} {prose(9 + number % 2, 55)} end{number}" for number in range(4)]
+        groups = group_near_duplicates(frame(spark, list(enumerate(texts)), TEXTS), block_documents=50)
+        expected = [0, 1] * (n_texts // 2) + [n_texts, n_texts + 1] * 2
+        assert values(groups, "doc_id", "component_id") == list(enumerate(expected))
+        totals.append(sum(visits) - sum(totals))
+    assert totals[0] < 3 * 500 and totals[1] < 4.4 * totals[0]
+
+
+def test_one_bucket_that_holds_every_text_loses_no_link_between_families(spark, monkeypatch, visits):
+    monkeypatch.setattr(module, "superminhash", lambda sets, size: np.zeros((len(sets), size), np.uint64))
+    draw = random.Random(6)
+    texts = similar_families(3, 180, draw) + similar_families(40, 120, draw)
+    # Each of these is a member of one family, and the only link between the two families is theirs.
+    shared, first, second = prose(1, 170), prose(2, 30).split(), prose(3, 30).split()
+    texts += [" ".join([shared, *ending[:16], prose(99, 20)]) for ending in (first, second)]
+    texts += [edited(texts[number], 3, draw) for number in range(30)]
+    rows = list(enumerate(texts))
+
+    groups = group_near_duplicates(frame(spark, rows, TEXTS), bands=1, block_documents=10)
+    expected = by_all_pairs(rows, 5)
+    assert values(groups, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert [component for _, _, component, _ in expected[:3]] == [0, 0, 2]
+    assert len(visits) == 4 and visits[-1] > 0
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark, tmp_path):
