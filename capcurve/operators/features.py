@@ -119,10 +119,10 @@ def inference_features(
 
 def latest_features(games: DataFrame, ids: DataFrame, ratings: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """The last row of ``inference_features`` for each player-season, at far lower cost."""
-    scope = games.select(PLAYER_SEASON).distinct() if scope is None else scope
-    context = with_priors(scope, ids, ratings).drop("prior_season")
-    totals = closing_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES)
-    return _statistics(totals.join(context, PLAYER_SEASON), context.columns)
+    totals, passed_on = closing_totals(games.select(INPUT_COLUMNS), PLAYING_ORDER, MEASURES, ROLLING_GAMES), []
+    if scope is not None:
+        totals, passed_on = totals.join(scope, PLAYER_SEASON), scope.columns
+    return with_priors(_statistics(totals, passed_on), ids, ratings).drop("prior_season")
 
 
 def season_state(games: DataFrame, scope: DataFrame) -> DataFrame:

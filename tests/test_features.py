@@ -61,6 +61,13 @@ def test_the_shortcut_to_the_latest_features_is_exact(league, games, all_feature
     assert_same_rows(latest, features.latest_per_player(all_features, "game_number"))
 
 
+def test_the_latest_features_read_the_games_twice(spark, league, games, tmp_path):
+    games.write.parquet(str(tmp_path / "games"))
+    latest = features.latest_features(spark.read.parquet(str(tmp_path / "games")), league.ids, league.ratings)
+    scans = [line for line in final_plan(latest).splitlines() if "FileScan" in line and "bref_id" not in line]
+    assert len(scans) == 2
+
+
 def test_all_statistics_take_one_shuffle_one_sort_and_no_python(games):
     plan = final_plan(features.game_statistics(games))
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
