@@ -18,7 +18,7 @@ PAY_COLUMNS = ["trend_cap_pct", "salary", "cap_pct", "delta_from_trend"]
 
 def cap_shares(contracts: DataFrame, caps: DataFrame) -> DataFrame:
     """Contracts with ``salary_cap`` and ``cap_pct``, which is null where the cap is missing or 0."""
-    capped = contracts.join(F.broadcast(caps), "season", "left")
+    capped = contracts.join(caps, "season", "left")
     return capped.withColumn("cap_pct", F.try_divide("salary", "salary_cap"))
 
 
