@@ -13,7 +13,7 @@ from capcurve.functions.batch_similarity import similarities
 from capcurve.functions.names import common_subsequence, fold_name, similarity
 from capcurve.functions.signatures import candidate_signatures, chosen_signatures, letter_tally
 from capcurve.operators import key_tree
-from capcurve.operators.fuzzy import accepted_matches, closest_keys, signature_meetings
+from capcurve.operators.fuzzy import accepted_matches, closest_keys, misses_are_rare, signature_meetings, suggest_keys
 from capcurve.operators.linkage import NameLinker, name_key
 from capcurve.plans import salaries
 from capcurve.queries import identities
@@ -206,6 +206,37 @@ def test_suggestions_are_true_and_rarely_miss(spark, medium, exhaustive):
             assert row.score == float(brute_force.score(row.name_key, row.suggested_key)) >= 80
 
 
+def test_suggestions_are_searched_exactly_unless_the_audit_shows_misses_to_be_rare(spark, monkeypatch):
+    monkeypatch.setattr(key_tree, "FAN_OUT", 4)
+    draw = random.Random(11)
+
+    # With only three letters the neighbourhoods are crowded, as they are among very many keys.
+    def crowded(count: int) -> set[str]:
+        return {" ".join("".join(draw.choices("abc", k=draw.randint(3, 7))) for _ in range(2)) for _ in range(count)}
+
+    known = crowded(1200)
+    unknown = {*crowded(150), "姚明"} - known
+    best = [(key, *brute_force.best_match(key, known, similarity)) for key in sorted(unknown)]
+    expected = [entry for entry in best if entry[1] >= 80]
+
+    def suggested(allowed_misses: float) -> list[tuple]:
+        found = suggest_keys(key_frame(spark, unknown), key_frame(spark, known), 1, allowed_misses, audited_names=100)
+        return values(found, "name_key", "score", "best_key")
+
+    assert suggested(0.1) == expected
+    lenient = suggested(1.0)
+    assert 90 <= len(set(lenient) & set(expected)) < len(expected)
+    assert all(score == similarity(name, key) >= 80 for name, score, key in lenient)
+
+
+@pytest.mark.parametrize(
+    "missed, audited, allowed, is_rare",
+    [(20, 500, 0.1, True), (40, 500, 0.1, False), (0, 20, 0.1, False), (0, 0, 0.1, False), (0, 10**6, 0, False)],
+)
+def test_an_audit_needs_a_margin_and_enough_names(missed, audited, allowed, is_rare):
+    assert misses_are_rare(missed, audited, allowed) == is_rare
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_every_unmatched_name_gets_its_closest_key(spark, scale):
     folder = data_dir(scale)
