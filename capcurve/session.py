@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and a way to overlap independent Spark actions."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -21,7 +22,24 @@ def build_session(app_name: str = "capcurve", settings: dict[str, str] | None =
         # One micro-batch generates more classes than the default cache holds for the next one.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
-    return tune(builder.config(map=settings or {}).getOrCreate())
+    return tune(builder.config(map=launch_settings() | (settings or {})).getOrCreate())
+
+
+def launch_settings() -> dict[str, str]:
+    """Defaults for a JVM that Python starts itself. One that ``spark-submit`` has started keeps its own."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return {}
+    return {
+        # Batch jobs need throughput more than short pauses, and room for the many classes that they generate.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        ),
+        # Every sort clears a whole page and every stage a whole block, however little they hold.
+        "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "512k",
+        # A stream clones the session, and with a class loader of its own would compile every plan anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from capcurve.errors import MissingInputError
-from capcurve.session import side_by_side, tune
+from capcurve.session import launch_settings, side_by_side, tune
 from capcurve.sources.database import Database
 from capcurve.sources.scratch import checkpoint_folder, scratch_folder
 from tests.support import settings
@@ -39,6 +39,13 @@ def test_tuning_keeps_what_the_cluster_has_set(spark):
         assert tune(spark).conf.get("spark.sql.files.openCostInBytes") == "9m"
 
 
+def test_only_a_jvm_that_python_starts_gets_launch_settings(monkeypatch):
+    monkeypatch.delenv("PYSPARK_GATEWAY_PORT", raising=False)
+    assert "spark.driver.extraJavaOptions" in launch_settings()
+    monkeypatch.setenv("PYSPARK_GATEWAY_PORT", "1")
+    assert launch_settings() == {}
+
+
 def test_a_failing_step_is_reported_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
