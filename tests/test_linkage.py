@@ -12,13 +12,13 @@ from capcurve.errors import MissingInputError
 from capcurve.functions.batch_similarity import similarities
 from capcurve.functions.names import common_subsequence, fold_name, similarity
 from capcurve.functions.signatures import candidate_signatures, chosen_signatures, letter_tally
-from capcurve.operators import key_tree
+from capcurve.operators import fuzzy, key_tree
 from capcurve.operators.fuzzy import accepted_matches, closest_keys, misses_are_rare, signature_meetings, suggest_keys
 from capcurve.operators.linkage import NameLinker, name_key
 from capcurve.plans import salaries
 from capcurve.queries import identities
 from tests import brute_force
-from tests.support import assert_same_rows, data_dir, final_plan, frame, raw_rows, values
+from tests.support import assert_same_rows, data_dir, final_plan, frame, raw_rows, settings, values
 
 keys = st.lists(st.text("abcł", min_size=1, max_size=5), min_size=1, max_size=4).map(" ".join)
 
@@ -263,6 +263,28 @@ def test_closest_keys_equal_comparing_all_pairs(spark, monkeypatch, broadcast_by
     assert_closest(found.collect(), known)
 
 
+def test_keys_too_many_for_one_broadcast_are_searched_exactly_without_shuffling_visits(spark, monkeypatch):
+    monkeypatch.setattr(key_tree, "BROADCAST_BYTES", 80_000)
+    monkeypatch.setattr(key_tree, "SHARD_BYTES", 45_000, raising=False)
+    plans = []
+
+    def watched(*arguments):
+        rivals = key_tree.possible_rivals(*arguments)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans.append(final_plan(rivals.select("best_key")))
+        return rivals
+
+    monkeypatch.setattr(fuzzy, "possible_rivals", watched)
+    draw = random.Random(11)
+    known = sorted({made_up_key(draw) for _ in range(600)})
+    unknown = sorted({misspelt(misspelt(key, draw), draw) for key in known[::10]}.difference(known))
+    found = closest_keys(key_frame(spark, unknown), key_frame(spark, known)).collect()
+    assert plans and not any("SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in plans)
+    assert "Cartesian" not in "".join(plans) and "NestedLoop" not in "".join(plans)
+    assert sorted(row.name_key for row in found) == unknown
+    assert_closest(found, known)
+
+
 def test_the_tree_keeps_every_key_that_reaches_a_score_and_fewer_the_higher_it_is(spark):
     draw = random.Random(7)
     words = ["".join(draw.choices("aeioubdgklmnrstv", k=draw.randrange(2, 9))) for _ in range(400)]
