@@ -11,6 +11,7 @@ from capcurve.league import MIN_GAMES
 from capcurve.operators.features import PLAYER_SEASON
 from capcurve.operators.gamelogs import GAME_COLUMNS, GAME_KEY, normalize_records, rejection_reason
 from capcurve.operators.rosters import RATED_SEASON
+from capcurve.sources.bloom import possibly_among
 
 # Each raw table's player column and the crosswalk column that it must be found in.
 PLAYER_COLUMNS = {
@@ -60,8 +61,14 @@ def audit_deliveries(records: DataFrame, ids: DataFrame) -> DataFrame:
 def ignored_corrections(records: DataFrame, games: DataFrame) -> DataFrame:
     """One row for each field in which a valid record differs from the row that ``games`` stores for its game."""
     fields = [name for name in GAME_COLUMNS if name not in GAME_KEY]
-    sent = normalize_records(records).select(*GAME_KEY, "record_id", F.struct(*fields).alias("sent"))
-    stored = games.select(
+    valid = normalize_records(records)
+    # Nearly every record is the one that its game was stored from, which its id and a hash suffice to show.
+    content = F.xxhash64(*GAME_COLUMNS, *map(F.isnull, GAME_COLUMNS)).alias("content")
+    sources = games.select(F.col("source_record").alias("record_id"), content)
+    others = valid.select("record_id", content).join(sources, ["record_id", "content"], "left_anti")
+    suspects = possibly_among(valid, others.select("record_id").checkpoint())
+    sent = suspects.select(*GAME_KEY, "record_id", F.struct(*fields).alias("sent"))
+    stored = possibly_among(games, suspects.select(GAME_KEY)).select(
         *GAME_KEY, F.col("source_record").alias("stored_record_id"), F.struct(*fields).alias("stored")
     )
     # Whole rows are compared first, so that only the few corrected records are taken apart.
