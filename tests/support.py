@@ -1,5 +1,6 @@
 """Helpers shared by the tests: result comparison and builders for small made-up inputs."""
 
+import gzip
 import json
 import os
 import uuid
@@ -98,9 +99,10 @@ def strict_json(text: bytes):
 
 
 def json_lines(folder: Location) -> list[dict]:
-    """All lines of the JSON-lines files under a folder."""
-    files = sorted(Path(folder.path).rglob("part-*.json"))
-    return [strict_json(line) for file in files for line in file.read_bytes().splitlines()]
+    """All lines of the JSON-lines files under a folder, plain or compressed."""
+    files = sorted(Path(folder.path).rglob("part-*.json*"))
+    texts = (gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes() for file in files)
+    return [strict_json(line) for text in texts for line in text.splitlines()]
 
 
 def game_record(record_id: int, player_id: int = 1, game: int | None = None, **fields) -> dict:
